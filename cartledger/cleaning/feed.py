@@ -21,7 +21,7 @@ VERSION = ("exported_at", "update_id")
 
 def reject_reason() -> Column:
     """Why a row of the feed cannot be used; null if it can."""
-    has_bad_time = reduce(or_, (is_malformed_time(F.col(name)) for name in ORDER_TIMES))
+    has_bad_time = reduce(or_, (is_malformed_time(name) for name in ORDER_TIMES))
     reason = F.when(F.col("order_id").isNull(), "missing_order_id")
     return reason.when(has_bad_time, "malformed_time")
 
@@ -34,7 +34,7 @@ def rejected_updates(updates: DataFrame) -> DataFrame:
 def accepted_updates(updates: DataFrame) -> DataFrame:
     """The usable rows as clean orders, with their version columns."""
     # The lenient parser is enough here, and cannot fail if Spark tests a later filter first.
-    times = {name: try_parse_time(F.col(name)) for name in ORDER_TIMES}
+    times = {name: try_parse_time(name) for name in ORDER_TIMES}
     return with_delivery_figures(updates.where(reject_reason().isNull()).withColumns(times))
 
 

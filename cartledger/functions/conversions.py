@@ -1,6 +1,7 @@
-"""Strict conversions of raw values: a missing value stays null and a bad one stops the job.
+"""Strict conversions of raw columns: a missing value stays null and a bad one stops the job.
 
-They raise their own errors, so they behave alike whether or not the session is in ANSI mode.
+They raise their own errors, so they behave alike whether or not the session is in ANSI mode. Each
+is one SQL expression, which is far quicker to hand to the JVM than a tree of `Column` calls.
 """
 
 from __future__ import annotations
@@ -12,43 +13,46 @@ from pyspark.sql.types import DataType, DecimalType, DoubleType, StringType, Tim
 _TIME_SHAPE = r"\A\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 
-def nan_to_null(number: Column) -> Column:
-    """NaN is how the exports' tools write a missing number."""
-    return F.nanvl(number, F.lit(None))
+def nan_to_null(name: str) -> Column:
+    """The column with null for NaN, which is how the exports' tools write a missing number."""
+    return F.expr(f"nanvl({quoted(name)}, NULL)")
 
 
-def try_parse_time(text: Column) -> Column:
+def try_parse_time(name: str) -> Column:
     """The zone-less time in `yyyy-MM-dd HH:mm:ss` text; null for anything else."""
-    return F.when(text.rlike(_TIME_SHAPE), text.try_cast(TimestampNTZType()))
+    return F.expr(_try_time(quoted(name)))
 
 
-def is_malformed_time(text: Column) -> Column:
+def is_malformed_time(name: str) -> Column:
     """Whether there is text, and it is not a real time of the form `yyyy-MM-dd HH:mm:ss`."""
-    return text.isNotNull() & try_parse_time(text).isNull()
+    return F.expr(f"{quoted(name)} IS NOT NULL AND {_try_time(quoted(name))} IS NULL")
 
 
-def try_round_to_cents(amount: Column, money: DecimalType) -> Column:
-    """Round a double to cents, half to even; null if it is missing or does not fit `money`.
+def convert(name: str, target: DataType) -> Column:
+    """The column as `target`, with an error that names the column and any value that fails.
 
-    The double is scaled before it is rounded, so 1.015, which binary stores just below the half,
-    gives 1.01. `bround` would look at its decimal digits and give 1.02.
+    A decimal target is money. The double is scaled to cents before it is rounded half to even, so
+    1.015, which binary stores just below the half, gives 1.01 where `bround` would give 1.02.
     """
-    cents = F.rint(amount * 100).try_cast("bigint")
-    return (cents * F.expr("0.01BD")).try_cast(money)
-
-
-def convert(name: str, target: DataType) -> Column:
-    """Column `name` as `target`, with an error that names the column and any value that fails."""
-    value = F.col(name)
+    value, type_name = quoted(name), target.simpleString()
     if isinstance(target, StringType):
-        return value.cast(target)
+        return F.expr(f"string({value})")
     if isinstance(target, TimestampNTZType):
-        attempt = try_parse_time(value)
+        attempt = _try_time(value)
     elif isinstance(target, DecimalType):
-        value = nan_to_null(value)
-        attempt = try_round_to_cents(value, target)
+        value = f"nanvl({value}, NULL)"
+        attempt = f"try_cast(try_cast(rint({value} * 100) AS BIGINT) * 0.01BD AS {type_name})"
     else:
-        attempt = value.try_cast(target)
-    complaint = F.concat(F.lit(f"{name} is not a valid {target.simpleString()}: "), value)
-    result = F.coalesce(attempt, F.when(value.isNotNull(), F.raise_error(complaint)))
-    return (nan_to_null(result) if isinstance(target, DoubleType) else result).alias(name)
+        attempt = f"try_cast({value} AS {type_name})"
+    complaint = f"concat({f'{name} is not a valid {type_name}: '!r}, {value})"
+    result = f"coalesce({attempt}, if({value} IS NULL, NULL, raise_error({complaint})))"
+    return F.expr(f"nanvl({result}, NULL)" if isinstance(target, DoubleType) else result)
+
+
+def quoted(name: str) -> str:
+    """A name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _try_time(text: str) -> str:
+    return f"if({text} RLIKE r'{_TIME_SHAPE}', try_cast({text} AS TIMESTAMP_NTZ), NULL)"

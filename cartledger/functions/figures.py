@@ -6,9 +6,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
-FIGURE = DecimalType(20, 2)
+FIGURE = "decimal(20, 2)"
 
 
 def total(amount: Column | str) -> Column:

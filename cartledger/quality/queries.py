@@ -139,7 +139,7 @@ def approx_column_quantiles(spark: SparkSession, source: str) -> DataFrame:
         "raw_geolocation": ("geolocation_lat", "geolocation_lng"),
     }
     numbers = (
-        read_table(spark, source, table).select([nan_to_null(F.col(n)).alias(n) for n in names])
+        read_table(spark, source, table).select([nan_to_null(n).alias(n) for n in names])
         for table, names in columns.items()
     )
     return union_all(sketches.approximate_quantiles(rows, (1, 25, 50, 75, 99)) for rows in numbers)
