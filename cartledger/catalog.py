@@ -1,0 +1,33 @@
+"""All jobs by name: the public functions of each package's `queries` module."""
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame
+
+AREAS = (
+    "sources",
+    "quality",
+    "cleaning",
+    "model",
+    "kpis",
+    "dashboard",
+    "analytics",
+    "learning",
+    "plans",
+    "streaming",
+)
+
+
+def jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every job. Each takes a session and a source folder, and returns a DataFrame."""
+    modules = [import_module(f"cartledger.{area}.queries") for area in AREAS]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
