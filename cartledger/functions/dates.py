@@ -5,20 +5,27 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MICROSECONDS_PER_DAY = 86_400_000_000
+SECONDS_PER_DAY = 86_400
 # Month and day names are padded to the width of "September" and "Wednesday".
 _NAME_WIDTH = 9
 
 
-def elapsed_days(start: Column | str, end: Column | str) -> Column:
+def elapsed_seconds(start: Column, end: Column) -> Column:
+    """The whole seconds between two zone-less times.
+
+    `timestamp_diff` would read them in the session's zone, and move those that its clocks skip.
+    """
+    return (end - start).cast("bigint")
+
+
+def elapsed_days(start: str, end: str) -> Column:
     """The 24-hour periods between two times, rounded down: minus one hour is -1, 23 hours is 0."""
-    elapsed = F.timestamp_diff("MICROSECOND", start, end)
-    return F.floor(elapsed / _MICROSECONDS_PER_DAY).cast("int")
+    return F.floor(elapsed_seconds(F.col(start), F.col(end)) / SECONDS_PER_DAY).cast("int")
 
 
-def epoch_seconds(time: Column | str) -> Column:
+def epoch_seconds(time: str) -> Column:
     """Seconds since 1970-01-01 00:00:00, without regard to any zone."""
-    return F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), time)
+    return elapsed_seconds(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), F.col(time))
 
 
 def date_key(day: Column | str) -> Column:

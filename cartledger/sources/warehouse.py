@@ -126,10 +126,11 @@ class Warehouse:
     def for_sql(
         cls, spark: SparkSession, root: str | None = None, namespace: str | None = None
     ) -> Warehouse:
-        """A warehouse that always has a namespace, by default named after its folder."""
-        root = root or scratch_folder(spark, "warehouse")
-        folder_name = root.rstrip("/").rpartition("/")[2]
-        return cls(spark, root, namespace or re.sub(r"\W", "_", folder_name, flags=re.ASCII))
+        """A warehouse with a namespace: the given one, the one it has, or its folder's name."""
+        warehouse = cls(spark, root, namespace)
+        folder_name = re.sub(r"\W", "_", warehouse.root.uri.rpartition("/")[2], flags=re.ASCII)
+        warehouse.namespace = namespace or warehouse.current().namespace or folder_name
+        return warehouse
 
     def read(self, name: str) -> DataFrame:
         """A table as last published."""

@@ -7,7 +7,7 @@ import math
 import os
 import zipfile
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from cartledger.plain_sql import statement
 from cartledger.schemas import SOURCES
@@ -37,6 +38,13 @@ def frame(spark: SparkSession, name: str, rows: Iterable[Mapping | tuple]) -> Da
     return spark.createDataFrame(source_table(name, rows), SOURCES[name])
 
 
+def table(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of `rows`, with `columns` as in `a int, b string`."""
+    schema = StructType.fromDDL(columns)
+    named = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+
+
 def write_source(folder: Path, **tables: Iterable[Mapping | tuple]) -> str:
     """A source folder with the given rows. The tables that are not given are empty."""
     for name in SOURCES:
@@ -92,6 +100,13 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as `explain` prints it. After an action, it shows what adaptive execution chose."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """All rows as tuples, sorted, with nulls first."""
     columns = (column.to_pylist() for column in _as_arrow(table).columns)

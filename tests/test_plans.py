@@ -1,0 +1,75 @@
+"""What keeps the jobs fast on large tables: pruned scans, and joins that split their hot keys."""
+
+from __future__ import annotations
+
+import re
+
+import pytest
+from pyspark.sql import functions as F
+
+from cartledger.analytics.queries import top_products_per_category
+from cartledger.kpis.queries import kpi_customer_retention_qoq, kpi_transaction_value_qoq
+from cartledger.marketplace import Marketplace
+from cartledger.model import facts
+from cartledger.schemas import SOURCES
+from tests.support import physical_plan, settings
+
+SKEW_AT_SMALL_SIZES = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+}
+
+
+def test_scans_read_only_the_rows_and_columns_in_use(spark, worked_source):
+    plan = physical_plan(kpi_transaction_value_qoq(spark, worked_source))
+    assert sorted(re.findall(r"ReadSchema: struct<(.*)>", plan)) == [
+        "order_id:string,order_status:string,order_purchase_timestamp:string",
+        "order_id:string,payment_sequential:bigint",
+        "order_id:string,price:double,freight_value:double",
+    ]
+    assert "Not(In(order_status, [canceled,unavailable]))" in plan
+
+
+def test_retention_reads_each_table_once(spark, worked_source):
+    assert physical_plan(kpi_customer_retention_qoq(spark, worked_source)).count("ReadSchema") == 3
+
+
+def test_top_products_are_cut_before_the_shuffle(spark, worked_source):
+    assert "row_number(), 3, Partial" in physical_plan(top_products_per_category(spark, worked_source))
+
+
+@pytest.mark.parametrize(
+    ("table", "hot_column", "build"),
+    [
+        ("order_items", "order_id", lambda market: market.fact),
+        ("orders", "order_id", lambda market: market.sales),
+        ("orders", "order_id", lambda market: market.purchases),
+        ("orders", "customer_id", lambda market: market.sales),
+        ("customers", "customer_id", lambda market: market.sales),
+        (
+            "order_items",
+            "product_id",
+            lambda market: facts.sales_star(market.fact, market.customers, market.products),
+        ),
+    ],
+)
+def test_a_key_with_a_third_of_the_rows_is_split(spark, table, hot_column, build):
+    def raw(name):
+        schema = SOURCES[f"raw_{name}"]
+        values = {field.name: F.lit(None).cast(field.dataType) for field in schema}
+        for field in schema:
+            if field.name.endswith("_id") and field.name != "order_item_id":
+                is_hot = (name, field.name) == (table, hot_column)
+                number = "if(id % 3 = 0, 0, id)" if is_hot else "id"
+                values[field.name] = F.expr(f"md5(concat('{field.name}', {number}))")
+        if name == "orders":
+            values["order_status"] = F.lit("delivered")
+            values["order_purchase_timestamp"] = F.lit("2018-01-01 00:00:00")
+        return spark.range(0, 30_000, numPartitions=8).withColumns(values).drop("id")
+
+    with settings(spark, SKEW_AT_SMALL_SIZES):
+        result = build(Marketplace(raw))
+        result.toArrow()
+        assert "skew=true" in physical_plan(result)
