@@ -1,7 +1,8 @@
 """How long a new order will take, from what is known at checkout.
 
-One linear model predicts the logarithm of the delivery days. Its prediction is the typical time,
-which long delays do not inflate, and its scatter gives the chance of missing the promise.
+A linear model predicts the logarithm of the delivery days, and so the typical time, which long
+delays do not inflate. A logistic model turns the gap between that and the promise into the chance
+of being late.
 """
 
 from __future__ import annotations
@@ -9,14 +10,17 @@ from __future__ import annotations
 import math
 from datetime import date
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartledger.analytics.geography import with_position, zip_positions
-from cartledger.cleaning.tables import with_delivery_figures
+from cartledger.cleaning.tables import typed, with_delivery_figures
+from cartledger.functions.dates import SECONDS_PER_DAY, elapsed_seconds
 from cartledger.functions.places import great_circle_km
+from cartledger.learning.training import chance_of_outcome, with_both_outcomes
 from cartledger.marketplace import Marketplace
 from cartledger.operators.joins import join_summary
 from cartledger.schemas import ORDER_TIMES, PURCHASED_AT
@@ -27,52 +31,55 @@ SELLER_PRIOR_ORDERS = 2
 # The states with the most orders get a term of their own; any others share the baseline.
 MODELLED_STATES = 64
 RIDGE_PENALTY = 0.02
-# The scatter of log days that is assumed when the history is too short to show more.
-LEAST_SCATTER = 0.1
+CALIBRATION_PENALTY = 0.0001
 
+_PROMISED = "target_delivery_time_days"
 # Absurd inputs must not overflow the prediction, so it ends at ten years.
 _LONGEST_LOG_DAYS = math.log1p(3650)
 
 
-def predict_deliveries(market: Marketplace, cutoff: date) -> DataFrame:
-    """Learn from orders delivered before `cutoff`, and judge all orders placed from then on.
+def predict_days(market: Marketplace, cutoff: date) -> DataFrame:
+    """Learn from orders delivered before `cutoff`, and give each later order `predicted_days`."""
+    days = F.expm1("log_days").alias("predicted_days")
+    new = _with_expected_days(market, cutoff).where(F.col(PURCHASED_AT) >= cutoff)
+    return new.select("order_id", "delivery_time_days", days)
 
-    Each gets `predicted_days` and `late_probability`, beside what really happened if that is known.
-    """
-    orders = materialize(_checkout_facts(market, cutoff))
-    past = orders.where("is_history").withColumn(
-        "label", F.log1p(F.greatest("delivery_time_days", F.lit(0)))
+
+def predict_lateness(market: Marketplace, cutoff: date) -> DataFrame:
+    """Learn from orders delivered before `cutoff`, and give each later one `late_probability`."""
+    overshoot = F.coalesce(F.col("log_days") - F.log1p(_PROMISED), F.lit(0.0))
+    orders = _with_expected_days(market, cutoff).withColumns(
+        {"features": array_to_vector(F.array(overshoot)), "label": F.col("is_late")}
     )
-    new = orders.where(F.col(PURCHASED_AT) >= cutoff)
-    promised = F.when(F.col("target_delivery_time_days") < 0, 0).otherwise(
-        F.col("target_delivery_time_days")
+    past = orders.where("is_history").select("features", "label")
+    model = LogisticRegression(regParam=CALIBRATION_PENALTY, tol=1e-4).fit(
+        with_both_outcomes(past, array_to_vector(F.lit([0.0])))
     )
+    # An order without a promise cannot miss it.
+    chance = F.when(F.col(_PROMISED).isNull(), 0.0).otherwise(chance_of_outcome())
+    new = orders.where(F.col(PURCHASED_AT) >= cutoff)
+    return model.transform(new).select("order_id", "is_late", chance.alias("late_probability"))
 
-    busiest = past.groupBy("customer_state").count().orderBy(F.desc("count"), "customer_state")
-    states = [row.customer_state for row in busiest.take(MODELLED_STATES)]
-    if states:
-        features = _features(states)
-        model = LinearRegression(regParam=RIDGE_PENALTY).fit(past.withColumn("features", features))
-        judged = model.transform(new.withColumn("features", features))
-        scatter = max(model.summary.rootMeanSquaredError, LEAST_SCATTER)
+
+def _with_expected_days(market: Marketplace, cutoff: date) -> DataFrame:
+    """Every order with `log_days`, the expected logarithm of one plus its delivery days."""
+    orders = materialize(_checkout_facts(market, cutoff))
+    by_state = orders.where("is_history").groupBy("customer_state").count()
+    busiest = by_state.orderBy(F.desc("count"), "customer_state").take(MODELLED_STATES)
+    if busiest:
+        described = orders.withColumns(
+            {
+                "features": _features([row.customer_state for row in busiest]),
+                "label": F.log1p(F.greatest("delivery_time_days", F.lit(0))),
+            }
+        )
+        model = LinearRegression(regParam=RIDGE_PENALTY).fit(described.where("is_history"))
+        judged = model.transform(described)
     else:
         # With no history at all, the promise is the only estimate there is.
-        judged = new.withColumn("prediction", F.log1p(F.coalesce(promised, F.lit(0))))
-        scatter = LEAST_SCATTER
-
-    # Being late starts halfway between the promised count of days and the next. Errors are taken
-    # to be logistic, as delays have a heavier tail than a normal distribution.
-    overshoot = F.col("prediction") - F.log1p(promised + 0.5)
-    chance = 1 / (1 + F.exp(-overshoot / scatter * math.pi / math.sqrt(3)))
-    days = F.expm1(F.least(F.greatest("prediction", F.lit(0)), F.lit(_LONGEST_LOG_DAYS)))
-    return judged.select(
-        "order_id",
-        "delivery_time_days",
-        "is_late",
-        days.alias("predicted_days"),
-        # An order without a promise cannot miss it.
-        F.coalesce(chance, F.lit(0.0)).alias("late_probability"),
-    )
+        judged = orders.withColumn("prediction", F.log1p(_PROMISED))
+    log_days = F.least(F.greatest("prediction", F.lit(0)), F.lit(_LONGEST_LOG_DAYS))
+    return judged.select(*orders.columns, log_days.alias("log_days"))
 
 
 def _checkout_facts(market: Marketplace, cutoff: date) -> DataFrame:
@@ -87,11 +94,12 @@ def _checkout_facts(market: Marketplace, cutoff: date) -> DataFrame:
         )
     )
     positions = zip_positions(market.geolocation)
-    weights = market.products.select("product_id", "product_weight_g")
+    products = typed(market.raw("products"), "products").groupBy("product_id")
+    weights = products.agg(F.max("product_weight_g").alias("weight"))
     parcels = (
         join_summary(market.items, weights, "product_id", "left")
         .groupBy("order_id", "seller_id")
-        .agg(F.max("product_weight_g").alias("weight"))
+        .agg(F.max("weight").alias("weight"))
     )
     shipments = (
         orders.join(_addresses(market.customers, "customer", positions), "customer_id", "left")
@@ -120,9 +128,9 @@ def _with_seller_delay(parcels: DataFrame, orders: DataFrame, cutoff: date) -> D
     A past order is left out of its own seller's record, or the model would learn from the answer.
     """
     handed_over = F.col("order_delivered_carrier_date")
-    hours = F.greatest(F.timestamp_diff("HOUR", PURCHASED_AT, handed_over), F.lit(0))
+    seconds = F.greatest(elapsed_seconds(F.col(PURCHASED_AT), handed_over), F.lit(0))
     handling = orders.where(F.col("is_history") & (handed_over < cutoff)).select(
-        "order_id", (hours / 24).alias("days")
+        "order_id", (seconds / SECONDS_PER_DAY).alias("days")
     )
     excess = F.col("days") - handling.agg(F.avg("days")).scalar()
     timed = materialize(parcels.join(handling.withColumn("days", excess), "order_id", "left"))
@@ -137,7 +145,7 @@ def _with_seller_delay(parcels: DataFrame, orders: DataFrame, cutoff: date) -> D
 
 
 def _features(states: list[str | None]) -> Column:
-    unplaced, promised = F.col("km").isNull(), F.col("target_delivery_time_days")
+    unplaced, promised = F.col("km").isNull(), F.col(_PROMISED)
     month, state = F.month(PURCHASED_AT), F.col("customer_state")
     terms = [
         F.sqrt("km"),
@@ -153,4 +161,5 @@ def _features(states: list[str | None]) -> Column:
         *(state.eqNullSafe(name) for name in states),
     ]
     numbers = F.array(*(term.cast("double") for term in terms))
-    return array_to_vector(F.transform(numbers, lambda x: F.when(F.abs(x) < math.inf, x).otherwise(0)))
+    finite = F.transform(numbers, lambda x: F.when(F.abs(x) < math.inf, x).otherwise(0))
+    return array_to_vector(finite)

@@ -10,13 +10,14 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartledger.functions.figures import FIGURE, total
 from cartledger.kpis.activity import known_people
+from cartledger.learning.training import chance_of_outcome, with_both_outcomes
 from cartledger.schemas import PERSON, PURCHASED_AT
 from cartledger.session import materialize
 
@@ -38,13 +39,13 @@ def predict_returns(purchases: DataFrame, cutoff: date) -> DataFrame:
     """
     people = _histories(known_people(purchases), [cutoff, cutoff - PERIOD, cutoff - 2 * PERIOD])
     came_back = F.col("next_orders") > 0
-    earlier = people.where(F.col("as_of") < cutoff).withColumn("label", came_back.cast("bigint"))
+    earlier = people.where(F.col("as_of") < cutoff).withColumn("label", came_back)
     model = LogisticRegression(regParam=RIDGE_PENALTY, tol=1e-5).fit(_examples(earlier))
     return model.transform(_with_features(people.where(F.col("as_of") == cutoff))).select(
         PERSON,
         "past_orders",
         came_back.alias("came_back"),
-        vector_to_array(F.col("probability"))[1].alias("return_probability"),
+        chance_of_outcome().alias("return_probability"),
     )
 
 
@@ -126,10 +127,8 @@ def _with_features(people: DataFrame) -> DataFrame:
 
 
 def _examples(people: DataFrame) -> DataFrame:
-    """The labelled people plus two blank ones, so a short or one-sided history can be fitted."""
     blank = F.array_repeat(F.lit(0.0), _FEATURE_COUNT)
-    both_outcomes = people.sparkSession.range(2, numPartitions=1).select(blank, "id")
-    return _with_features(people.select("traits", "label").union(both_outcomes))
+    return _with_features(with_both_outcomes(people.select("traits", "label"), blank))
 
 
 def _persistence(people: DataFrame) -> float:

@@ -4,24 +4,27 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, RegexTokenizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartledger.analytics.fulfilment import LOW_SCORE
+from cartledger.learning.training import chance_of_outcome, with_both_outcomes
+
+HASHED_WORDS = 2**17
+# Every word is taken to have occurred this often in each kind of review, so a rare one says little.
+PRIOR_OCCURRENCES = 4.0
 
 # A word of any script, or a single symbol such as an emoji.
 _TOKEN = r"[\p{L}\p{M}\p{N}]+|\p{So}"
 
 
-def predict_low_scores(reviews: DataFrame, cutoff: date, hashed_words: int = 2**16) -> DataFrame:
+def predict_low_scores(reviews: DataFrame, cutoff: date) -> DataFrame:
     """Learn from scored comments before `cutoff`, and give every later one a `low_probability`.
 
     `reviews` must still have null for a missing message. The model is naive Bayes on which words
-    occur: it needs one pass over the history and no dictionary, in any language.
+    occur, so it needs no dictionary and works in any language.
     """
     comments = reviews.where(F.col("review_comment_message").isNotNull()).withColumns(
         {
@@ -30,19 +33,27 @@ def predict_low_scores(reviews: DataFrame, cutoff: date, hashed_words: int = 2**
         }
     )
     is_past = F.col("review_creation_date") < cutoff
-    history = comments.where(is_past).select("text", F.col("is_low").cast("bigint").alias("label"))
-    # One wordless review of each kind lets the model be fitted even if the history lacks one.
-    both_kinds = reviews.sparkSession.range(2, numPartitions=1).select(F.lit(""), "id")
-    model = Pipeline(
-        stages=[
-            RegexTokenizer(inputCol="text", outputCol="words", pattern=_TOKEN, gaps=False),
-            HashingTF(inputCol="words", outputCol="features", numFeatures=hashed_words, binary=True),
-            NaiveBayes(smoothing=0.05),
-        ]
-    ).fit(history.dropna().union(both_kinds))
-    return model.transform(comments.where(~is_past)).select(
+    scored = comments.where(is_past).select("text", F.col("is_low").alias("label"))
+    history = _with_words(with_both_outcomes(scored, F.lit("")))
+
+    # Smoothing dilutes the smaller class more, which would tilt even neutral words. So low scores
+    # are weighted until both classes hold as many words, and the odds are scaled back afterwards.
+    words = dict(history.groupBy("label").agg(F.sum(F.size("words")) + 1).collect())
+    boost = words[0] / words[1]
+    model = NaiveBayes(smoothing=PRIOR_OCCURRENCES, weightCol="weight").fit(
+        history.withColumn("weight", F.pow(boost, "label"))
+    )
+    boosted = chance_of_outcome()
+    return model.transform(_with_words(comments.where(~is_past))).select(
         "review_id",
         "order_id",
         "is_low",
-        vector_to_array(F.col("probability"))[1].alias("low_probability"),
+        (boosted / (boosted + (1 - boosted) * boost)).alias("low_probability"),
     )
+
+
+def _with_words(texts: DataFrame) -> DataFrame:
+    """Add the distinct lower-case `words` of each `text`, and their hashed `features`."""
+    tokenizer = RegexTokenizer(inputCol="text", outputCol="words", pattern=_TOKEN, gaps=False)
+    hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_WORDS)
+    return hasher.transform(tokenizer.transform(texts).withColumn("words", F.array_distinct("words")))

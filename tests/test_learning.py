@@ -28,9 +28,14 @@ def market(spark):
     return Marketplace.read(spark, sample_folder())
 
 
+def predict_deliveries(market: Marketplace) -> pd.DataFrame:
+    days, late = delivery.predict_days(market, CUTOFF), delivery.predict_lateness(market, CUTOFF)
+    return days.join(late, "order_id", "full").orderBy("order_id").toPandas()
+
+
 @pytest.fixture(scope="module")
 def deliveries(market):
-    return delivery.predict_deliveries(market, CUTOFF).toPandas().set_index("order_id").sort_index()
+    return predict_deliveries(market)
 
 
 def test_delivery_days_beat_the_median(deliveries):
@@ -52,13 +57,13 @@ def test_delivery_predictions_use_only_what_checkout_knows(market, deliveries):
     later += ["order_delivered_carrier_date", "order_delivered_customer_date"]
     hidden = {name: F.when(F.col(PURCHASED_AT) >= str(CUTOFF), None).otherwise(F.col(name)) for name in later}
     blind = Marketplace(lambda name: market.raw(name).withColumns(hidden if name == "orders" else {}))
-    found = delivery.predict_deliveries(blind, CUTOFF).toPandas().set_index("order_id").sort_index()
+    found = predict_deliveries(blind)
     predictions = ["predicted_days", "late_probability"]
     pd.testing.assert_frame_equal(found[predictions], deliveries[predictions])
 
 
 def test_every_new_order_gets_one_prediction_however_messy(spark, messy_source):
-    found = delivery.predict_deliveries(Marketplace.read(spark, messy_source), CUTOFF).toPandas()
+    found = predict_deliveries(Marketplace.read(spark, messy_source))
     purchased = stated("clean_orders", messy_source).to_pandas().groupby("order_id")[PURCHASED_AT].max()
     assert sorted(found.order_id) == sorted(purchased.index[purchased >= str(CUTOFF)])
     assert found.predicted_days.between(0, 100).all()
