@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartledger.functions.dates import elapsed_seconds
 from cartledger.functions.figures import percent, ratio, sum_or_zero, total
 from cartledger.model.facts import counted, with_customers
 from cartledger.operators.joins import join_summary
@@ -22,6 +23,13 @@ from cartledger.schemas import PURCHASED_AT
 # A review with this score or less comes from an unhappy customer.
 LOW_SCORE = 2
 
+# The stages of an order, each with the times at which it starts and ends.
+STAGES = {
+    "approval": (PURCHASED_AT, "order_approved_at"),
+    "handling": ("order_approved_at", "order_delivered_carrier_date"),
+    "transit": ("order_delivered_carrier_date", "order_delivered_customer_date"),
+}
+
 
 def delivery_performance(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Late share and delivery days per purchase quarter and state, for all delivered orders.
@@ -56,6 +64,24 @@ def delivery_performance(orders: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+def stage_times(orders: DataFrame) -> DataFrame:
+    """The average hours in each stage, per purchase quarter, for late and punctual deliveries.
+
+    Only orders with all of their times count, so that the stages add up to the whole wait.
+    """
+    seconds = {name: elapsed_seconds(*map(F.col, times)) for name, times in STAGES.items()}
+    return (
+        orders.withColumns(seconds)
+        .dropna(subset=["is_late", *STAGES])
+        .withColumn(QUARTER, quarter_of(PURCHASED_AT))
+        .groupBy(year_quarter(), "is_late")
+        .agg(
+            F.count("*").alias("deliveries"),
+            *(ratio(F.sum(name), F.count("*") * 3600).alias(f"{name}_hours") for name in STAGES),
+        )
+    )
+
+
 def open_order_backlog(orders: DataFrame) -> DataFrame:
     """For every day, the counted orders placed, delivered, still open and overdue.
 

@@ -23,7 +23,7 @@ CLUSTERING_ATTEMPTS = 10
 
 def zip_positions(geolocation: DataFrame) -> DataFrame:
     """The clean geolocation as each prefix's `position`, computed once for all who look it up."""
-    position = F.struct(F.col("geolocation_lat").alias("lat"), F.col("geolocation_lng").alias("lng"))
+    position = F.expr("struct(geolocation_lat AS lat, geolocation_lng AS lng)")
     located = geolocation.dropna(subset=["geolocation_lat", "geolocation_lng"])
     return materialize(located.select(ZIP_PREFIX, position.alias("position")))
 
@@ -64,7 +64,7 @@ def robust_zip_centres(raw_geolocation: DataFrame) -> DataFrame:
     """The geometric median of each prefix's distinct points, which a few stray ones cannot move."""
     points = (
         with_padded_zips(typed(raw_geolocation, "geolocation"))
-        .select(ZIP_PREFIX, F.col("geolocation_lng").alias("x"), F.col("geolocation_lat").alias("y"))
+        .selectExpr(ZIP_PREFIX, "geolocation_lng AS x", "geolocation_lat AS y")
         .dropna()
         .distinct()
     )

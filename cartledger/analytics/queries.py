@@ -78,6 +78,11 @@ def delivery_performance_by_state(spark: SparkSession, source: str) -> DataFrame
     return fulfilment.delivery_performance(market.orders, market.customers)
 
 
+def fulfilment_stage_times(spark: SparkSession, source: str) -> DataFrame:
+    """Where late orders lose their time: in approval, at the seller or with the carrier."""
+    return fulfilment.stage_times(Marketplace.read(spark, source).orders)
+
+
 def open_order_backlog(spark: SparkSession, source: str) -> DataFrame:
     """For every day, how many orders were on their way and how many of those were overdue."""
     return fulfilment.open_order_backlog(Marketplace.read(spark, source).orders)

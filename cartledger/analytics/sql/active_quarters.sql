@@ -1,4 +1,5 @@
-SELECT *, min(quarter_number) OVER history AS cohort, min(year_quarter) OVER history AS cohort_quarter,
+SELECT *, min(quarter_number) OVER history AS cohort,
+       min(year_quarter) OVER history AS cohort_quarter,
        coalesce(lag(quarter_number) OVER history = quarter_number - 1, false) AS is_retained,
        coalesce(lead(quarter_number) OVER history = quarter_number + 1, false) AS comes_back
 FROM (SELECT DISTINCT person, year_quarter, quarter_number, in_calendar FROM known_purchases)

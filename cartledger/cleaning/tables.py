@@ -15,7 +15,7 @@ from cartledger.functions.conversions import convert
 from cartledger.functions.dates import elapsed_days
 from cartledger.functions.places import padded_zip
 from cartledger.operators.reshape import literal_table
-from cartledger.schemas import CLEAN, CORRECTED_HEADERS, FILE_ORDER, PURCHASED_AT, RAW
+from cartledger.schemas import CLEAN, CORRECTED_HEADERS, FILE_ORDER, PURCHASED_AT, RAW, TEXT
 
 CATEGORY = "product_category_name"
 ENGLISH_CATEGORY = "product_category_name_english"
@@ -36,9 +36,14 @@ HAND_TRANSLATIONS = {
 
 def typed(raw: DataFrame, table: str) -> DataFrame:
     """Give the declared columns their clean names and types. Other columns pass through."""
-    names = [CORRECTED_HEADERS.get(name, name) for name in RAW[table].names]
-    return raw.withColumnsRenamed(CORRECTED_HEADERS).withColumns(
-        {name: convert(name, CLEAN[table][name].dataType) for name in names}
+    rows = raw.withColumnsRenamed(CORRECTED_HEADERS) if table == "products" else raw
+    declared = [CLEAN[table][CORRECTED_HEADERS.get(name, name)] for name in RAW[table].names]
+    return rows.withColumns(
+        {
+            field.name: convert(field.name, field.dataType)
+            for field in declared
+            if not field.dataType == rows.schema[field.name].dataType == TEXT
+        }
     )
 
 

@@ -6,8 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
-# Month and day names are padded to the width of "September" and "Wednesday".
-_NAME_WIDTH = 9
 
 
 def elapsed_seconds(start: Column, end: Column) -> Column:
@@ -28,14 +26,14 @@ def epoch_seconds(time: str) -> Column:
     return elapsed_seconds(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), F.col(time))
 
 
-def date_key(day: Column | str) -> Column:
+def date_key(day: str) -> Column:
     """The date as the number YYYYMMDD."""
-    return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
+    return F.expr(calendar_attributes(day)["date_key"])
 
 
-def quarter_index(day: Column | str) -> Column:
+def quarter_index(day: str) -> Column:
     """Quarters numbered without a break at New Year, so the one before is always one less."""
-    return F.year(day) * 4 + F.quarter(day) - 1
+    return F.expr(f"year({day}) * 4 + quarter({day}) - 1")
 
 
 def year_of_quarter(index: Column) -> Column:
@@ -59,19 +57,27 @@ def day_of_quarter(day: Column | str) -> Column:
     return F.datediff(day, F.trunc(day, "quarter")) + 1
 
 
-def calendar_attributes(day: Column) -> dict[str, Column]:
-    """The calendar dimension's columns for a date. Weeks are ISO weeks and Sunday is day 0."""
+def calendar_attributes(day: str) -> dict[str, str]:
+    """The calendar dimension's columns for the date `day`, as SQL, so that a view can hold them.
+
+    Weeks are ISO weeks and Sunday is day 0. Names are padded to the width of the longest.
+    """
     return {
-        "date_key": date_key(day),
+        "date_key": f"year({day}) * 10000 + month({day}) * 100 + dayofmonth({day})",
         "full_date": day,
-        "year": F.year(day),
-        "quarter": F.quarter(day),
-        "month": F.month(day),
-        "month_name": F.rpad(F.date_format(day, "MMMM"), _NAME_WIDTH, " "),
-        "week_of_year": F.weekofyear(day),
-        "day_of_week": F.dayofweek(day) - 1,
-        "day_name": F.rpad(F.date_format(day, "EEEE"), _NAME_WIDTH, " "),
-        "is_weekend": F.weekday(day) >= 5,
-        "year_quarter": quarter_label(quarter_index(day)),
-        "year_month": F.date_format(day, "yyyy-MM"),
+        "year": f"year({day})",
+        "quarter": f"quarter({day})",
+        "month": f"month({day})",
+        "month_name": f"rpad(date_format({day}, 'MMMM'), 9)",
+        "week_of_year": f"weekofyear({day})",
+        "day_of_week": f"dayofweek({day}) - 1",
+        "day_name": f"rpad(date_format({day}, 'EEEE'), 9)",
+        "is_weekend": f"weekday({day}) >= 5",
+        "year_quarter": f"concat(year({day}), '-Q', quarter({day}))",
+        "year_month": f"concat(year({day}), '-', lpad(month({day}), 2, '0'))",
     }
+
+
+def calendar_columns(day: str) -> list[str]:
+    """The `calendar_attributes` as named select expressions."""
+    return [f"{sql} AS {name}" for name, sql in calendar_attributes(day).items()]

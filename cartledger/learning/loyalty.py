@@ -79,7 +79,8 @@ def predict_lifetime_value(sales: DataFrame, yearly_discount: float = 0.1) -> Da
     kept = _persistence(people.where(F.col("as_of") == today - 2 * PERIOD)) * discount
 
     spent = F.coalesce(total("value"), F.lit(0))
-    order_value = (spent + usual_value * VALUE_PRIOR_ORDERS) / (F.count("value") + VALUE_PRIOR_ORDERS)
+    valued_orders = F.count("value") + VALUE_PRIOR_ORDERS
+    order_value = (spent + usual_value * VALUE_PRIOR_ORDERS) / valued_orders
     spending = orders.groupBy(PERSON).agg(
         spent.alias("value_so_far"), order_value.alias("order_value")
     )

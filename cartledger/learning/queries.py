@@ -19,14 +19,12 @@ QUARTER_CUTOFF = date(2018, 7, 1)
 
 def predict_late_delivery(spark: SparkSession, source: str, cutoff: date = CUTOFF) -> DataFrame:
     """How likely each new order is to arrive later than promised."""
-    orders = delivery.predict_deliveries(Marketplace.read(spark, source), cutoff)
-    return orders.select("order_id", "is_late", "late_probability")
+    return delivery.predict_lateness(Marketplace.read(spark, source), cutoff)
 
 
 def predict_delivery_days(spark: SparkSession, source: str, cutoff: date = CUTOFF) -> DataFrame:
     """How many days each new order will take, as a better promise at checkout."""
-    orders = delivery.predict_deliveries(Marketplace.read(spark, source), cutoff)
-    return orders.select("order_id", "delivery_time_days", "predicted_days")
+    return delivery.predict_days(Marketplace.read(spark, source), cutoff)
 
 
 def predict_low_review_score(spark: SparkSession, source: str, cutoff: date = CUTOFF) -> DataFrame:

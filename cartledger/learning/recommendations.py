@@ -70,7 +70,7 @@ def _shelf_places(shelved: DataFrame) -> DataFrame:
 
 
 def _places_to_try(shelved: DataFrame, size: int) -> DataFrame:
-    """Each person's places on each of their shelves. A long run is dealt out before it is listed."""
+    """Each person's places on each of their shelves. A long run is dealt out over the tasks."""
     last = F.col("owned") + size
     return (
         shelved.groupBy(PERSON, *_SHELF)

@@ -56,4 +56,5 @@ def _with_words(texts: DataFrame) -> DataFrame:
     """Add the distinct lower-case `words` of each `text`, and their hashed `features`."""
     tokenizer = RegexTokenizer(inputCol="text", outputCol="words", pattern=_TOKEN, gaps=False)
     hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_WORDS)
-    return hasher.transform(tokenizer.transform(texts).withColumn("words", F.array_distinct("words")))
+    distinct = tokenizer.transform(texts).withColumn("words", F.array_distinct("words"))
+    return hasher.transform(distinct)

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartledger.cleaning.tables import CATEGORY, ENGLISH_CATEGORY, UNKNOWN_CATEGORY, typed
-from cartledger.functions.dates import calendar_attributes, year_of_quarter
+from cartledger.functions.dates import calendar_columns, year_of_quarter
 from cartledger.functions.places import location_label
 from cartledger.operators.joins import join_summary
 from cartledger.schemas import CLEAN
@@ -38,12 +37,15 @@ class Calendar:
 CALENDAR = Calendar()
 
 
+def dim_date_sql(calendar: Calendar = CALENDAR) -> str:
+    """The query behind `dim_date`."""
+    bounds = f"make_date({calendar.first_year}, 1, 1), make_date({calendar.last_year}, 12, 31)"
+    return f"SELECT {', '.join(calendar_columns('day'))} FROM explode(sequence({bounds})) AS d(day)"
+
+
 def dim_date(spark: SparkSession, calendar: Calendar = CALENDAR) -> DataFrame:
     """One row per day of the calendar, with its year, quarter, month, week and weekday."""
-    first, last = date(calendar.first_year, 1, 1), date(calendar.last_year, 12, 31)
-    days = spark.range((last - first).days + 1, numPartitions=1)
-    day = F.date_add(F.lit(first), F.col("id").cast("int"))
-    return days.withColumns(calendar_attributes(day)).drop("id")
+    return spark.sql(dim_date_sql(calendar))
 
 
 def dim_customer(customers: DataFrame) -> DataFrame:

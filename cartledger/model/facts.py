@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartledger.functions.dates import calendar_attributes, date_key
+from cartledger.functions.dates import calendar_columns, date_key
 from cartledger.functions.figures import FIGURE
 from cartledger.model.dimensions import CALENDAR, Calendar
 from cartledger.operators.joins import join_summary
@@ -97,16 +97,19 @@ def order_values(
         F.sum(F.when(F.col("price").isNotNull(), F.col("freight_value"))).alias("freight_value"),
         F.min("shipping_limit_date").alias("shipping_limit_date"),
     )
-    repeated = first_payments(payments).groupBy("order_id").count().where(F.col("count") > 1)
+    repeated = first_payments(payments).groupBy("order_id").count().where("count > 1")
     factor = F.coalesce("count", F.lit(1))
-    weighted = join_summary(totals, repeated, "order_id", "left").withColumns(
-        {
-            "lines": F.col("lines") * factor,
-            "total_item_value": (F.col("total_item_value") * factor).cast(FIGURE),
-            "freight_value": (F.col("freight_value") * factor).cast(FIGURE),
-        }
+    return (
+        join_summary(join_summary(orders, totals, "order_id"), repeated, "order_id", "left")
+        .withColumns(
+            {
+                "lines": F.col("lines") * factor,
+                "total_item_value": (F.col("total_item_value") * factor).cast(FIGURE),
+                "freight_value": (F.col("freight_value") * factor).cast(FIGURE),
+            }
+        )
+        .drop("count")
     )
-    return join_summary(orders, weighted.drop("count"), "order_id")
 
 
 def purchases(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
@@ -126,8 +129,8 @@ def with_calendar(rows: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame:
 
     The columns follow from the date alone, so this equals a join with the dimension.
     """
-    attributes = calendar_attributes(F.to_date(PURCHASED_AT))
-    return rows.where(calendar.covers(PURCHASED_AT)).withColumns(attributes)
+    columns = calendar_columns(f"date({PURCHASED_AT})")
+    return rows.where(calendar.covers(PURCHASED_AT)).selectExpr("*", *columns)
 
 
 def snapshot(sales: DataFrame) -> DataFrame:

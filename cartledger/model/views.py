@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartledger.functions.figures import total
-from cartledger.model.dimensions import CALENDAR, Calendar
+from cartledger.model.dimensions import CALENDAR, Calendar, dim_date_sql
 from cartledger.model.facts import EXCLUDED_STATUSES
 from cartledger.operators.reshape import stack
 from cartledger.session import concurrently
@@ -51,16 +51,7 @@ def view_audit(spark: SparkSession, namespace: str) -> DataFrame:
 
 def _model_views(schema: str, calendar: Calendar) -> dict[str, str]:
     return {
-        "dim_date": f"""
-            SELECT year(day) * 10000 + month(day) * 100 + dayofmonth(day) AS date_key,
-                   day AS full_date, year(day) AS year, quarter(day) AS quarter,
-                   month(day) AS month, rpad(date_format(day, 'MMMM'), 9) AS month_name,
-                   weekofyear(day) AS week_of_year, dayofweek(day) - 1 AS day_of_week,
-                   rpad(date_format(day, 'EEEE'), 9) AS day_name, weekday(day) >= 5 AS is_weekend,
-                   concat(year(day), '-Q', quarter(day)) AS year_quarter,
-                   date_format(day, 'yyyy-MM') AS year_month
-            FROM explode(sequence(make_date({calendar.first_year}, 1, 1),
-                                  make_date({calendar.last_year}, 12, 31))) AS days(day)""",
+        "dim_date": dim_date_sql(calendar),
         "dim_customer": f"""
             SELECT *, concat(customer_city, ', ', customer_state) AS customer_location
             FROM {schema}.customers""",

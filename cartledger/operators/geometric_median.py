@@ -108,7 +108,8 @@ def _solve(groups: pa.Array) -> pa.Array:
         goes_on = totals[unsolved] > bounds[unsolved] * (1 + _SOLVER_TOLERANCE) + SLACK / 10
         centres[unsolved] += np.where(goes_on, pull / _sums(weight / distance, sizes), 0)
         kept = np.repeat(goes_on, sizes)
-        point, weight, sizes, unsolved = point[kept], weight[kept], sizes[goes_on], unsolved[goes_on]
+        point, weight = point[kept], weight[kept]
+        sizes, unsolved = sizes[goes_on], unsolved[goes_on]
 
     centres += means
     return pa.StructArray.from_arrays(

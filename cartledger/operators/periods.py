@@ -16,7 +16,7 @@ from cartledger.functions.dates import quarter_index, quarter_label
 QUARTER = "quarter_index"
 
 
-def quarter_of(day: Column | str) -> Column:
+def quarter_of(day: str) -> Column:
     """The grouping column of a quarterly series."""
     return quarter_index(day).alias(QUARTER)
 

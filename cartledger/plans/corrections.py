@@ -92,12 +92,14 @@ def _merge(release: Release, name: str, incoming: DataFrame) -> list[str]:
     if touched:
         replaced = winners.select("order_id").distinct()
         survivors = join_summary(stored(touched), replaced, "order_id", "left_anti")
-        release.replace_quarters(name, survivors.unionByName(winners.drop("held", "held_in")), touched)
+        merged = survivors.unionByName(winners.drop("held", "held_in"))
+        release.replace_quarters(name, merged, touched)
     return touched
 
 
 def _figures(fact: DataFrame, calendar: Calendar) -> DataFrame:
-    return quarterly_value(facts.counted(fact), calendar).select(year_quarter(), "revenue", "orders")
+    quarters = quarterly_value(facts.counted(fact), calendar)
+    return quarters.select(year_quarter(), "revenue", "orders")
 
 
 def _changes(before: DataFrame, after: DataFrame) -> DataFrame:

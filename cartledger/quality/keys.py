@@ -32,7 +32,7 @@ def key_uniqueness(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def join_row_counts(left: DataFrame, right: DataFrame, key: str, how: str) -> DataFrame:
-    """The rows that an `inner` or `left` join would lose or multiply. It passes if none multiply."""
+    """The rows that an `inner` or `left` join would lose or multiply. Only multiplying fails."""
     rows, partners = F.col("rows"), F.col("partners")
     kept_without_partner = {"inner": 0, "left": 1}[how]
     return (

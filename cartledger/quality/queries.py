@@ -11,7 +11,7 @@ from cartledger.functions.conversions import nan_to_null
 from cartledger.marketplace import Marketplace
 from cartledger.model.facts import first_payments, with_calendar
 from cartledger.operators.reshape import long_form, stack, union_all
-from cartledger.quality import keys, profile, sketches
+from cartledger.quality import consistency, keys, profile, sketches
 from cartledger.schemas import FILE_ORDER, PERSON
 from cartledger.sources.tables import read_raw_as_stored, read_table
 from cartledger.sources.warehouse import Warehouse
@@ -131,6 +131,32 @@ def orphan_key_report(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def order_timeline_checks(spark: SparkSession, source: str) -> DataFrame:
+    """How many orders have times that contradict each other or their status."""
+    return consistency.timeline_defects(Marketplace.read(spark, source).orders)
+
+
+def spelling_variants(spark: SparkSession, source: str) -> DataFrame:
+    """Stray spellings such as `Canceled`, which the reports treat as values of their own."""
+    columns = {
+        "raw_orders": ("order_status",),
+        "raw_order_payment": ("payment_type",),
+        "raw_customers": ("customer_city", "customer_state"),
+        "raw_sellers": ("seller_state",),
+        "raw_products": (CATEGORY,),
+    }
+    return union_all(
+        consistency.spelling_variants(read_table(spark, source, table), names)
+        for table, names in columns.items()
+    )
+
+
+def revenue_from_repeated_rows(spark: SparkSession, source: str) -> DataFrame:
+    """By how much repeated lines, orders and first payments overstate each quarter's revenue."""
+    market = Marketplace.read(spark, source)
+    return consistency.revenue_from_repeats(market.items, market.orders, market.payments)
+
+
 def approx_column_quantiles(spark: SparkSession, source: str) -> DataFrame:
     """Quantiles of the money and coordinate columns, for when describing them costs too much."""
     columns = {

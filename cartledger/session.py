@@ -19,10 +19,13 @@ Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# None of these changes a result. The first lets Spark split the hot key of a join even when the
-# next step then needs another shuffle; the others keep streaming state off the heap.
+# These change how a job runs, never what it returns.
 DEFAULT_SETTINGS = {
+    # Split the hot key of a join even if the next step then needs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Hash instead of sorting the long text ids wherever each measured partition is this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
+    # Keep streaming state off the heap, and upload only what a batch changed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

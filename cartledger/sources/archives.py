@@ -43,7 +43,8 @@ class Unpacked:
         # One wide decimal, unlike a struct, keeps the aggregates over it in a hash table.
         position = F.col("archive_id").cast("decimal(19, 0)") * 10**12 + number
         rows = self.records.where((F.col("table_name") == name) & number.isNotNull())
-        return typed_fields(rows.select("archive_id", position.alias(FILE_ORDER), "fields"), RAW[name])
+        placed = rows.select("archive_id", position.alias(FILE_ORDER), "fields")
+        return typed_fields(placed, RAW[name])
 
     def columns(self) -> dict[str, list[str]]:
         """For each table, the declared columns that at least one of its members has."""

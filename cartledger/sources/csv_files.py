@@ -88,7 +88,8 @@ def read_csv_contents(files: DataFrame, folder: str, schema: StructType) -> Data
 
     Files are placed by id, since a name from the data need not be a safe or unique path.
     """
-    files.select("file_id", F.col("content").cast("string")).write.partitionBy("file_id").text(folder)
+    contents = files.select("file_id", F.col("content").cast("string"))
+    contents.write.partitionBy("file_id").text(folder)
     file_id = F.regexp_extract("path", r"file_id=(-?\d+)/[^/]+$", 1).cast("bigint")
     records = read_csv_folder(files.sparkSession, folder, schema).withColumn("file_id", file_id)
     return records.join(files, "file_id").select("file_name", *schema.names)

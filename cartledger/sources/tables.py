@@ -24,7 +24,7 @@ def stream_table(
 ) -> DataFrame:
     """Read a table's files as they arrive. A backlog is worked off in batches of bounded size."""
     reader = with_defaults(spark).readStream.schema(SOURCES[name])
+    # By default Spark skips a late file whose own date is a week behind the newest one's.
+    reader = reader.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d")
     # The braces make the path a pattern, which a stream accepts for a file as for a folder.
-    return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(
-        f"{source}/{{{name}.parquet}}"
-    )
+    return reader.parquet(f"{source}/{{{name}.parquet}}")

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cartledger.functions.conversions import quoted
 from cartledger.functions.dates import quarter_index, quarter_label
 from cartledger.schemas import PURCHASED_AT
 from cartledger.session import concurrently, scratch_folder
@@ -42,6 +43,8 @@ class _Table:
     folders: list[str]
     # The columns that every folder has, and so the ones that SQL clients see.
     shared_columns: list[str]
+    # The number of the release that last changed the table.
+    changed_in: int
 
 
 class Release:
@@ -59,6 +62,8 @@ class Release:
 
     def read(self, name: str, quarters: Collection[str] | None = None) -> DataFrame:
         """A table, or only the given `purchase_quarter`s of a quarterly one."""
+        if name not in self:
+            raise LookupError(f"No table {name} has been stored in {self.root.uri}")
         table = self.tables[name]
         folders = [f for f in table.folders if quarters is None or _quarter_of(f) in quarters]
         return self._scan(StructType.fromJson(table.schema), folders)
@@ -83,7 +88,8 @@ class Release:
         written = concurrently(self.spark, lambda name: self._write(name, tables[name]), tables)
         for name, rows in tables.items():
             shared = self.tables[name].shared_columns if kept[name] else rows.columns
-            self.tables[name] = _Table(rows.schema.jsonValue(), kept[name] + written[name], shared)
+            folders = kept[name] + written[name]
+            self.tables[name] = _Table(rows.schema.jsonValue(), folders, shared, self.number)
         return {name: self._scan(rows.schema, written[name]) for name, rows in tables.items()}
 
     def _write(self, name: str, rows: DataFrame) -> list[str]:
@@ -91,9 +97,9 @@ class Release:
         if name not in QUARTERLY_TABLES:
             rows.write.parquet(self.root / folder)
             return [folder]
-        rows.withColumn(_QUARTER, purchase_quarter()).write.parquet(
-            self.root / folder, partitionBy=_QUARTER
-        )
+        # Rebalancing gives full files, not a sliver per task and quarter, and splits a big quarter.
+        by_quarter = rows.withColumn(_QUARTER, purchase_quarter()).hint("rebalance", _QUARTER)
+        by_quarter.write.parquet(self.root / folder, partitionBy=_QUARTER)
         parts = [part for part in self.root.children(folder) if part.startswith(_QUARTER)]
         return [f"{folder}/{part}" for part in parts]
 
@@ -150,7 +156,6 @@ class Warehouse:
     def release(self) -> Iterator[Release]:
         """Gather a job's writes, and publish them if the block ends without an error."""
         release = self.current()
-        visible = dict(release.tables) if self.namespace is None else {}
         release.number += 1
         release.namespace = self.namespace or release.namespace
         yield release
@@ -161,8 +166,9 @@ class Warehouse:
         }
         self.root.create_text(_release_file(release.number), json.dumps(contents))
         if release.namespace:
-            changed = [name for name, table in release.tables.items() if visible.get(name) != table]
-            self._expose(release, changed)
+            # The release before is covered again, in case its job stopped right after publishing.
+            since = 0 if self.namespace else release.number - 1
+            _expose(release, [name for name, t in release.tables.items() if t.changed_in >= since])
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced rows and failed runs, safe to expire once no job is running."""
@@ -171,23 +177,25 @@ class Warehouse:
         found = [f"{name}/{child}" for name in tables for child in self.root.children(name)]
         return [self.root / folder for folder in found if folder not in used]
 
-    def _expose(self, release: Release, names: list[str]) -> None:
-        def point_view_at_folders(name: str) -> None:
-            table = release.tables[name]
-            schema = StructType.fromJson(table.schema)
-            pattern = (self.root / f"{{{','.join(table.folders)}}}").replace("`", "``")
-            no_rows = f"inline(CAST(array() AS ARRAY<{schema.simpleString()}>))"
-            self.spark.sql(
-                f"CREATE OR REPLACE VIEW `{release.namespace}`.`{name}` WITH SCHEMA EVOLUTION AS"
-                f" SELECT {', '.join(f'`{column}`' for column in table.shared_columns)}"
-                f" FROM {f'parquet.`{pattern}`' if table.folders else no_rows}"
-            )
-
-        self.spark.sql(
-            f"CREATE NAMESPACE IF NOT EXISTS `{release.namespace}` LOCATION :folder",
-            {"folder": self.root / "_namespace"},
-        )
-        concurrently(self.spark, point_view_at_folders, names)
+
+def _expose(release: Release, names: list[str]) -> None:
+    """Point a view in the release's namespace at the folders of each table."""
+    spark, namespace = release.spark, quoted(release.namespace)
+
+    def define_view(name: str) -> None:
+        table = release.tables[name]
+        if table.folders:
+            rows = "parquet." + quoted(release.root / ("{" + ",".join(table.folders) + "}"))
+        else:
+            row_type = StructType.fromJson(table.schema).simpleString()
+            rows = f"inline(CAST(array() AS ARRAY<{row_type}>))"
+        columns = ", ".join(map(quoted, table.shared_columns))
+        view = f"{namespace}.{quoted(name)}"
+        spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM {rows}")
+
+    location = {"folder": release.root / "_namespace"}
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION :folder", location)
+    concurrently(spark, define_view, names)
 
 
 def _release_file(number: int) -> str:

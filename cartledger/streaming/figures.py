@@ -37,7 +37,8 @@ def daily_revenue(
     orders = facts.counted(orders).where(calendar.covers(PURCHASED_AT))
 
     def store(release: Release, batch: DataFrame) -> None:
-        their_orders, their_payments = (matching(t, batch, ["order_id"]) for t in (orders, payments))
+        their_orders = matching(orders, batch, ["order_id"])
+        their_payments = matching(payments, batch, ["order_id"])
         sales = materialize(
             facts.order_values(batch, their_orders, their_payments).select(
                 F.to_date(PURCHASED_AT).alias("full_date"),

@@ -2,7 +2,7 @@ WITH judged AS (
     SELECT DISTINCT *,
            CASE WHEN order_id IS NULL THEN 'missing_order_id'
                 WHEN list_bool_or([
-                    text IS DISTINCT FROM (strftime(try_cast(text AS TIMESTAMP), '%Y-%m-%d %H:%M:%S'))
+                    strftime(try_cast(text AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') IS DISTINCT FROM text
                     FOR text IN [order_purchase_timestamp, order_approved_at,
                                  order_delivered_carrier_date, order_delivered_customer_date,
                                  order_estimated_delivery_date]]) THEN 'malformed_time'

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from cartledger.session import build_session
 from tests import samples
-from tests.support import settings, write_source
+from tests.support import AS_IF_LARGE, settings, write_source
 
 
 @pytest.fixture(scope="session")
@@ -16,8 +16,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            # Short jobs on tiny tables finish sooner with the JVM's quick compiler alone.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
@@ -34,12 +34,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture
 def many_partitions(spark: SparkSession) -> Iterator[None]:
-    """Keep tiny tables spread over all partitions and out of broadcasts, as large ones would be."""
-    as_if_large = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with settings(spark, as_if_large):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -13,6 +13,15 @@ from tests.support import source_table, zipped
 
 Tables = dict[str, list]
 
+# Deliberately malformed times, made up for the tests.
+MALFORMED_TIMES = [
+    "",
+    "31/10/2018 08:05",
+    "2018-02-30 10:00:00",
+    "2018-01-01",
+    "2018-01-01T10:00:00",
+]
+
 
 def worked_example() -> Tables:
     """Nine orders whose KPIs can be worked out by hand.
@@ -69,7 +78,8 @@ def messy_tables(seed: int, orders: int = 300) -> Tables:
 
     def place() -> tuple:
         prefix = pick(["706", "00706", "12345678", "", some("1", 25)])
-        return (prefix, pick(["são", "são", "SÃO", " "]), pick(["QB", "QB", "XV", "qb", "🙂"]))
+        city = pick(["são", "sa\u0303o", "SÃO", " "])
+        return (prefix, city, pick(["QB", "QB", "XV", "qb", "🙂"]))
 
     def located() -> tuple:
         prefix, city, state = place()
@@ -85,7 +95,7 @@ def messy_tables(seed: int, orders: int = 300) -> Tables:
         return (some("r", orders), some("o", orders), dice.randint(1, 5), *texts, *times)
 
     def line() -> tuple:
-        product = pick(["p0", "￿", "😀", some("p", 20), some("p", 150), some("p", 150)])
+        product = pick(["p0", "\uffff", "😀", some("p", 20), some("p", 150), some("p", 150)])
         ids = (pick(["o1"] + [some("o", orders + 20)] * 8), dice.randint(1, 200), product)
         return (*ids, some("s", 12), near(moment(), 0, 4), amount(), amount())
 
@@ -102,8 +112,7 @@ def messy_tables(seed: int, orders: int = 300) -> Tables:
         return gapped + dice.sample(gapped, len(rows) // 10)
 
     def update(number: int, row: tuple) -> tuple:
-        # Deliberately malformed times, made up for the tests.
-        bad = pick(["", "31/10/2018 08:05", "2018-02-30 10:00:00", "2018-01-01", "2018-01-01T10:00:00"])
+        bad = pick(MALFORMED_TIMES)
         taken = datetime(2019, 1, 1, dice.randrange(4))
         return (number, taken, *row[:-1], bad if dice.random() < 0.1 else row[-1])
 
@@ -115,7 +124,9 @@ def messy_tables(seed: int, orders: int = 300) -> Tables:
         "raw_order_items": spoiled([line() for _ in range(orders * 3)]),
         "raw_order_payment": spoiled([payment() for _ in range(orders)]),
         "raw_order_reviews": spoiled([review() for _ in range(orders)]),
-        "raw_customers": spoiled([(f"c{n % orders}", person(), *place()) for n in range(orders + 20)]),
+        "raw_customers": spoiled(
+            [(f"c{number % orders}", person(), *place()) for number in range(orders + 20)]
+        ),
         "raw_sellers": spoiled([(some("s", 12), *place()) for _ in range(14)]),
         "raw_products": spoiled([product() for _ in range(200)]),
         "raw_category_name_translation": [
@@ -159,7 +170,7 @@ def as_archives(tables: Tables, count: int) -> list[tuple]:
         run = math.ceil(len(rows) / count)
         for number, archive in enumerate(members):
             columns = random.Random(number).sample([*schema.names, "note"], len(schema) + 1)
-            archive[f"{name}.csv"] = "﻿" * (number % 2) + as_csv(
+            archive[f"{name}.csv"] = "\ufeff" * (number % 2) + as_csv(
                 rows[number * run : (number + 1) * run],
                 columns,
                 quoting=(csv.QUOTE_MINIMAL, csv.QUOTE_ALL)[number % 2],

@@ -20,6 +20,12 @@ from pyspark.sql.types import StructType
 from cartledger.plain_sql import statement
 from cartledger.schemas import SOURCES
 
+# Keep tiny tables spread over all partitions and out of broadcasts, as large ones would be.
+AS_IF_LARGE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def sample_folder(name: str = "sf0.01") -> str:
     """One of the sample source folders."""

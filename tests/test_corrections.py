@@ -42,7 +42,8 @@ def test_batching_and_repeats_do_not_change_the_merged_orders(spark, messy_sourc
     merged = queries.upsert_order_updates(spark, messy_source, str(tmp_path))
     assert warehouse.current().tables["orders"] == before
     assert_same_table(merged, stated("upsert_order_updates", messy_source))
-    judged = stated("stream_clean_order_updates", messy_source).select(["update_id", "reject_reason"])
+    versions = stated("stream_clean_order_updates", messy_source)
+    judged = versions.select(["update_id", "reject_reason"])
     set_aside = warehouse.read(corrections.REJECTED).select(judged.column_names)
     assert_same_table(set_aside, judged.drop_null())
 
@@ -72,9 +73,10 @@ def test_restating_in_batches_equals_a_full_rebuild(spark, messy_source, tmp_pat
         corrections.restate(batch, market.items, market.payments, warehouse)
 
     again = queries.restate_quarterly_value(spark, messy_source, str(tmp_path))
+    rebuilt = stated("restate_quarterly_value", messy_source)
     assert rows_of(again) == [
         (quarter, value, value, 0, orders, orders)
-        for quarter, _, value, _, _, orders in rows_of(stated("restate_quarterly_value", messy_source))
+        for quarter, _, value, _, _, orders in rows_of(rebuilt)
         if orders
     ]
 

@@ -67,7 +67,8 @@ def test_distinct_counts_are_close_at_every_level(spark, source):
     for line in stated("customer_lines", source).to_pylist():
         quarter, state = line["year_quarter"], line["customer_state"]
         if line["in_calendar"]:
-            for cell in ((0, quarter, state), (1, quarter, None), (2, None, state), (3, None, None)):
+            for level in range(4):
+                cell = (level, None if level & 2 else quarter, None if level & 1 else state)
                 people[cell] |= {line["customer_unique_id"]} - {None}
                 orders[cell].add(line["order_id"])
     found = {row[:3]: row[3:] for row in rows_of(queries.approx_distinct_customers(spark, source))}
@@ -101,7 +102,7 @@ def test_few_positions_make_one_region_each(spark, tmp_path):
     source = write_source(
         tmp_path,
         raw_customers=[("a", "A", "1"), ("b", "B", "2"), ("c", "C", "3"), ("d", None, "4")],
-        raw_geolocation=[(1, "1", 1.0, 1.0), (2, "2", 1.0, 1.0), (3, "3", 5.0, 5.0), (4, "4", 9.0, 9.0)],
+        raw_geolocation=[(n, str(n), at, at) for n, at in enumerate([1.0, 1.0, 5.0, 9.0], start=1)],
     )
     regions = [row[4:] for row in rows_of(customer_delivery_regions(spark, source))]
     assert regions == [(1, 1.0, 1.0), (1, 1.0, 1.0), (2, 5.0, 5.0)]

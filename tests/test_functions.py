@@ -77,8 +77,7 @@ def test_elapsed_days_round_down(spark):
 
 
 def test_calendar_has_iso_weeks_padded_names_and_sunday_first(spark):
-    attributes = dates.calendar_attributes(F.col("day"))
-    columns = F.struct(*(column.alias(name) for name, column in attributes.items()))
+    columns = F.struct(*map(F.expr, dates.calendar_columns("day")))
     sunday, monday = evaluate(spark, columns, "day date", [date(2016, 1, 3), date(2018, 12, 31)])
     assert sunday[:6] == (20160103, date(2016, 1, 3), 2016, 1, 1, "January  ")
     assert sunday[6:] == (53, 0, "Sunday   ", True, "2016-Q1", "2016-01")

@@ -55,8 +55,9 @@ def test_late_orders_are_ranked_first_and_the_chances_add_up(deliveries):
 def test_delivery_predictions_use_only_what_checkout_knows(market, deliveries):
     later = ["order_status", "order_approved_at"]
     later += ["order_delivered_carrier_date", "order_delivered_customer_date"]
-    hidden = {name: F.when(F.col(PURCHASED_AT) >= str(CUTOFF), None).otherwise(F.col(name)) for name in later}
-    blind = Marketplace(lambda name: market.raw(name).withColumns(hidden if name == "orders" else {}))
+    is_new = F.col(PURCHASED_AT) >= str(CUTOFF)
+    hidden = {"orders": {name: F.when(is_new, None).otherwise(F.col(name)) for name in later}}
+    blind = Marketplace(lambda name: market.raw(name).withColumns(hidden.get(name, {})))
     found = predict_deliveries(blind)
     predictions = ["predicted_days", "late_probability"]
     pd.testing.assert_frame_equal(found[predictions], deliveries[predictions])
@@ -64,7 +65,8 @@ def test_delivery_predictions_use_only_what_checkout_knows(market, deliveries):
 
 def test_every_new_order_gets_one_prediction_however_messy(spark, messy_source):
     found = predict_deliveries(Marketplace.read(spark, messy_source))
-    purchased = stated("clean_orders", messy_source).to_pandas().groupby("order_id")[PURCHASED_AT].max()
+    orders = stated("clean_orders", messy_source).to_pandas()
+    purchased = orders.groupby("order_id")[PURCHASED_AT].max()
     assert sorted(found.order_id) == sorted(purchased.index[purchased >= str(CUTOFF)])
     assert found.predicted_days.between(0, 100).all()
     assert found.late_probability.between(0, 1).all()
@@ -73,7 +75,8 @@ def test_every_new_order_gets_one_prediction_however_messy(spark, messy_source):
 def test_unhappy_reviews_are_recognised_whatever_their_case(spark, market):
     # Review texts that are made up for the test.
     texts = ["Vavaflonça begagaã", "VAVAFLONÇA BEGAGAÃ", " ", "unseen " * 20_000]
-    extra = [(f"extra{n}", None, None, None, text, "2018-07-01 00:00:00") for n, text in enumerate(texts)]
+    created = "2018-07-01 00:00:00"
+    extra = [(f"extra{n}", None, None, None, text, created) for n, text in enumerate(texts)]
     raw = market.raw("order_reviews").union(frame(spark, "raw_order_reviews", extra))
     found = reviews.predict_low_scores(Marketplace(lambda _: raw).reviews, CUTOFF).toPandas()
     is_new = f"review_comment_message IS NOT NULL AND review_creation_date >= '{CUTOFF}'"
@@ -117,8 +120,9 @@ def test_lifetime_value_foretells_later_spending(spark):
 
 
 def test_the_forecast_beats_repeating_the_last_week(spark, market):
-    found = queries.forecast_daily_revenue(spark, sample_folder()).toPandas().sort_values("full_date")
-    daily = {row[0]: row[2] or 0 for row in rows_of(stated("stream_daily_revenue", sample_folder()))}
+    source = sample_folder()
+    found = queries.forecast_daily_revenue(spark, source).toPandas().sort_values("full_date")
+    daily = {row[0]: row[2] or 0 for row in rows_of(stated("stream_daily_revenue", source))}
     days = [max(daily) - timedelta(days=back) for back in range(34, -1, -1)]
     actual = [daily.get(day, 0) for day in days]
     backtest, ahead = found[found.kind == "backtest"], found[found.kind == "forecast"]

@@ -12,6 +12,7 @@ from cartledger.cleaning.checks import CheckFailed
 from cartledger.model.views import CONTROL_TOTALS
 from cartledger.plans import load, queries
 from cartledger.plans.refresh import PLOTTED
+from cartledger.plans.star import DIMENSION_KEYS, FACT
 from cartledger.schemas import CLEAN
 from cartledger.sources import jdbc
 from cartledger.sources.tables import read_raw_as_stored
@@ -87,11 +88,11 @@ def test_archives_become_the_same_kpis_as_the_raw_tables(spark, zipped_source, t
 @pytest.mark.parametrize(
     ("job", "tables"),
     [
-        (queries.build_star_schema, ("dim_date", "dim_customer", "dim_product", "fact_order_items")),
+        (queries.build_star_schema, (*DIMENSION_KEYS, FACT)),
         (queries.refresh_dashboard_tables, tuple(PLOTTED)),
     ],
 )
-def test_no_row_of_an_earlier_run_remains(spark, messy_source, worked_source, tmp_path, job, tables):
+def test_no_earlier_row_remains(spark, messy_source, worked_source, tmp_path, job, tables):
     job(spark, messy_source, str(tmp_path))
     job(spark, worked_source, str(tmp_path))
     for name in tables:

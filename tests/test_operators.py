@@ -90,7 +90,8 @@ def test_cube_equals_the_built_in_one(spark):
 
 
 def test_fill_gaps_adds_zeros_and_ends_at_the_last_period(spark):
-    counts = table(spark, "g string, t int, n int", [("a", 1, 5), ("a", 3, 6), ("a", 9, 7), ("b", 4, 1)])
+    rows = [("a", 1, 5), ("a", 3, 6), ("a", 9, 7), ("b", 4, 1)]
+    counts = table(spark, "g string, t int, n int", rows)
     filled = rows_of(fill_gaps(counts, "t", F.lit(4), ["g"]))
     assert filled == [("a", 1, 5), ("a", 2, 0), ("a", 3, 6), ("a", 4, 0), ("b", 4, 1)]
 
@@ -105,9 +106,9 @@ def least_members(links) -> dict[str, str]:
 
 def test_components_follow_long_chains_across_tasks(spark):
     dice = random.Random(0)
-    chain = dice.sample([f"n{number}" for number in range(60)] + ["￿", "😀"], 62)
+    chain = dice.sample([f"n{number}" for number in range(60)] + ["\uffff", "😀"], 62)
     links = [*zip(chain, chain[1:]), *(("hub", f"leaf{n}") for n in range(40))]
-    links += [("x", "x"), ("￾", "🙂"), ("🙂", "￾")]
+    links += [("x", "x"), ("\ufffe", "🙂"), ("🙂", "\ufffe")]
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
         found = connected_components(table(spark, "a string, b string", links))
     assert dict(rows_of(found)) == least_members(links)
@@ -124,7 +125,8 @@ def test_repeated_pairs_equal_brute_force(spark):
     together = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
     expected = {pair: count for pair, count in together.items() if count > 1}
 
-    found = rows_of(repeated_pairs(members, tile_size=3).select("first.item", "second.item", "shared"))
+    pairs = repeated_pairs(members, tile_size=3)
+    found = rows_of(pairs.select("first.item", "second.item", "shared"))
     assert len(found) == len(expected)
     assert {tuple(sorted(pair)): count for *pair, count in found} == expected
     assert least_members(rows_of(spanning_links(members))) == least_members(expected)

@@ -37,7 +37,8 @@ def test_retention_reads_each_table_once(spark, worked_source):
 
 
 def test_top_products_are_cut_before_the_shuffle(spark, worked_source):
-    assert "row_number(), 3, Partial" in physical_plan(top_products_per_category(spark, worked_source))
+    plan = physical_plan(top_products_per_category(spark, worked_source))
+    assert "row_number(), 3, Partial" in plan
 
 
 @pytest.mark.parametrize(

@@ -22,7 +22,7 @@ def archive_table(spark, *contents):
 def test_review_files_keep_their_text_exactly(spark, tmp_path):
     long_text = "é😀" * 100_000
     first = (
-        '﻿"review_comment_message",note,review_id,review_creation_date\r\n'
+        '\ufeff"review_comment_message",note,review_id,review_creation_date\r\n'
         '"a, ""b""\r\nc\rd\n\ne\\",x,r1,2018-11-04 00:30:00\r\n'
         "\r\n"
         " NA ,x,r2,\r\n"
@@ -34,7 +34,8 @@ def test_review_files_keep_their_text_exactly(spark, tmp_path):
         (3, "_twice.csv", b"review_id,review_score"),
         (4, "empty.csv", b""),
     ]
-    found = rows_of(queries.read_review_csv_files(spark, write_source(tmp_path, review_files=files)))
+    source = write_source(tmp_path, review_files=files)
+    found = rows_of(queries.read_review_csv_files(spark, source))
     assert [(row[0], row[1], row[3], row[5], row[6]) for row in found] == [
         ("../odd: name?.csv", "r1", None, 'a, "b"\r\nc\rd\n\ne\\', datetime(2018, 11, 4, 0, 30)),
         ("../odd: name?.csv", "r2", None, " NA ", None),
@@ -70,8 +71,10 @@ def test_a_malformed_record_stops_the_job(spark, tmp_path, record):
 
 
 def test_a_large_file_is_split_and_keeps_its_order(spark, tmp_path):
-    lines = ["geolocation_city,geolocation_zip_code_prefix,geolocation_lat,geolocation_lng,geolocation_state"]
-    lines += [f'"town, {999 - n}",{n // 250},NA,1.5,{"null" if n < 999 else "QB"}' for n in range(1000)]
+    header = ["city", "zip_code_prefix", "lat", "lng", "state"]
+    lines = [",".join(f"geolocation_{name}" for name in header)]
+    for n in range(1000):
+        lines.append(f'"town, {999 - n}",{n // 250},NA,1.5,{"null" if n < 999 else "QB"}')
     (tmp_path / "geolocation.csv").write_text("\n".join(lines))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         raw = read_large_csv(spark, str(tmp_path / "geolocation.csv"), RAW["geolocation"])
@@ -87,7 +90,7 @@ def test_a_large_file_is_split_and_keeps_its_order(spark, tmp_path):
 def test_member_audit(spark):
     members = {
         "readme.txt": b"\xff not text",
-        "sellers.csv": '﻿"seller_id",z,seller_city,Z\n"two\nlines",1,a,1\n\ns,2,b,2\n',
+        "sellers.csv": '\ufeff"seller_id",z,seller_city,Z\n"two\nlines",1,a,1\n\ns,2,b,2\n',
         "orders.CSV": "order_id\no\n",
         "log.csv": "step\n1\n",
         "category_name_translation.csv": "product_category_name_english,product_category_name",

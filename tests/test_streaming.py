@@ -14,7 +14,15 @@ from cartledger.sources.warehouse import Warehouse
 from cartledger.streaming import feeds, queries
 from cartledger.streaming.sink import KeyedTable
 from tests import samples
-from tests.support import assert_same_table, deliver, rows_of, source_table, stated, table, write_source
+from tests.support import (
+    assert_same_table,
+    deliver,
+    rows_of,
+    source_table,
+    stated,
+    table,
+    write_source,
+)
 
 STREAMED_TABLES = {
     "stream_clean_order_updates": ["order_updates"],
@@ -75,7 +83,7 @@ def test_each_archive_is_loaded_once(spark, tmp_path, monkeypatch):
     assert [row[0] for row in rows_of(warehouse.read(feeds.LOADED_ARCHIVES))] == [0, 10, 20]
     assert len(report) == 18
     for name in {row.table_name for row in report}:
-        clean = stated("clean_order_payments" if name == "order_payment" else f"clean_{name}", source)
+        clean = stated(f"clean_{name}".replace("payment", "payments"), source)
         assert_same_table(warehouse.read(name).drop("archive_id"), clean)
         nulls = sum(column.null_count for column in clean.columns)
         money = sum(cell for row in rows_of(clean) for cell in row if isinstance(cell, Decimal))
