@@ -81,15 +81,12 @@ def fact_of_lines(lines: DataFrame, payments: DataFrame, extra: Sequence[str] =
     )
 
 
-def order_values(
-    items: DataFrame, orders: DataFrame, payments: DataFrame, by: Sequence[str] = ()
-) -> DataFrame:
-    """The fact added up per order row and line columns `by`, without building it.
+def line_totals(items: DataFrame, orders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each order row with its lines added up, split by the line columns `by`.
 
-    Each row has the order's columns, the number of fact rows as `lines`, their `total_item_value`,
-    the `freight_value` within that, and their earliest `shipping_limit_date`. Lines are summed
-    before any join, so a bulk order travels as one row. The fact repeats a line for each of its
-    order's first payments; here that is a factor, known from the few orders that have several.
+    It gains the number of `lines`, their `total_item_value`, the `freight_value` within that, and
+    their earliest `shipping_limit_date`. Lines are summed before the join, so a bulk order travels
+    as one row.
     """
     totals = items.groupBy("order_id", *by).agg(
         F.count("*").alias("lines"),
@@ -97,10 +94,21 @@ def order_values(
         F.sum(F.when(F.col("price").isNotNull(), F.col("freight_value"))).alias("freight_value"),
         F.min("shipping_limit_date").alias("shipping_limit_date"),
     )
+    return join_summary(orders, totals, "order_id")
+
+
+def order_values(
+    items: DataFrame, orders: DataFrame, payments: DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
+    """The `line_totals` that the fact would give, without building it.
+
+    The fact repeats a line for each of its order's first payments. Here that is a factor, known
+    from the few orders that have several.
+    """
     repeated = first_payments(payments).groupBy("order_id").count().where("count > 1")
     factor = F.coalesce("count", F.lit(1))
     return (
-        join_summary(join_summary(orders, totals, "order_id"), repeated, "order_id", "left")
+        join_summary(line_totals(items, orders, by), repeated, "order_id", "left")
         .withColumns(
             {
                 "lines": F.col("lines") * factor,

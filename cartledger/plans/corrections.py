@@ -17,6 +17,7 @@ from cartledger.model.dimensions import CALENDAR, Calendar
 from cartledger.operators.joins import join_summary
 from cartledger.operators.periods import year_quarter
 from cartledger.plans.star import FACT
+from cartledger.schemas import SOURCES
 from cartledger.session import materialize
 from cartledger.sources.warehouse import Release, Warehouse, purchase_quarter
 
@@ -24,6 +25,13 @@ REJECTED = "rejected_updates"
 QUARTERLY_VALUE = "quarterly_value"
 
 
+def with_versions(stored: DataFrame) -> DataFrame:
+    """A table with the version columns. Rows of a full load have null, the earliest of all."""
+    feed = SOURCES["order_updates"]
+    absent = [name for name in VERSION if name not in stored.columns]
+    return stored.withColumns({name: F.lit(None).cast(feed[name].dataType) for name in absent})
+
+
 def upsert_orders(updates: DataFrame, warehouse: Warehouse) -> None:
     """Merge a batch of the feed into the stored `orders`, and set its unusable rows aside."""
     with warehouse.release() as release:
@@ -69,32 +77,26 @@ def _merge(release: Release, name: str, incoming: DataFrame) -> list[str]:
 
     Returns the quarters that changed: those that the orders leave and those that they enter.
     """
-    incoming = materialize(incoming)
+    winners = materialize(_later_than_stored(materialize(incoming), with_versions(release.read(name))))
+    quarters = F.array_append(F.coalesce("stored_in", F.array()), purchase_quarter())
+    touched = [row[0] for row in winners.select(F.explode(quarters)).distinct().collect()]
+    if touched:
+        stored = with_versions(release.read(name, touched))
+        kept = join_summary(stored, winners.select("order_id").distinct(), "order_id", "left_anti")
+        release.replace_quarters(name, kept.unionByName(winners.drop("stored_in")), touched)
+    return touched
 
-    def stored(quarters: list[str] | None = None) -> DataFrame:
-        # Rows from a full load have no version, which sorts before every real one.
-        return release.read(name, quarters).unionByName(incoming.limit(0), allowMissingColumns=True)
 
+def _later_than_stored(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """The incoming rows that are news, with the quarters that their order is `stored_in`."""
     version = F.struct(*VERSION)
-    offered = incoming.select("order_id").distinct()
     held = (
-        join_summary(stored(), offered, "order_id", "left_semi")
+        join_summary(stored, incoming.select("order_id").distinct(), "order_id", "left_semi")
         .groupBy("order_id")
-        .agg(F.max(version).alias("held"), F.collect_set(purchase_quarter()).alias("held_in"))
+        .agg(F.max(version).alias("held"), F.collect_set(purchase_quarter()).alias("stored_in"))
     )
-    winners = materialize(
-        join_summary(incoming, held, "order_id", "left").where(
-            F.col("held").isNull() | (version > F.col("held"))
-        )
-    )
-    quarters = F.array_append(F.coalesce("held_in", F.array()), purchase_quarter())
-    touched = [row[0] for row in winners.select(F.explode(quarters)).distinct().collect()]
-    if touched:
-        replaced = winners.select("order_id").distinct()
-        survivors = join_summary(stored(touched), replaced, "order_id", "left_anti")
-        merged = survivors.unionByName(winners.drop("held", "held_in"))
-        release.replace_quarters(name, merged, touched)
-    return touched
+    is_news = F.col("held").isNull() | (version > F.col("held"))
+    return join_summary(incoming, held, "order_id", "left").where(is_news).drop("held")
 
 
 def _figures(fact: DataFrame, calendar: Calendar) -> DataFrame:

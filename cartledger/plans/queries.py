@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cartledger.cleaning.tables import ROW_CLEANERS
 from cartledger.marketplace import Marketplace
@@ -95,9 +94,8 @@ def upsert_order_updates(spark: SparkSession, source: str, target: str | None =
         with warehouse.release() as release:
             release.replace({"orders": Marketplace.read(spark, source).orders})
     corrections.upsert_orders(read_table(spark, source, "order_updates"), warehouse)
-    orders = warehouse.read("orders")
-    applied = F.col("update_id") if "update_id" in orders.columns else F.lit(None).cast("bigint")
-    return orders.select(*CLEAN["orders"].names, applied.alias("update_id"))
+    orders = corrections.with_versions(warehouse.read("orders"))
+    return orders.select(*CLEAN["orders"].names, "update_id")
 
 
 def restate_quarterly_value(

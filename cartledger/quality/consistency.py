@@ -72,9 +72,9 @@ def revenue_from_repeats(items: DataFrame, orders: DataFrame, payments: DataFram
     once = counted.groupBy("order_id", quarter_of(PURCHASED_AT)).agg(
         F.min(PURCHASED_AT).alias(PURCHASED_AT)
     )
-    distinct = quarterly_value(
-        facts.order_values(items.distinct(), once.drop(QUARTER), payments.limit(0))
-    ).select(QUARTER, F.col("revenue").alias("revenue_without_repeats"))
+    distinct = quarterly_value(facts.line_totals(items.distinct(), once.drop(QUARTER))).select(
+        QUARTER, F.col("revenue").alias("revenue_without_repeats")
+    )
     surplus = F.col("revenue") - F.col("revenue_without_repeats")
     return reported.join(distinct, QUARTER).select(
         year_quarter(),

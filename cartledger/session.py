@@ -32,16 +32,29 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_STARTUP_SETTINGS = {
+    "spark.app.name": "cartledger",
+    "spark.ui.enabled": "false",
+    # Recording a Python call site for every expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master and resources come from `settings` or spark-submit."""
-    builder = SparkSession.builder.appName("cartledger")
-    return with_defaults(builder.config(map=dict(settings or {})).getOrCreate())
+    chosen = _STARTUP_SETTINGS | dict(settings or {})
+    return with_defaults(SparkSession.builder.config(map=chosen).getOrCreate())
 
 
 def with_defaults(spark: SparkSession) -> SparkSession:
-    """Apply those of `DEFAULT_SETTINGS` that the session has not set itself."""
-    for name, value in DEFAULT_SETTINGS.items():
+    """Apply those of `DEFAULT_SETTINGS` that the session has not set itself.
+
+    On one machine, shuffles also default to one partition per core instead of Spark's 200.
+    """
+    defaults = dict(DEFAULT_SETTINGS)
+    if runs_on_one_machine(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

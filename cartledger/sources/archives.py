@@ -18,6 +18,9 @@ from cartledger.sources.csv_files import typed_fields, unless_missing
 # The member of an archive that holds each table, unless the caller knows them by other names.
 MEMBER_TABLES = {f"{table}.csv": table for table in RAW}
 
+BYTES_PER_SHARE = 4 * 2**20
+MOST_SHARES = 16
+
 _WHOLE_NUMBER = r"\A[+-]?\d+\z"
 _DECIMAL_NUMBER = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
@@ -39,16 +42,15 @@ class Unpacked:
 
     def table(self, name: str) -> DataFrame:
         """A raw table, with each row's `archive_id` and a `source_row` that sorts in file order."""
-        number = F.col("record_number")
+        rows = self.records.where((F.col("table_name") == name) & (F.col("record_number") > 0))
         # One wide decimal, unlike a struct, keeps the aggregates over it in a hash table.
-        position = F.col("archive_id").cast("decimal(19, 0)") * 10**12 + number
-        rows = self.records.where((F.col("table_name") == name) & number.isNotNull())
+        position = F.expr("archive_id * 1e18BD + member_position * 1e12BD + record_number")
         placed = rows.select("archive_id", position.alias(FILE_ORDER), "fields")
         return typed_fields(placed, RAW[name])
 
     def columns(self) -> dict[str, list[str]]:
         """For each table, the declared columns that at least one of its members has."""
-        headers = self.records.where(F.col("record_number").isNull())
+        headers = self.records.where(F.col("record_number") == 0)
         names = headers.select("table_name", F.explode("fields").alias("name"))
         return dict(names.groupBy("table_name").agg(F.collect_set("name")).collect())
 
@@ -115,7 +117,14 @@ def infer_column_types(archives: DataFrame) -> DataFrame:
 def _in_tasks(
     archives: DataFrame, reader: Callable[[unpack.Batches], unpack.Batches], schema: str
 ) -> DataFrame:
-    """Deal the archives out over the cluster. Moving zipped bytes costs little next to parsing."""
-    tasks = shuffle_partitions(archives.sparkSession)
-    dealt = archives.select("archive_id", "content").repartition(tasks, "archive_id")
-    return dealt.mapInArrow(reader, schema)
+    """Deal the archives out over the cluster. Moving zipped bytes costs little next to parsing.
+
+    A large archive goes to several tasks, each of which unpacks a share of its members.
+    """
+    shares = F.least(F.floor(F.length("content") / BYTES_PER_SHARE) + 1, F.lit(MOST_SHARES))
+    share = F.explode(F.sequence(F.lit(0), shares - 1))
+    return (
+        archives.select("archive_id", "content", share.alias("share"), shares.alias("shares"))
+        .repartition(shuffle_partitions(archives.sparkSession), "archive_id", "share")
+        .mapInArrow(reader, schema)
+    )

@@ -11,8 +11,8 @@ import csv
 import io
 import zipfile
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from itertools import islice
-from typing import IO
+from itertools import chain, islice
+from typing import IO, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,10 @@ ship_with_tasks(__name__)
 Batches = Iterator[pa.RecordBatch]
 
 FILE_RECORDS = "path string, fields array<string>"
-ARCHIVE_RECORDS = "archive_id bigint, table_name string, record_number bigint, fields array<string>"
+ARCHIVE_RECORDS = (
+    "archive_id bigint, member_position bigint, table_name string,"
+    " record_number bigint, fields array<string>"
+)
 ARCHIVE_MEMBERS = (
     "archive_id bigint, member_position bigint, member_name string,"
     " header array<string>, record_count bigint"
@@ -36,6 +39,15 @@ _LONGEST_FIELD = 2**31 - 1
 _FIELDS = pa.list_(pa.string())
 
 
+class _Member(NamedTuple):
+    archive_id: int
+    position: int
+    name: str
+    # A member that was not wanted stays packed and has no header.
+    header: list[str] | None
+    records: Iterator[list[str]]
+
+
 def file_records(files: Batches, columns: Sequence[str]) -> Batches:
     """From `path` and `content`, each record with its `fields` in the order of `columns`."""
     for path, content in _rows(files):
@@ -50,61 +62,56 @@ def archive_records(
 ) -> Batches:
     """The records of the members named in `tables`, with `fields` in their table's column order.
 
-    Records are numbered through each archive. A member's header comes along as a record without a
-    number, and shows which columns the member has.
+    A member's header comes along as its record 0, and shows which columns the member has.
     """
-    for archive_id, content in _rows(archives):
-        numbered = 0
-        for name, header, records in _members(archive_id, content, tables.__contains__):
-            if header is None:
-                continue
-            table = tables[name]
-            for chunk in _chunks(records, first=[header]):
-                is_header = chunk[0] is header
-                numbers = np.arange(numbered, numbered + len(chunk))
-                numbered += len(chunk)
-                yield pa.record_batch(
-                    {
-                        "archive_id": pa.repeat(archive_id, len(chunk)),
-                        "table_name": pa.repeat(table, len(chunk)),
-                        "record_number": pa.nulls(1, pa.int64()) if is_header else numbers,
-                        "fields": _bind(chunk, header, columns[table]),
-                    }
-                )
-
-
-def archive_members(archives: Batches) -> Batches:
-    """Every member in its archive's order; CSV members with their header and record count."""
-    for archive_id, content in _rows(archives):
-        members = _members(archive_id, content, _is_csv)
-        for position, (name, header, records) in enumerate(members, start=1):
-            count = None if header is None else sum(1 for _ in records)
+    for member in _members(archives, lambda name: name in tables):
+        if member.header is None:
+            continue
+        table, numbered = tables[member.name], 0
+        for chunk in _chunks(chain([member.header], member.records)):
             yield pa.record_batch(
                 {
-                    "archive_id": [archive_id],
-                    "member_position": [position],
-                    "member_name": [name],
-                    "header": pa.array([header], _FIELDS),
-                    "record_count": pa.array([count], pa.int64()),
+                    "archive_id": pa.repeat(member.archive_id, len(chunk)),
+                    "member_position": pa.repeat(member.position, len(chunk)),
+                    "table_name": pa.repeat(table, len(chunk)),
+                    "record_number": np.arange(numbered, numbered + len(chunk)),
+                    "fields": _bind(chunk, member.header, columns[table]),
                 }
             )
+            numbered += len(chunk)
+
+
+def archive_members(archives: Batches) -> Batches:
+    """Every member with its place in its archive; CSV members with their header and size."""
+    for member in _members(archives, _is_csv):
+        count = None if member.header is None else sum(1 for _ in member.records)
+        yield pa.record_batch(
+            {
+                "archive_id": [member.archive_id],
+                "member_position": [member.position],
+                "member_name": [member.name],
+                "header": pa.array([member.header], _FIELDS),
+                "record_count": pa.array([count], pa.int64()),
+            }
+        )
 
 
 def archive_columns(archives: Batches) -> Batches:
-    """The columns of every CSV member, in runs of `fields`. Each starts with an empty run."""
-    for archive_id, content in _rows(archives):
-        for name, header, records in _members(archive_id, content, _is_csv):
-            columns = list(dict.fromkeys(header or ()))
-            for chunk in _chunks(records, first=[]) if columns else ():
-                by_record = _bind(chunk, header, columns).flatten()
-                by_column = np.arange(len(by_record)).reshape(len(chunk), len(columns)).T
-                yield pa.record_batch(
-                    {
-                        "member_name": pa.repeat(name, len(columns)),
-                        "column_name": columns,
-                        "fields": _gather(by_record, by_column),
-                    }
-                )
+    """The columns of every CSV member, in runs of `fields`; an empty run if it has no records."""
+    for member in _members(archives, _is_csv):
+        if not member.header:
+            continue
+        columns = list(dict.fromkeys(member.header))
+        for chunk in _chunks(member.records):
+            by_record = _bind(chunk, member.header, columns).flatten()
+            by_column = np.arange(len(by_record)).reshape(len(chunk), len(columns)).T
+            yield pa.record_batch(
+                {
+                    "member_name": pa.repeat(member.name, len(columns)),
+                    "column_name": columns,
+                    "fields": _gather(by_record, by_column),
+                }
+            )
 
 
 def _is_csv(member_name: str) -> bool:
@@ -117,21 +124,20 @@ def _rows(batches: Batches) -> Iterator[tuple]:
             yield tuple(value.as_py() for value in row)
 
 
-def _members(
-    archive_id: int, content: bytes, is_wanted: Callable[[str], bool]
-) -> Iterator[tuple[str, list[str] | None, Iterator[list[str]]]]:
-    """Each member's name, header and records. Unwanted members stay packed and have no header."""
-    try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
-    except zipfile.BadZipFile as error:
-        raise ValueError(f"Archive {archive_id} is unreadable: {error}") from error
-    with archive:
-        for member in archive.infolist():
-            if is_wanted(member.filename):
-                with archive.open(member) as stream:
-                    yield member.filename, *_open_csv(stream)
-            else:
-                yield member.filename, None, iter(())
+def _members(archives: Batches, is_wanted: Callable[[str], bool]) -> Iterator[_Member]:
+    """From `archive_id`, `content`, `share` and `shares`, that share of each archive's members."""
+    for archive_id, content, share, shares in _rows(archives):
+        try:
+            archive = zipfile.ZipFile(io.BytesIO(content))
+        except zipfile.BadZipFile as error:
+            raise ValueError(f"Archive {archive_id} is unreadable: {error}") from error
+        with archive:
+            for position, entry in list(enumerate(archive.infolist(), start=1))[share::shares]:
+                if is_wanted(entry.filename):
+                    with archive.open(entry) as stream:
+                        yield _Member(archive_id, position, entry.filename, *_open_csv(stream))
+                else:
+                    yield _Member(archive_id, position, entry.filename, None, iter(()))
 
 
 def _open_csv(stream: IO[bytes]) -> tuple[list[str], Iterator[list[str]]]:
@@ -141,11 +147,9 @@ def _open_csv(stream: IO[bytes]) -> tuple[list[str], Iterator[list[str]]]:
     return next(records, []), records
 
 
-def _chunks(
-    records: Iterator[list[str]], first: list[list[str]] | None = None
-) -> Iterator[list[list[str]]]:
-    if first is not None:
-        yield first
+def _chunks(records: Iterator[list[str]]) -> Iterator[list[list[str]]]:
+    """The records in runs of bounded length. There is always a first run, even if it is empty."""
+    yield list(islice(records, _CHUNK_RECORDS))
     while chunk := list(islice(records, _CHUNK_RECORDS)):
         yield chunk
 

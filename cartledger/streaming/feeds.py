@@ -9,18 +9,18 @@ from pyspark.sql.streaming import StreamingQuery
 from cartledger.cleaning.feed import VERSION, accepted_updates, latest_versions, rejected_updates
 from cartledger.cleaning.tables import ROW_CLEANERS
 from cartledger.model.facts import fact_of_lines
+from cartledger.operators.reshape import stack
 from cartledger.plans.star import FACT
 from cartledger.schemas import FILE_ORDER
 from cartledger.session import materialize
 from cartledger.sources.archives import unpack_archives
 from cartledger.sources.warehouse import Release
-from cartledger.streaming.sink import KeyedTable, Sink, added_to, matching
+from cartledger.streaming.sink import KeyedTable, Sink, append_unseen, matching
 
 LOADED_ARCHIVES = "loaded_archives"
 ACCEPTED = "accepted_updates"
 QUARANTINE = "quarantined_updates"
 STATUS_BOARD = "order_status_board"
-STATUS_TALLY = "order_status_tally"
 ORDER_STATUS = KeyedTable("order_status", "order_id")
 
 # The lines of one order are spread over at most this many keys of the join's state.
@@ -49,51 +49,68 @@ def load_archives(archives: DataFrame, sink: Sink) -> StreamingQuery:
 
 
 def clean_order_updates(updates: DataFrame, sink: Sink) -> StreamingQuery:
-    """Store each version of the feed once: cleaned if it is usable, else in the quarantine."""
+    """Store each version of the feed once: cleaned if it is usable, else in the quarantine.
+
+    The ids seen so far are a stored table. A streaming `dropDuplicates` would hold them in the
+    executors for ever, and send all copies of a version to one task.
+    """
 
     def store(release: Release, batch: DataFrame) -> None:
-        fresh = materialize(batch)
+        unseen = append_unseen(release, "seen_updates", batch.select("update_id"))
+        fresh = materialize(batch.distinct().join(unseen, "update_id"))
         release.append({ACCEPTED: accepted_updates(fresh), QUARANTINE: rejected_updates(fresh)})
 
-    return sink.start("clean_order_updates", updates.dropDuplicates(["update_id"]), store)
+    return sink.start("clean_order_updates", updates, store)
 
 
 def order_status_board(updates: DataFrame, sink: Sink) -> StreamingQuery:
     """Keep each order's latest version, and a board that counts the orders by current status.
 
     An order that moves on is taken out of its old status and added to its new one. A maximum
-    cannot be taken back like that, so the tally behind the board counts per export time.
+    cannot be taken back like that, so all orders are counted again if a status loses its newest.
     """
-    cell = ["order_status", "exported_at"]
-
-    def counts(versions: DataFrame, sign: int) -> DataFrame:
-        return versions.groupBy(cell).agg(
-            (F.count("*") * sign).alias("orders"),
-            (F.count_if("is_late") * sign).alias("late_orders"),
-        )
 
     def store(release: Release, batch: DataFrame) -> None:
         earlier = sink.warehouse.current()
         changed = ORDER_STATUS.upsert(release, batch)
-        moves = counts(changed, 1)
-        if ORDER_STATUS.name in earlier:
-            moves = moves.unionByName(counts(ORDER_STATUS.read(earlier, keys_of=changed), -1))
-        occupied = added_to(release, STATUS_TALLY, cell, moves).where(F.col("orders") > 0)
-        board = (
-            release.replace({STATUS_TALLY: occupied})[STATUS_TALLY]
-            .groupBy("order_status")
-            .agg(
-                F.sum("orders").alias("orders"),
-                F.sum("late_orders").alias("late_orders"),
-                F.max("exported_at").alias("newest_export"),
-            )
-        )
+        board = _count_by_status(changed)
+        if STATUS_BOARD in earlier:
+            left = _count_by_status(ORDER_STATUS.read(earlier, keys_of=changed))
+            board = materialize(_moved(earlier.read(STATUS_BOARD), entered=board, left=left))
+            if not board.where(F.col("newest_export").isNull()).isEmpty():
+                board = _count_by_status(ORDER_STATUS.read(release))
         release.replace({STATUS_BOARD: board})
 
     versions = accepted_updates(updates).select("order_id", *VERSION, "order_status", "is_late")
     return sink.start("order_status_board", latest_versions(versions), store, "update")
 
 
+def _count_by_status(versions: DataFrame) -> DataFrame:
+    return versions.groupBy("order_status").agg(
+        F.count("*").alias("orders"),
+        F.count_if("is_late").alias("late_orders"),
+        F.max("exported_at").alias("newest_export"),
+    )
+
+
+def _moved(board: DataFrame, entered: DataFrame, left: DataFrame) -> DataFrame:
+    """The board after some moves. `newest_export` is null where the newest order may have left."""
+    parts = {"board": board, "entered": entered, "left": left}
+    newest = {part: F.max(F.when(F.col("part") == part, F.col("newest_export"))) for part in parts}
+    remaining = F.nullif(newest["board"], newest["left"])
+    latest = F.greatest(remaining, newest["entered"])
+    sign = F.when(F.col("part") == "left", -1).otherwise(1)
+    return (
+        stack(parts, "part")
+        .groupBy("order_status")
+        .agg(
+            *(F.sum(sign * F.col(name)).alias(name) for name in ("orders", "late_orders")),
+            F.when(latest == F.max("newest_export"), latest).alias("newest_export"),
+        )
+        .where(F.col("orders") > 0)
+    )
+
+
 def fact_order_items(
     items: DataFrame, orders: DataFrame, payments: DataFrame, sink: Sink
 ) -> StreamingQuery:

@@ -38,9 +38,9 @@ def test_run_refuses_an_option_that_the_job_would_ignore(worked_source):
 def test_a_zip_with_its_own_member_names_is_loaded_and_published(spark, worked_source, tmp_path):
     files = exported_files()
     files["shop_orders.csv"] = files.pop("orders.csv")
-    (tmp_path / "archive (1).zip").write_bytes(zipped(files))
+    (tmp_path / "shop export.zip").write_bytes(zipped(files))
     options = ["--member", "shop_orders.csv=orders", "--target", str(tmp_path / "from_zip")]
-    main(["load", "zip", str(tmp_path / "archive (1).zip"), *options])
+    main(["load", "zip", str(tmp_path / "shop export.zip"), *options])
     name = "kpi_transaction_value_qoq"
     assert_same_table(spark.table(f"from_zip.{name}"), stated(name, worked_source))
 

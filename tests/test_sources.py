@@ -87,7 +87,9 @@ def test_a_large_file_is_split_and_keeps_its_order(spark, tmp_path):
         ]
 
 
-def test_member_audit(spark):
+@pytest.mark.parametrize("bytes_per_share", [2**20, 200])
+def test_member_audit_whether_or_not_tasks_share_an_archive(spark, monkeypatch, bytes_per_share):
+    monkeypatch.setattr(archives, "BYTES_PER_SHARE", bytes_per_share)
     members = {
         "readme.txt": b"\xff not text",
         "sellers.csv": '\ufeff"seller_id",z,seller_city,Z\n"two\nlines",1,a,1\n\ns,2,b,2\n',
@@ -107,6 +109,15 @@ def test_member_audit(spark):
     ]
 
 
+def test_file_order_runs_through_long_members_and_then_through_archives(spark):
+    header = "geolocation_zip_code_prefix,geolocation_city,geolocation_state\n"
+    first = header + "1\n" * 9_998 + "1,z\n" + "1,a,z\n" * 5
+    contents = ({"geolocation.csv": text} for text in (first, header + "1,a,a\n"))
+    raw = archives.unpack_archives(archive_table(spark, *contents)).table("geolocation")
+    assert raw.count() == 10_005
+    assert rows_of(clean_geolocation(raw)) == [("00001", None, None, "z", "z")]
+
+
 def test_types_are_inferred_from_all_members_of_a_name(spark):
     first = {
         "t.csv": f"whole,gappy,huge,mixed,void,spaced\n007,1,{2**63},1,NA, 1\n",

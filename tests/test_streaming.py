@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from contextlib import contextmanager
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
@@ -68,6 +69,20 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(spark, tmp_path, monke
     assert_same_table(run_after_delivering(2), stated(name, source))
 
 
+def test_the_board_follows_orders_that_leave_a_status(spark, tmp_path):
+    source = write_source(tmp_path / "source")
+
+    def board_after(*versions):
+        rows = [(n, datetime(2019, 1, n), order, None, status) for n, order, status in versions]
+        deliver(tmp_path / "source", "order_updates", source_table("order_updates", rows))
+        board = queries.stream_order_status_board(spark, source, str(tmp_path / "target"))
+        return [(status, orders, newest.day) for status, orders, _, newest in rows_of(board)]
+
+    assert board_after((2, "a", "new"), (3, "b", "new"), (4, "c", "new")) == [("new", 3, 4)]
+    assert board_after((5, "a", None), (1, "b", "stale")) == [(None, 1, 5), ("new", 2, 4)]
+    assert board_after((6, "a", "sent"), (7, "c", "sent")) == [("new", 1, 3), ("sent", 2, 7)]
+
+
 def test_each_archive_is_loaded_once(spark, tmp_path, monkeypatch):
     tables = samples.as_exported(samples.messy_tables(seed=4))
     first, second, third = samples.as_archives(tables, 3)
