@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartledger.cleaning.feed import VERSION, accepted_updates, latest_versions, rejected_updates
-from cartledger.cleaning.tables import ROW_CLEANERS
+from cartledger.cleaning.tables import ROW_CLEANERS, clean_order_items, clean_orders
 from cartledger.model.facts import fact_of_lines
 from cartledger.operators.reshape import stack
 from cartledger.plans.star import FACT
@@ -22,9 +22,8 @@ ACCEPTED = "accepted_updates"
 QUARANTINE = "quarantined_updates"
 STATUS_BOARD = "order_status_board"
 ORDER_STATUS = KeyedTable("order_status", "order_id")
-
-# The lines of one order are spread over at most this many keys of the join's state.
-ORDER_SHARDS = 256
+ARRIVED_LINES = "arrived_lines"
+ARRIVED_ORDERS = "arrived_orders"
 
 
 def load_archives(archives: DataFrame, sink: Sink) -> StreamingQuery:
@@ -112,20 +111,32 @@ def _moved(board: DataFrame, entered: DataFrame, left: DataFrame) -> DataFrame:
 
 
 def fact_order_items(
-    items: DataFrame, orders: DataFrame, payments: DataFrame, sink: Sink
+    raw_items: DataFrame, raw_orders: DataFrame, payments: DataFrame, sink: Sink
 ) -> StreamingQuery:
-    """Append a fact row as soon as both a clean line and its clean order have arrived.
+    """Append a fact row as soon as both a line and its order have arrived.
 
-    The state of a streaming join keeps all rows of a key in one task, and adaptive execution does
-    not apply. So each line draws a shard from all of its columns, and an order is copied only to
-    the shards that its lines use: few for an ordinary order, all of them for a huge one.
+    A partner may come at any time, so both sides must be kept for ever. They are kept as tables,
+    which are far cheaper to fill than the state of a stream-stream join, and whose joins can split
+    a hot order. New lines meet all orders, and new orders meet the lines from before.
     """
-    lines = items.withColumn("shard", F.pmod(F.xxhash64(*items.columns), F.lit(ORDER_SHARDS)))
-    shards_in_use = lines.select("order_id", "shard").dropDuplicates()
-    joined = lines.join(shards_in_use.join(orders, "order_id"), ["order_id", "shard"])
 
     def store(release: Release, batch: DataFrame) -> None:
-        matched = materialize(batch)
-        release.append({FACT: fact_of_lines(matched, matching(payments, matched, ["order_id"]))})
-
-    return sink.start("fact_order_items", joined, store)
+        earlier = sink.warehouse.current()
+        new = release.append(
+            {
+                ARRIVED_LINES: clean_order_items(batch.dropna(subset="line").select("line.*")),
+                ARRIVED_ORDERS: clean_orders(batch.dropna(subset="order").select("order.*")),
+            }
+        )
+        lines = new[ARRIVED_LINES].join(release.read(ARRIVED_ORDERS), "order_id")
+        needed = payments
+        if ARRIVED_LINES in earlier:
+            waiting = earlier.read(ARRIVED_LINES).join(new[ARRIVED_ORDERS], "order_id")
+            lines = materialize(lines.unionByName(waiting))
+            needed = matching(payments, lines, ["order_id"])
+        release.append({FACT: fact_of_lines(lines, needed)})
+
+    arrivals = raw_items.select(F.struct("*").alias("line")).unionByName(
+        raw_orders.select(F.struct("*").alias("order")), allowMissingColumns=True
+    )
+    return sink.start("fact_order_items", arrivals, store)

@@ -1,4 +1,4 @@
-"""Streams that keep KPIs current, each from one stream and some static tables.
+"""Streams that keep KPIs current, each from one raw stream and some clean, static tables.
 
 The work happens per micro-batch with the batch functions, where adaptive execution can broadcast
 the batch and split hot keys. What has been counted so far is itself a stored table, so exact
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cartledger.cleaning.tables import clean_order_items, clean_orders
 from cartledger.functions.figures import ratio, total
 from cartledger.kpis.activity import known_people, purchase_quarters, quarter_activity
 from cartledger.model import facts
@@ -27,20 +28,20 @@ LIFETIME_VALUE = KeyedTable("customer_lifetime_value", PERSON)
 
 
 def daily_revenue(
-    items: DataFrame,
+    raw_items: DataFrame,
     orders: DataFrame,
     payments: DataFrame,
     sink: Sink,
     calendar: Calendar = CALENDAR,
 ) -> StreamingQuery:
-    """Keep each day's lines, revenue, orders and order value current as clean `items` arrive."""
+    """Keep each day's lines, revenue, orders and order value current as `raw_items` arrive."""
     orders = facts.counted(orders).where(calendar.covers(PURCHASED_AT))
 
     def store(release: Release, batch: DataFrame) -> None:
         their_orders = matching(orders, batch, ["order_id"])
         their_payments = matching(payments, batch, ["order_id"])
         sales = materialize(
-            facts.order_values(batch, their_orders, their_payments).select(
+            facts.order_values(clean_order_items(batch), their_orders, their_payments).select(
                 F.to_date(PURCHASED_AT).alias("full_date"),
                 "order_id",
                 F.col("lines").alias("line_count"),
@@ -53,17 +54,18 @@ def daily_revenue(
         aov = ratio(F.col("revenue"), F.col("orders"))
         release.replace({DAILY_REVENUE: days.withColumn("aov", aov)})
 
-    return sink.start("daily_revenue", items, store)
+    return sink.start("daily_revenue", raw_items, store)
 
 
 def customer_lifetime_value(
-    orders: DataFrame, items: DataFrame, payments: DataFrame, customers: DataFrame, sink: Sink
+    raw_orders: DataFrame, items: DataFrame, payments: DataFrame, customers: DataFrame, sink: Sink
 ) -> StreamingQuery:
-    """Upsert the lifetime value of everyone whose clean `orders` arrive."""
+    """Upsert the lifetime value of everyone whose `raw_orders` arrive."""
 
     def store(release: Release, batch: DataFrame) -> None:
-        their_items, their_payments = (matching(t, batch, ["order_id"]) for t in (items, payments))
-        values = facts.order_values(their_items, batch, their_payments)
+        their_items = matching(items, batch, ["order_id"])
+        their_payments = matching(payments, batch, ["order_id"])
+        values = facts.order_values(their_items, clean_orders(batch), their_payments)
         sales = materialize(
             facts.with_customers(values, matching(customers, batch, ["customer_id"])).select(
                 PERSON,
@@ -87,17 +89,17 @@ def customer_lifetime_value(
         )
         LIFETIME_VALUE.upsert(release, people)
 
-    return sink.start("customer_lifetime_value", facts.counted(orders), store)
+    return sink.start("customer_lifetime_value", facts.counted(raw_orders), store)
 
 
 def customer_retention(
-    orders: DataFrame,
+    raw_orders: DataFrame,
     items: DataFrame,
     customers: DataFrame,
     sink: Sink,
     calendar: Calendar = CALENDAR,
 ) -> StreamingQuery:
-    """Keep each quarter's active, new and retained people current as clean `orders` arrive.
+    """Keep each quarter's active, new and retained people current as `raw_orders` arrive.
 
     A late order can change how a person counts in other quarters too. So whoever gains a quarter
     is taken out of the table with their old history and put back with the new one.
@@ -117,9 +119,9 @@ def customer_retention(
         )
 
     def store(release: Release, batch: DataFrame) -> None:
-        purchases = facts.purchases(
-            batch, matching(items, batch, ["order_id"]), matching(customers, batch, ["customer_id"])
-        )
+        their_items = matching(items, batch, ["order_id"])
+        buyers = matching(customers, batch, ["customer_id"])
+        purchases = facts.purchases(clean_orders(batch), their_items, buyers)
         bought = materialize(purchase_quarters(known_people(purchases)).distinct())
         history = release.read("customer_quarters") if "customer_quarters" in release else None
         gained = append_unseen(release, "customer_quarters", bought)
@@ -131,7 +133,7 @@ def customer_retention(
         quarters = added_to(release, QUARTERLY_CUSTOMERS, ["year_quarter"], changes)
         release.replace({QUARTERLY_CUSTOMERS: quarters})
 
-    return sink.start("customer_retention", orders, store)
+    return sink.start("customer_retention", raw_orders, store)
 
 
 def _one_each(rows: DataFrame, name: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartledger.cleaning.tables import ROW_CLEANERS, clean_order_items, clean_orders
+from cartledger.cleaning.tables import ROW_CLEANERS
 from cartledger.functions.figures import total
 from cartledger.marketplace import Marketplace
 from cartledger.operators.reshape import stack
@@ -67,22 +67,17 @@ def stream_fact_order_items(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
     """Build the item fact from orders and lines that arrive separately and in any order."""
-    warehouse = Warehouse(spark, target)
-    # With their place in the file, even exact copies of a line spread over the join's shards.
-    lines = stream_table(spark, source, "raw_order_items").select("*", "_metadata.row_index")
-    feeds.fact_order_items(
-        clean_order_items(lines),
-        clean_orders(stream_table(spark, source, "raw_orders")),
-        Marketplace.read(spark, source).payments,
-        Sink(warehouse),
-    ).awaitTermination()
+    market, warehouse = Marketplace.read(spark, source), Warehouse(spark, target)
+    items = stream_table(spark, source, "raw_order_items")
+    orders = stream_table(spark, source, "raw_orders")
+    feeds.fact_order_items(items, orders, market.payments, Sink(warehouse)).awaitTermination()
     return warehouse.read(FACT)
 
 
 def stream_daily_revenue(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Keep daily revenue, orders and average order value current as order lines arrive."""
     market, warehouse = Marketplace.read(spark, source), Warehouse(spark, target)
-    items = clean_order_items(stream_table(spark, source, "raw_order_items"))
+    items = stream_table(spark, source, "raw_order_items")
     figures.daily_revenue(items, market.orders, market.payments, Sink(warehouse)).awaitTermination()
     return warehouse.read(figures.DAILY_REVENUE)
 
@@ -92,7 +87,7 @@ def stream_customer_lifetime_value(
 ) -> DataFrame:
     """Keep everyone's lifetime value current as orders arrive."""
     market, warehouse = Marketplace.read(spark, source), Warehouse(spark, target)
-    orders = clean_orders(stream_table(spark, source, "raw_orders"))
+    orders = stream_table(spark, source, "raw_orders")
     figures.customer_lifetime_value(
         orders, market.items, market.payments, market.customers, Sink(warehouse)
     ).awaitTermination()
@@ -104,7 +99,7 @@ def stream_customer_retention(
 ) -> DataFrame:
     """Keep each quarter's active, new and retained customers current as orders arrive."""
     market, warehouse = Marketplace.read(spark, source), Warehouse(spark, target)
-    orders = clean_orders(stream_table(spark, source, "raw_orders"))
+    orders = stream_table(spark, source, "raw_orders")
     figures.customer_retention(
         orders, market.items, market.customers, Sink(warehouse)
     ).awaitTermination()
