@@ -11,11 +11,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartledger.functions.conversions import convert
+from cartledger.functions.conversions import with_types
 from cartledger.functions.dates import elapsed_days
 from cartledger.functions.places import padded_zip
 from cartledger.operators.reshape import literal_table
-from cartledger.schemas import CLEAN, CORRECTED_HEADERS, FILE_ORDER, PURCHASED_AT, RAW, TEXT
+from cartledger.schemas import CLEAN, CORRECTED_HEADERS, FILE_ORDER, PURCHASED_AT, RAW
 
 CATEGORY = "product_category_name"
 ENGLISH_CATEGORY = "product_category_name_english"
@@ -38,13 +38,7 @@ def typed(raw: DataFrame, table: str) -> DataFrame:
     """Give the declared columns their clean names and types. Other columns pass through."""
     rows = raw.withColumnsRenamed(CORRECTED_HEADERS) if table == "products" else raw
     declared = [CLEAN[table][CORRECTED_HEADERS.get(name, name)] for name in RAW[table].names]
-    return rows.withColumns(
-        {
-            field.name: convert(field.name, field.dataType)
-            for field in declared
-            if not field.dataType == rows.schema[field.name].dataType == TEXT
-        }
-    )
+    return with_types(rows, declared)
 
 
 def with_padded_zips(rows: DataFrame) -> DataFrame:

@@ -6,9 +6,18 @@ is one SQL expression, which is far quicker to hand to the JVM than a tree of `C
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, DoubleType, StringType, TimestampNTZType
+from pyspark.sql.types import (
+    DataType,
+    DecimalType,
+    DoubleType,
+    StringType,
+    StructField,
+    TimestampNTZType,
+)
 
 _TIME_SHAPE = r"\A\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
@@ -35,8 +44,6 @@ def convert(name: str, target: DataType) -> Column:
     1.015, which binary stores just below the half, gives 1.01 where `bround` would give 1.02.
     """
     value, type_name = quoted(name), target.simpleString()
-    if isinstance(target, StringType):
-        return F.expr(f"string({value})")
     if isinstance(target, TimestampNTZType):
         attempt = _try_time(value)
     elif isinstance(target, DecimalType):
@@ -49,6 +56,17 @@ def convert(name: str, target: DataType) -> Column:
     return F.expr(f"nanvl({result}, NULL)" if isinstance(target, DoubleType) else result)
 
 
+def with_types(rows: DataFrame, fields: Iterable[StructField]) -> DataFrame:
+    """`convert` each of the named columns to its field's type. Other columns pass through."""
+    return rows.withColumns(
+        {
+            field.name: convert(field.name, field.dataType)
+            for field in fields
+            if {field.dataType, rows.schema[field.name].dataType} != {StringType()}
+        }
+    )
+
+
 def quoted(name: str) -> str:
     """A name as a SQL identifier."""
     return "`" + name.replace("`", "``") + "`"

@@ -7,6 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cartledger.functions.conversions import quoted
+
 FIGURE = "decimal(20, 2)"
 
 
@@ -22,7 +24,7 @@ def sum_or_zero(counts: Column | str) -> Column:
 
 def null_cells(columns: Iterable[str]) -> Column:
     """How many of a row's `columns` are null."""
-    return sum((F.isnull(name).cast("int") for name in columns), F.lit(0))
+    return F.expr(" + ".join(f"int({quoted(name)} IS NULL)" for name in columns))
 
 
 def average(amount: Column | str) -> Column:

@@ -145,21 +145,23 @@ def _with_seller_delay(parcels: DataFrame, orders: DataFrame, cutoff: date) -> D
 
 
 def _features(states: list[str | None]) -> Column:
+    """The terms of the linear model, 0 where unknown, and an indicator per month and state."""
     unplaced, promised = F.col("km").isNull(), F.col(_PROMISED)
-    month, state = F.month(PURCHASED_AT), F.col("customer_state")
-    terms = [
+    terms = F.array(
         F.sqrt("km"),
-        unplaced,
+        unplaced.cast("int"),
         promised,
         # Where the distance is unknown, the promise stands in for it.
         F.when(unplaced, promised),
-        promised.isNull(),
-        F.col("is_local"),
+        promised.isNull().cast("int"),
+        F.col("is_local").cast("int"),
         F.col("seller_delay"),
         F.log1p("weight"),
-        *(month == number for number in range(1, 13)),
-        *(state.eqNullSafe(name) for name in states),
-    ]
-    numbers = F.array(*(term.cast("double") for term in terms))
-    finite = F.transform(numbers, lambda x: F.when(F.abs(x) < math.inf, x).otherwise(0))
-    return array_to_vector(finite)
+    )
+    finite = F.transform(terms, lambda term: F.when(F.abs(term) < math.inf, term).otherwise(0))
+    months = _indicators(F.month(PURCHASED_AT), list(range(1, 13)))
+    return array_to_vector(F.concat(finite, months, _indicators(F.col("customer_state"), states)))
+
+
+def _indicators(column: Column, values: list) -> Column:
+    return F.transform(F.lit(values), lambda value: column.eqNullSafe(value).cast("double"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +19,7 @@ class Marketplace:
     """
 
     def __init__(self, raw: Callable[[str], DataFrame]) -> None:
-        self.raw = raw
+        self.raw = cache(raw)
 
     @classmethod
     def read(cls, spark: SparkSession, source: str) -> Marketplace:

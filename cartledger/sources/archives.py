@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cartledger.operators.ordered import SlicedWindow, running_sum
 from cartledger.schemas import FILE_ORDER, RAW
-from cartledger.session import scratch_folder, shuffle_partitions
+from cartledger.session import scratch_folder
 from cartledger.sources import unpack
 from cartledger.sources.csv_files import typed_fields, unless_missing
 
@@ -97,7 +97,7 @@ def infer_column_types(archives: DataFrame) -> DataFrame:
     fields = (
         _in_tasks(archives, unpack.archive_columns, unpack.ARCHIVE_COLUMNS)
         .select("member_name", "column_name", F.posexplode_outer("fields").alias("place", "field"))
-        .withColumn("value", unless_missing(F.col("field")))
+        .withColumn("value", unless_missing("field"))
     )
     value, size, known = F.col("value"), F.count("place"), F.count("value")
     whole = F.count_if(value.rlike(_WHOLE_NUMBER) & value.try_cast("bigint").isNotNull())
@@ -125,6 +125,6 @@ def _in_tasks(
     share = F.explode(F.sequence(F.lit(0), shares - 1))
     return (
         archives.select("archive_id", "content", share.alias("share"), shares.alias("shares"))
-        .repartition(shuffle_partitions(archives.sparkSession), "archive_id", "share")
+        .repartition("archive_id", "share")
         .mapInArrow(reader, schema)
     )

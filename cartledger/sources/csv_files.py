@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartledger.functions.conversions import convert
+from cartledger.functions.conversions import quoted, with_types
 from cartledger.schemas import FILE_ORDER, RAW
+from cartledger.session import shuffle_partitions
 from cartledger.sources import unpack
 
 # The texts that spreadsheets and data tools write for a missing value.
@@ -36,15 +37,15 @@ MISSING_VALUES = (
 )
 
 
-def unless_missing(field: Column) -> Column:
-    """The field's text, or null if it stands for a missing value."""
-    return F.when(~field.isin(*MISSING_VALUES), field)
+def unless_missing(field: str) -> Column:
+    """The text of the SQL expression `field`, or null if it stands for a missing value."""
+    return F.expr(f"if({field} IN {MISSING_VALUES}, NULL, {field})")
 
 
 def typed_fields(records: DataFrame, schema: StructType) -> DataFrame:
     """Replace the array `fields` by the columns of `schema`. A malformed value stops the job."""
-    fields = {name: F.col("fields")[place] for place, name in enumerate(schema.names)}
-    return _typed_text(records.withColumns(fields).drop("fields"), schema)
+    fields = [f"fields[{place}]" for place in range(len(schema))]
+    return _with_typed(records, fields, schema).drop("fields")
 
 
 def read_csv_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -71,7 +72,8 @@ def read_large_csv(spark: SparkSession, path: str, schema: StructType) -> DataFr
     position = F.struct(
         "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
     )
-    return _typed_text(text.select(*present.names, position.alias(FILE_ORDER)), present)
+    placed = text.select(*present.names, position.alias(FILE_ORDER))
+    return _with_typed(placed, [quoted(name) for name in present.names], present)
 
 
 def read_csv_exports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -89,12 +91,13 @@ def read_csv_contents(files: DataFrame, folder: str, schema: StructType) -> Data
     Files are placed by id, since a name from the data need not be a safe or unique path.
     """
     contents = files.select("file_id", F.col("content").cast("string"))
-    contents.write.partitionBy("file_id").text(folder)
+    spread = contents.repartition(shuffle_partitions(files.sparkSession), "file_id")
+    spread.write.partitionBy("file_id").text(folder)
     file_id = F.regexp_extract("path", r"file_id=(-?\d+)/[^/]+$", 1).cast("bigint")
     records = read_csv_folder(files.sparkSession, folder, schema).withColumn("file_id", file_id)
     return records.join(files, "file_id").select("file_name", *schema.names)
 
 
-def _typed_text(text: DataFrame, schema: StructType) -> DataFrame:
-    known = text.withColumns({name: unless_missing(F.col(name)) for name in schema.names})
-    return known.withColumns({field.name: convert(field.name, field.dataType) for field in schema})
+def _with_typed(rows: DataFrame, fields: list[str], schema: StructType) -> DataFrame:
+    known = rows.withColumns(dict(zip(schema.names, map(unless_missing, fields), strict=True)))
+    return with_types(known, schema)
