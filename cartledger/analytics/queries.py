@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartledger.analytics import customers, fulfilment, geography, orders, products, revenue
 from cartledger.marketplace import Marketplace
+from cartledger.sources.tables import read_table
 
 
 def growth_volume_vs_value(spark: SparkSession, source: str) -> DataFrame:
@@ -111,7 +112,7 @@ def freight_by_distance(spark: SparkSession, source: str) -> DataFrame:
 
 def robust_zip_centres(spark: SparkSession, source: str) -> DataFrame:
     """A centre for each zip prefix that flipped or swapped coordinates do not drag away."""
-    return geography.robust_zip_centres(Marketplace.read(spark, source).raw("geolocation"))
+    return geography.robust_zip_centres(read_table(spark, source, "raw_geolocation"))
 
 
 def customer_delivery_regions(spark: SparkSession, source: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""One cleaner per export. Each is lazy, and all but geolocation's also work on a stream.
+"""One cleaner per export. Each is lazy and starts no Spark job.
 
 Repeated rows and null keys are kept, and text is never trimmed or folded: cleaning fixes types
 and known defects of the exports, and leaves the rest for the quality reports to show.
@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartledger.functions.conversions import with_types
@@ -130,7 +130,7 @@ def clean_geolocation(raw: DataFrame) -> DataFrame:
 
 def clean_translation(raw: DataFrame, extra: Mapping[str, str] = HAND_TRANSLATIONS) -> DataFrame:
     """The translation list plus the `extra` pairs, whether or not it already has them."""
-    pairs = literal_table(raw.sparkSession, [CATEGORY, ENGLISH_CATEGORY], extra.items())
+    pairs = _pairs(raw.sparkSession, extra)
     return typed(raw, "category_name_translation").select(pairs.columns).unionByName(pairs)
 
 
@@ -148,6 +148,29 @@ def clean_products(raw: DataFrame, translation: DataFrame) -> DataFrame:
     return products.join(translation, CATEGORY, "left").select(*products.columns, ENGLISH_CATEGORY)
 
 
+def as_raw(stored: DataFrame, table: str) -> DataFrame:
+    """A stored clean table in a form that the cleaners accept and leave as it was.
+
+    Stand-in texts become null again, since some reports need to know what was missing.
+    """
+    stand_ins = {
+        "products": {CATEGORY: UNKNOWN_CATEGORY},
+        "order_reviews": {"review_comment_title": NO_TITLE, "review_comment_message": NO_MESSAGE},
+    }
+    clean = stored.select(CLEAN[table].names)
+    if table == "geolocation":
+        return clean.withColumn(FILE_ORDER, F.lit(0))
+    if table == "category_name_translation":
+        return clean.exceptAll(_pairs(clean.sparkSession, HAND_TRANSLATIONS))
+    return clean.withColumns(
+        {name: F.nullif(name, F.lit(text)) for name, text in stand_ins.get(table, {}).items()}
+    )
+
+
+def _pairs(spark: SparkSession, translations: Mapping[str, str]) -> DataFrame:
+    return literal_table(spark, [CATEGORY, ENGLISH_CATEGORY], translations.items())
+
+
 # The cleaners that look at one row at a time, so an export can be cleaned piece by piece.
 ROW_CLEANERS = {
     "customers": clean_customers,

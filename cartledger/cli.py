@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, load exported files, or tend a target folder."""
+"""The command line: run jobs, load exported files, and query or tend what was stored."""
 
 from __future__ import annotations
 
@@ -11,9 +11,9 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartledger.catalog import jobs
 from cartledger.model.views import publish_views
 from cartledger.plans import load
+from cartledger.registry import jobs
 from cartledger.session import build_session
 from cartledger.sources.archives import MEMBER_TABLES, read_zip_files
 from cartledger.sources.csv_files import read_csv_exports
@@ -36,15 +36,16 @@ def _parser() -> argparse.ArgumentParser:
     session.add_argument(
         "--conf", type=_pair, action="append", default=[], help="a Spark setting, as NAME=VALUE"
     )
-    storing = argparse.ArgumentParser(add_help=False, parents=[session])
+    result = argparse.ArgumentParser(add_help=False, parents=[session])
+    result.add_argument("--output", help="new folder for the whole result; default: print some")
+    result.add_argument("--rows", type=int, default=60, help="how many rows to print")
+    storing = argparse.ArgumentParser(add_help=False, parents=[result])
     storing.add_argument("--target", help="folder of the stored tables")
     storing.add_argument("--namespace", help="catalog namespace in which SQL clients find them")
     storing.add_argument("--url", help="JDBC URL of a database to load")
     storing.add_argument(
         "--properties", type=_properties, help="file of NAME=VALUE lines for the JDBC connection"
     )
-    storing.add_argument("--output", help="new folder for the whole result; default: print some")
-    storing.add_argument("--rows", type=int, default=60, help="how many rows to print")
 
     parser = argparse.ArgumentParser(prog="cartledger", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -52,7 +53,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", parents=[storing], help=_run.__doc__)
     run.add_argument("job", choices=jobs(), metavar="job")
-    run.add_argument("source", help="folder of the source tables")
+    run.add_argument("source", help="folder of the source tables, or the target of a load")
     run.add_argument("--cutoff", type=date.fromisoformat, help="first day not to learn from")
     run.add_argument("--where", help="SQL condition that filters the sales")
     run.add_argument("--by", nargs="*", help="columns to group the measures by")
@@ -71,6 +72,11 @@ def _parser() -> argparse.ArgumentParser:
     )
     loading.set_defaults(command=_load)
 
+    sql = commands.add_parser("sql", parents=[result], help=_sql.__doc__)
+    sql.add_argument("target", help="target folder of a load")
+    sql.add_argument("query")
+    sql.set_defaults(command=_sql)
+
     tidy = commands.add_parser("tidy", parents=[session], help=_tidy.__doc__)
     tidy.add_argument("target", help="folder of the stored tables")
     tidy.add_argument("--compact", nargs="*", default=[], help="tables to rewrite in one piece")
@@ -113,6 +119,23 @@ def _load(options: argparse.Namespace) -> None:
     _deliver(audit, options)
 
 
+def _sql(options: argparse.Namespace) -> None:
+    """Query the tables of a load, and the model and KPI views over them."""
+    spark = _session(options)
+    release = Warehouse(spark, options.target).current()
+    if not release.namespace:
+        raise SystemExit(f"Nothing has been loaded into {options.target}")
+    if not spark.catalog.databaseExists(release.namespace):
+        release.expose()
+        publish_views(spark, release.namespace)
+    before = spark.catalog.currentDatabase()
+    spark.catalog.setCurrentDatabase(release.namespace)
+    try:
+        _deliver(spark.sql(options.query), options)
+    finally:
+        spark.catalog.setCurrentDatabase(before)
+
+
 def _tidy(options: argparse.Namespace) -> None:
     """Compact tables that grew by appends, and list the folders that are no longer in use."""
     warehouse = Warehouse(_session(options), options.target)

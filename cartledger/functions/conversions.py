@@ -10,14 +10,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    DataType,
-    DecimalType,
-    DoubleType,
-    StringType,
-    StructField,
-    TimestampNTZType,
-)
+from pyspark.sql.types import DataType, DecimalType, DoubleType, StructField, TimestampNTZType
 
 _TIME_SHAPE = r"\A\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
@@ -57,12 +50,14 @@ def convert(name: str, target: DataType) -> Column:
 
 
 def with_types(rows: DataFrame, fields: Iterable[StructField]) -> DataFrame:
-    """`convert` each of the named columns to its field's type. Other columns pass through."""
+    """`convert` each named column that needs it. Other columns pass through."""
+    # A double may be NaN, so it is converted even if it has its type already.
+    settled = {(name, data_type) for name, data_type in rows.dtypes if data_type != "double"}
     return rows.withColumns(
         {
             field.name: convert(field.name, field.dataType)
             for field in fields
-            if {field.dataType, rows.schema[field.name].dataType} != {StringType()}
+            if (field.name, field.dataType.simpleString()) not in settled
         }
     )
 

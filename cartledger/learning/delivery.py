@@ -84,35 +84,48 @@ def _with_expected_days(market: Marketplace, cutoff: date) -> DataFrame:
 
 def _checkout_facts(market: Marketplace, cutoff: date) -> DataFrame:
     """One row per order, with its outcome and what its lines and addresses say about it."""
-    latest = market.orders.dropna(subset="order_id").groupBy("order_id")
-    orders = materialize(
-        with_delivery_figures(
-            latest.agg(*(F.max(name).alias(name) for name in ("customer_id", *ORDER_TIMES)))
-        ).withColumn(
-            "is_history",
-            (F.col(PURCHASED_AT) < cutoff) & (F.col("order_delivered_customer_date") < cutoff),
+    positions = zip_positions(market.geolocation)
+    buyers = _addresses(market.customers, "customer", positions)
+    sellers = _addresses(market.sellers, "seller", positions)
+    single = _single_orders(market.orders, cutoff)
+    orders = materialize(join_summary(single, buyers, "customer_id", "left"))
+    parcels = _with_seller_delay(_parcels(market), orders, cutoff)
+    km = great_circle_km(F.col("seller_position"), F.col("customer_position"))
+    # An order is complete when its slowest parcel arrives.
+    slowest = (
+        join_summary(parcels, sellers, "seller_id", "left")
+        .groupBy("order_id")
+        .agg(
+            F.max(km).alias("km"),
+            F.bool_and(F.col("seller_state") == F.col("customer_state")).alias("is_local"),
+            F.max("seller_delay").alias("seller_delay"),
+            F.max("weight").alias("weight"),
         )
     )
-    positions = zip_positions(market.geolocation)
+    return orders.drop("customer_id", "customer_position").join(slowest, "order_id", "left")
+
+
+def _single_orders(orders: DataFrame, cutoff: date) -> DataFrame:
+    """One row per order id, with the latest of each time, and whether it `is_history`."""
+    latest = (
+        orders.dropna(subset="order_id")
+        .groupBy("order_id")
+        .agg(*(F.max(name).alias(name) for name in ("customer_id", *ORDER_TIMES)))
+        .drop("order_approved_at")
+    )
+    is_history = (F.col(PURCHASED_AT) < cutoff) & (F.col("order_delivered_customer_date") < cutoff)
+    return with_delivery_figures(latest).withColumn("is_history", is_history)
+
+
+def _parcels(market: Marketplace) -> DataFrame:
+    """What each seller sends for an order, with the `weight` of its heaviest product."""
     products = typed(market.raw("products"), "products").groupBy("product_id")
     weights = products.agg(F.max("product_weight_g").alias("weight"))
-    parcels = (
+    return (
         join_summary(market.items, weights, "product_id", "left")
         .groupBy("order_id", "seller_id")
         .agg(F.max("weight").alias("weight"))
     )
-    shipments = (
-        orders.join(_addresses(market.customers, "customer", positions), "customer_id", "left")
-        .join(_with_seller_delay(parcels, orders, cutoff), "order_id", "left")
-        .join(_addresses(market.sellers, "seller", positions), "seller_id", "left")
-    )
-    # An order is complete when its slowest parcel arrives.
-    return shipments.groupBy(*orders.columns, "customer_state").agg(
-        F.max(great_circle_km(F.col("seller_position"), F.col("customer_position"))).alias("km"),
-        F.bool_and(F.col("seller_state") == F.col("customer_state")).alias("is_local"),
-        F.max("seller_delay").alias("seller_delay"),
-        F.max("weight").alias("weight"),
-    )
 
 
 def _addresses(rows: DataFrame, party: str, positions: DataFrame) -> DataFrame:
@@ -123,24 +136,23 @@ def _addresses(rows: DataFrame, party: str, positions: DataFrame) -> DataFrame:
 
 
 def _with_seller_delay(parcels: DataFrame, orders: DataFrame, cutoff: date) -> DataFrame:
-    """Add by how many days the parcel's seller was slower than others to hand over past orders.
+    """Add each parcel's destination, and how much slower than others its seller hands over.
 
     A past order is left out of its own seller's record, or the model would learn from the answer.
     """
     handed_over = F.col("order_delivered_carrier_date")
     seconds = F.greatest(elapsed_seconds(F.col(PURCHASED_AT), handed_over), F.lit(0))
-    handling = orders.where(F.col("is_history") & (handed_over < cutoff)).select(
-        "order_id", (seconds / SECONDS_PER_DAY).alias("days")
-    )
-    excess = F.col("days") - handling.agg(F.avg("days")).scalar()
-    timed = materialize(parcels.join(handling.withColumn("days", excess), "order_id", "left"))
+    days = F.when(F.col("is_history") & (handed_over < cutoff), seconds / SECONDS_PER_DAY)
+    excess = (days - orders.agg(F.avg(days)).scalar()).alias("excess")
+    handling = orders.select("order_id", "customer_state", "customer_position", excess)
+    timed = materialize(parcels.join(handling, "order_id"))
     records = timed.groupBy("seller_id").agg(
-        F.sum("days").alias("seller_days"), F.count("days").alias("seller_orders")
+        F.sum("excess").alias("seller_excess"), F.count("excess").alias("seller_orders")
     )
-    other_days = F.col("seller_days") - F.coalesce("days", F.lit(0))
-    other_orders = F.col("seller_orders") - F.col("days").isNotNull().cast("int")
-    return join_summary(timed, records, "seller_id", "left").select(
-        *parcels.columns, (other_days / (other_orders + SELLER_PRIOR_ORDERS)).alias("seller_delay")
+    other_excess = F.col("seller_excess") - F.coalesce("excess", F.lit(0))
+    other_orders = F.col("seller_orders") - F.col("excess").isNotNull().cast("int")
+    return join_summary(timed, records, "seller_id", "left").withColumn(
+        "seller_delay", other_excess / (other_orders + SELLER_PRIOR_ORDERS)
     )
 
 

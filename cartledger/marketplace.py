@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartledger.cleaning import tables
 from cartledger.model import dimensions, facts
 from cartledger.sources.tables import read_table
+from cartledger.sources.warehouse import Warehouse
 
 
 class Marketplace:
@@ -23,7 +24,13 @@ class Marketplace:
 
     @classmethod
     def read(cls, spark: SparkSession, source: str) -> Marketplace:
-        """The marketplace whose raw tables lie in the folder `source`."""
+        """The marketplace in a source folder, or in the target folder of a load.
+
+        A load's tables are read as last published, with all corrections merged since.
+        """
+        stored = Warehouse(spark, source).current()
+        if "orders" in stored:
+            return cls(lambda name: tables.as_raw(stored.read(name), name))
         return cls(lambda name: read_table(spark, source, f"raw_{name}"))
 
     @cached_property

@@ -77,7 +77,8 @@ def _merge(release: Release, name: str, incoming: DataFrame) -> list[str]:
 
     Returns the quarters that changed: those that the orders leave and those that they enter.
     """
-    winners = materialize(_later_than_stored(materialize(incoming), with_versions(release.read(name))))
+    offered = materialize(incoming)
+    winners = materialize(_later_than_stored(offered, with_versions(release.read(name))))
     quarters = F.array_append(F.coalesce("stored_in", F.array()), purchase_quarter())
     touched = [row[0] for row in winners.select(F.explode(quarters)).distinct().collect()]
     if touched:

@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from pyspark.sql.types import StructType
 from cartledger.functions.conversions import quoted
 from cartledger.functions.dates import quarter_index, quarter_label
 from cartledger.schemas import PURCHASED_AT
-from cartledger.session import concurrently, scratch_folder
+from cartledger.session import concurrently, scratch_folder, with_defaults
 from cartledger.sources.folders import Folder
 
 # These tables get one folder per purchase quarter, so a correction rewrites only its quarters.
@@ -82,6 +83,28 @@ class Release:
         kept = [f for f in self.tables[name].folders if _quarter_of(f) not in quarters]
         return self._store({name: rows}, {name: kept})[name]
 
+    def expose(self, since: int = 0) -> None:
+        """Point a view in the namespace at each table that changed in release `since` or later."""
+        location = {"folder": self.root / "_namespace"}
+        self.spark.sql(
+            f"CREATE NAMESPACE IF NOT EXISTS {quoted(self.namespace)} LOCATION :folder", location
+        )
+        changed = [name for name, table in self.tables.items() if table.changed_in >= since]
+        concurrently(self.spark, self._define_view, changed)
+
+    def _define_view(self, name: str) -> None:
+        table = self.tables[name]
+        columns = ", ".join(map(quoted, table.shared_columns))
+        sources = []
+        for write, folders in groupby(table.folders, _write_of):
+            quarters = ", ".join(f"'{_quarter_of(folder)}'" for folder in folders)
+            in_use = f" WHERE {_QUARTER} IN ({quarters})" if name in QUARTERLY_TABLES else ""
+            sources.append(f"parquet.{quoted(self.root / write)}{in_use}")
+        row_type = StructType.fromJson(table.schema).simpleString()
+        no_rows = f"inline(CAST(array() AS ARRAY<{row_type}>))"
+        query = " UNION ALL ".join(f"SELECT {columns} FROM {rows}" for rows in sources or [no_rows])
+        self.spark.sql(f"CREATE OR REPLACE VIEW {quoted(self.namespace)}.{quoted(name)} AS {query}")
+
     def _store(
         self, tables: Mapping[str, DataFrame], kept: Mapping[str, list[str]]
     ) -> dict[str, DataFrame]:
@@ -107,6 +130,10 @@ class Release:
         return self.spark.read.schema(schema).parquet(*(self.root / folder for folder in folders))
 
 
+def _write_of(folder: str) -> str:
+    return folder.partition(f"/{_QUARTER}=")[0]
+
+
 def _quarter_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
@@ -123,7 +150,7 @@ class Warehouse:
     ) -> None:
         if namespace is not None and not re.fullmatch(r"\w+", namespace, re.ASCII):
             raise ValueError(f"A namespace has only letters, digits and underscores: {namespace!r}")
-        self.spark = spark
+        self.spark = with_defaults(spark)
         self.root = Folder(spark, root or scratch_folder(spark, "warehouse"))
         self.namespace = namespace
         self._published = 0
@@ -167,36 +194,15 @@ class Warehouse:
         self.root.create_text(_release_file(release.number), json.dumps(contents))
         if release.namespace:
             # The release before is covered again, in case its job stopped right after publishing.
-            since = 0 if self.namespace else release.number - 1
-            _expose(release, [name for name, t in release.tables.items() if t.changed_in >= since])
+            release.expose(since=0 if self.namespace else release.number - 1)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced rows and failed runs, safe to expire once no job is running."""
         tables = self.current().tables
-        used = {"/".join(f.split("/")[:2]) for table in tables.values() for f in table.folders}
+        used = {_write_of(folder) for table in tables.values() for folder in table.folders}
         found = [f"{name}/{child}" for name in tables for child in self.root.children(name)]
         return [self.root / folder for folder in found if folder not in used]
 
 
-def _expose(release: Release, names: list[str]) -> None:
-    """Point a view in the release's namespace at the folders of each table."""
-    spark, namespace = release.spark, quoted(release.namespace)
-
-    def define_view(name: str) -> None:
-        table = release.tables[name]
-        if table.folders:
-            rows = "parquet." + quoted(release.root / ("{" + ",".join(table.folders) + "}"))
-        else:
-            row_type = StructType.fromJson(table.schema).simpleString()
-            rows = f"inline(CAST(array() AS ARRAY<{row_type}>))"
-        columns = ", ".join(map(quoted, table.shared_columns))
-        view = f"{namespace}.{quoted(name)}"
-        spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM {rows}")
-
-    location = {"folder": release.root / "_namespace"}
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION :folder", location)
-    concurrently(spark, define_view, names)
-
-
 def _release_file(number: int) -> str:
     return f"{_RELEASES}/{number:010d}.json"

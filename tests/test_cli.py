@@ -44,6 +44,12 @@ def test_a_zip_with_its_own_member_names_is_loaded_and_published(spark, worked_s
     name = "kpi_transaction_value_qoq"
     assert_same_table(spark.table(f"from_zip.{name}"), stated(name, worked_source))
 
+    # A later session, whose catalog does not know the namespace, can query it all the same.
+    spark.sql("DROP NAMESPACE from_zip CASCADE")
+    output = str(tmp_path / "result")
+    main(["sql", str(tmp_path / "from_zip"), f"SELECT * FROM {name}", "--output", output])
+    assert_same_table(spark.read.parquet(output), stated(name, worked_source))
+
 
 def test_csv_files_are_loaded_and_a_table_is_compacted(spark, worked_source, tmp_path, capsys):
     for name, text in exported_files().items():

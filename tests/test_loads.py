@@ -13,6 +13,7 @@ from cartledger.model.views import CONTROL_TOTALS
 from cartledger.plans import load, queries
 from cartledger.plans.refresh import PLOTTED
 from cartledger.plans.star import DIMENSION_KEYS, FACT
+from cartledger.registry import jobs
 from cartledger.schemas import CLEAN
 from cartledger.sources import jdbc
 from cartledger.sources.tables import read_raw_as_stored
@@ -70,6 +71,13 @@ def test_a_load_replaces_all_tables_or_none(spark, messy_source, worked_source,
     assert_same_table(warehouse.read("orders"), stated("clean_orders", worked_source))
 
 
+def test_reports_read_a_load_as_they_read_its_source(spark, messy_source, tmp_path):
+    queries.clean_and_store_tables(spark, messy_source, str(tmp_path))
+    reports = ("kpi_cards", "review_score_by_delay", "freight_by_distance", "join_row_count_checks")
+    for name in reports:
+        assert_same_table(jobs()[name](spark, str(tmp_path)), stated(name, messy_source))
+
+
 def test_archives_become_the_same_kpis_as_the_raw_tables(spark, zipped_source, tmp_path):
     summary = queries.archives_to_quarterly_kpis(spark, zipped_source, str(tmp_path))
     for name in CONTROL_TOTALS:

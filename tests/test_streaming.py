@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import os
 import random
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from cartledger.sources.folders import Folder
+from cartledger.sources.tables import stream_table
 from cartledger.sources.warehouse import Warehouse
 from cartledger.streaming import feeds, queries
-from cartledger.streaming.sink import KeyedTable
+from cartledger.streaming.sink import KeyedTable, Sink
 from tests import samples
 from tests.support import (
     assert_same_table,
@@ -83,6 +86,23 @@ def test_the_board_follows_orders_that_leave_a_status(spark, tmp_path):
     assert board_after((6, "a", "sent"), (7, "c", "sent")) == [("new", 1, 3), ("sent", 2, 7)]
 
 
+def test_a_stream_with_an_interval_keeps_running_and_takes_backdated_files(spark, tmp_path):
+    source = write_source(tmp_path / "source", order_updates=[(1, datetime(2019, 1, 1), "a")])
+    warehouse = Warehouse(spark, str(tmp_path / "target"))
+    updates = stream_table(spark, source, "order_updates")
+    running = feeds.clean_order_updates(updates, Sink(warehouse, interval="1 second"))
+    try:
+        running.processAllAvailable()
+        late = tmp_path / "late.parquet"
+        pq.write_table(source_table("order_updates", [(2, datetime(2018, 1, 1), "b")]), late)
+        os.utime(late, (0, 0))
+        os.link(late, f"{source}/order_updates.parquet/late.parquet")
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert [row[0] for row in rows_of(warehouse.read(feeds.ACCEPTED))] == [1, 2]
+
+
 def test_each_archive_is_loaded_once(spark, tmp_path, monkeypatch):
     tables = samples.as_exported(samples.messy_tables(seed=4))
     first, second, third = samples.as_archives(tables, 3)
