@@ -110,9 +110,10 @@ def _region_centres(places: DataFrame, regions: int) -> list[tuple[float, float]
         # Each position is a region. Without any, one unused centre still gives the columns a type.
         return few or [(0.0, 0.0)]
     points = places.withColumn("features", array_to_vector(F.array("lat", "lng")))
-    for seed in range(CLUSTERING_ATTEMPTS):
-        clustering = KMeans(k=regions, weightCol="customers", seed=seed, tol=1e-7, maxIter=1000)
-        model = clustering.fit(points)
+    clustering = KMeans(k=regions, weightCol="customers", tol=1e-7, maxIter=1000)
+    for attempt in range(CLUSTERING_ATTEMPTS):
+        # A far outlier can use up a whole seeding step, so each new attempt takes more of them.
+        model = clustering.setSeed(attempt).setInitSteps(2 + attempt * regions).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == regions:
             return [(float(lat), float(lng)) for lat, lng in model.clusterCenters()]
     raise RuntimeError(f"Clustering did not find {regions} regions that all have customers")

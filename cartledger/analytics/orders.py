@@ -100,7 +100,8 @@ def _payment_totals(payments: DataFrame) -> DataFrame:
 def _review_totals(reviews: DataFrame) -> DataFrame:
     score = F.col("review_score")
     # The latest answer wins, an undated one counts as earliest, and a tie goes to the lower score.
-    precedence = F.when(score.isNotNull(), F.struct("review_answer_timestamp", -score))
+    rank = F.struct("review_answer_timestamp", -score.cast("bigint"))
+    precedence = F.when(score.isNotNull(), rank)
     return _by_order(reviews).agg(
         F.count("*").alias("review_rows"), F.max_by(score, precedence).alias("latest_review_score")
     )

@@ -108,6 +108,16 @@ def test_few_positions_make_one_region_each(spark, tmp_path):
     assert regions == [(1, 1.0, 1.0), (1, 1.0, 1.0), (2, 5.0, 5.0)]
 
 
+def test_far_outliers_do_not_leave_regions_empty(spark, tmp_path):
+    source = write_source(
+        tmp_path,
+        raw_customers=[(str(n), str(n), str(n)) for n in range(13)],
+        raw_geolocation=[(n, str(n), 100.0**n if n < 5 else -float(n), 0.0) for n in range(13)],
+    )
+    regions = {row[4] for row in rows_of(customer_delivery_regions(spark, source))}
+    assert regions == set(range(1, 13))
+
+
 def test_a_flipped_point_does_not_drag_the_zip_centre(spark, tmp_path):
     points = [(-23.0, -46.0), (-23.1, -46.0), (-23.0, -46.1), (-23.1, -46.1), (math.nan, 1.0)]
     points += [(23.0, 46.0)] * 9
