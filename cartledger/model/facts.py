@@ -49,16 +49,14 @@ def first_payments(payments: DataFrame) -> DataFrame:
     return payments.where(F.col("payment_sequential") == 1).select("order_id", "payment_value")
 
 
-def fact_order_items(items: DataFrame, orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """Every order line, of any status, with its order's times and first payment."""
-    return fact_of_lines(items.join(orders, "order_id"), payments)
-
-
-def fact_of_lines(lines: DataFrame, payments: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    """The fact rows, plus any `extra` columns, of lines that are already joined to their orders.
+def fact_order_items(
+    items: DataFrame, orders: DataFrame, payments: DataFrame, extra: Sequence[str] = ()
+) -> DataFrame:
+    """Every order line, of any status, with its order's times, first payment and `extra` columns.
 
     `payment_value` belongs to the order and repeats on each of its lines, so never add it up.
     """
+    lines = items.join(orders, "order_id")
     return lines.join(first_payments(payments), "order_id", "left").select(
         "order_id",
         "order_item_id",

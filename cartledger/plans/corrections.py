@@ -60,11 +60,11 @@ def restate(
 ) -> DataFrame:
     """Apply a batch of the feed to the stored fact and quarterly figures, and show the changes."""
     versions = materialize(latest_versions(accepted_updates(updates)))
-    lines = items.join(versions, "order_id")
     their_payments = payments.join(versions, "order_id", "left_semi")
+    corrected = facts.fact_order_items(items, versions, their_payments, extra=VERSION)
     with warehouse.release() as release:
         before = release.read(QUARTERLY_VALUE)
-        touched = _merge(release, FACT, facts.fact_of_lines(lines, their_payments, VERSION))
+        touched = _merge(release, FACT, corrected)
         if touched:
             kept = before.where(~F.col("year_quarter").isin(touched))
             recounted = _figures(release.read(FACT, touched), calendar)

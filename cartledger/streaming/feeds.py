@@ -8,14 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartledger.cleaning.feed import VERSION, accepted_updates, latest_versions, rejected_updates
 from cartledger.cleaning.tables import ROW_CLEANERS, clean_order_items, clean_orders
-from cartledger.model.facts import fact_of_lines
+from cartledger.model import facts
 from cartledger.operators.reshape import stack
 from cartledger.plans.star import FACT
 from cartledger.schemas import FILE_ORDER
 from cartledger.session import materialize
 from cartledger.sources.archives import unpack_archives
 from cartledger.sources.warehouse import Release
-from cartledger.streaming.sink import KeyedTable, Sink, append_unseen, matching
+from cartledger.streaming.increments import KeyedTable, append_unseen, narrowed
+from cartledger.streaming.sink import Sink
 
 LOADED_ARCHIVES = "loaded_archives"
 ACCEPTED = "accepted_updates"
@@ -128,13 +129,13 @@ def fact_order_items(
                 ARRIVED_ORDERS: clean_orders(batch.dropna(subset="order").select("order.*")),
             }
         )
-        lines = new[ARRIVED_LINES].join(release.read(ARRIVED_ORDERS), "order_id")
-        needed = payments
+        new_lines, new_orders = new[ARRIVED_LINES], new[ARRIVED_ORDERS]
+        orders, paid = narrowed(new_lines, "order_id", release.read(ARRIVED_ORDERS), payments)
+        rows = facts.fact_order_items(new_lines, orders, paid)
         if ARRIVED_LINES in earlier:
-            waiting = earlier.read(ARRIVED_LINES).join(new[ARRIVED_ORDERS], "order_id")
-            lines = materialize(lines.unionByName(waiting))
-            needed = matching(payments, lines, ["order_id"])
-        release.append({FACT: fact_of_lines(lines, needed)})
+            lines, paid = narrowed(new_orders, "order_id", earlier.read(ARRIVED_LINES), payments)
+            rows = rows.unionByName(facts.fact_order_items(lines, new_orders, paid))
+        release.append({FACT: rows})
 
     arrivals = raw_items.select(F.struct("*").alias("line")).unionByName(
         raw_orders.select(F.struct("*").alias("order")), allowMissingColumns=True

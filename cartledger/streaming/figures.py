@@ -20,12 +20,18 @@ from cartledger.operators.periods import QUARTER, year_quarter
 from cartledger.schemas import PERSON, PURCHASED_AT
 from cartledger.session import materialize
 from cartledger.sources.warehouse import Release
-from cartledger.streaming.sink import KeyedTable, Sink, added_to, append_unseen, matching
+from cartledger.streaming.increments import KeyedTable, added_to, append_unseen, matching, narrowed
+from cartledger.streaming.sink import Sink
 
 DAILY_REVENUE = "daily_revenue"
 QUARTERLY_CUSTOMERS = "quarterly_customers"
 LIFETIME_VALUE = KeyedTable("customer_lifetime_value", PERSON)
 
+# What each stream has counted so far.
+DAILY_ORDERS = "daily_orders"
+CUSTOMER_ORDERS = "customer_orders"
+CUSTOMER_QUARTERS = "customer_quarters"
+
 
 def daily_revenue(
     raw_items: DataFrame,
@@ -38,8 +44,7 @@ def daily_revenue(
     orders = facts.counted(orders).where(calendar.covers(PURCHASED_AT))
 
     def store(release: Release, batch: DataFrame) -> None:
-        their_orders = matching(orders, batch, ["order_id"])
-        their_payments = matching(payments, batch, ["order_id"])
+        their_orders, their_payments = narrowed(batch, "order_id", orders, payments)
         sales = materialize(
             facts.order_values(clean_order_items(batch), their_orders, their_payments).select(
                 F.to_date(PURCHASED_AT).alias("full_date"),
@@ -48,7 +53,7 @@ def daily_revenue(
                 F.col("total_item_value").alias("revenue"),
             )
         )
-        first_seen = append_unseen(release, "daily_orders", sales.select("full_date", "order_id"))
+        first_seen = append_unseen(release, DAILY_ORDERS, sales.select("full_date", "order_id"))
         changes = sales.unionByName(_one_each(first_seen, "orders"), allowMissingColumns=True)
         days = added_to(release, DAILY_REVENUE, ["full_date"], changes.drop("order_id"))
         aov = ratio(F.col("revenue"), F.col("orders"))
@@ -63,11 +68,11 @@ def customer_lifetime_value(
     """Upsert the lifetime value of everyone whose `raw_orders` arrive."""
 
     def store(release: Release, batch: DataFrame) -> None:
-        their_items = matching(items, batch, ["order_id"])
-        their_payments = matching(payments, batch, ["order_id"])
+        their_items, their_payments = narrowed(batch, "order_id", items, payments)
+        [buyers] = narrowed(batch, "customer_id", customers)
         values = facts.order_values(their_items, clean_orders(batch), their_payments)
         sales = materialize(
-            facts.with_customers(values, matching(customers, batch, ["customer_id"])).select(
+            facts.with_customers(values, buyers).select(
                 PERSON,
                 "order_id",
                 F.col("total_item_value").alias("customer_lifetime_value"),
@@ -75,7 +80,7 @@ def customer_lifetime_value(
                 F.to_date(PURCHASED_AT).alias("last_order_date"),
             )
         )
-        first_seen = append_unseen(release, "customer_orders", sales.select(PERSON, "order_id"))
+        first_seen = append_unseen(release, CUSTOMER_ORDERS, sales.select(PERSON, "order_id"))
         parts = sales.unionByName(_one_each(first_seen, "total_orders"), allowMissingColumns=True)
         if LIFETIME_VALUE.name in release:
             so_far = LIFETIME_VALUE.read(release, keys_of=sales)
@@ -119,12 +124,12 @@ def customer_retention(
         )
 
     def store(release: Release, batch: DataFrame) -> None:
-        their_items = matching(items, batch, ["order_id"])
-        buyers = matching(customers, batch, ["customer_id"])
+        [their_items] = narrowed(batch, "order_id", items)
+        [buyers] = narrowed(batch, "customer_id", customers)
         purchases = facts.purchases(clean_orders(batch), their_items, buyers)
         bought = materialize(purchase_quarters(known_people(purchases)).distinct())
-        history = release.read("customer_quarters") if "customer_quarters" in release else None
-        gained = append_unseen(release, "customer_quarters", bought)
+        history = release.read(CUSTOMER_QUARTERS) if CUSTOMER_QUARTERS in release else None
+        gained = append_unseen(release, CUSTOMER_QUARTERS, bought)
         if history is None:
             changes = counts(gained, 1)
         else:

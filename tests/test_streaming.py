@@ -15,8 +15,8 @@ from pyspark.errors import StreamingQueryException
 from cartledger.sources.folders import Folder
 from cartledger.sources.tables import stream_table
 from cartledger.sources.warehouse import Warehouse
-from cartledger.streaming import feeds, queries
-from cartledger.streaming.sink import KeyedTable, Sink
+from cartledger.streaming import feeds, increments, queries
+from cartledger.streaming.sink import Sink
 from tests import samples
 from tests.support import (
     assert_same_table,
@@ -127,8 +127,16 @@ def test_each_archive_is_loaded_once(spark, tmp_path, monkeypatch):
         assert totals == [clean.num_rows, nulls, money]
 
 
+def test_only_a_batch_that_was_measured_to_be_small_is_broadcast(spark, monkeypatch):
+    static = spark.range(100).selectExpr("string(id) AS key")
+    monkeypatch.setattr(increments, "BROADCAST_KEY_BYTES", 100)
+    assert rows_of(*increments.narrowed(static.where("key = '7'"), "key", static)) == [("7",)]
+    assert increments.narrowed(static, "key", static) == (static,)
+
+
 def test_a_keyed_table_folds_away_superseded_rows(spark, tmp_path):
-    warehouse, keyed = Warehouse(spark, str(tmp_path)), KeyedTable("keyed", "key", fold_after=2)
+    warehouse = Warehouse(spark, str(tmp_path))
+    keyed = increments.KeyedTable("keyed", "key", fold_after=2)
     for number in range(5):
         rows = table(spark, "key string, value int", [(None, number), (f"k{number % 3}", number)])
         with warehouse.release() as release:
