@@ -53,7 +53,7 @@ def forecast_revenue(sales: DataFrame, calendar: Calendar = CALENDAR) -> DataFra
 
 
 def _every_day(sales: DataFrame, calendar: Calendar) -> DataFrame:
-    """Orders and revenue for each day to the quarter's end, with the first and last with sales."""
+    """Each day's sales to the quarter's end, and the `earliest` and `latest` day that had any."""
     day = F.col("full_date")
     daily = materialize(
         sales.where(calendar.covers(PURCHASED_AT))

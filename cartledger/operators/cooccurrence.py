@@ -90,13 +90,13 @@ def _rare_meetings(ranked: DataFrame, tile_size: int) -> DataFrame:
         items.alias("items"), (F.sum("overlap") > items * items).alias("at_once")
     )
     size = F.when(F.col("at_once"), F.col("items")).otherwise(F.col("overlap"))
-    groups = join_summary(overlaps, plans, "basket").select(
-        "basket",
-        F.when(F.col("at_once"), F.col("basket")).otherwise(F.col("other")).alias("group"),
-        F.ceil(size / tile_size).alias("tiles"),
-        "item",
-        "baskets",
-    ).distinct()
+    group = F.when(F.col("at_once"), F.col("basket")).otherwise(F.col("other"))
+    groups = (
+        join_summary(overlaps, plans, "basket")
+        .withColumns({"group": group, "tiles": F.ceil(size / tile_size)})
+        .select("basket", "group", "tiles", "item", "baskets")
+        .distinct()
+    )
 
     keys = ["basket", "group", "tile"]
 

@@ -109,6 +109,7 @@ class SlicedWindow:
             {name: function.carry(F.col(name), slices) for name, function in functions.items()}
         )
         rows = Window.partitionBy(piece).orderBy(*self.order)
+        # At most two rows per slice, however large the table.
         return sliced.join(F.broadcast(carried), piece, "left").withColumns(
             {name: function.result(F.col(name), rows) for name, function in functions.items()}
         )

@@ -19,12 +19,14 @@ def read_raw_as_stored(spark: SparkSession, source: str) -> dict[str, DataFrame]
     return concurrently(spark, lambda name: spark.read.parquet(f"{source}/raw_{name}.parquet"), RAW)
 
 
-def stream_table(
-    spark: SparkSession, source: str, name: str, bytes_per_batch: int = 256 * 2**30
-) -> DataFrame:
-    """Read a table's files as they arrive. A backlog is worked off in batches of bounded size."""
+def stream_table(spark: SparkSession, source: str, name: str, **options: object) -> DataFrame:
+    """Read a table's files as they arrive, with any `options` of Spark's file source.
+
+    A backlog makes one batch unless `maxBytesPerTrigger` says otherwise, since every further batch
+    would scan the tables that it is joined with again.
+    """
     reader = with_defaults(spark).readStream.schema(SOURCES[name])
     # By default Spark skips a late file whose own date is a week behind the newest one's.
-    reader = reader.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d")
+    reader = reader.option("maxFileAge", "36500d").options(**options)
     # The braces make the path a pattern, which a stream accepts for a file as for a folder.
     return reader.parquet(f"{source}/{{{name}.parquet}}")
