@@ -62,3 +62,9 @@ def untranslated_categories(spark: SparkSession, source: str) -> DataFrame:
         read_table(spark, source, "raw_products"),
         read_table(spark, source, "raw_category_name_translation"),
     )
+
+
+def categories_without_english_name(spark: SparkSession, source: str) -> DataFrame:
+    """The categories that stay without an English name after cleaning, and so show as blanks."""
+    products = read_table(spark, source, "raw_products")
+    return checks.unnamed_categories(products, clean_category_translation(spark, source))

@@ -7,7 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from cartledger.dashboard import visuals
-from cartledger.dashboard.measures import MEASURES, measures, measures_with_subtotals
+from cartledger.dashboard.measures import (
+    MEASURES,
+    customer_measures,
+    measures,
+    measures_with_subtotals,
+)
 from cartledger.kpis import indicators
 from cartledger.marketplace import Marketplace
 from cartledger.model import facts
@@ -62,6 +67,12 @@ def revenue_by_state(spark: SparkSession, source: str) -> DataFrame:
     return visuals.revenue_by_state(Marketplace.read(spark, source).sales)
 
 
+def customer_value_summary(spark: SparkSession, source: str) -> DataFrame:
+    """What the average customer has spent, and how many have come back, over all time."""
+    sales = Marketplace.read(spark, source).sales
+    return customer_measures(indicators.customer_lifetime_value(sales))
+
+
 def customer_value_by_state(spark: SparkSession, source: str) -> DataFrame:
     """What the customers of each state are worth, and how many of them come back."""
     return visuals.customer_value_by_state(Marketplace.read(spark, source).sales)

@@ -1,4 +1,4 @@
-"""Calendar arithmetic on dates and zone-less times."""
+"""Calendar arithmetic on dates and zone-less times. A text argument names a column."""
 
 from __future__ import annotations
 

@@ -18,6 +18,7 @@ from cartledger.sources.csv_files import typed_fields, unless_missing
 # The member of an archive that holds each table, unless the caller knows them by other names.
 MEMBER_TABLES = {f"{table}.csv": table for table in RAW}
 
+# An archive is unpacked by one more task for each so many bytes, up to about one per member.
 BYTES_PER_SHARE = 4 * 2**20
 MOST_SHARES = 16
 

@@ -64,9 +64,14 @@ def read_csv_folder(spark: SparkSession, folder: str, schema: StructType) -> Dat
 def read_large_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Files of any size, split over many tasks, with a `source_row` that sorts in file order.
 
-    Splitting requires that all files share one header and that no field holds a line break. The
-    result has those columns of `schema` that the header has.
+    Splitting requires that all files share one header and that no field holds a line break, and
+    the job stops otherwise. The result has those columns of `schema` that the header has.
     """
+    # Both halves of a broken record can look whole, so the parser alone would not notice.
+    quotes_closed = F.regexp_count("value", F.lit('"')) % 2 == 0
+    complaint = F.concat(F.lit("A quoted field runs over a line end in "), "_metadata.file_path")
+    spark.read.text(path).agg(F.count(F.when(~quotes_closed, F.raise_error(complaint)))).first()
+
     text = spark.read.csv(path, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
     present = StructType([field for field in schema if field.name in text.columns])
     position = F.struct(

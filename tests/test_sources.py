@@ -5,6 +5,7 @@ from datetime import datetime
 
 import pandas as pd
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from cartledger.cleaning.tables import clean_geolocation
@@ -87,6 +88,22 @@ def test_a_large_file_is_split_and_keeps_its_order(spark, tmp_path):
         ]
 
 
+@pytest.mark.parametrize(
+    "other_file",
+    [
+        "seller_city,seller_id\ntown,s\n",
+        'seller_id,seller_city\ns,"two\nlines"\n',
+        'seller_id,seller_city\ns,"two\nlines, more"\n',
+    ],
+)
+def test_files_that_cannot_be_split_are_refused_and_not_misread(spark, tmp_path, other_file):
+    (tmp_path / "a.csv").write_text("\ufeffseller_id,seller_city\r\n" + "s,town\r\n" * 20)
+    assert read_large_csv(spark, str(tmp_path), RAW["sellers"]).first()[:2] == ("s", "town")
+    (tmp_path / "b.csv").write_text(other_file)
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        read_large_csv(spark, str(tmp_path), RAW["sellers"]).collect()
+
+
 @pytest.mark.parametrize("bytes_per_share", [2**20, 200])
 def test_member_audit_whether_or_not_tasks_share_an_archive(spark, monkeypatch, bytes_per_share):
     monkeypatch.setattr(archives, "BYTES_PER_SHARE", bytes_per_share)
