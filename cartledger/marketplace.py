@@ -16,7 +16,7 @@ from cartledger.sources.warehouse import Warehouse
 class Marketplace:
     """Lazy DataFrames over the raw tables that `raw` returns by name, such as `raw("orders")`.
 
-    Nothing here starts a Spark job, so a report reads and cleans only the columns it uses.
+    A report therefore reads and cleans only the tables and columns that it uses.
     """
 
     def __init__(self, raw: Callable[[str], DataFrame]) -> None:

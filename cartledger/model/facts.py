@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cartledger.functions.dates import calendar_columns, date_key
 from cartledger.functions.figures import FIGURE
 from cartledger.model.dimensions import CALENDAR, Calendar
-from cartledger.operators.joins import join_summary
+from cartledger.operators.joins import join_summary, left_join_details
 from cartledger.schemas import PERSON, PURCHASED_AT
 from cartledger.session import materialize
 
@@ -57,7 +57,7 @@ def fact_order_items(
     `payment_value` belongs to the order and repeats on each of its lines, so never add it up.
     """
     lines = items.join(orders, "order_id")
-    return lines.join(first_payments(payments), "order_id", "left").select(
+    return left_join_details(lines, first_payments(payments), "order_id").select(
         "order_id",
         "order_item_id",
         "customer_id",

@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A key with about this many rows is worth splitting. A sample that shows 100 of them finds it.
+HOT_KEY_ROWS = 100_000
+_SAMPLED_ROWS = 100
+
 
 def join_summary(
     rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner"
@@ -17,5 +21,23 @@ def join_summary(
     the summary twice; if it is small enough to broadcast, that costs nothing.
     """
     keys = [on] if isinstance(on, str) else on
-    rekeyed = summary.withColumns({key: F.concat(key, F.lit("")) for key in keys})
-    return rows.join(rekeyed, keys, how)
+    return rows.join(_rekeyed(summary, keys), keys, how)
+
+
+def left_join_details(rows: DataFrame, details: DataFrame, key: str) -> DataFrame:
+    """Left-join a table that may hold very many rows under one text key.
+
+    Spark can split only the left side of a left join, but both sides of an inner one. So if a
+    sample shows a hot key, the matched and the unmatched rows are found separately. Taking the
+    sample runs a job. It chooses the plan and has no effect on the result.
+    """
+    keys = details.select(key).dropna()
+    sample = keys.sample(_SAMPLED_ROWS / HOT_KEY_ROWS, seed=0).groupBy(key).count()
+    if sample.where(F.col("count") >= _SAMPLED_ROWS).isEmpty():
+        return rows.join(details, key, "left")
+    unmatched = join_summary(rows, keys.distinct(), key, "left_anti")
+    return _rekeyed(rows, [key]).join(details, key).unionByName(unmatched, allowMissingColumns=True)
+
+
+def _rekeyed(rows: DataFrame, keys: list[str]) -> DataFrame:
+    return rows.withColumns({key: F.concat(key, F.lit("")) for key in keys})

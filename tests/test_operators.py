@@ -12,14 +12,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cartledger.functions.figures import total
-from cartledger.operators import ordered
+from cartledger.operators import joins, ordered
 from cartledger.operators.components import connected_components
 from cartledger.operators.cooccurrence import repeated_pairs, spanning_links
 from cartledger.operators.cube import cube_with_distinct_counts
 from cartledger.operators.geometric_median import geometric_medians
 from cartledger.operators.periods import fill_gaps
 from cartledger.operators.quantiles import describe
-from tests.support import assert_same_table, rows_of, settings, table
+from tests.support import assert_same_table, physical_plan, rows_of, settings, table
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -54,6 +54,15 @@ def test_sliced_window_equals_a_plain_one(spark, keys):
     assert sliced.groupBy(sliced.columns[-1]).count().agg(F.max("count")).first()[0] < 200
 
 
+def test_a_left_join_with_a_hot_key_on_the_right_equals_a_plain_one(spark, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 200)
+    rows = table(spark, "k string, a int", [("hot", 1), ("hot", 1), ("7", 2), ("x", 3), (None, 4)])
+    details = spark.range(900).selectExpr("if(id % 3 = 0, 'hot', string(nullif(id, 1))) AS k", "id")
+    joined = joins.left_join_details(rows, details, "k")
+    assert "Union" in physical_plan(joined)
+    assert_same_table(joined, rows.join(details, "k", "left"))
+
+
 def test_describe_equals_numpy(spark):
     dice = np.random.default_rng(0)
     groups = {

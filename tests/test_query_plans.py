@@ -11,11 +11,13 @@ from cartledger.analytics.queries import top_products_per_category
 from cartledger.kpis.queries import kpi_customer_retention_qoq, kpi_transaction_value_qoq
 from cartledger.marketplace import Marketplace
 from cartledger.model import facts
+from cartledger.operators import joins
 from cartledger.schemas import SOURCES
 from tests.support import physical_plan, settings
 
 SKEW_AT_SMALL_SIZES = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "32",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
@@ -45,6 +47,8 @@ def test_top_products_are_cut_before_the_shuffle(spark, worked_source):
     ("table", "hot_column", "build"),
     [
         ("order_items", "order_id", lambda market: market.fact),
+        ("orders", "order_id", lambda market: market.fact),
+        ("order_payment", "order_id", lambda market: market.fact),
         ("orders", "order_id", lambda market: market.sales),
         ("orders", "order_id", lambda market: market.purchases),
         ("orders", "customer_id", lambda market: market.sales),
@@ -56,7 +60,9 @@ def test_top_products_are_cut_before_the_shuffle(spark, worked_source):
         ),
     ],
 )
-def test_a_key_with_a_third_of_the_rows_is_split(spark, table, hot_column, build):
+def test_a_key_with_a_third_of_the_rows_is_split(spark, monkeypatch, table, hot_column, build):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1000)
+
     def raw(name):
         schema = SOURCES[f"raw_{name}"]
         values = {field.name: F.lit(None).cast(field.dataType) for field in schema}
@@ -68,6 +74,9 @@ def test_a_key_with_a_third_of_the_rows_is_split(spark, table, hot_column, build
         if name == "orders":
             values["order_status"] = F.lit("delivered")
             values["order_purchase_timestamp"] = F.lit("2018-01-01 00:00:00")
+        if name == "order_payment":
+            values["payment_sequential"] = F.lit(1)
+            values["payment_value"] = F.expr("double(pmod(hash(id), 1000000))")
         return spark.range(0, 30_000, numPartitions=8).withColumns(values).drop("id")
 
     with settings(spark, SKEW_AT_SMALL_SIZES):
