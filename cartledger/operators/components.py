@@ -8,6 +8,7 @@ links, which settles small components at once and leaves fewer links to shuffle.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -19,6 +20,9 @@ from cartledger.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# A task holds at most this many Arrow batches at a time: half a million edges by default.
+_BATCHES_PER_RUN = 50
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """From links between the text ids `a` and `b`, each linked `node` with its component's `root`.
@@ -65,9 +69,10 @@ def _is_settled(edges: DataFrame) -> bool:
 
 
 def _merge_locally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Replace each batch of edges by stars around the least id of each of its components."""
-    for batch in batches:
-        codes, ids = pd.factorize(pd.concat([batch["node"], batch["root"]]), sort=True)
+    """Replace each run of edges by stars around the least id of each of its components."""
+    while run := list(islice(batches, _BATCHES_PER_RUN)):
+        edges = pd.concat(run)
+        codes, ids = pd.factorize(pd.concat([edges["node"], edges["root"]]), sort=True)
         ends = codes.reshape(2, -1)
         roots = np.arange(len(ids))
         while (roots[ends[0]] != roots[ends[1]]).any():
