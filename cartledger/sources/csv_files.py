@@ -54,11 +54,9 @@ def read_csv_folder(spark: SparkSession, folder: str, schema: StructType) -> Dat
     Every file may order its columns in its own way, lack some or have others, and quoted text is
     kept exactly. Files are read in parallel, but each by one task, and none may exceed 2 GB.
     """
-    files = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
-    records = files.select("path", "content").mapInArrow(
-        partial(unpack.file_records, columns=schema.names), unpack.FILE_RECORDS
-    )
-    return typed_fields(records, schema)
+    files = _files_under(spark, folder).select("path", "content")
+    reader = partial(unpack.file_records, columns=schema.names)
+    return typed_fields(files.mapInArrow(reader, unpack.FILE_RECORDS), schema)
 
 
 def read_large_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -84,9 +82,10 @@ def read_large_csv(spark: SparkSession, path: str, schema: StructType) -> DataFr
 def read_csv_exports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The nine raw tables from a file or folder `<table>.csv` each, for exports too large to zip.
 
-    Only reviews hold line breaks, so only their files are not split.
+    Only reviews hold line breaks, so only their files are not split. A column that none of a
+    table's files has is left out, for the load to notice.
     """
-    readers = dict.fromkeys(RAW, read_large_csv) | {"order_reviews": read_csv_folder}
+    readers = dict.fromkeys(RAW, read_large_csv) | {"order_reviews": _read_present_columns}
     return {name: read(spark, f"{folder}/{name}.csv", RAW[name]) for name, read in readers.items()}
 
 
@@ -103,6 +102,18 @@ def read_csv_contents(files: DataFrame, folder: str, schema: StructType) -> Data
     return records.join(files, "file_id").select("file_name", *schema.names)
 
 
+def _files_under(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
+
+
+def _read_present_columns(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    contents = _files_under(spark, folder).select("content")
+    names = contents.mapInArrow(unpack.file_columns, unpack.FILE_COLUMNS)
+    declared = names.where(F.col("name").isin(schema.names)).distinct()
+    absent = set(schema.names) - {row.name for row in declared.collect()}
+    return read_csv_folder(spark, folder, schema).drop(*absent)
+
+
 def _with_typed(rows: DataFrame, fields: list[str], schema: StructType) -> DataFrame:
     known = rows.withColumns(dict(zip(schema.names, map(unless_missing, fields), strict=True)))
     return with_types(known, schema)

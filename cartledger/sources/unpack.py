@@ -24,6 +24,7 @@ ship_with_tasks(__name__)
 Batches = Iterator[pa.RecordBatch]
 
 FILE_RECORDS = "path string, fields array<string>"
+FILE_COLUMNS = "name string"
 ARCHIVE_RECORDS = (
     "archive_id bigint, member_position bigint, table_name string,"
     " record_number bigint, fields array<string>"
@@ -57,6 +58,13 @@ def file_records(files: Batches, columns: Sequence[str]) -> Batches:
             yield pa.record_batch({"path": pa.repeat(path, len(chunk)), "fields": fields})
 
 
+def file_columns(files: Batches) -> Batches:
+    """From `content`, each `name` in each file's header."""
+    for (content,) in _rows(files):
+        header, _ = _open_csv(io.BytesIO(content))
+        yield pa.record_batch({"name": pa.array(header, pa.string())})
+
+
 def archive_records(
     archives: Batches, tables: Mapping[str, str], columns: Mapping[str, Sequence[str]]
 ) -> Batches:

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import pytest
 
+from cartledger.cleaning.checks import CheckFailed
 from cartledger.cli import main
 from cartledger.schemas import RAW
 from tests import samples
@@ -62,3 +63,10 @@ def test_csv_files_are_loaded_and_a_table_is_compacted(spark, worked_source, tmp
     [unused] = capsys.readouterr().out.splitlines()
     assert f"{target}/orders/" in unused
     assert_same_table(spark.table("from_csv.orders"), stated("clean_orders", worked_source))
+
+
+def test_csv_files_that_all_lack_a_column_are_not_loaded(spark, tmp_path):
+    for name, text in exported_files().items():
+        (tmp_path / name).write_text(text.replace("review_score", "stars"))
+    with pytest.raises(CheckFailed, match="missing: order_reviews.review_score$"):
+        main(["load", "csv", str(tmp_path), "--target", str(tmp_path / "refused")])
