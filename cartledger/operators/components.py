@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartledger.operators.joins import join_summary
-from cartledger.session import materialize, ship_with_tasks
+from cartledger.session import discard, materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -25,16 +25,28 @@ _BATCHES_PER_RUN = 50
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """From links between the text ids `a` and `b`, each linked `node` with its component's `root`.
+    """From links between the ids `a` and `b`, each linked `node` with its component's `root`.
 
     The root is the component's least id, and has no row of its own.
     """
-    edges = _downwards(links, "a", "b")
-    while True:
-        edges = materialize(edges.mapInPandas(_merge_locally, edges.schema).distinct())
-        if _is_settled(edges):
-            return edges
-        edges = _small_star(_large_star(edges))
+    edges = _merged(_downwards(links, "a", "b"))
+    while not _is_settled(edges):
+        earlier, edges = edges, _merged(_small_star(_large_star(edges)))
+        discard(earlier)
+    return edges
+
+
+def unite(roots: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Each node's least reachable node, given those so far and two rows of further link ends."""
+    while (roots[ends[0]] != roots[ends[1]]).any():
+        np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return roots
+
+
+def _merged(edges: DataFrame) -> DataFrame:
+    return materialize(edges.mapInPandas(_merge_locally, edges.schema).distinct())
 
 
 def _downwards(links: DataFrame, one: str, other: str) -> DataFrame:
@@ -73,11 +85,6 @@ def _merge_locally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     while run := list(islice(batches, _BATCHES_PER_RUN)):
         edges = pd.concat(run)
         codes, ids = pd.factorize(pd.concat([edges["node"], edges["root"]]), sort=True)
-        ends = codes.reshape(2, -1)
-        roots = np.arange(len(ids))
-        while (roots[ends[0]] != roots[ends[1]]).any():
-            np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
-            while (roots[roots] != roots).any():
-                roots = roots[roots]
+        roots = unite(np.arange(len(ids)), codes.reshape(2, -1))
         attached = roots != np.arange(len(ids))
         yield pd.DataFrame({"node": ids[attached], "root": ids[roots[attached]]})

@@ -13,7 +13,7 @@ _SAMPLED_ROWS = 100
 def join_summary(
     rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner"
 ) -> DataFrame:
-    """Join `rows` to a table that was aggregated on the same text keys, hot keys included.
+    """Join `rows` to a table that was aggregated on the same keys, hot keys included.
 
     Adaptive execution splits a skewed partition only if both sides come straight from a shuffle.
     An aggregate is already partitioned by its keys and would get none, which pins all rows of a
@@ -25,7 +25,7 @@ def join_summary(
 
 
 def left_join_details(rows: DataFrame, details: DataFrame, key: str) -> DataFrame:
-    """Left-join a table that may hold very many rows under one text key.
+    """Left-join a table that may hold very many rows under one key.
 
     Spark can split only the left side of a left join, but both sides of an inner one. So if a
     sample shows a hot key, the matched and the unmatched rows are found separately. Taking the
@@ -40,4 +40,4 @@ def left_join_details(rows: DataFrame, details: DataFrame, key: str) -> DataFram
 
 
 def _rekeyed(rows: DataFrame, keys: list[str]) -> DataFrame:
-    return rows.withColumns({key: F.concat(key, F.lit("")) for key in keys})
+    return rows.withColumns({key: F.greatest(key, key) for key in keys})

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import pickle
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
-from pyspark import cloudpickle, inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from cartledger.sources.folders import Folder
+
 Key = TypeVar("Key")
 Result = TypeVar("Result")
 
@@ -32,6 +37,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Once a step's rows are in the shared folder, nothing reads its shuffle files again.
+_STAGING_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _STARTUP_SETTINGS = {
     "spark.app.name": "cartledger",
     "spark.ui.enabled": "false",
@@ -39,25 +47,40 @@ _STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_staged_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master and resources come from `settings` or spark-submit."""
     chosen = _STARTUP_SETTINGS | dict(settings or {})
-    return with_defaults(SparkSession.builder.config(map=chosen).getOrCreate())
+    spark = SparkSession.builder.config(map=chosen).getOrCreate()
+    _fill_in_settings(spark, {})
+    return spark
 
 
-def with_defaults(spark: SparkSession) -> SparkSession:
-    """Apply those of `DEFAULT_SETTINGS` that the session has not set itself.
+@contextmanager
+def job_settings(spark: SparkSession, extra: Mapping[str, str] | None = None) -> Iterator[None]:
+    """Lend a session the `DEFAULT_SETTINGS` that it lacks, for the length of a block."""
+    lent = _fill_in_settings(spark, extra or {})
+    try:
+        yield
+    finally:
+        for name in lent:
+            spark.conf.unset(name)
+
+
+def _fill_in_settings(spark: SparkSession, extra: Mapping[str, str]) -> list[str]:
+    """Set the defaults that the session has not set itself, and name them.
 
     On one machine, shuffles also default to one partition per core instead of Spark's 200.
     """
-    defaults = dict(DEFAULT_SETTINGS)
+    defaults = DEFAULT_SETTINGS | dict(extra)
     if runs_on_one_machine(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    for name, value in defaults.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-    return spark
+    missing = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, defaults[name])
+    return missing
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -93,8 +116,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "stage")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    with job_settings(spark, _STAGING_SETTINGS):
+        rows.write.parquet(folder)
+    staged = spark.read.schema(rows.schema).parquet(folder)
+    _staged_folders[staged] = folder
+    return staged
+
+
+def discard(*staged: DataFrame) -> None:
+    """Free the folders that `materialize` made for these tables, which must not be read again."""
+    for rows in staged:
+        Folder(rows.sparkSession, _staged_folders.pop(rows)).remove()
 
 
 def concurrently(
@@ -113,3 +145,18 @@ def ship_with_tasks(module_name: str) -> None:
     other modules.
     """
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def share_with_tasks(spark: SparkSession, value: Result) -> Broadcast[Result]:
+    """Broadcast an object of bounded size whose class is in a module that ships with tasks."""
+    return spark.sparkContext.broadcast(_WithItsCode(value))
+
+
+class _WithItsCode:
+    """Unpickles as the wrapped object. A plain broadcast would only name that object's class."""
+
+    def __init__(self, value: object) -> None:
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)

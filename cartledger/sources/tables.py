@@ -5,17 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartledger.schemas import RAW, SOURCES
-from cartledger.session import concurrently, with_defaults
+from cartledger.session import concurrently
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """Read a table under its declared schema, which spares a job to look at the files first."""
-    return with_defaults(spark).read.schema(SOURCES[name]).parquet(f"{source}/{name}.parquet")
+    return spark.read.schema(SOURCES[name]).parquet(f"{source}/{name}.parquet")
 
 
 def read_raw_as_stored(spark: SparkSession, source: str) -> dict[str, DataFrame]:
     """The nine raw tables with the columns that their files really have, for inspection."""
-    with_defaults(spark)
     return concurrently(spark, lambda name: spark.read.parquet(f"{source}/raw_{name}.parquet"), RAW)
 
 
@@ -25,7 +24,7 @@ def stream_table(spark: SparkSession, source: str, name: str, **options: object)
     A backlog makes one batch unless `maxBytesPerTrigger` says otherwise, since every further batch
     would scan the tables that it is joined with again.
     """
-    reader = with_defaults(spark).readStream.schema(SOURCES[name])
+    reader = spark.readStream.schema(SOURCES[name])
     # By default Spark skips a late file whose own date is a week behind the newest one's.
     reader = reader.option("maxFileAge", "36500d").options(**options)
     # The braces make the path a pattern, which a stream accepts for a file as for a folder.

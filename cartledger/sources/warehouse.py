@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from cartledger.functions.conversions import quoted
 from cartledger.functions.dates import quarter_index, quarter_label
 from cartledger.schemas import PURCHASED_AT
-from cartledger.session import concurrently, scratch_folder, with_defaults
+from cartledger.session import concurrently, job_settings, scratch_folder
 from cartledger.sources.folders import Folder
 
 # These tables get one folder per purchase quarter, so a correction rewrites only its quarters.
@@ -150,7 +150,7 @@ class Warehouse:
     ) -> None:
         if namespace is not None and not re.fullmatch(r"\w+", namespace, re.ASCII):
             raise ValueError(f"A namespace has only letters, digits and underscores: {namespace!r}")
-        self.spark = with_defaults(spark)
+        self.spark = spark
         self.root = Folder(spark, root or scratch_folder(spark, "warehouse"))
         self.namespace = namespace
         self._published = 0
@@ -185,7 +185,8 @@ class Warehouse:
         release = self.current()
         release.number += 1
         release.namespace = self.namespace or release.namespace
-        yield release
+        with job_settings(self.spark):
+            yield release
         contents = {
             "namespace": release.namespace,
             "batches": release.batches,

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from cartledger.session import job_settings
 from cartledger.sources.warehouse import Release, Warehouse
 
 
@@ -44,10 +45,12 @@ class Sink:
                 release.batches[name] = number
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return (
+        writer = (
             stream.writeStream.outputMode(output_mode)
             .option("checkpointLocation", self.warehouse.root / f"_checkpoints/{name}")
             .trigger(**trigger)
             .foreachBatch(store_once)
-            .start()
         )
+        # A stream keeps a copy of the settings that it starts with.
+        with job_settings(stream.sparkSession):
+            return writer.start()
