@@ -32,8 +32,6 @@ _LONGEST_GRAM = 4
 _FILLER = 0xFF  # A byte that UTF-8 never uses.
 _TEXTS_PER_PRODUCT = 32
 _TRAINING_TASKS = 8
-# A response this large is granted to "none of these", so a text unlike every landmark scores low.
-_DOUBT = 0.02
 
 
 @dataclass(frozen=True)
@@ -83,8 +81,9 @@ def with_language(
 ) -> DataFrame:
     """Every document with a struct `output` of the `lang` of its whole `text` and a `score`.
 
-    The score, from 0 to 1, is that language's share of all positive responses. It is low for texts
-    that mix languages or resemble none. Ties go to the first language by code point.
+    The score, from 0 to 1, is that language's share of all positive responses, times the root of
+    the share of the text's n-grams that the model knows. It is low for texts that mix languages or
+    resemble none. Ties go to the first language by code point.
 
     A text that is null or has no letter is `und` with score 0, as is every text if the model knows
     no language. Each row is judged alone, whatever its id. An empty table gives no rows. Other
@@ -97,15 +96,14 @@ def with_language(
 
     def predict(column: pa.Array) -> pa.Array:
         model = shared.value
-        responses = np.vstack(
-            [
-                presence @ model.weights[rows]
-                for _, texts in chunks(column)
-                for presence, rows in _presence(texts, model.grams)
-            ]
-        ).round(9)
+        batches = [
+            (presence @ model.weights[rows], np.sqrt(np.einsum("ij,ij->i", presence, presence)))
+            for _, texts in chunks(column)
+            for presence, rows in _presence(texts, model.grams)
+        ]
+        responses, familiarity = (np.concatenate(part).round(9) for part in zip(*batches))
         support = np.maximum(responses, 0)
-        score = support.max(axis=1) / (support.sum(axis=1) + _DOUBT)
+        score = familiarity * support.max(axis=1) / np.maximum(support.sum(axis=1), 1e-9)
         best = pa.array(model.languages).take(responses.argmax(axis=1))
         return pa.StructArray.from_arrays([best, pa.array(score.round(6))], ["lang", "score"])
 
