@@ -10,7 +10,19 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, DoubleType, StructField, TimestampNTZType
+from pyspark.sql.types import (
+    DataType,
+    DecimalType,
+    DoubleType,
+    IntegralType,
+    NumericType,
+    StructField,
+    TimestampNTZType,
+)
+
+# Spark's casts also accept outer spaces and Java's number syntax, such as `12f` and `0x1p3`.
+WHOLE_NUMBER = r"\A[+-]?\d+\z"
+DECIMAL_NUMBER = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
 _TIME_SHAPE = r"\A\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
@@ -44,6 +56,10 @@ def convert(name: str, target: DataType) -> Column:
         attempt = f"try_cast(try_cast(rint({value} * 100) AS BIGINT) * 0.01BD AS {type_name})"
     else:
         attempt = f"try_cast({value} AS {type_name})"
+    if isinstance(target, NumericType):
+        shape = WHOLE_NUMBER if isinstance(target, IntegralType) else DECIMAL_NUMBER
+        is_plain = f"typeof({quoted(name)}) != 'string' OR string({quoted(name)}) RLIKE r'{shape}'"
+        attempt = f"if({is_plain}, {attempt}, NULL)"
     complaint = f"concat({f'{name} is not a valid {type_name}: '!r}, {value})"
     result = f"coalesce({attempt}, if({value} IS NULL, NULL, raise_error({complaint})))"
     return F.expr(f"nanvl({result}, NULL)" if isinstance(target, DoubleType) else result)
