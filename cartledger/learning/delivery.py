@@ -8,6 +8,7 @@ of being late.
 from __future__ import annotations
 
 import math
+import sys
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
@@ -28,14 +29,13 @@ from cartledger.session import materialize
 
 # A seller's record is pulled towards the average as if they had this many more, average orders.
 SELLER_PRIOR_ORDERS = 2
-# The states with the most orders get a term of their own; any others share the baseline.
-MODELLED_STATES = 64
+# Likewise for the record of a customer's state.
+STATE_PRIOR_ORDERS = 10
 RIDGE_PENALTY = 0.02
 CALIBRATION_PENALTY = 0.0001
 
 _PROMISED = "target_delivery_time_days"
-# Absurd inputs must not overflow the prediction, so it ends at ten years.
-_LONGEST_LOG_DAYS = math.log1p(3650)
+_LARGEST_EXPONENT = math.floor(math.log(sys.float_info.max))
 
 
 def predict_days(market: Marketplace, cutoff: date) -> DataFrame:
@@ -47,7 +47,8 @@ def predict_days(market: Marketplace, cutoff: date) -> DataFrame:
 
 def predict_lateness(market: Marketplace, cutoff: date) -> DataFrame:
     """Learn from orders delivered before `cutoff`, and give each later one `late_probability`."""
-    overshoot = F.coalesce(F.col("log_days") - F.log1p(_PROMISED), F.lit(0.0))
+    log_promise = F.signum(_PROMISED) * F.log1p(F.abs(_PROMISED))
+    overshoot = F.coalesce(F.col("log_days") - log_promise, F.lit(0.0))
     orders = _with_expected_days(market, cutoff).withColumns(
         {"features": array_to_vector(F.array(overshoot)), "label": F.col("is_late")}
     )
@@ -61,24 +62,28 @@ def predict_lateness(market: Marketplace, cutoff: date) -> DataFrame:
     return model.transform(new).select("order_id", "is_late", chance.alias("late_probability"))
 
 
+def with_state_delay(orders: DataFrame) -> DataFrame:
+    """Add how much longer than usual the other past orders to each order's state took."""
+    taken = F.when(F.col("is_history"), _log_days_taken())
+    timed = orders.withColumn("excess", taken - orders.agg(F.avg(taken)).first()[0])
+    return _with_record(timed, "customer_state", STATE_PRIOR_ORDERS, "state_delay")
+
+
+def _log_days_taken() -> Column:
+    return F.log1p(F.greatest("delivery_time_days", F.lit(0)))
+
+
 def _with_expected_days(market: Marketplace, cutoff: date) -> DataFrame:
     """Every order with `log_days`, the expected logarithm of one plus its delivery days."""
-    orders = materialize(_checkout_facts(market, cutoff))
-    by_state = orders.where("is_history").groupBy("customer_state").count()
-    busiest = by_state.orderBy(F.desc("count"), "customer_state").take(MODELLED_STATES)
-    if busiest:
-        described = orders.withColumns(
-            {
-                "features": _features([row.customer_state for row in busiest]),
-                "label": F.log1p(F.greatest("delivery_time_days", F.lit(0))),
-            }
-        )
+    orders = materialize(with_state_delay(materialize(_checkout_facts(market, cutoff))))
+    if not orders.where("is_history").isEmpty():
+        described = orders.withColumns({"features": _features(), "label": _log_days_taken()})
         model = LinearRegression(regParam=RIDGE_PENALTY).fit(described.where("is_history"))
         judged = model.transform(described)
     else:
         # With no history at all, the promise is the only estimate there is.
         judged = orders.withColumn("prediction", F.log1p(_PROMISED))
-    log_days = F.least(F.greatest("prediction", F.lit(0)), F.lit(_LONGEST_LOG_DAYS))
+    log_days = F.least(F.greatest("prediction", F.lit(0)), F.lit(_LARGEST_EXPONENT))
     return judged.select(*orders.columns, log_days.alias("log_days"))
 
 
@@ -136,28 +141,32 @@ def _addresses(rows: DataFrame, party: str, positions: DataFrame) -> DataFrame:
 
 
 def _with_seller_delay(parcels: DataFrame, orders: DataFrame, cutoff: date) -> DataFrame:
-    """Add each parcel's destination, and how much slower than others its seller hands over.
-
-    A past order is left out of its own seller's record, or the model would learn from the answer.
-    """
+    """Add each parcel's destination, and how much slower than others its seller hands over."""
     handed_over = F.col("order_delivered_carrier_date")
     seconds = F.greatest(elapsed_seconds(F.col(PURCHASED_AT), handed_over), F.lit(0))
     days = F.when(F.col("is_history") & (handed_over < cutoff), seconds / SECONDS_PER_DAY)
     excess = (days - orders.agg(F.avg(days)).scalar()).alias("excess")
     handling = orders.select("order_id", "customer_state", "customer_position", excess)
     timed = materialize(parcels.join(handling, "order_id"))
-    records = timed.groupBy("seller_id").agg(
-        F.sum("excess").alias("seller_excess"), F.count("excess").alias("seller_orders")
-    )
-    other_excess = F.col("seller_excess") - F.coalesce("excess", F.lit(0))
-    other_orders = F.col("seller_orders") - F.col("excess").isNotNull().cast("int")
-    return join_summary(timed, records, "seller_id", "left").withColumn(
-        "seller_delay", other_excess / (other_orders + SELLER_PRIOR_ORDERS)
+    return _with_record(timed, "seller_id", SELLER_PRIOR_ORDERS, "seller_delay")
+
+
+def _with_record(rows: DataFrame, key: str, prior_rows: int, name: str) -> DataFrame:
+    """Replace `excess` by its smoothed mean over the rows of the same `key`, however many keys.
+
+    A row is left out of its own record, or the model would learn from the answer.
+    """
+    records = rows.groupBy(key).agg(F.sum("excess").alias("sum"), F.count("excess").alias("count"))
+    other_excess = F.col("sum") - F.coalesce("excess", F.lit(0))
+    other_rows = F.col("count") - F.col("excess").isNotNull().cast("int")
+    joined = join_summary(rows, records, key, "left")
+    return joined.withColumn(name, other_excess / (other_rows + prior_rows)).drop(
+        "excess", "sum", "count"
     )
 
 
-def _features(states: list[str | None]) -> Column:
-    """The terms of the linear model, 0 where unknown, and an indicator per month and state."""
+def _features() -> Column:
+    """The terms of the linear model, 0 where unknown, and an indicator per month."""
     unplaced, promised = F.col("km").isNull(), F.col(_PROMISED)
     terms = F.array(
         F.sqrt("km"),
@@ -168,12 +177,9 @@ def _features(states: list[str | None]) -> Column:
         promised.isNull().cast("int"),
         F.col("is_local").cast("int"),
         F.col("seller_delay"),
+        F.col("state_delay"),
         F.log1p("weight"),
     )
     finite = F.transform(terms, lambda term: F.when(F.abs(term) < math.inf, term).otherwise(0))
-    months = _indicators(F.month(PURCHASED_AT), list(range(1, 13)))
-    return array_to_vector(F.concat(finite, months, _indicators(F.col("customer_state"), states)))
-
-
-def _indicators(column: Column, values: list) -> Column:
-    return F.transform(F.lit(values), lambda value: column.eqNullSafe(value).cast("double"))
+    months = F.array(*((F.month(PURCHASED_AT) == month).cast("double") for month in range(1, 13)))
+    return array_to_vector(F.concat(finite, months))

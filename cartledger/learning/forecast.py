@@ -12,8 +12,8 @@ from cartledger.schemas import PURCHASED_AT
 from cartledger.session import materialize
 
 BACKTEST_DAYS = 28
-# The weekly rhythm and the order value come from the last 52 weeks, the level from the last few.
-PATTERN_DAYS = 364
+# Every past day counts. It fades slowly for the weekly rhythm and order value, fast for the level.
+PATTERN_HALF_LIFE_DAYS = 182
 LEVEL_HALF_LIFE_DAYS = 21
 
 
@@ -32,15 +32,20 @@ def forecast_revenue(sales: DataFrame, calendar: Calendar = CALENDAR) -> DataFra
     series = _every_day(sales, calendar).select("*", F.explode(origins).alias("kind", "origin"))
 
     age = F.datediff("origin", day)
-    is_known = age.between(0, PATTERN_DAYS - 1) & (day >= F.col("earliest"))
+    is_known = (age >= 0) & (day >= F.col("earliest"))
     weight = F.when(is_known, F.pow(0.5, age / LEVEL_HALF_LIFE_DAYS))
+    pattern_weight = F.when(is_known, F.pow(0.5, age / PATTERN_HALF_LIFE_DAYS))
     all_days, same_weekday = Window.partitionBy("kind"), Window.partitionBy("kind", F.weekday(day))
     level = F.try_divide(
         F.sum(weight * orders).over(all_days), F.sum(weight * F.col("usual")).over(all_days)
     )
-    order_value = F.percentile(F.when(is_known, F.try_divide(revenue, orders)), 0.5).over(all_days)
+    usual = F.try_divide(
+        F.sum(pattern_weight * orders).over(same_weekday), F.sum(pattern_weight).over(same_weekday)
+    )
+    whole_weight = F.coalesce(F.ceil(1e6 * pattern_weight), F.lit(0))
+    order_value = F.percentile(F.try_divide(revenue, orders), 0.5, whole_weight).over(all_days)
     return (
-        series.withColumn("usual", F.avg(F.when(is_known, orders)).over(same_weekday))
+        series.withColumn("usual", usual)
         .withColumn("predicted_revenue", F.greatest(level * F.col("usual") * order_value, F.lit(0)))
         .where((age < 0) & ((F.col("kind") == "forecast") | (day <= F.col("latest"))))
         .select(

@@ -1,23 +1,23 @@
 """Who will buy again, and how much they will still spend.
 
-Both models stand at earlier dates, describe each person by their orders up to then, and learn from
-what those people did next.
+Both models stand at the start of every past period, describe each person by their orders up to
+then, and learn from what those people did next.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartledger.functions.figures import FIGURE, total
 from cartledger.kpis.activity import known_people
 from cartledger.learning.training import chance_of_outcome, with_both_outcomes
+from cartledger.operators.periods import over_series
 from cartledger.schemas import PERSON, PURCHASED_AT
 from cartledger.session import materialize
 
@@ -28,6 +28,12 @@ MEMORY_DAYS = (30, 90, 365)
 RIDGE_PENALTY = 0.001
 # A person's order value is pulled towards the average as if they had this many more orders.
 VALUE_PRIOR_ORDERS = 3
+# Habits drift. In forecasts of orders every past period counts, but half as much after this many.
+HALF_LIFE_PERIODS = 2
+# The drift itself is followed in a straight line for about this many periods back.
+TREND_PERIODS = 20
+# The data is taken to end before its latest orders, this share and one more, in case they stray.
+STRAY_SHARE = 0.001
 
 _FEATURE_COUNT = len(MEMORY_DAYS) + 3
 
@@ -37,11 +43,11 @@ def predict_returns(purchases: DataFrame, cutoff: date) -> DataFrame:
 
     `came_back` shows what really happened. It is the only use of purchases from `cutoff` on.
     """
-    people = _histories(known_people(purchases), [cutoff, cutoff - PERIOD, cutoff - 2 * PERIOD])
+    people = _histories(known_people(purchases), cutoff)
     came_back = F.col("next_orders") > 0
-    earlier = people.where(F.col("as_of") < cutoff).withColumn("label", came_back)
+    earlier = people.where("periods_ago > 0").withColumn("label", came_back)
     model = LogisticRegression(regParam=RIDGE_PENALTY, tol=1e-5).fit(_examples(earlier))
-    return model.transform(_with_features(people.where(F.col("as_of") == cutoff))).select(
+    return model.transform(_with_features(people.where("periods_ago = 0"))).select(
         PERSON,
         "past_orders",
         came_back.alias("came_back"),
@@ -49,34 +55,38 @@ def predict_returns(purchases: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
-def predict_lifetime_value(sales: DataFrame, yearly_discount: float = 0.1) -> DataFrame:
-    """What everyone is still expected to spend after the last day in `sales`, in today's money.
+def predict_lifetime_value(
+    sales: DataFrame, cutoff: date | None = None, periods: int = 20, yearly_discount: float = 0.1
+) -> DataFrame:
+    """What everyone is expected to spend in the `periods` from `cutoff` on, in today's money.
 
-    A Poisson regression gives each person's orders in the next period. Each period after that
-    keeps the share of orders that past customers were seen to keep, and is discounted. The sum of
-    that series, times the person's likely order value, is their `remaining_value`.
+    Poisson regressions give each person's orders in the next two periods. Each later one keeps the
+    share of orders whose buyers were seen to come straight back, which errs on the low side. The
+    discounted sum of that series, times the person's likely order value, is `remaining_value`.
+
+    Sales from a given `cutoff` on are ignored. By default it is where the bulk of the orders ends,
+    and the few later ones count as placed on the day before.
     """
-    if yearly_discount <= 0:
-        raise ValueError("Without a positive discount, a lifetime's value may be endless")
+    day = F.to_date(PURCHASED_AT)
     orders = materialize(
         known_people(sales)
-        .dropna(subset=PURCHASED_AT)
+        .where(day < cutoff if cutoff else day.isNotNull())
         .groupBy(PERSON, "order_id")
-        .agg(F.min(PURCHASED_AT).alias(PURCHASED_AT), total("total_item_value").alias("value"))
-    )
-    today, usual_value = orders.agg(
-        F.coalesce(F.date_add(F.max(PURCHASED_AT), 1), F.current_date()),
-        F.coalesce(F.avg(F.col("value").cast("double")), F.lit(0.0)),
-    ).first()
-
-    people = _histories(orders, [today, today - PERIOD, today - 2 * PERIOD])
-    earlier = people.where(F.col("as_of") < today).withColumn("label", F.col("next_orders"))
-    poisson = GeneralizedLinearRegression(family="poisson", regParam=RIDGE_PENALTY, tol=1e-3)
-    expected = poisson.fit(_examples(earlier)).transform(
-        _with_features(people.where(F.col("as_of") == today))
+        .agg(F.min(day).alias(PURCHASED_AT), total("total_item_value").alias("value"))
     )
+    today = cutoff or _end_of_data(orders)
+    usual_value = orders.agg(F.avg(F.col("value").cast("double"))).first()[0] or 0.0
+
+    yesterday = F.lit(today - timedelta(days=1))
+    people = _histories(orders.withColumn(PURCHASED_AT, F.least(PURCHASED_AT, yesterday)), today)
+    expected = _with_trend(people.where("periods_ago = 0"))
+    for lead, outcome in enumerate(["next_orders", "later_orders"]):
+        past = people.where(F.col("periods_ago") > lead)
+        expected = _fit_orders(past, outcome).transform(expected)
     discount = (1 + yearly_discount) ** -(PERIOD.days / 365)
-    kept = _persistence(people.where(F.col("as_of") == today - 2 * PERIOD)) * discount
+    kept = _retention(people.where("periods_ago > 1")) * discount
+    after_next = discount * sum(kept**period for period in range(periods - 1))
+    future_orders = F.col("expected_next_orders") + F.col("expected_later_orders") * after_next
 
     spent = F.coalesce(total("value"), F.lit(0))
     valued_orders = F.count("value") + VALUE_PRIOR_ORDERS
@@ -84,25 +94,38 @@ def predict_lifetime_value(sales: DataFrame, yearly_discount: float = 0.1) -> Da
     spending = orders.groupBy(PERSON).agg(
         spent.alias("value_so_far"), order_value.alias("order_value")
     )
-    remaining = (F.col("prediction") / (1 - kept) * F.col("order_value")).cast(FIGURE)
+    remaining = (future_orders * F.col("order_value")).cast(FIGURE)
     return expected.join(spending, PERSON).select(
         PERSON,
         "past_orders",
         "value_so_far",
-        F.col("prediction").alias("expected_orders_next_quarter"),
+        F.col("expected_next_orders").alias("expected_orders_next_quarter"),
         F.col("order_value").cast(FIGURE).alias("expected_order_value"),
         remaining.alias("remaining_value"),
         (F.col("value_so_far") + remaining).cast(FIGURE).alias("predicted_lifetime_value"),
     )
 
 
-def _histories(purchases: DataFrame, dates: Sequence[date]) -> DataFrame:
-    """Each customer as of each date: their `traits`, and their orders in the next two periods."""
-    age = F.datediff("as_of", PURCHASED_AT)
+def _end_of_data(orders: DataFrame) -> date:
+    """The day after the last one with orders, leaving out the very latest orders."""
+    days = orders.groupBy(PURCHASED_AT).count()
+    from_then_on = F.sum("count").over(Window.orderBy(F.desc(PURCHASED_AT)))
+    is_bulk = from_then_on > STRAY_SHARE * over_series(F.sum("count")) + 1
+    marked = days.withColumn("bulk_day", F.when(is_bulk, F.col(PURCHASED_AT)))
+    last = F.coalesce(F.max("bulk_day"), F.max(PURCHASED_AT), F.current_date())
+    return marked.agg(last + 1).first()[0]
+
+
+def _histories(purchases: DataFrame, today: date) -> DataFrame:
+    """Each customer, whole `periods_ago`: their `traits`, and their orders in the next two."""
+    days_ago = F.datediff(F.lit(today), PURCHASED_AT)
+    # An order matters from two periods before its own on.
+    reach = F.greatest(F.ceil(days_ago / PERIOD.days) + 1, F.lit(0))
+    age = days_ago - F.col("periods_ago") * PERIOD.days
     # An order whose rows disagree about its date counts once in the past and once in each period.
     orders = (
-        purchases.withColumn("as_of", F.explode(F.array(*map(F.lit, dates))))
-        .groupBy(PERSON, "as_of", "order_id")
+        purchases.withColumn("periods_ago", F.explode(F.sequence(F.lit(0), reach)))
+        .groupBy(PERSON, "periods_ago", "order_id")
         .agg(
             F.min(F.when(age > 0, age)).alias("age"),
             F.bool_or(F.floor(-age / PERIOD.days) == 0).alias("is_next"),
@@ -112,7 +135,7 @@ def _histories(purchases: DataFrame, dates: Sequence[date]) -> DataFrame:
     activity = [F.sum(F.exp(-F.col("age") / days)) for days in MEMORY_DAYS]
     traits = [F.count("age"), F.min("age"), F.max("age"), *activity]
     return materialize(
-        orders.groupBy(PERSON, "as_of")
+        orders.groupBy(PERSON, "periods_ago")
         .agg(
             F.count("age").alias("past_orders"),
             F.array(*map(F.log1p, traits)).alias("traits"),
@@ -132,7 +155,30 @@ def _examples(people: DataFrame) -> DataFrame:
     return _with_features(with_both_outcomes(people.select("traits", "label"), blank))
 
 
-def _persistence(people: DataFrame) -> float:
-    """The orders that a fixed group of customers placed in one period, per order in the last."""
-    first, second = people.agg(F.sum("next_orders"), F.sum("later_orders")).first()
-    return min(second / first, 1.0) if first else 0.0
+def _with_trend(people: DataFrame) -> DataFrame:
+    trend = F.tanh(F.col("periods_ago") / TREND_PERIODS)
+    return _with_features(people.withColumn("traits", F.array_append("traits", trend)))
+
+
+def _fit_orders(people: DataFrame, outcome: str) -> GeneralizedLinearRegressionModel:
+    """A model of the orders in the column `outcome`, which it predicts as `expected_<outcome>`."""
+    no_traits = F.array_repeat(F.lit(0.0), _FEATURE_COUNT)
+    blank = F.struct(no_traits.alias("traits"), F.lit(1).alias("periods_ago"))
+    labelled = people.select(F.struct("traits", "periods_ago").alias("person"), outcome)
+    examples = with_both_outcomes(labelled.withColumnRenamed(outcome, "label"), blank)
+    weight = F.pow(0.5, F.col("periods_ago") / HALF_LIFE_PERIODS)
+    poisson = GeneralizedLinearRegression(
+        family="poisson",
+        regParam=RIDGE_PENALTY,
+        tol=1e-3,
+        weightCol="weight",
+        predictionCol=f"expected_{outcome}",
+    )
+    described = _with_trend(examples.select("person.*", "label"))
+    return poisson.fit(materialize(described.select("features", "label", weight.alias("weight"))))
+
+
+def _retention(people: DataFrame) -> float:
+    """The share of a period's orders whose buyers ordered again in the period after it."""
+    retained = F.sum(F.when(F.col("later_orders") > 0, F.col("next_orders")))
+    return people.agg(F.try_divide(retained, F.sum("next_orders"))).first()[0] or 0.0

@@ -39,9 +39,11 @@ def predict_returning_customers(
     return loyalty.predict_returns(Marketplace.read(spark, source).purchases, cutoff)
 
 
-def predict_customer_lifetime_value(spark: SparkSession, source: str) -> DataFrame:
+def predict_customer_lifetime_value(
+    spark: SparkSession, source: str, cutoff: date | None = None
+) -> DataFrame:
     """What each person is still expected to spend, beyond what they have spent so far."""
-    return loyalty.predict_lifetime_value(Marketplace.read(spark, source).sales)
+    return loyalty.predict_lifetime_value(Marketplace.read(spark, source).sales, cutoff)
 
 
 def forecast_daily_revenue(spark: SparkSession, source: str) -> DataFrame:

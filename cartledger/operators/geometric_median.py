@@ -1,10 +1,10 @@
 """The point with the least total distance to a group of points, for groups of any size.
 
-Ordinary groups are solved whole, thousands at a time, inside the tasks. A crowded group never
-meets in one task. Its points are summed up in a polar grid around a trial centre, which has a
-bounded number of cells, and the cells are solved in their place. Moving points to their cell's
-mean can only shorten their total distance to any centre, so the cells' optimum is a lower bound
-for the points' optimum. The trial centre moves there until it is provably close enough.
+A group's points never meet in one task. They are summed up in a polar grid around a trial centre,
+which has a bounded number of cells, and the cells are solved in their place, thousands of groups at
+a time. Moving points to their cell's mean can only shorten their total distance to any centre, so
+the cells' optimum is a lower bound for the points' optimum. The trial centre moves there until it
+is provably close enough.
 """
 
 from __future__ import annotations
@@ -13,19 +13,17 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartledger.operators.reshape import union_all
-from cartledger.session import materialize, ship_with_tasks
+from cartledger.session import discard, materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
 # A centre's total distance exceeds the least possible by at most this share, plus the slack.
 TOLERANCE = 1e-3
 SLACK = 1e-7
-# Groups with more points than this are crowded.
-WHOLE_GROUP_LIMIT = 50_000
 
 # The polar grid and the solver are fine enough that together they use under half the tolerance.
 _SECTORS = 256
@@ -34,28 +32,19 @@ _SOLVER_TOLERANCE = TOLERANCE / 5
 _SOLUTION = "x double, y double, total_distance double, lower_bound double"
 
 
-def geometric_medians(
-    points: DataFrame, key: str, whole_group_limit: int = WHOLE_GROUP_LIMIT
-) -> DataFrame:
-    """Per text `key` of finite points `x`, `y`: `point_count`, `x`, `y` and `total_distance`."""
+def geometric_medians(points: DataFrame, key: str) -> DataFrame:
+    """Per `key` of finite points `x`, `y`: `point_count`, `x`, `y` and `total_distance`."""
     points = materialize(points.select(key, "x", "y"))
-    trials = materialize(
-        points.groupBy(key)
-        .agg(F.count("*").alias("size"), F.avg("x").alias("trial_x"), F.avg("y").alias("trial_y"))
-        .where(F.col("size") > whole_group_limit)
-    )
-    ordinary = points.join(trials, key, "left_anti").withColumn("weight", F.lit(1))
-    solved = [_solve_groups(ordinary, [key]).select(key, "point_count", "best.*")]
-
-    while not trials.isEmpty():
-        cells = _polar_cells(points.join(trials, key), key)
-        spread = F.sum("distance").alias("total_distance")
-        checked = materialize(_solve_groups(cells, [key, "trial_x", "trial_y"], spread))
+    means = points.groupBy(key).agg(F.avg("x").alias("trial_x"), F.avg("y").alias("trial_y"))
+    trials, solved = materialize(means), []
+    while not solved or not trials.isEmpty():
+        checked = materialize(_solve_cells(_polar_cells(points.join(trials, key), key), key))
         is_close = F.col("total_distance") <= F.col("best.lower_bound") * (1 + TOLERANCE) + SLACK
         solved.append(checked.where(is_close).withColumnsRenamed({"trial_x": "x", "trial_y": "y"}))
         trials = checked.where(~is_close).select(
             key, F.col("best.x").alias("trial_x"), F.col("best.y").alias("trial_y")
         )
+    discard(points)
     return union_all(part.select(key, "point_count", "x", "y", "total_distance") for part in solved)
 
 
@@ -72,12 +61,13 @@ def _polar_cells(points: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _solve_groups(points: DataFrame, keys: list[str], *extras: Column) -> DataFrame:
-    """Add each group's `best` centre. The callers bound how many `points` a group has."""
+def _solve_cells(cells: DataFrame, key: str) -> DataFrame:
+    """Each group's `total_distance` from its trial centre, and the `best` centre for its cells."""
     group = F.collect_list(F.struct("x", "y", "weight"))
-    solve = F.arrow_udf(_solve, _SOLUTION)
-    return points.groupBy(keys).agg(
-        F.sum("weight").alias("point_count"), solve(group).alias("best"), *extras
+    return cells.groupBy(key, "trial_x", "trial_y").agg(
+        F.sum("weight").alias("point_count"),
+        F.arrow_udf(_solve, _SOLUTION)(group).alias("best"),
+        F.sum("distance").alias("total_distance"),
     )
 
 

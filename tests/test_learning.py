@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -13,7 +13,8 @@ from cartledger.learning import delivery, forecast, loyalty, queries, recommenda
 from cartledger.learning.queries import CUTOFF, QUARTER_CUTOFF
 from cartledger.marketplace import Marketplace
 from cartledger.schemas import PERSON, PURCHASED_AT
-from tests.support import frame, rows_of, sample_folder, stated
+from cartledger.session import materialize
+from tests.support import frame, rows_of, sample_folder, stated, table
 
 
 def area_under_roc(outcomes: pd.Series, scores: pd.Series) -> float:
@@ -105,18 +106,54 @@ def test_returning_customers_have_exact_counts_and_outcomes(spark, messy_source)
     assert all(0 <= row[3] <= 1 for row in found)
 
 
-def test_lifetime_value_foretells_later_spending(spark):
+def test_lifetime_value_foretells_the_next_half_year_better_than_repeating_the_last(spark):
     sales = Marketplace.read(spark, sample_folder("sf0.1")).sales
-    today = datetime(2018, 3, 1)
-    found = loyalty.predict_lifetime_value(sales.where(F.col(PURCHASED_AT) < today)).toPandas()
-    later = sales.where(F.col(PURCHASED_AT) >= today).toPandas()
-    later = later[later[PERSON].isin(found[PERSON])]
-    next_orders = later.order_id[later[PURCHASED_AT] < today + loyalty.PERIOD].nunique()
-    remaining = found.remaining_value.astype(float)
+    today, half_year = date(2018, 5, 1), 2 * loyalty.PERIOD
+    found = loyalty.predict_lifetime_value(sales, today, periods=2, yearly_discount=0).toPandas()
     assert (found.predicted_lifetime_value == found.value_so_far + found.remaining_value).all()
-    assert area_under_roc(found[PERSON].isin(later[PERSON]), remaining) >= 0.8
-    assert found.expected_orders_next_quarter.sum() == pytest.approx(next_orders, rel=0.3)
-    assert 0.5 <= remaining.sum() / float(later.total_item_value.sum()) <= 2
+    bought = sales.toPandas().astype({"total_item_value": float})
+
+    def spent_from(start):
+        times = bought[PURCHASED_AT]
+        within = bought[(times >= str(start)) & (times < str(start + half_year))]
+        return found[PERSON].map(within.groupby(PERSON).total_item_value.sum()).fillna(0)
+
+    predicted, actual = found.remaining_value.astype(float), spent_from(today)
+    assert area_under_roc(actual > 0, predicted) >= 0.8
+    assert predicted.sum() == pytest.approx(actual.sum(), rel=0.3)
+    assert (predicted - actual).abs().mean() < (spent_from(today - half_year) - actual).abs().mean()
+    assert ((predicted - actual) ** 2).mean() < actual.var()
+
+
+def test_one_stray_future_order_barely_moves_lifetime_value(market):
+    sales = materialize(market.sales)
+    stray = {PERSON: F.lit("x"), "order_id": F.lit("x"), PURCHASED_AT: F.lit(date(2020, 6, 1))}
+    before, after = (
+        float(loyalty.predict_lifetime_value(rows).agg(F.sum("remaining_value")).first()[0])
+        for rows in (sales, sales.union(sales.limit(1).withColumns(stray)))
+    )
+    assert after == pytest.approx(before, rel=0.05)
+
+
+def test_the_hundredth_state_has_an_effect_of_its_own(spark):
+    rows = [(f"s{n}", True, 5) for n in range(99)] * 3 + [("far", True, 60), ("far", False, None)]
+    orders = table(spark, "customer_state string, is_history boolean, delivery_time_days int", rows)
+    assert delivery.with_state_delay(orders).where("NOT is_history").first().state_delay > 0.15
+
+
+def test_a_promise_for_before_the_purchase_is_all_but_sure_to_be_missed(spark, market):
+    times = ("2018-07-05 12:00:00", None, None, None, "2018-07-03 00:00:00")
+    orders = market.raw("orders").union(frame(spark, "raw_orders", [("x", None, None, *times)]))
+    extended = Marketplace(lambda name: orders if name == "orders" else market.raw(name))
+    found = delivery.predict_lateness(extended, CUTOFF).where("order_id = 'x'")
+    assert found.first().late_probability > 0.95
+
+
+def test_days_more_than_a_year_old_inform_the_forecast(market):
+    sales = materialize(market.order_values())
+    recent = sales.where(F.col(PURCHASED_AT) >= "2017-07-01")
+    whole, cut = (rows_of(forecast.forecast_revenue(rows)) for rows in (sales, recent))
+    assert not np.allclose([row[3] for row in whole], [row[3] for row in cut])
 
 
 def test_the_forecast_beats_repeating_the_last_week(spark, market):

@@ -160,8 +160,7 @@ def least_total_distance(points: np.ndarray) -> float:
     return totals.min()
 
 
-@pytest.mark.parametrize("whole_group_limit", [1000, 2])
-def test_geometric_medians_are_within_tolerance(spark, whole_group_limit):
+def test_geometric_medians_are_within_tolerance(spark):
     dice = np.random.default_rng(0)
 
     def cloud(centre: complex, spread: float, size: int) -> list[complex]:
@@ -178,7 +177,7 @@ def test_geometric_medians_are_within_tolerance(spark, whole_group_limit):
     }
     rows = [(name, float(p.real), float(p.imag)) for name, group in groups.items() for p in group]
     points = table(spark, "name string, x double, y double", rows)
-    found = rows_of(geometric_medians(points, "name", whole_group_limit))
+    found = rows_of(geometric_medians(points, "name"))
     assert [row[0] for row in found] == sorted(groups)
     for name, count, x, y, distance in found:
         group = np.array(groups[name])
