@@ -2,37 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections import defaultdict
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from cartledger.functions.conversions import DECIMAL_NUMBER, WHOLE_NUMBER
 from cartledger.operators.ordered import SlicedWindow, running_sum
 from cartledger.schemas import FILE_ORDER, RAW
-from cartledger.session import scratch_folder
-from cartledger.sources import unpack
+from cartledger.session import discard, materialize, scratch_folder
+from cartledger.sources import blocks, unpack
 from cartledger.sources.csv_files import typed_fields, unless_missing
 
 # The member of an archive that holds each table, unless the caller knows them by other names.
 MEMBER_TABLES = {f"{table}.csv": table for table in RAW}
 
-# An archive is unpacked by one more task for each so many bytes, up to about one per member.
-BYTES_PER_SHARE = 4 * 2**20
-MOST_SHARES = 16
-
-_WHOLE_NUMBER = r"\A[+-]?\d+\z"
-_DECIMAL_NUMBER = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
-
 
 def read_zip_files(spark: SparkSession, path: str) -> DataFrame:
-    """The `.zip` files at `path`, of up to 2 GB each, numbered in the order of their paths."""
-    files = spark.read.load(path, format="binaryFile", pathGlobFilter="*.zip")
+    """The `.zip` files at `path`, of any size, numbered in the order of their paths."""
+    files = blocks.files_at(spark, path, pathGlobFilter="*.zip")
     by_path = SlicedWindow([], ["path"])
     numbers = by_path.apply(by_path.slice(files.select("path")), archive_id=running_sum(F.lit(1)))
     name = F.substring_index("path", "/", -1).alias("archive_name")
-    return files.join(numbers, "path").select("archive_id", name, "content")
+    return files.join(materialize(numbers), "path").select("archive_id", name, "content", "uri")
 
 
 @dataclass(frozen=True)
@@ -40,31 +36,48 @@ class Unpacked:
     """The records of some archives, staged so that each table reads only its own."""
 
     records: DataFrame
+    columns: Mapping[str, list[str]]
+    """For each table, the columns that at least one of its members has."""
 
     def table(self, name: str) -> DataFrame:
         """A raw table, with each row's `archive_id` and a `source_row` that sorts in file order."""
-        rows = self.records.where((F.col("table_name") == name) & (F.col("record_number") > 0))
+        rows = self.records.where(F.col("table_name") == name)
         # One wide decimal, unlike a struct, keeps the aggregates over it in a hash table.
-        position = F.expr("archive_id * 1e18BD + member_position * 1e12BD + record_number")
+        position = F.expr("archive_id * 1e19BD + member_position * 1e14BD + record_number")
         placed = rows.select("archive_id", position.alias(FILE_ORDER), "fields")
         return typed_fields(placed, RAW[name])
 
-    def columns(self) -> dict[str, list[str]]:
-        """For each table, the declared columns that at least one of its members has."""
-        headers = self.records.where(F.col("record_number") == 0)
-        names = headers.select("table_name", F.explode("fields").alias("name"))
-        return dict(names.groupBy("table_name").agg(F.collect_set("name")).collect())
-
 
 def unpack_archives(archives: DataFrame, members: Mapping[str, str] = MEMBER_TABLES) -> Unpacked:
     """Unzip and parse every archive once. `members` maps member names to table names."""
-    spark = archives.sparkSession
-    columns = {table: schema.names for table, schema in RAW.items()}
-    reader = partial(unpack.archive_records, tables=dict(members), columns=columns)
-    records = _in_tasks(archives, reader, unpack.ARCHIVE_RECORDS)
-    folder = scratch_folder(spark, "unpacked")
-    records.write.parquet(folder, partitionBy="table_name")
-    return Unpacked(spark.read.schema(records.schema).parquet(folder))
+    cut = blocks.of_archives(archives, frozenset(members).__contains__)
+    staged = materialize(cut.dropna(subset="header"))
+    headers = staged.select(_table_of(members), F.explode("header").alias("name"))
+    found = dict(headers.groupBy("table_name").agg(F.collect_set("name")).collect())
+    columns = {member: RAW[table].names for member, table in members.items()}
+    return Unpacked(_records_by_table(staged, members, columns), found)
+
+
+def unpack_without_schema(archives: DataFrame) -> dict[str, DataFrame]:
+    """One table for each name of a CSV member, under the types that `infer_column_types` finds.
+
+    A table has the columns of all its headers, by code point. Members without one give no table.
+    """
+    staged = materialize(blocks.of_archives(archives).where(F.size("header") > 0))
+    types: dict[str, dict[str, str]] = defaultdict(dict)
+    for member, column, inferred, *_ in sorted(_column_types(staged).collect()):
+        types[member][column] = inferred
+    # Names from the data need not be fit for a folder.
+    labels = {member: f"table{number}" for number, member in enumerate(types)}
+    records = _records_by_table(staged, labels, {member: list(types[member]) for member in types})
+
+    def table(member: str) -> DataFrame:
+        kinds = enumerate(types[member].values())
+        values = [unless_missing(f"fields[{place}]").cast(kind) for place, kind in kinds]
+        rows = records.where(F.col("table_name") == labels[member])
+        return rows.select(values).toDF(*types[member])
+
+    return {member: table(member) for member in types}
 
 
 def member_audit(archives: DataFrame, members: Mapping[str, str] = MEMBER_TABLES) -> DataFrame:
@@ -77,7 +90,9 @@ def member_audit(archives: DataFrame, members: Mapping[str, str] = MEMBER_TABLES
     def listed(names: Column, without: Column) -> Column:
         return F.array_join(F.sort_array(F.array_except(names, without)), ",")
 
-    return _in_tasks(archives, unpack.archive_members, unpack.ARCHIVE_MEMBERS).select(
+    counts = blocks.parsed(blocks.of_archives(archives), unpack.record_counts, unpack.RECORD_COUNTS)
+    by_member = counts.groupBy("archive_id", "member_position", "member_name", "header")
+    return by_member.agg(F.sum("record_count").alias("record_count")).select(
         "archive_id",
         F.col("member_position").cast("int"),
         "member_name",
@@ -95,17 +110,21 @@ def infer_column_types(archives: DataFrame) -> DataFrame:
     Whole numbers with gaps, and columns of nothing but gaps, are `double`, as they would be in a
     data frame library without nullable integers.
     """
+    return _column_types(blocks.of_archives(archives))
+
+
+def _column_types(cut: DataFrame) -> DataFrame:
     fields = (
-        _in_tasks(archives, unpack.archive_columns, unpack.ARCHIVE_COLUMNS)
+        blocks.parsed(cut, unpack.column_runs, unpack.COLUMNS)
         .select("member_name", "column_name", F.posexplode_outer("fields").alias("place", "field"))
         .withColumn("value", unless_missing("field"))
     )
     value, size, known = F.col("value"), F.count("place"), F.count("value")
-    whole = F.count_if(value.rlike(_WHOLE_NUMBER) & value.try_cast("bigint").isNotNull())
+    whole = F.count_if(value.rlike(WHOLE_NUMBER) & value.try_cast("bigint").isNotNull())
     inferred = (
         F.when(size == 0, "string")
         .when(whole == size, "bigint")
-        .when(F.count_if(value.rlike(_DECIMAL_NUMBER)) == known, "double")
+        .when(F.count_if(value.rlike(DECIMAL_NUMBER)) == known, "double")
         .otherwise("string")
     )
     return fields.groupBy("member_name", "column_name").agg(
@@ -115,17 +134,19 @@ def infer_column_types(archives: DataFrame) -> DataFrame:
     )
 
 
-def _in_tasks(
-    archives: DataFrame, reader: Callable[[unpack.Batches], unpack.Batches], schema: str
+def _records_by_table(
+    staged: DataFrame, tables: Mapping[str, str], columns: Mapping[str, list[str]]
 ) -> DataFrame:
-    """Deal the archives out over the cluster. Moving zipped bytes costs little next to parsing.
+    """Parse staged blocks into one folder for each table, and free them."""
+    spark = staged.sparkSession
+    records = blocks.parsed(staged, partial(unpack.records, columns=columns), unpack.RECORDS)
+    records = records.select("*", _table_of(tables)).drop("member_name")
+    folder = scratch_folder(spark, "unpacked")
+    records.write.parquet(folder, partitionBy="table_name")
+    discard(staged)
+    return spark.read.schema(records.schema).parquet(folder)
 
-    A large archive goes to several tasks, each of which unpacks a share of its members.
-    """
-    shares = F.least(F.floor(F.length("content") / BYTES_PER_SHARE) + 1, F.lit(MOST_SHARES))
-    share = F.explode(F.sequence(F.lit(0), shares - 1))
-    return (
-        archives.select("archive_id", "content", share.alias("share"), shares.alias("shares"))
-        .repartition("archive_id", "share")
-        .mapInArrow(reader, schema)
-    )
+
+def _table_of(tables: Mapping[str, str]) -> Column:
+    names = (F.lit(list(side)).cast("array<string>") for side in (tables, tables.values()))
+    return F.map_from_arrays(*names)[F.col("member_name")].alias("table_name")

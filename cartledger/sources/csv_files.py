@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartledger.functions.conversions import quoted, with_types
 from cartledger.schemas import FILE_ORDER, RAW
-from cartledger.session import shuffle_partitions
-from cartledger.sources import unpack
+from cartledger.session import materialize, shuffle_partitions
+from cartledger.sources import blocks, unpack
 
 # The texts that spreadsheets and data tools write for a missing value.
 MISSING_VALUES = (
@@ -52,11 +52,9 @@ def read_csv_folder(spark: SparkSession, folder: str, schema: StructType) -> Dat
     """The records of all files under `folder`, each with the `path` of its file.
 
     Every file may order its columns in its own way, lack some or have others, and quoted text is
-    kept exactly. Files are read in parallel, but each by one task, and none may exceed 2 GB.
+    kept exactly. A file of any size is cut into blocks by one task and parsed by many.
     """
-    files = _files_under(spark, folder).select("path", "content")
-    reader = partial(unpack.file_records, columns=schema.names)
-    return typed_fields(files.mapInArrow(reader, unpack.FILE_RECORDS), schema)
+    return _records(_blocks_under(spark, folder), schema)
 
 
 def read_large_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -82,8 +80,8 @@ def read_large_csv(spark: SparkSession, path: str, schema: StructType) -> DataFr
 def read_csv_exports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The nine raw tables from a file or folder `<table>.csv` each, for exports too large to zip.
 
-    Only reviews hold line breaks, so only their files are not split. A column that none of a
-    table's files has is left out, for the load to notice.
+    Only reviews hold line breaks, so all other files go to Spark's own reader. A column that none
+    of a table's files has is left out, for the load to notice.
     """
     readers = dict.fromkeys(RAW, read_large_csv) | {"order_reviews": _read_present_columns}
     return {name: read(spark, f"{folder}/{name}.csv", RAW[name]) for name, read in readers.items()}
@@ -92,26 +90,38 @@ def read_csv_exports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 def read_csv_contents(files: DataFrame, folder: str, schema: StructType) -> DataFrame:
     """Lay out a table of `file_id`, `file_name` and `content` in a new `folder`, and read that.
 
-    Files are placed by id, since a name from the data need not be a safe or unique path.
+    A name from the data need not be a safe or unique path, so Spark names the files, by their task
+    and their place in it.
     """
-    contents = files.select("file_id", F.col("content").cast("string"))
-    spread = contents.repartition(shuffle_partitions(files.sparkSession), "file_id")
-    spread.write.partitionBy("file_id").text(folder)
-    file_id = F.regexp_extract("path", r"file_id=(-?\d+)/[^/]+$", 1).cast("bigint")
-    records = read_csv_folder(files.sparkSession, folder, schema).withColumn("file_id", file_id)
-    return records.join(files, "file_id").select("file_name", *schema.names)
+    spark = files.sparkSession
+    dealt = files.repartition(shuffle_partitions(spark), "file_id").sortWithinPartitions("file_id")
+    dealt.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1).text(folder)
+    place = F.row_number().over(Window.partitionBy("task").orderBy("file_id")) - 1
+    names = dealt.select("file_id", "file_name").withColumn("task", F.spark_partition_id())
+    numbers = {
+        name: F.regexp_extract("path", r"/part-(\d+)-[^/]*-c(\d+)\.txt$", group).cast("int")
+        for group, name in enumerate(["task", "place"], start=1)
+    }
+    records = read_csv_folder(spark, folder, schema).withColumns(numbers)
+    named = records.join(materialize(names.withColumn("place", place)), list(numbers))
+    return named.select("file_name", *schema.names)
 
 
-def _files_under(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
+def _blocks_under(spark: SparkSession, folder: str) -> DataFrame:
+    return blocks.of_files(blocks.files_at(spark, folder, recursiveFileLookup=True))
+
+
+def _records(cut: DataFrame, schema: StructType) -> DataFrame:
+    records = blocks.parsed(cut, partial(unpack.records, columns=schema.names), unpack.RECORDS)
+    return typed_fields(records.select(F.col("member_name").alias("path"), "fields"), schema)
 
 
 def _read_present_columns(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    contents = _files_under(spark, folder).select("content")
-    names = contents.mapInArrow(unpack.file_columns, unpack.FILE_COLUMNS)
+    cut = materialize(_blocks_under(spark, folder))
+    names = cut.select(F.explode("header").alias("name"))
     declared = names.where(F.col("name").isin(schema.names)).distinct()
     absent = set(schema.names) - {row.name for row in declared.collect()}
-    return read_csv_folder(spark, folder, schema).drop(*absent)
+    return _records(cut, schema).drop(*absent)
 
 
 def _with_typed(rows: DataFrame, fields: list[str], schema: StructType) -> DataFrame:

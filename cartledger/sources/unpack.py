@@ -1,21 +1,25 @@
 """The part of reading zip and CSV files that runs inside `mapInArrow` tasks.
 
 Spark has no zip reader. Its CSV reader binds columns by position across all files and rewrites
-the line breaks inside quoted text. So the tasks split files into text fields with the standard
-library, a chunk at a time, and leave missing values, types and everything else to Spark.
+the line breaks inside quoted text. So one task streams through a file and only cuts it into blocks
+of whole records. Other tasks split those blocks into text fields with the standard library, and
+leave missing values, types and everything else to Spark.
 """
 
 from __future__ import annotations
 
+import codecs
 import csv
 import io
+import re
 import zipfile
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from itertools import chain, islice
-from typing import IO, NamedTuple
+from itertools import chain
+from typing import IO
 
 import numpy as np
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 
 from cartledger.session import ship_with_tasks
 
@@ -23,154 +27,148 @@ ship_with_tasks(__name__)
 
 Batches = Iterator[pa.RecordBatch]
 
-FILE_RECORDS = "path string, fields array<string>"
-FILE_COLUMNS = "name string"
-ARCHIVE_RECORDS = (
-    "archive_id bigint, member_position bigint, table_name string,"
+# Every member has at least one block. A member that was not unpacked has no header.
+BLOCKS = (
+    "archive_id bigint, member_position bigint, member_name string,"
+    " header array<string>, block_start bigint, block binary"
+)
+RECORDS = (
+    "archive_id bigint, member_position bigint, member_name string,"
     " record_number bigint, fields array<string>"
 )
-ARCHIVE_MEMBERS = (
+RECORD_COUNTS = (
     "archive_id bigint, member_position bigint, member_name string,"
     " header array<string>, record_count bigint"
 )
-ARCHIVE_COLUMNS = "member_name string, column_name string, fields array<string>"
+COLUMNS = "member_name string, column_name string, fields array<string>"
 
-_CHUNK_RECORDS = 10_000
 _LONGEST_FIELD = 2**31 - 1
 _FIELDS = pa.list_(pa.string())
+# A quote opens a quoted field only at the start of a field, and is ordinary text elsewhere.
+_RECORD = rb'(?:[^"\r\n]++|(?<![^,\r\n])"(?:[^"]++|"")*+"|(?<=[^,\r\n])")*+[\r\n]'
+
+
+def is_csv(member_name: str) -> bool:
+    return member_name.endswith(".csv")
+
 
+def archive_blocks(archives: Batches, is_wanted: Callable[[str], bool], size: int) -> Batches:
+    """From `archive_id`, `content` and `uri`, the `BLOCKS` of every member."""
+    for archive_id, content, uri in _rows(archives):
+        with _open(content, uri) as file:
+            try:
+                archive = zipfile.ZipFile(file)
+            except zipfile.BadZipFile as error:
+                raise ValueError(f"Archive {archive_id} is unreadable: {error}") from error
+            for position, entry in enumerate(archive.infolist(), start=1):
+                member = (archive_id, position, entry.filename)
+                if is_wanted(entry.filename):
+                    with archive.open(entry) as stream:
+                        yield from _blocks(member, stream, size)
+                else:
+                    yield _block(member, None, 0, b"")
 
-class _Member(NamedTuple):
-    archive_id: int
-    position: int
-    name: str
-    # A member that was not wanted stays packed and has no header.
-    header: list[str] | None
-    records: Iterator[list[str]]
 
+def file_blocks(files: Batches, size: int) -> Batches:
+    """From `path`, `content` and `uri`, the `BLOCKS` of each file, named by its path."""
+    for path, content, uri in _rows(files):
+        with _open(content, uri) as file:
+            yield from _blocks((0, 0, path), file, size)
 
-def file_records(files: Batches, columns: Sequence[str]) -> Batches:
-    """From `path` and `content`, each record with its `fields` in the order of `columns`."""
-    for path, content in _rows(files):
-        header, records = _open_csv(io.BytesIO(content))
-        for chunk in _chunks(records):
-            fields = _bind(chunk, header, columns)
-            yield pa.record_batch({"path": pa.repeat(path, len(chunk)), "fields": fields})
 
+def records(blocks: Batches, columns: Mapping[str, Sequence[str]] | Sequence[str]) -> Batches:
+    """`RECORDS` with their `fields` in the order of `columns`, or of their member's `columns`."""
+    for *member, header, start, block in _rows(blocks):
+        if parsed := _parse(block):
+            wanted = columns[member[-1]] if isinstance(columns, Mapping) else columns
+            # A record takes a byte at least, so these numbers ascend through the member.
+            numbers = start + np.arange(len(parsed))
+            yield _batch(member, record_number=numbers, fields=_bind(parsed, header, wanted))
 
-def file_columns(files: Batches) -> Batches:
-    """From `content`, each `name` in each file's header."""
-    for (content,) in _rows(files):
-        header, _ = _open_csv(io.BytesIO(content))
-        yield pa.record_batch({"name": pa.array(header, pa.string())})
 
+def record_counts(blocks: Batches) -> Batches:
+    """The `RECORD_COUNTS` of each block."""
+    for *member, header, _, block in _rows(blocks):
+        count = pa.array([None if header is None else len(_parse(block))], pa.int64())
+        yield _batch(member, header=pa.array([header], _FIELDS), record_count=count)
 
-def archive_records(
-    archives: Batches, tables: Mapping[str, str], columns: Mapping[str, Sequence[str]]
-) -> Batches:
-    """The records of the members named in `tables`, with `fields` in their table's column order.
 
-    A member's header comes along as its record 0, and shows which columns the member has.
-    """
-    for member in _members(archives, lambda name: name in tables):
-        if member.header is None:
-            continue
-        table, numbered = tables[member.name], 0
-        for chunk in _chunks(chain([member.header], member.records)):
-            yield pa.record_batch(
-                {
-                    "archive_id": pa.repeat(member.archive_id, len(chunk)),
-                    "member_position": pa.repeat(member.position, len(chunk)),
-                    "table_name": pa.repeat(table, len(chunk)),
-                    "record_number": np.arange(numbered, numbered + len(chunk)),
-                    "fields": _bind(chunk, member.header, columns[table]),
-                }
-            )
-            numbered += len(chunk)
-
-
-def archive_members(archives: Batches) -> Batches:
-    """Every member with its place in its archive; CSV members with their header and size."""
-    for member in _members(archives, _is_csv):
-        count = None if member.header is None else sum(1 for _ in member.records)
-        yield pa.record_batch(
-            {
-                "archive_id": [member.archive_id],
-                "member_position": [member.position],
-                "member_name": [member.name],
-                "header": pa.array([member.header], _FIELDS),
-                "record_count": pa.array([count], pa.int64()),
-            }
-        )
-
-
-def archive_columns(archives: Batches) -> Batches:
-    """The columns of every CSV member, in runs of `fields`; an empty run if it has no records."""
-    for member in _members(archives, _is_csv):
-        if not member.header:
-            continue
-        columns = list(dict.fromkeys(member.header))
-        for chunk in _chunks(member.records):
-            by_record = _bind(chunk, member.header, columns).flatten()
-            by_column = np.arange(len(by_record)).reshape(len(chunk), len(columns)).T
+def column_runs(blocks: Batches) -> Batches:
+    """The `COLUMNS` of each block, each as one run of fields."""
+    for *_, name, header, _, block in _rows(blocks):
+        if header:
+            parsed, columns = _parse(block), list(dict.fromkeys(header))
+            by_record = _bind(parsed, header, columns).flatten()
+            by_column = np.arange(len(by_record)).reshape(len(parsed), len(columns)).T
             yield pa.record_batch(
                 {
-                    "member_name": pa.repeat(member.name, len(columns)),
+                    "member_name": pa.repeat(name, len(columns)),
                     "column_name": columns,
                     "fields": _gather(by_record, by_column),
                 }
             )
 
 
-def _is_csv(member_name: str) -> bool:
-    return member_name.endswith(".csv")
-
-
 def _rows(batches: Batches) -> Iterator[tuple]:
     for batch in batches:
         for row in zip(*batch.columns, strict=True):
             yield tuple(value.as_py() for value in row)
 
 
-def _members(archives: Batches, is_wanted: Callable[[str], bool]) -> Iterator[_Member]:
-    """From `archive_id`, `content`, `share` and `shares`, that share of each archive's members."""
-    for archive_id, content, share, shares in _rows(archives):
-        try:
-            archive = zipfile.ZipFile(io.BytesIO(content))
-        except zipfile.BadZipFile as error:
-            raise ValueError(f"Archive {archive_id} is unreadable: {error}") from error
-        with archive:
-            for position, entry in list(enumerate(archive.infolist(), start=1))[share::shares]:
-                if is_wanted(entry.filename):
-                    with archive.open(entry) as stream:
-                        yield _Member(archive_id, position, entry.filename, *_open_csv(stream))
-                else:
-                    yield _Member(archive_id, position, entry.filename, None, iter(()))
+def _open(content: bytes | None, uri: str | None) -> IO[bytes]:
+    if uri is None:
+        return io.BytesIO(content)
+    files, path = FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+    return files.open_input_file(path)
 
 
-def _open_csv(stream: IO[bytes]) -> tuple[list[str], Iterator[list[str]]]:
-    csv.field_size_limit(_LONGEST_FIELD)
-    text = io.TextIOWrapper(stream, encoding="utf-8-sig", newline="")
-    records = filter(None, csv.reader(text, strict=True))
-    return next(records, []), records
+def _blocks(member: Sequence, stream: IO[bytes], size: int) -> Batches:
+    runs = (run for run in _whole_records(stream, size) if run.strip(b"\r\n"))
+    first = next(runs, b"").lstrip(b"\r\n")
+    line = re.match(_RECORD, first)
+    end = line.end() if line else len(first)
+    header = next(iter(_parse(first[:end])), [])
+    start = 0
+    for block in chain([first[end:]], runs):
+        yield _block(member, header, start, block)
+        start += len(block)
 
 
-def _chunks(records: Iterator[list[str]]) -> Iterator[list[list[str]]]:
-    """The records in runs of bounded length. There is always a first run, even if it is empty."""
-    yield list(islice(records, _CHUNK_RECORDS))
-    while chunk := list(islice(records, _CHUNK_RECORDS)):
-        yield chunk
+def _whole_records(stream: IO[bytes], size: int) -> Iterator[bytes]:
+    """The stream in runs of about `size` bytes that never end inside a record."""
+    pending = stream.read(len(codecs.BOM_UTF8)).removeprefix(codecs.BOM_UTF8)
+    while more := stream.read(max(size, len(pending))):
+        pending += more
+        end = re.match(rb"(?:%s)*+" % _RECORD, pending).end()
+        yield pending[:end]
+        pending = pending[end:]
+    yield pending
+
+
+def _block(member: Sequence, header: list[str] | None, start: int, block: bytes) -> pa.RecordBatch:
+    return _batch(member, header=pa.array([header], _FIELDS), block_start=[start], block=[block])
+
+
+def _batch(member: Sequence, **columns: Sequence) -> pa.RecordBatch:
+    size = len(next(iter(columns.values())))
+    names = ("archive_id", "member_position", "member_name")
+    return pa.record_batch({n: pa.repeat(value, size) for n, value in zip(names, member)} | columns)
+
+
+def _parse(block: bytes) -> list[list[str]]:
+    csv.field_size_limit(_LONGEST_FIELD)
+    return list(filter(None, csv.reader(io.StringIO(block.decode(), newline=""), strict=True)))
 
 
-def _bind(records: list[list[str]], header: list[str], columns: Sequence[str]) -> pa.ListArray:
+def _bind(parsed: list[list[str]], header: list[str], columns: Sequence[str]) -> pa.ListArray:
     """Each record's fields for `columns`; null where the header or a short record lacks one."""
-    parsed = pa.array(records, _FIELDS)
-    lengths = parsed.value_lengths().to_numpy()[:, None]
+    fields = pa.array(parsed, _FIELDS)
+    lengths = fields.value_lengths().to_numpy()[:, None]
     if (lengths > len(header)).any():
         raise ValueError(f"A record has more fields than its header {header}")
     places = np.array([header.index(name) if name in header else len(header) for name in columns])
-    starts = parsed.offsets.to_numpy()[:-1, None]
-    return _gather(parsed.values, np.ma.array(starts + places, mask=places >= lengths))
+    starts = fields.offsets.to_numpy()[:-1, None]
+    return _gather(fields.values, np.ma.array(starts + places, mask=places >= lengths))
 
 
 def _gather(fields: pa.Array, places: np.ndarray) -> pa.ListArray:

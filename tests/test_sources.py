@@ -1,16 +1,21 @@
 from __future__ import annotations
 
+import csv
 import io
 from datetime import datetime
 
 import pandas as pd
+import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import settings as hypothesis_settings
+from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from cartledger.cleaning.tables import clean_geolocation
 from cartledger.schemas import RAW
-from cartledger.sources import archives, queries
+from cartledger.sources import archives, blocks, queries, unpack
 from cartledger.sources.csv_files import MISSING_VALUES, read_csv_folder, read_large_csv
 from tests.support import frame, read_rows, rows_of, sample_folder, settings, write_source, zipped
 
@@ -64,7 +69,7 @@ def test_every_spelling_of_a_missing_value_is_null_quoted_or_not(spark, tmp_path
 
 
 # Deliberately corrupted records, made up for the test.
-@pytest.mark.parametrize("record", ["r,five", "r,5,surplus", '"r,5'])
+@pytest.mark.parametrize("record", ["r,five", "r, 5 ", "r,5.0", "r,5,surplus", '"r,5'])
 def test_a_malformed_record_stops_the_job(spark, tmp_path, record):
     (tmp_path / "a.csv").write_text(f"review_id,review_score\n{record}\n")
     with pytest.raises(PySparkException):
@@ -104,9 +109,41 @@ def test_files_that_cannot_be_split_are_refused_and_not_misread(spark, tmp_path,
         read_large_csv(spark, str(tmp_path), RAW["sellers"]).collect()
 
 
-@pytest.mark.parametrize("bytes_per_share", [2**20, 200])
-def test_member_audit_whether_or_not_tasks_share_an_archive(spark, monkeypatch, bytes_per_share):
-    monkeypatch.setattr(archives, "BYTES_PER_SHARE", bytes_per_share)
+@hypothesis_settings(deadline=None, max_examples=300)
+@given(
+    st.lists(st.sampled_from(["a,", "é", "\n", "\r\n", '5" x,', ',"a\n""b,\r",', ',"",'])),
+    st.integers(1, 12),
+)
+def test_blocks_never_end_inside_a_record(parts, size):
+    text = "".join(parts)
+    files = pa.record_batch({"path": ["a"], "content": [text.encode()], "uri": [None]})
+    cut = pa.Table.from_batches(unpack.file_blocks([files], size)).to_pylist()
+
+    def records(text):
+        return list(filter(None, csv.reader(io.StringIO(text, newline=""), strict=True)))
+
+    found = [record for block in cut for record in records(block["block"].decode())]
+    assert [cut[0]["header"], *found] == (records(text) or [[]])
+
+
+def test_many_tasks_parse_one_large_member_that_is_streamed_by_path(
+    spark, tmp_path, monkeypatch, many_partitions
+):
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 500)
+    monkeypatch.setattr(blocks, "WHOLE_FILE_BYTES", 100)
+    text = "seller_id,seller_city\n" + "".join(f'{n},"two\nlines"\n' for n in range(2000))
+    (tmp_path / "one 100%.zip").write_bytes(zipped({"sellers.csv": text}))
+    files = archives.read_zip_files(spark, str(tmp_path))
+    assert files.first().content is None
+    unpacked = archives.unpack_archives(files)
+    assert len(unpacked.records.inputFiles()) == 8
+    sellers = unpacked.table("sellers").orderBy("source_row").select("seller_id", "seller_city")
+    assert sellers.collect() == [(str(n), "two\nlines") for n in range(2000)]
+
+
+@pytest.mark.parametrize("block_bytes", [2**20, 5])
+def test_member_audit_whether_or_not_tasks_share_a_member(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", block_bytes)
     members = {
         "readme.txt": b"\xff not text",
         "sellers.csv": '\ufeff"seller_id",z,seller_city,Z\n"two\nlines",1,a,1\n\ns,2,b,2\n',
@@ -126,7 +163,8 @@ def test_member_audit_whether_or_not_tasks_share_an_archive(spark, monkeypatch,
     ]
 
 
-def test_file_order_runs_through_long_members_and_then_through_archives(spark):
+def test_file_order_runs_through_long_members_and_then_through_archives(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 1000)
     header = "geolocation_zip_code_prefix,geolocation_city,geolocation_state\n"
     first = header + "1\n" * 9_998 + "1,z\n" + "1,a,z\n" * 5
     contents = ({"geolocation.csv": text} for text in (first, header + "1,a,a\n"))
@@ -135,6 +173,12 @@ def test_file_order_runs_through_long_members_and_then_through_archives(spark):
     assert rows_of(clean_geolocation(raw)) == [("00001", None, None, "z", "z")]
 
 
+def test_plain_numbers_load_however_they_are_written(spark):
+    members = {"order_payment.csv": "payment_sequential,payment_value\n+4,1e3\n007,.5\n"}
+    raw = archives.unpack_archives(archive_table(spark, members)).table("order_payment")
+    assert rows_of(raw.select("payment_sequential", "payment_value")) == [(4, 1000.0), (7, 0.5)]
+
+
 def test_types_are_inferred_from_all_members_of_a_name(spark):
     first = {
         "t.csv": f"whole,gappy,huge,mixed,void,spaced\n007,1,{2**63},1,NA, 1\n",
@@ -164,5 +208,5 @@ def test_an_unreadable_archive_is_named_in_the_error(spark):
 def test_zip_files_are_numbered_in_the_order_of_their_paths(spark, tmp_path):
     for name in ("b.zip", "a.zip", "notes.txt"):
         (tmp_path / name).write_bytes(zipped({name: ""}))
-    found = archives.read_zip_files(spark, str(tmp_path)).drop("content")
+    found = archives.read_zip_files(spark, str(tmp_path)).drop("content", "uri")
     assert rows_of(found) == [(1, "a.zip"), (2, "b.zip")]
