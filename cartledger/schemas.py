@@ -27,6 +27,7 @@ PAYMENT_MONEY = DecimalType(12, 2)
 # `customer_id` is new for every order; this column identifies the person.
 PERSON = "customer_unique_id"
 PURCHASED_AT = "order_purchase_timestamp"
+PURCHASE_QUARTER = "purchase_quarter"
 
 ORDER_TIMES = (
     PURCHASED_AT,

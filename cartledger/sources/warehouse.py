@@ -13,7 +13,7 @@ import re
 import uuid
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,14 +22,19 @@ from pyspark.sql.types import StructType
 
 from cartledger.functions.conversions import quoted
 from cartledger.functions.dates import quarter_index, quarter_label
-from cartledger.schemas import PURCHASED_AT
+from cartledger.operators.reshape import union_all
+from cartledger.schemas import PURCHASE_QUARTER, PURCHASED_AT
 from cartledger.session import concurrently, job_settings, scratch_folder
 from cartledger.sources.folders import Folder
 
 # These tables get one folder per purchase quarter, so a correction rewrites only its quarters.
 QUARTERLY_TABLES = ("orders", "fact_order_items")
 
-_QUARTER = "purchase_quarter"
+# The comment on a view that computes its rows from other tables, and that no table may displace.
+LIVE_VIEW = "Follows the stored tables"
+# This many appends are merged into one write, as many of those into a larger one, and so on.
+WRITES_PER_MERGE = 8
+
 _RELEASES = "_releases"
 
 
@@ -46,6 +51,8 @@ class _Table:
     shared_columns: list[str]
     # The number of the release that last changed the table.
     changed_in: int
+    # For each write, how often its rows have been merged.
+    merges: dict[str, int] = field(default_factory=dict)
 
 
 class Release:
@@ -57,6 +64,8 @@ class Release:
         self.namespace: str | None = contents.get("namespace")
         # For each stream, the last micro-batch whose rows the tables include.
         self.batches: dict[str, int] = contents.get("batches", {})
+        # For each stream, the id of the checkpoint that numbered its micro-batches.
+        self.streams: dict[str, str] = contents.get("streams", {})
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
@@ -69,14 +78,39 @@ class Release:
         folders = [f for f in table.folders if quarters is None or _quarter_of(f) in quarters]
         return self._scan(StructType.fromJson(table.schema), folders)
 
-    def replace(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Make each table consist of the given rows, and return them as stored."""
-        return self._store(tables, dict.fromkeys(tables, []))
+    def read_by_quarter(self, name: str) -> DataFrame:
+        """A quarterly table with its `purchase_quarter`, on which a filter skips whole folders."""
+        schema = self.read(name, []).withColumn(PURCHASE_QUARTER, purchase_quarter()).schema
+        parts = [
+            self.spark.read.schema(schema)
+            .option("basePath", self.root / write)
+            .parquet(*(self.root / folder for folder in folders))
+            for write, folders in groupby(self.tables[name].folders, _write_of)
+        ]
+        return union_all(parts or [self._scan(schema, [])])
+
+    def replace(
+        self, tables: Mapping[str, DataFrame], key: str | None = None
+    ) -> dict[str, DataFrame]:
+        """Make each table consist of the given rows, and return them as stored.
+
+        With a `key`, files are sorted by it and get a Bloom filter on it, for later look-ups.
+        """
+        return self._store(tables, dict.fromkeys(tables, []), key)
 
-    def append(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Add the given rows to each table, and return just those as stored."""
+    def append(
+        self, tables: Mapping[str, DataFrame], key: str | None = None, merge: bool = True
+    ) -> dict[str, DataFrame]:
+        """Add the given rows to each table, and return just those as stored.
+
+        Merging keeps both the folders of a table and the rewrites of a row logarithmic in the
+        number of appends.
+        """
         kept = {name: self.tables[name].folders if name in self else [] for name in tables}
-        return self._store(tables, kept)
+        added = self._store(tables, kept, key)
+        if merge:
+            concurrently(self.spark, lambda name: self._merge_writes(name, key), tables)
+        return added
 
     def replace_quarters(self, name: str, rows: DataFrame, quarters: Collection[str]) -> DataFrame:
         """Put `rows` in the place of some quarters of a table. The others' files stay in use."""
@@ -84,13 +118,16 @@ class Release:
         return self._store({name: rows}, {name: kept})[name]
 
     def expose(self, since: int = 0) -> None:
-        """Point a view in the namespace at each table that changed in release `since` or later."""
+        """Point a view in the namespace at each table that changed in release `since` or later.
+
+        A table that is named like a live view appears as `stored_<name>`.
+        """
         location = {"folder": self.root / "_namespace"}
         self.spark.sql(
             f"CREATE NAMESPACE IF NOT EXISTS {quoted(self.namespace)} LOCATION :folder", location
         )
         changed = [name for name, table in self.tables.items() if table.changed_in >= since]
-        concurrently(self.spark, self._define_view, changed)
+        concurrently(self.spark, self._define_view, filter(_is_plain, changed))
 
     def _define_view(self, name: str) -> None:
         table = self.tables[name]
@@ -98,40 +135,72 @@ class Release:
         sources = []
         for write, folders in groupby(table.folders, _write_of):
             quarters = ", ".join(f"'{_quarter_of(folder)}'" for folder in folders)
-            in_use = f" WHERE {_QUARTER} IN ({quarters})" if name in QUARTERLY_TABLES else ""
+            in_use = f" WHERE {PURCHASE_QUARTER} IN ({quarters})" * (name in QUARTERLY_TABLES)
             sources.append(f"parquet.{quoted(self.root / write)}{in_use}")
         row_type = StructType.fromJson(table.schema).simpleString()
         no_rows = f"inline(CAST(array() AS ARRAY<{row_type}>))"
         query = " UNION ALL ".join(f"SELECT {columns} FROM {rows}" for rows in sources or [no_rows])
-        self.spark.sql(f"CREATE OR REPLACE VIEW {quoted(self.namespace)}.{quoted(name)} AS {query}")
+        catalog, view = self.spark.catalog, f"{quoted(self.namespace)}.{quoted(name)}"
+        if catalog.tableExists(view) and catalog.getTable(view).description == LIVE_VIEW:
+            view = f"{quoted(self.namespace)}.stored_{name}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
 
     def _store(
-        self, tables: Mapping[str, DataFrame], kept: Mapping[str, list[str]]
+        self, tables: Mapping[str, DataFrame], kept: Mapping[str, list[str]], key: str | None = None
     ) -> dict[str, DataFrame]:
-        written = concurrently(self.spark, lambda name: self._write(name, tables[name]), tables)
+        written = concurrently(self.spark, lambda n: self._write(n, tables[n], key), tables)
         for name, rows in tables.items():
             shared = self.tables[name].shared_columns if kept[name] else rows.columns
-            folders = kept[name] + written[name]
-            self.tables[name] = _Table(rows.schema.jsonValue(), folders, shared, self.number)
+            merges = {w: self.tables[name].merges.get(w, 0) for w in map(_write_of, kept[name])}
+            folders, schema = kept[name] + written[name], rows.schema.jsonValue()
+            self.tables[name] = _Table(schema, folders, shared, self.number, merges)
         return {name: self._scan(rows.schema, written[name]) for name, rows in tables.items()}
 
-    def _write(self, name: str, rows: DataFrame) -> list[str]:
-        folder = f"{name}/{self.number}-{uuid.uuid4().hex[:12]}"
+    def _merge_writes(self, name: str, key: str | None) -> None:
+        table = self.tables[name]
+        latest = list(dict.fromkeys(map(_write_of, table.folders)))[-WRITES_PER_MERGE:]
+        ages = {table.merges.get(write, 0) for write in latest}
+        if len(latest) < WRITES_PER_MERGE or len(ages) > 1:
+            return
+        kept = [folder for folder in table.folders if _write_of(folder) not in latest]
+        rows = self._scan(StructType.fromJson(table.schema), table.folders[len(kept) :])
+        dealt = rows.repartitionByRange(key) if key else rows.hint("rebalance")
+        self._store({name: dealt}, {name: kept}, key)
+        merged = map(_write_of, self.tables[name].folders[len(kept) :])
+        self.tables[name].merges.update(dict.fromkeys(merged, ages.pop() + 1))
+        self._merge_writes(name, key)
+
+    def _write(self, name: str, rows: DataFrame, key: str | None) -> list[str]:
+        folder = f"{_plain(name)}/{self.number}-{uuid.uuid4().hex[:12]}"
         if name not in QUARTERLY_TABLES:
-            rows.write.parquet(self.root / folder)
+            writer = rows.write
+            if key:
+                writer = rows.sortWithinPartitions(key).write
+                writer.option(f"parquet.bloom.filter.enabled#{key}", True)
+                writer.option("parquet.bloom.filter.adaptive.enabled", True)
+            writer.parquet(self.root / folder)
             return [folder]
         # Rebalancing gives full files, not a sliver per task and quarter, and splits a big quarter.
-        by_quarter = rows.withColumn(_QUARTER, purchase_quarter()).hint("rebalance", _QUARTER)
-        by_quarter.write.parquet(self.root / folder, partitionBy=_QUARTER)
-        parts = [part for part in self.root.children(folder) if part.startswith(_QUARTER)]
+        labelled = rows.withColumn(PURCHASE_QUARTER, purchase_quarter())
+        by_quarter = labelled.hint("rebalance", PURCHASE_QUARTER)
+        by_quarter.write.parquet(self.root / folder, partitionBy=PURCHASE_QUARTER)
+        parts = [part for part in self.root.children(folder) if part.startswith(PURCHASE_QUARTER)]
         return [f"{folder}/{part}" for part in parts]
 
     def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(self.root / folder for folder in folders))
 
 
+def _plain(name: str) -> str:
+    return re.sub(r"\W", "_", name, flags=re.ASCII) or "_"
+
+
+def _is_plain(name: str) -> bool:
+    return name == _plain(name)
+
+
 def _write_of(folder: str) -> str:
-    return folder.partition(f"/{_QUARTER}=")[0]
+    return folder.partition(f"/{PURCHASE_QUARTER}=")[0]
 
 
 def _quarter_of(folder: str) -> str:
@@ -148,7 +217,7 @@ class Warehouse:
     def __init__(
         self, spark: SparkSession, root: str | None = None, namespace: str | None = None
     ) -> None:
-        if namespace is not None and not re.fullmatch(r"\w+", namespace, re.ASCII):
+        if namespace is not None and not _is_plain(namespace):
             raise ValueError(f"A namespace has only letters, digits and underscores: {namespace!r}")
         self.spark = spark
         self.root = Folder(spark, root or scratch_folder(spark, "warehouse"))
@@ -161,7 +230,7 @@ class Warehouse:
     ) -> Warehouse:
         """A warehouse with a namespace: the given one, the one it has, or its folder's name."""
         warehouse = cls(spark, root, namespace)
-        folder_name = re.sub(r"\W", "_", warehouse.root.uri.rpartition("/")[2], flags=re.ASCII)
+        folder_name = _plain(warehouse.root.uri.rpartition("/")[2])
         warehouse.namespace = namespace or warehouse.current().namespace or folder_name
         return warehouse
 
@@ -190,6 +259,7 @@ class Warehouse:
         contents = {
             "namespace": release.namespace,
             "batches": release.batches,
+            "streams": release.streams,
             "tables": {name: asdict(table) for name, table in release.tables.items()},
         }
         self.root.create_text(_release_file(release.number), json.dumps(contents))
@@ -201,7 +271,8 @@ class Warehouse:
         """Folders of replaced rows and failed runs, safe to expire once no job is running."""
         tables = self.current().tables
         used = {_write_of(folder) for table in tables.values() for folder in table.folders}
-        found = [f"{name}/{child}" for name in tables for child in self.root.children(name)]
+        parents = dict.fromkeys(map(_plain, tables))
+        found = [f"{name}/{child}" for name in parents for child in self.root.children(name)]
         return [self.root / folder for folder in found if folder not in used]
 
 

@@ -15,7 +15,7 @@ from cartledger.schemas import FILE_ORDER
 from cartledger.session import materialize
 from cartledger.sources.archives import unpack_archives
 from cartledger.sources.warehouse import Release
-from cartledger.streaming.increments import KeyedTable, append_unseen, narrowed
+from cartledger.streaming.increments import KeyedTable, append_unseen, matching, narrowed, without
 from cartledger.streaming.sink import Sink
 
 LOADED_ARCHIVES = "loaded_archives"
@@ -36,7 +36,8 @@ def load_archives(archives: DataFrame, sink: Sink) -> StreamingQuery:
 
     def store(release: Release, batch: DataFrame) -> None:
         if LOADED_ARCHIVES in release:
-            batch = batch.join(release.read(LOADED_ARCHIVES), "archive_id", "left_anti")
+            loaded = matching(release.read(LOADED_ARCHIVES), batch, ["archive_id"])
+            batch = batch.join(materialize(loaded), "archive_id", "left_anti")
         fresh = batch.dropDuplicates(["archive_id"])
         unpacked = unpack_archives(fresh, {f"{table}.csv": table for table in ROW_CLEANERS})
         tables = {
@@ -71,18 +72,21 @@ def order_status_board(updates: DataFrame, sink: Sink) -> StreamingQuery:
     """
 
     def store(release: Release, batch: DataFrame) -> None:
-        earlier = sink.warehouse.current()
-        changed = ORDER_STATUS.upsert(release, batch)
-        board = _count_by_status(changed)
-        if STATUS_BOARD in earlier:
-            left = _count_by_status(ORDER_STATUS.read(earlier, keys_of=changed))
-            board = materialize(_moved(earlier.read(STATUS_BOARD), entered=board, left=left))
+        if STATUS_BOARD in release:
+            offered = materialize(latest_versions(batch))
+            held = materialize(ORDER_STATUS.read(release, keys_of=offered))
+            later = without(latest_versions(offered.unionByName(held)), held["order_id", *VERSION])
+            changed = ORDER_STATUS.upsert(release, later)
+            entered, left = map(_count_by_status, (changed, held.join(changed, "order_id", "semi")))
+            board = materialize(_moved(release.read(STATUS_BOARD), entered, left))
             if not board.where(F.col("newest_export").isNull()).isEmpty():
                 board = _count_by_status(ORDER_STATUS.read(release))
+        else:
+            board = _count_by_status(ORDER_STATUS.upsert(release, latest_versions(batch)))
         release.replace({STATUS_BOARD: board})
 
     versions = accepted_updates(updates).select("order_id", *VERSION, "order_status", "is_late")
-    return sink.start("order_status_board", latest_versions(versions), store, "update")
+    return sink.start("order_status_board", versions, store)
 
 
 def _count_by_status(versions: DataFrame) -> DataFrame:
@@ -127,7 +131,8 @@ def fact_order_items(
             {
                 ARRIVED_LINES: clean_order_items(batch.dropna(subset="line").select("line.*")),
                 ARRIVED_ORDERS: clean_orders(batch.dropna(subset="order").select("order.*")),
-            }
+            },
+            key="order_id",
         )
         new_lines, new_orders = new[ARRIVED_LINES], new[ARRIVED_ORDERS]
         orders, paid = narrowed(new_lines, "order_id", release.read(ARRIVED_ORDERS), payments)

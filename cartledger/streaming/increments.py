@@ -1,11 +1,15 @@
-"""Combining a micro-batch with large tables, without shuffling or rewriting those."""
+"""Combining a micro-batch with large tables, without shuffling, rewriting or fully reading those.
+
+History is stored sorted by its key, with a Bloom filter. A batch's keys reach the scan as a list or
+a range, so Parquet skips the row groups that hold none of them.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartledger.sources.warehouse import Release
@@ -13,27 +17,42 @@ from cartledger.sources.warehouse import Release
 # A batch's keys are broadcast only if they were measured to take no more than this.
 BROADCAST_KEY_BYTES = 32 * 2**20
 _BYTES_AROUND_A_KEY = 24
+# A batch with more distinct keys than this is described to a scan by their range.
+LISTED_KEYS = 500
+
+
+def may_be_in(batch: DataFrame, key: str) -> Column:
+    """A condition that a scan can prune by, and that every value of `key` in the batch meets."""
+    keys = [row[0] for row in batch.select(key).distinct().take(LISTED_KEYS + 1)]
+    if len(keys) <= LISTED_KEYS:
+        known, has_null = F.col(key).isin([k for k in keys if k is not None]), None in keys
+    else:
+        least, greatest, has_null = batch.agg(F.min(key), F.max(key), F.max(F.isnull(key))).first()
+        known = F.col(key).between(least, greatest)
+    return known | F.isnull(key) if has_null else known
 
 
 def narrowed(batch: DataFrame, key: str, *tables: DataFrame) -> Sequence[DataFrame]:
     """Tables that are about to be joined with a batch, cut down to its text `key` if that pays.
 
-    A small batch then costs a scan of each table and no shuffle of it. A large one, such as a
-    backlog, gets the tables whole and leaves the cutting to the join.
+    A small batch then costs a pruned scan of each table and no shuffle of it. A large one, such as
+    a backlog, gets the tables whole and leaves the cutting to the join.
     """
     size = batch.agg(F.sum(F.octet_length(key) + _BYTES_AROUND_A_KEY)).first()[0] or 0
     if size > BROADCAST_KEY_BYTES:
         return tables
-    keys = F.broadcast(batch.select(key).dropna())
-    return [table.join(keys, key, "left_semi") for table in tables]
+    keys, is_near = F.broadcast(batch.select(key).dropna()), may_be_in(batch, key)
+    return [table.where(is_near).join(keys, key, "left_semi") for table in tables]
 
 
 def matching(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The `rows` whose keys occur in `batch`, null matching null.
 
-    Spark broadcasts the keys if the batch is small, so a large table is scanned but not shuffled.
+    The scan is pruned by the first key. Spark broadcasts the keys if the batch is small, so a large
+    table is not shuffled either.
     """
-    return _filter_by_keys(rows, batch.select(*keys).distinct(), "left_semi")
+    near = rows.where(may_be_in(batch, keys[0]))
+    return _filter_by_keys(near, batch.select(*keys).distinct(), "left_semi")
 
 
 def without(rows: DataFrame, others: DataFrame) -> DataFrame:
@@ -47,11 +66,14 @@ def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
 
 
 def append_unseen(release: Release, name: str, rows: DataFrame) -> DataFrame:
-    """Add to a table the distinct `rows` that it does not have yet, and return those."""
+    """Add to a table the distinct `rows` that it does not have yet, and return those.
+
+    The table is kept, and searched, by its first column.
+    """
     unseen = rows.distinct()
     if name in release:
         unseen = without(unseen, matching(release.read(name), rows, rows.columns))
-    return release.append({name: unseen})[name]
+    return release.append({name: unseen}, key=rows.columns[0])[name]
 
 
 def added_to(release: Release, name: str, keys: Sequence[str], changes: DataFrame) -> DataFrame:
@@ -75,7 +97,7 @@ class KeyedTable:
 
     name: str
     key: str
-    fold_after: int = 32
+    fold_after: int = 16
 
     def read(self, release: Release, keys_of: DataFrame | None = None) -> DataFrame:
         """The current rows: all, or those of the keys in `keys_of`."""
@@ -89,6 +111,8 @@ class KeyedTable:
     def upsert(self, release: Release, rows: DataFrame) -> DataFrame:
         """Make `rows`, one per key, the current ones, and return them as stored."""
         if self.name in release and len(release.tables[self.name].folders) >= self.fold_after:
-            release.replace({self.name: self.read(release).withColumn("revision", F.lit(0))})
+            folded = self.read(release).withColumn("revision", F.lit(0))
+            release.replace({self.name: folded}, self.key)
         revised = rows.withColumn("revision", F.lit(release.number))
-        return release.append({self.name: revised})[self.name].drop("revision")
+        stored = release.append({self.name: revised}, self.key, merge=False)
+        return stored[self.name].drop("revision")

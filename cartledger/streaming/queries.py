@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cartledger.cleaning.tables import ROW_CLEANERS
 from cartledger.functions.figures import total
 from cartledger.marketplace import Marketplace
+from cartledger.model.dimensions import CALENDAR, Calendar
 from cartledger.operators.reshape import stack
 from cartledger.plans.load import row_audit
 from cartledger.plans.star import FACT
@@ -74,11 +75,15 @@ def stream_fact_order_items(
     return warehouse.read(FACT)
 
 
-def stream_daily_revenue(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def stream_daily_revenue(
+    spark: SparkSession, source: str, target: str | None = None, calendar: Calendar = CALENDAR
+) -> DataFrame:
     """Keep daily revenue, orders and average order value current as order lines arrive."""
     market, warehouse = Marketplace.read(spark, source), Warehouse(spark, target)
     items = stream_table(spark, source, "raw_order_items")
-    figures.daily_revenue(items, market.orders, market.payments, Sink(warehouse)).awaitTermination()
+    figures.daily_revenue(
+        items, market.orders, market.payments, Sink(warehouse), calendar
+    ).awaitTermination()
     return warehouse.read(figures.DAILY_REVENUE)
 
 
@@ -95,12 +100,12 @@ def stream_customer_lifetime_value(
 
 
 def stream_customer_retention(
-    spark: SparkSession, source: str, target: str | None = None
+    spark: SparkSession, source: str, target: str | None = None, calendar: Calendar = CALENDAR
 ) -> DataFrame:
     """Keep each quarter's active, new and retained customers current as orders arrive."""
     market, warehouse = Marketplace.read(spark, source), Warehouse(spark, target)
     orders = stream_table(spark, source, "raw_orders")
     figures.customer_retention(
-        orders, market.items, market.customers, Sink(warehouse)
+        orders, market.items, market.customers, Sink(warehouse), calendar
     ).awaitTermination()
     return warehouse.read(figures.QUARTERLY_CUSTOMERS)

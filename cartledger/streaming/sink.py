@@ -5,6 +5,7 @@ Data may arrive with any delay and none may be dropped, so no stream has a water
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -27,30 +28,36 @@ class Sink:
     interval: str | None = None
 
     def start(
-        self,
-        name: str,
-        stream: DataFrame,
-        store: Callable[[Release, DataFrame], None],
-        output_mode: str = "append",
+        self, name: str, stream: DataFrame, store: Callable[[Release, DataFrame], None]
     ) -> StreamingQuery:
         """Call `store` for each micro-batch. Its writes are published with the batch's number."""
+        checkpoint = f"_checkpoints/{name}"
+        known_id = self.warehouse.current().streams.get(name)
+        if known_id and known_id != self._stream_id(checkpoint):
+            raise RuntimeError(
+                f"The checkpoint that filled the tables of {name} is lost. A new one would number"
+                " its batches afresh, so restore it or start again in a new target."
+            )
 
         def store_once(batch: DataFrame, number: int) -> None:
             if number <= self.warehouse.current().batches.get(name, -1):
-                # Stored just before a stop. It runs again only so that Spark commits its state.
-                batch.write.format("noop").mode("append").save()
+                # Stored just before a stop, which kept Spark from noting it.
                 return
             with self.warehouse.release() as release:
                 store(release, batch)
                 release.batches[name] = number
+                release.streams[name] = self._stream_id(checkpoint)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = (
-            stream.writeStream.outputMode(output_mode)
-            .option("checkpointLocation", self.warehouse.root / f"_checkpoints/{name}")
+            stream.writeStream.option("checkpointLocation", self.warehouse.root / checkpoint)
             .trigger(**trigger)
             .foreachBatch(store_once)
         )
         # A stream keeps a copy of the settings that it starts with.
         with job_settings(stream.sparkSession):
             return writer.start()
+
+    def _stream_id(self, checkpoint: str) -> str | None:
+        root, file = self.warehouse.root, f"{checkpoint}/metadata"
+        return json.loads(root.read_text(file))["id"] if file in root else None

@@ -21,6 +21,7 @@ from tests import samples
 from tests.support import (
     assert_same_table,
     deliver,
+    physical_plan,
     rows_of,
     source_table,
     stated,
@@ -127,6 +128,30 @@ def test_each_archive_is_loaded_once(spark, tmp_path, monkeypatch):
         assert totals == [clean.num_rows, nulls, money]
 
 
+def test_a_stream_whose_checkpoint_is_not_its_own_stops(spark, messy_source, tmp_path):
+    queries.stream_order_status_board(spark, messy_source, str(tmp_path))
+    checkpoint = tmp_path / "_checkpoints/order_status_board"
+    assert not list(checkpoint.glob("state/*/*"))
+    with Warehouse(spark, str(tmp_path)).release() as release:
+        release.streams["order_status_board"] = "a checkpoint that is gone"
+    with pytest.raises(RuntimeError, match="checkpoint .* is lost"):
+        queries.stream_order_status_board(spark, messy_source, str(tmp_path))
+
+
+def test_history_stays_in_few_folders_and_is_searched_by_key(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("cartledger.sources.warehouse.WRITES_PER_MERGE", 3)
+    warehouse = Warehouse(spark, str(tmp_path))
+    for number in range(30):
+        with warehouse.release() as release:
+            increments.append_unseen(release, "seen", spark.range(number, number + 2, 1, 1))
+        assert len(release.tables["seen"].folders) <= 6
+    history = warehouse.read("seen")
+    assert rows_of(history) == [(number,) for number in range(31)]
+    assert "In(id, [4,5])" in physical_plan(increments.matching(history, spark.range(4, 6), ["id"]))
+    wide = increments.matching(history, spark.range(20, 2000), ["id"])
+    assert "GreaterThanOrEqual(id,20)" in physical_plan(wide) and wide.count() == 11
+
+
 def test_only_a_batch_that_was_measured_to_be_small_is_broadcast(spark, monkeypatch):
     static = spark.range(100).selectExpr("string(id) AS key")
     monkeypatch.setattr(increments, "BROADCAST_KEY_BYTES", 100)

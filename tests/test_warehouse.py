@@ -1,10 +1,12 @@
 from __future__ import annotations
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from cartledger.session import materialize, scratch_folder
+from cartledger.registry import jobs
+from cartledger.session import DEFAULT_SETTINGS, discard, materialize, scratch_folder
 from cartledger.sources.warehouse import Warehouse
 from tests.support import settings
 
@@ -71,6 +73,21 @@ def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark, tmp_
     assert all(file.startswith(tmp_path.as_uri()) for file in files)
 
 
+def test_only_an_intermediate_table_can_be_discarded(spark, warehouse):
+    staged = materialize(spark.range(3))
+    files = [Path(file.removeprefix("file://")) for file in staged.inputFiles()]
+    discard(staged)
+    assert files and not any(file.exists() for file in files)
+    with pytest.raises(KeyError):
+        discard(warehouse.read("a"))
+
+
+def test_a_job_leaves_a_caller_s_settings_as_they_were(spark, worked_source):
+    own = spark.newSession()
+    jobs()["stream_daily_revenue"](own, worked_source).collect()
+    assert not any(own.conf.get(name, None) for name in DEFAULT_SETTINGS)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
