@@ -6,22 +6,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartledger.analytics import customers, fulfilment, geography, orders, products, revenue
 from cartledger.marketplace import Marketplace
+from cartledger.model.dimensions import CALENDAR, Calendar
 from cartledger.sources.tables import read_table
 
 
-def growth_volume_vs_value(spark: SparkSession, source: str) -> DataFrame:
+def growth_volume_vs_value(
+    spark: SparkSession, source: str, calendar: Calendar = CALENDAR
+) -> DataFrame:
     """Whether each quarter grew through more orders or through higher order values."""
-    return revenue.growth_volume_vs_value(Marketplace.read(spark, source).order_values())
+    return revenue.growth_volume_vs_value(Marketplace.read(spark, source).order_values(), calendar)
 
 
-def partial_quarter_comparison(spark: SparkSession, source: str) -> DataFrame:
+def partial_quarter_comparison(
+    spark: SparkSession, source: str, calendar: Calendar = CALENDAR
+) -> DataFrame:
     """Growth with every quarter cut at the same day, so the unfinished one is judged fairly."""
-    return revenue.partial_quarter_comparison(Marketplace.read(spark, source).order_values())
+    sales = Marketplace.read(spark, source).order_values()
+    return revenue.partial_quarter_comparison(sales, calendar)
 
 
-def cohort_retention_matrix(spark: SparkSession, source: str) -> DataFrame:
+def cohort_retention_matrix(
+    spark: SparkSession, source: str, calendar: Calendar = CALENDAR
+) -> DataFrame:
     """How many of each quarter's new customers buy again in each later quarter."""
-    return customers.cohort_retention(Marketplace.read(spark, source).purchases)
+    return customers.cohort_retention(Marketplace.read(spark, source).purchases, calendar)
 
 
 def customer_lifecycle_flows(spark: SparkSession, source: str) -> DataFrame:
@@ -67,10 +75,12 @@ def payment_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     return orders.payment_reconciliation(market.items, market.payments)
 
 
-def payment_mix_by_quarter(spark: SparkSession, source: str) -> DataFrame:
+def payment_mix_by_quarter(
+    spark: SparkSession, source: str, calendar: Calendar = CALENDAR
+) -> DataFrame:
     """How customers pay in each quarter, and in how many instalments."""
     market = Marketplace.read(spark, source)
-    return orders.payment_mix(market.payments, market.orders)
+    return orders.payment_mix(market.payments, market.orders, calendar)
 
 
 def delivery_performance_by_state(spark: SparkSession, source: str) -> DataFrame:
@@ -121,10 +131,13 @@ def customer_delivery_regions(spark: SparkSession, source: str) -> DataFrame:
     return geography.delivery_regions(market.customers, market.geolocation)
 
 
-def top_products_per_category(spark: SparkSession, source: str) -> DataFrame:
+def top_products_per_category(
+    spark: SparkSession, source: str, calendar: Calendar = CALENDAR
+) -> DataFrame:
     """The three best-selling products of each category and quarter."""
     market = Marketplace.read(spark, source)
-    return products.top_products(market.order_values("product_id"), market.raw("products"))
+    sales = market.order_values("product_id")
+    return products.top_products(sales, market.raw("products"), calendar=calendar)
 
 
 def products_bought_together(spark: SparkSession, source: str) -> DataFrame:

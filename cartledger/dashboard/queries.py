@@ -16,17 +16,19 @@ from cartledger.dashboard.measures import (
 from cartledger.kpis import indicators
 from cartledger.marketplace import Marketplace
 from cartledger.model import facts
-from cartledger.model.dimensions import with_category
+from cartledger.model.dimensions import CALENDAR, Calendar, with_category
 
 WEEKENDS_IN_CHOSEN_STATES = "is_weekend AND year = 2018 AND customer_state IN ('QB', 'XV')"
 
 
-def sales_measures_by_slice(spark: SparkSession, source: str) -> DataFrame:
+def sales_measures_by_slice(
+    spark: SparkSession, source: str, calendar: Calendar = CALENDAR
+) -> DataFrame:
     """The six measures for every combination of quarter, state and category, with subtotals."""
     market = Marketplace.read(spark, source)
     sales = facts.with_customers(market.order_values("product_id"), market.customers)
     return measures_with_subtotals(
-        with_category(facts.with_calendar(sales), market.raw("products")),
+        with_category(facts.with_calendar(sales, calendar), market.raw("products")),
         ["year_quarter", "customer_state", "category"],
     )
 
@@ -37,34 +39,39 @@ def filtered_monthly_measures(
     where: Column | str = WEEKENDS_IN_CHOSEN_STATES,
     by: Sequence[str] = ("year_month", "customer_state"),
     names: Sequence[str] = MEASURES,
+    calendar: Calendar = CALENDAR,
 ) -> DataFrame:
     """The measures under a viewer's filter and grouping of order, calendar and customer columns."""
-    return measures(facts.with_calendar(Marketplace.read(spark, source).sales), by, names, where)
+    return measures(Marketplace.read(spark, source).dated_sales(calendar), by, names, where)
 
 
-def measures_qoq(spark: SparkSession, source: str) -> DataFrame:
+def measures_qoq(spark: SparkSession, source: str, calendar: Calendar = CALENDAR) -> DataFrame:
     """Quarterly revenue, orders and customers, each with its change."""
-    return visuals.measures_qoq(Marketplace.read(spark, source).sales)
+    return visuals.measures_qoq(Marketplace.read(spark, source).sales, calendar)
 
 
-def kpi_cards(spark: SparkSession, source: str) -> DataFrame:
+def kpi_cards(spark: SparkSession, source: str, calendar: Calendar = CALENDAR) -> DataFrame:
     """The five headline figures of the latest quarter, against the quarter before."""
-    return visuals.kpi_cards(Marketplace.read(spark, source).sales)
+    return visuals.kpi_cards(Marketplace.read(spark, source).sales, calendar)
 
 
-def running_revenue_qtd(spark: SparkSession, source: str) -> DataFrame:
+def running_revenue_qtd(
+    spark: SparkSession, source: str, calendar: Calendar = CALENDAR
+) -> DataFrame:
     """Daily revenue with its quarter-to-date total."""
-    return visuals.running_revenue_qtd(Marketplace.read(spark, source).sales)
+    return visuals.running_revenue_qtd(Marketplace.read(spark, source).sales, calendar)
 
 
-def running_revenue_by_week(spark: SparkSession, source: str) -> DataFrame:
+def running_revenue_by_week(
+    spark: SparkSession, source: str, calendar: Calendar = CALENDAR
+) -> DataFrame:
     """How each quarter's revenue built up week by week, so that quarters can be overlaid."""
-    return visuals.running_revenue_by_week(Marketplace.read(spark, source).sales)
+    return visuals.running_revenue_by_week(Marketplace.read(spark, source).sales, calendar)
 
 
-def revenue_by_state(spark: SparkSession, source: str) -> DataFrame:
+def revenue_by_state(spark: SparkSession, source: str, calendar: Calendar = CALENDAR) -> DataFrame:
     """Which states bring the most revenue."""
-    return visuals.revenue_by_state(Marketplace.read(spark, source).sales)
+    return visuals.revenue_by_state(Marketplace.read(spark, source).sales, calendar)
 
 
 def customer_value_summary(spark: SparkSession, source: str) -> DataFrame:
@@ -78,21 +85,23 @@ def customer_value_by_state(spark: SparkSession, source: str) -> DataFrame:
     return visuals.customer_value_by_state(Marketplace.read(spark, source).sales)
 
 
-def clv_trend(spark: SparkSession, source: str) -> DataFrame:
+def clv_trend(spark: SparkSession, source: str, calendar: Calendar = CALENDAR) -> DataFrame:
     """Whether newer customers are worth more or less than older ones."""
     sales = Marketplace.read(spark, source).sales
-    return visuals.clv_trend(indicators.customer_lifetime_value(sales))
+    return visuals.clv_trend(indicators.customer_lifetime_value(sales), calendar)
 
 
-def retention_trend(spark: SparkSession, source: str) -> DataFrame:
+def retention_trend(spark: SparkSession, source: str, calendar: Calendar = CALENDAR) -> DataFrame:
     """Whether retention is improving."""
     purchases = Marketplace.read(spark, source).purchases
-    return visuals.retention_trend(indicators.customer_retention_qoq(purchases))
+    return visuals.retention_trend(indicators.customer_retention_qoq(purchases, calendar))
 
 
-def quarterly_scorecard(spark: SparkSession, source: str) -> DataFrame:
+def quarterly_scorecard(
+    spark: SparkSession, source: str, calendar: Calendar = CALENDAR
+) -> DataFrame:
     """All four KPIs on one line per quarter."""
     market = Marketplace.read(spark, source)
     sales = facts.snapshot(market.order_values())
-    customer_sales = facts.snapshot(facts.with_customers(sales, market.customers))
-    return visuals.quarterly_scorecard(indicators.all_kpis(sales, customer_sales))
+    kpis = indicators.all_kpis(sales, facts.with_customers(sales, market.customers), calendar)
+    return visuals.quarterly_scorecard(kpis, calendar)

@@ -26,17 +26,18 @@ def quarter_activity(person_quarters: DataFrame) -> DataFrame:
     quarter before and `returns` that they buy in the next. A person's set of quarters is bounded
     by the calendar however often they buy, so one shuffle replaces a self-join.
     """
+    people = person_quarters.groupBy(PERSON).agg(F.collect_set(QUARTER).alias("quarters"))
+    return activity_of(people)
+
+
+def activity_of(people: DataFrame) -> DataFrame:
+    """The `quarter_activity` of people whose sets of `quarters` are already known."""
     quarter = F.col(QUARTER)
-    return (
-        person_quarters.groupBy(PERSON)
-        .agg(F.collect_set(QUARTER).alias("quarters"))
-        .withColumn(QUARTER, F.explode("quarters"))
-        .select(
-            PERSON,
-            QUARTER,
-            F.array_min("quarters").alias("cohort"),
-            (F.array_min("quarters") == quarter).alias("is_new"),
-            F.array_contains("quarters", quarter - 1).alias("is_retained"),
-            F.array_contains("quarters", quarter + 1).alias("returns"),
-        )
+    return people.withColumn(QUARTER, F.explode("quarters")).select(
+        PERSON,
+        QUARTER,
+        F.array_min("quarters").alias("cohort"),
+        (F.array_min("quarters") == quarter).alias("is_new"),
+        F.array_contains("quarters", quarter - 1).alias("is_retained"),
+        F.array_contains("quarters", quarter + 1).alias("returns"),
     )

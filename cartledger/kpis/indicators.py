@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartledger.functions.dates import quarter_of_year, year_of_quarter
+from cartledger.functions.dates import quarter_index, quarter_of_year, year_of_quarter
 from cartledger.functions.figures import growth_percent, percent, ratio, total
-from cartledger.kpis.activity import purchase_quarters, quarter_activity
+from cartledger.kpis.activity import activity_of, purchase_quarters, quarter_activity
 from cartledger.model.dimensions import CALENDAR, Calendar
 from cartledger.operators.periods import QUARTER, in_previous_row, quarter_of, year_quarter
 from cartledger.schemas import PERSON, PURCHASED_AT
+from cartledger.session import materialize
 
 DAYS_PER_YEAR = 365
 
@@ -49,11 +50,14 @@ def customer_acquisition_qoq(sales: DataFrame, calendar: Calendar = CALENDAR) ->
 
     Someone who first bought before the calendar begins is not new in any of its quarters.
     """
+    people = sales.groupBy(PERSON).agg(F.to_date(F.min(PURCHASED_AT)).alias("first_order_date"))
+    return _acquisition(people, calendar)
+
+
+def _acquisition(people: DataFrame, calendar: Calendar) -> DataFrame:
     quarters = (
-        sales.groupBy(PERSON)
-        .agg(F.min(PURCHASED_AT).alias("acquired_at"))
-        .where(calendar.covers("acquired_at"))
-        .groupBy(quarter_of("acquired_at"))
+        people.where(calendar.covers("first_order_date"))
+        .groupBy(quarter_of("first_order_date"))
         .agg(F.count(PERSON).alias("new"))
     )
     new = F.col("new")
@@ -67,7 +71,11 @@ def customer_acquisition_qoq(sales: DataFrame, calendar: Calendar = CALENDAR) ->
 
 def customer_retention_qoq(sales: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame:
     """Each quarter's active people, and how many of the previous quarter's are among them."""
-    activity = quarter_activity(purchase_quarters(sales.where(calendar.covers(PURCHASED_AT))))
+    dated = sales.where(calendar.covers(PURCHASED_AT))
+    return _retention(quarter_activity(purchase_quarters(dated)))
+
+
+def _retention(activity: DataFrame) -> DataFrame:
     quarters = activity.groupBy(QUARTER).agg(
         F.count(PERSON).alias("active"),
         F.count(F.when(F.col("is_retained"), F.col(PERSON))).alias("retained"),
@@ -80,21 +88,26 @@ def customer_retention_qoq(sales: DataFrame, calendar: Calendar = CALENDAR) -> D
     )
 
 
-def customer_totals(sales: DataFrame) -> DataFrame:
-    """Each person's orders, revenue and first and last order date, over all time."""
+def customer_totals(sales: DataFrame, *extras: Column) -> DataFrame:
+    """Each person's orders, revenue, first and last order date and any `extras`, over all time."""
     return sales.groupBy(PERSON).agg(
         F.count_distinct("order_id").alias("total_orders"),
         total("total_item_value").alias("total_revenue"),
         F.to_date(F.min(PURCHASED_AT)).alias("first_order_date"),
         F.to_date(F.max(PURCHASED_AT)).alias("last_order_date"),
+        *extras,
     )
 
 
 def customer_lifetime_value(sales: DataFrame) -> DataFrame:
     """What each person has spent so far and how often they buy, in no particular order."""
+    return _lifetime_value(customer_totals(sales))
+
+
+def _lifetime_value(people: DataFrame) -> DataFrame:
     orders, revenue = F.col("total_orders"), F.col("total_revenue")
     lifespan = F.datediff("last_order_date", "first_order_date")
-    return customer_totals(sales).select(
+    return people.select(
         PERSON,
         orders,
         revenue,
@@ -108,16 +121,23 @@ def customer_lifetime_value(sales: DataFrame) -> DataFrame:
     )
 
 
+def customer_kpis(sales: DataFrame, calendar: Calendar = CALENDAR) -> dict[str, DataFrame]:
+    """The three KPI tables about people, by name, from one stored aggregate per person."""
+    quarter = F.when(calendar.covers(PURCHASED_AT), quarter_index(PURCHASED_AT))
+    people = materialize(customer_totals(sales, F.collect_set(quarter).alias("quarters")))
+    return {
+        "kpi_customer_acquisition_qoq": _acquisition(people, calendar),
+        "kpi_customer_retention_qoq": _retention(activity_of(people)),
+        "kpi_customer_lifetime_value": _lifetime_value(people),
+    }
+
+
 def all_kpis(
     sales: DataFrame, customer_sales: DataFrame, calendar: Calendar = CALENDAR
 ) -> dict[str, DataFrame]:
     """The four KPI tables by name. Value counts all `sales`, even those without a known buyer."""
-    return {
-        "kpi_transaction_value_qoq": transaction_value_qoq(sales, calendar),
-        "kpi_customer_acquisition_qoq": customer_acquisition_qoq(customer_sales, calendar),
-        "kpi_customer_retention_qoq": customer_retention_qoq(customer_sales, calendar),
-        "kpi_customer_lifetime_value": customer_lifetime_value(customer_sales),
-    }
+    value = {"kpi_transaction_value_qoq": transaction_value_qoq(sales, calendar)}
+    return value | customer_kpis(customer_sales, calendar)
 
 
 def _by_quarter(quarters: DataFrame, **figures: Column) -> DataFrame:

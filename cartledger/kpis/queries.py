@@ -7,22 +7,30 @@ from pyspark.sql import functions as F
 
 from cartledger.kpis import indicators
 from cartledger.marketplace import Marketplace
+from cartledger.model.dimensions import CALENDAR, Calendar
 from cartledger.schemas import PERSON
 
 
-def kpi_transaction_value_qoq(spark: SparkSession, source: str) -> DataFrame:
+def kpi_transaction_value_qoq(
+    spark: SparkSession, source: str, calendar: Calendar = CALENDAR
+) -> DataFrame:
     """How revenue, orders and average order value move from quarter to quarter."""
-    return indicators.transaction_value_qoq(Marketplace.read(spark, source).order_values())
+    sales = Marketplace.read(spark, source).order_values()
+    return indicators.transaction_value_qoq(sales, calendar)
 
 
-def kpi_customer_acquisition_qoq(spark: SparkSession, source: str) -> DataFrame:
+def kpi_customer_acquisition_qoq(
+    spark: SparkSession, source: str, calendar: Calendar = CALENDAR
+) -> DataFrame:
     """How many people buy for the first time in each quarter."""
-    return indicators.customer_acquisition_qoq(Marketplace.read(spark, source).purchases)
+    return indicators.customer_acquisition_qoq(Marketplace.read(spark, source).purchases, calendar)
 
 
-def kpi_customer_retention_qoq(spark: SparkSession, source: str) -> DataFrame:
+def kpi_customer_retention_qoq(
+    spark: SparkSession, source: str, calendar: Calendar = CALENDAR
+) -> DataFrame:
     """How many of a quarter's customers buy again in the next."""
-    return indicators.customer_retention_qoq(Marketplace.read(spark, source).purchases)
+    return indicators.customer_retention_qoq(Marketplace.read(spark, source).purchases, calendar)
 
 
 def kpi_customer_lifetime_value(spark: SparkSession, source: str) -> DataFrame:

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartledger.cleaning import tables
 from cartledger.model import dimensions, facts
+from cartledger.model.dimensions import CALENDAR, Calendar
 from cartledger.sources.tables import read_table
-from cartledger.sources.warehouse import Warehouse
+from cartledger.sources.warehouse import Release, Warehouse
 
 
 class Marketplace:
@@ -19,8 +20,9 @@ class Marketplace:
     A report therefore reads and cleans only the tables and columns that it uses.
     """
 
-    def __init__(self, raw: Callable[[str], DataFrame]) -> None:
+    def __init__(self, raw: Callable[[str], DataFrame], stored: Release | None = None) -> None:
         self.raw = cache(raw)
+        self._stored = stored
 
     @classmethod
     def read(cls, spark: SparkSession, source: str) -> Marketplace:
@@ -30,7 +32,7 @@ class Marketplace:
         """
         stored = Warehouse(spark, source).current()
         if "orders" in stored:
-            return cls(lambda name: tables.as_raw(stored.read(name), name))
+            return cls(lambda name: tables.as_raw(stored.read(name), name), stored)
         return cls(lambda name: read_table(spark, source, f"raw_{name}"))
 
     @cached_property
@@ -87,6 +89,12 @@ class Marketplace:
         """What each counted order is worth, with its buyer."""
         return facts.with_customers(self.order_values(), self.customers)
 
+    def dated_sales(self, calendar: Calendar = CALENDAR) -> DataFrame:
+        """`sales` with the calendar's columns. On a load, only the quarters asked for are read."""
+        orders = self._stored.read_by_quarter("orders") if self._stored else self.orders
+        values = facts.order_values(self.items, facts.counted(orders), self.payments)
+        return facts.with_calendar(facts.with_customers(values, self.customers), calendar)
+
     @cached_property
     def purchases(self) -> DataFrame:
         """Who bought when, for reports that need no amounts."""

@@ -21,17 +21,19 @@ class Calendar:
     first_year: int = 2016
     last_year: int = 2020
 
-    @property
-    def years(self) -> list[int]:
-        return list(range(self.first_year, self.last_year + 1))
+    def __post_init__(self) -> None:
+        if not 1 <= self.first_year <= self.last_year <= 9999:
+            raise ValueError(f"No calendar runs from {self.first_year} to {self.last_year}")
 
     def covers(self, day: Column | str) -> Column:
-        """Whether a date or time lies in the calendar."""
-        return F.year(day).isin(self.years)
+        """Whether a date or time lies in the calendar, as a range that a scan can prune by."""
+        day = F.col(day) if isinstance(day, str) else day
+        start, end = f"make_date({self.first_year}, 1, 1)", f"make_date({self.last_year + 1}, 1, 1)"
+        return (day >= F.expr(start)) & (day < F.expr(end))
 
     def covers_quarter(self, index: Column) -> Column:
         """Whether a `quarter_index` lies in the calendar."""
-        return year_of_quarter(index).isin(self.years)
+        return year_of_quarter(index).between(self.first_year, self.last_year)
 
 
 CALENDAR = Calendar()

@@ -12,11 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartledger.functions.dates import calendar_columns, date_key
+from cartledger.functions.dates import calendar_attributes, date_key
 from cartledger.functions.figures import FIGURE
 from cartledger.model.dimensions import CALENDAR, Calendar
-from cartledger.operators.joins import join_summary, left_join_details
-from cartledger.schemas import PERSON, PURCHASED_AT
+from cartledger.operators.joins import Join, apart_from_hot_keys, join_summary, left_join_details
+from cartledger.schemas import PERSON, PURCHASE_QUARTER, PURCHASED_AT
 from cartledger.session import materialize
 
 # Orders in these states bring no revenue and acquire no customer.
@@ -38,10 +38,15 @@ def line_value() -> Column:
     return F.col("price") + F.col("freight_value")
 
 
-def counted(rows: DataFrame, excluded: Sequence[str] = EXCLUDED_STATUSES) -> DataFrame:
-    """The orders or fact rows whose status is known and not `excluded`."""
+def is_counted(excluded: Sequence[str] = EXCLUDED_STATUSES) -> Column:
+    """Whether an order's status is known and not `excluded`."""
     status = F.col("order_status")
-    return rows.where(status.isNotNull() & ~status.isin(*excluded))
+    return status.isNotNull() & ~status.isin(*excluded)
+
+
+def counted(rows: DataFrame, excluded: Sequence[str] = EXCLUDED_STATUSES) -> DataFrame:
+    """The orders or fact rows for which `is_counted` holds."""
+    return rows.where(is_counted(excluded))
 
 
 def first_payments(payments: DataFrame) -> DataFrame:
@@ -86,13 +91,17 @@ def line_totals(items: DataFrame, orders: DataFrame, by: Sequence[str] = ()) ->
     their earliest `shipping_limit_date`. Lines are summed before the join, so a bulk order travels
     as one row.
     """
-    totals = items.groupBy("order_id", *by).agg(
+    sums = _line_sums(items, by)
+    return apart_from_hot_keys(orders, "order_id", lambda part, join: join(part, sums, "order_id"))
+
+
+def _line_sums(items: DataFrame, by: Sequence[str]) -> DataFrame:
+    return items.groupBy("order_id", *by).agg(
         F.count("*").alias("lines"),
         F.sum(line_value()).alias("total_item_value"),
         F.sum(F.when(F.col("price").isNotNull(), F.col("freight_value"))).alias("freight_value"),
         F.min("shipping_limit_date").alias("shipping_limit_date"),
     )
-    return join_summary(orders, totals, "order_id")
 
 
 def order_values(
@@ -105,8 +114,12 @@ def order_values(
     """
     repeated = first_payments(payments).groupBy("order_id").count().where("count > 1")
     factor = F.coalesce("count", F.lit(1))
+
+    def with_sums(part: DataFrame, join: Join) -> DataFrame:
+        return join(join(part, _line_sums(items, by), "order_id"), repeated, "order_id", "left")
+
     return (
-        join_summary(line_totals(items, orders, by), repeated, "order_id", "left")
+        apart_from_hot_keys(orders, "order_id", with_sums)
         .withColumns(
             {
                 "lines": F.col("lines") * factor,
@@ -133,9 +146,15 @@ def with_customers(rows: DataFrame, customers: DataFrame) -> DataFrame:
 def with_calendar(rows: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame:
     """Keep the rows purchased within the calendar, and attach that day's `dim_date` columns.
 
-    The columns follow from the date alone, so this equals a join with the dimension.
+    The columns follow from the date alone, so this equals a join with the dimension. If the rows
+    know their stored `purchase_quarter`, year and quarter come from it, so filters on them prune.
     """
-    columns = calendar_columns(f"date({PURCHASED_AT})")
+    attributes = calendar_attributes(f"date({PURCHASED_AT})")
+    if PURCHASE_QUARTER in rows.columns:
+        attributes["year"] = f"try_cast(left({PURCHASE_QUARTER}, 4) AS INT)"
+        attributes["quarter"] = f"try_cast(right({PURCHASE_QUARTER}, 1) AS INT)"
+        attributes["year_quarter"] = PURCHASE_QUARTER
+    columns = [f"{sql} AS {name}" for name, sql in attributes.items()]
     return rows.where(calendar.covers(PURCHASED_AT)).selectExpr("*", *columns)
 
 

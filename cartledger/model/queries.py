@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cartledger.functions.figures import total
 from cartledger.marketplace import Marketplace
 from cartledger.model import dimensions, facts
+from cartledger.model.dimensions import CALENDAR, Calendar
 from cartledger.schemas import PURCHASED_AT
 
 
@@ -26,10 +27,10 @@ def fact_order_items(spark: SparkSession, source: str) -> DataFrame:
     return Marketplace.read(spark, source).fact
 
 
-def sales_star(spark: SparkSession, source: str) -> DataFrame:
+def sales_star(spark: SparkSession, source: str, calendar: Calendar = CALENDAR) -> DataFrame:
     """The counted order lines with the attributes that the dashboard slices by."""
     market = Marketplace.read(spark, source)
-    return facts.sales_star(market.fact, market.customers, market.products).select(
+    return facts.sales_star(market.fact, market.customers, market.products, calendar).select(
         "order_id",
         "order_item_id",
         "product_id",
@@ -49,9 +50,9 @@ def sales_star(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def sales_calendar(spark: SparkSession, source: str) -> DataFrame:
+def sales_calendar(spark: SparkSession, source: str, calendar: Calendar = CALENDAR) -> DataFrame:
     """Every day of the calendar dimension with its orders and revenue, quiet days included."""
-    days = dimensions.dim_date(spark)
+    days = dimensions.dim_date(spark, calendar)
     daily = (
         Marketplace.read(spark, source)
         .order_values()

@@ -14,6 +14,7 @@ from cartledger.model.dimensions import CALENDAR, Calendar, dim_date_sql
 from cartledger.model.facts import EXCLUDED_STATUSES
 from cartledger.operators.reshape import stack
 from cartledger.session import concurrently
+from cartledger.sources.warehouse import LIVE_VIEW
 
 # For each view, an expression whose sum changes if the view's rows do.
 CONTROL_TOTALS = {
@@ -31,7 +32,10 @@ def publish_views(spark: SparkSession, namespace: str, calendar: Calendar = CALE
     """Create or replace the seven views in a namespace that holds the clean tables."""
     schema = f"`{namespace}`"
     for layer in (_model_views(schema, calendar), _kpi_views(schema)):
-        statements = [f"CREATE OR REPLACE VIEW {schema}.{n} AS {sql}" for n, sql in layer.items()]
+        statements = [
+            f"CREATE OR REPLACE VIEW {schema}.{name} COMMENT '{LIVE_VIEW}' AS {sql}"
+            for name, sql in layer.items()
+        ]
         concurrently(spark, spark.sql, statements)
 
 
@@ -50,6 +54,7 @@ def view_audit(spark: SparkSession, namespace: str) -> DataFrame:
 
 
 def _model_views(schema: str, calendar: Calendar) -> dict[str, str]:
+    # The fact's joins have the shapes of `operators.joins`, so that any hot order can be split.
     return {
         "dim_date": dim_date_sql(calendar),
         "dim_customer": f"""
@@ -58,15 +63,21 @@ def _model_views(schema: str, calendar: Calendar) -> dict[str, str]:
         "fact_order_items": f"""
             WITH first_payments AS (
                 SELECT order_id, payment_value FROM {schema}.order_payment
-                WHERE payment_sequential = 1)
+                WHERE payment_sequential = 1),
+            paid_orders AS (
+                SELECT * FROM {schema}.orders JOIN first_payments USING (order_id)
+                UNION ALL
+                SELECT *, NULL FROM {schema}.orders ANTI JOIN (
+                    SELECT greatest(order_id, order_id) AS order_id
+                    FROM (SELECT DISTINCT order_id FROM first_payments)) USING (order_id))
             SELECT order_id, order_item_id, customer_id, product_id, seller_id,
                    int(date_format(date(order_purchase_timestamp), 'yyyyMMdd')) AS order_date_key,
                    order_purchase_timestamp, order_approved_at, order_delivered_customer_date,
                    order_estimated_delivery_date, price, freight_value,
                    price + freight_value AS total_item_value, payment_value, order_status,
                    delivery_time_days, target_delivery_time_days
-            FROM {schema}.orders
-            LEFT JOIN first_payments USING (order_id)
+            FROM (SELECT greatest(order_id, order_id) AS order_id, * EXCEPT (order_id)
+                  FROM paid_orders)
             JOIN {schema}.order_items USING (order_id)""",
     }
 
@@ -74,8 +85,9 @@ def _model_views(schema: str, calendar: Calendar) -> dict[str, str]:
 def _kpi_views(schema: str) -> dict[str, str]:
     excluded = ", ".join(f"'{status}'" for status in EXCLUDED_STATUSES)
     sales = f"""(
-        SELECT order_id, customer_id, total_item_value, date(order_purchase_timestamp) AS full_date
-        FROM {schema}.fact_order_items WHERE order_status NOT IN ({excluded}))"""
+        SELECT order_id, customer_id, date(order_purchase_timestamp) AS full_date,
+               sum(total_item_value) AS total_item_value
+        FROM {schema}.fact_order_items WHERE order_status NOT IN ({excluded}) GROUP BY ALL)"""
     buyer = f"JOIN {schema}.dim_customer USING (customer_id)"
     day = f"JOIN {schema}.dim_date USING (full_date)"
     quarter = "year, quarter, year_quarter"

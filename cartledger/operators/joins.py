@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # A key with about this many rows is worth splitting. A sample that shows 100 of them finds it.
 HOT_KEY_ROWS = 100_000
 _SAMPLED_ROWS = 100
+# Below this size, a second shuffle of the summaries costs less than a job to look for hot keys.
+SAMPLED_FROM_BYTES = 64 * 2**20
+_LISTED_HOT_KEYS = 1000
+
+Join = Callable[..., DataFrame]
 
 
 def join_summary(
@@ -24,6 +31,30 @@ def join_summary(
     return rows.join(_rekeyed(summary, keys), keys, how)
 
 
+def apart_from_hot_keys(
+    rows: DataFrame, key: str, joins: Callable[[DataFrame, Join], DataFrame]
+) -> DataFrame:
+    """Apply `joins` with summaries on `key`, paying for `join_summary` only where a key is hot.
+
+    `joins` gets some of the rows and the function to join them with. For a large table a sample
+    finds the hot keys. That runs a job, which chooses the plan and has no effect on the result.
+    """
+    if int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()) < SAMPLED_FROM_BYTES:
+        return joins(rows, join_summary)
+    hot = [row[0] for row in _hot_keys(rows, key).take(_LISTED_HOT_KEYS + 1)]
+    if len(hot) > _LISTED_HOT_KEYS:
+        return joins(rows, join_summary)
+    if not hot:
+        return joins(rows, type(rows).join)
+    is_hot = F.col(key).isin(hot).eqNullSafe(True)
+
+    def join_hot(left: DataFrame, summary: DataFrame, *arguments: object) -> DataFrame:
+        return join_summary(left, summary.where(is_hot), *arguments)
+
+    ordinary = joins(rows.where(~is_hot), type(rows).join)
+    return ordinary.unionByName(joins(rows.where(is_hot), join_hot))
+
+
 def left_join_details(rows: DataFrame, details: DataFrame, key: str) -> DataFrame:
     """Left-join a table that may hold very many rows under one key.
 
@@ -32,12 +63,16 @@ def left_join_details(rows: DataFrame, details: DataFrame, key: str) -> DataFram
     sample runs a job. It chooses the plan and has no effect on the result.
     """
     keys = details.select(key).dropna()
-    sample = keys.sample(_SAMPLED_ROWS / HOT_KEY_ROWS, seed=0).groupBy(key).count()
-    if sample.where(F.col("count") >= _SAMPLED_ROWS).isEmpty():
+    if _hot_keys(keys, key).isEmpty():
         return rows.join(details, key, "left")
     unmatched = join_summary(rows, keys.distinct(), key, "left_anti")
     return _rekeyed(rows, [key]).join(details, key).unionByName(unmatched, allowMissingColumns=True)
 
 
+def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    sample = rows.select(key).dropna().sample(_SAMPLED_ROWS / HOT_KEY_ROWS, seed=0)
+    return sample.groupBy(key).count().where(F.col("count") >= _SAMPLED_ROWS)
+
+
 def _rekeyed(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.withColumns({key: F.greatest(key, key) for key in keys})

@@ -9,6 +9,7 @@ from cartledger.cleaning import tables
 from cartledger.cleaning.tables import CATEGORY, ZIP_PREFIX
 from cartledger.functions.conversions import nan_to_null
 from cartledger.marketplace import Marketplace
+from cartledger.model.dimensions import CALENDAR, Calendar
 from cartledger.model.facts import first_payments, with_calendar
 from cartledger.operators.reshape import long_form, stack, union_all
 from cartledger.quality import consistency, keys, profile, sketches
@@ -142,7 +143,7 @@ def spelling_variants(spark: SparkSession, source: str) -> DataFrame:
         "raw_orders": ("order_status",),
         "raw_order_payment": ("payment_type",),
         "raw_customers": ("customer_city", "customer_state"),
-        "raw_sellers": ("seller_state",),
+        "raw_sellers": ("seller_city", "seller_state"),
         "raw_products": (CATEGORY,),
     }
     return union_all(
@@ -189,11 +190,11 @@ def approx_frequent_values(spark: SparkSession, source: str) -> DataFrame:
 
 
 def approx_distinct_customers(
-    spark: SparkSession, source: str, target: str | None = None
+    spark: SparkSession, source: str, target: str | None = None, calendar: Calendar = CALENDAR
 ) -> DataFrame:
     """Distinct customers and orders by quarter, state, both or neither, from stored sketches."""
     by = ["year_quarter", "customer_state"]
-    purchases = with_calendar(Marketplace.read(spark, source).purchases)
+    purchases = with_calendar(Marketplace.read(spark, source).purchases, calendar)
     counted = {"approx_customers": PERSON, "approx_orders": "order_id"}
     warehouse = Warehouse(spark, target)
     with warehouse.release() as release:

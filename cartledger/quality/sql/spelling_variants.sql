@@ -5,6 +5,7 @@ FROM (SELECT 'order_status', order_status FROM raw_orders
       UNION ALL SELECT 'payment_type', payment_type FROM raw_order_payment
       UNION ALL SELECT 'customer_city', customer_city FROM raw_customers
       UNION ALL SELECT 'customer_state', customer_state FROM raw_customers
+      UNION ALL SELECT 'seller_city', seller_city FROM raw_sellers
       UNION ALL SELECT 'seller_state', seller_state FROM raw_sellers
       UNION ALL SELECT 'product_category_name', product_category_name FROM raw_products
      ) AS cells(column_name, value_text)

@@ -8,12 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartledger.analytics.queries import top_products_per_category
+from cartledger.cleaning.tables import ROW_CLEANERS
+from cartledger.dashboard.queries import filtered_monthly_measures
 from cartledger.kpis.queries import kpi_customer_retention_qoq, kpi_transaction_value_qoq
 from cartledger.marketplace import Marketplace
-from cartledger.model import facts
+from cartledger.model import facts, views
 from cartledger.operators import joins
 from cartledger.schemas import SOURCES
-from tests.support import physical_plan, settings
+from cartledger.sources.warehouse import Warehouse
+from tests.support import assert_same_table, physical_plan, settings, stated
 
 SKEW_AT_SMALL_SIZES = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -43,12 +46,53 @@ def test_top_products_are_cut_before_the_shuffle(spark, worked_source):
     assert "row_number(), 3, Partial" in plan
 
 
+def stored(market, target=None):
+    with Warehouse.for_sql(market.orders.sparkSession, target).release() as release:
+        names = ("customers", "orders", "order_items", "order_payment")
+        release.replace({name: ROW_CLEANERS[name](market.raw(name)) for name in names})
+    return release
+
+
+def fact_view(market):
+    release = stored(market)
+    views.publish_views(release.spark, release.namespace)
+    return release.spark.table(f"{release.namespace}.fact_order_items")
+
+
+def test_a_filter_on_the_year_opens_only_its_quarters(spark, messy_source, tmp_path):
+    stored(Marketplace.read(spark, messy_source), str(tmp_path))
+    others = [file for file in tmp_path.glob("orders/*/*/*.parquet") if "=2018" not in str(file)]
+    assert others
+    for file in others:
+        # Deliberately corrupted for the test, so that opening it would fail.
+        file.write_bytes(b"unreadable")
+    found = filtered_monthly_measures(spark, str(tmp_path))
+    assert_same_table(found, stated("filtered_monthly_measures", messy_source))
+
+
+def test_ordinary_line_totals_move_once(spark, worked_source, monkeypatch, many_partitions):
+    monkeypatch.setattr(joins, "SAMPLED_FROM_BYTES", 0)
+    plan = physical_plan(Marketplace.read(spark, worked_source).order_values())
+    assert plan.count("hashpartitioning(order_id") == 3
+
+
+def test_setting_hot_orders_apart_changes_no_result(spark, messy_source, monkeypatch):
+    for name, value in (("SAMPLED_FROM_BYTES", 0), ("HOT_KEY_ROWS", 2), ("_SAMPLED_ROWS", 2)):
+        monkeypatch.setattr(joins, name, value)
+    found = kpi_transaction_value_qoq(spark, messy_source)
+    assert "Union" in physical_plan(found)
+    assert_same_table(found, stated("kpi_transaction_value_qoq", messy_source))
+
+
 @pytest.mark.parametrize(
     ("table", "hot_column", "build"),
     [
         ("order_items", "order_id", lambda market: market.fact),
         ("orders", "order_id", lambda market: market.fact),
         ("order_payment", "order_id", lambda market: market.fact),
+        ("order_items", "order_id", fact_view),
+        ("orders", "order_id", fact_view),
+        ("order_payment", "order_id", fact_view),
         ("orders", "order_id", lambda market: market.sales),
         ("orders", "order_id", lambda market: market.purchases),
         ("orders", "customer_id", lambda market: market.sales),
@@ -62,6 +106,7 @@ def test_top_products_are_cut_before_the_shuffle(spark, worked_source):
 )
 def test_a_key_with_a_third_of_the_rows_is_split(spark, monkeypatch, table, hot_column, build):
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1000)
+    monkeypatch.setattr(joins, "SAMPLED_FROM_BYTES", 0)
 
     def raw(name):
         schema = SOURCES[f"raw_{name}"]
