@@ -1,21 +1,29 @@
-"""Each clean table, straight from a source folder."""
+"""Each clean table, straight from a source folder.
+
+The jobs with a `target` also store what they found there, as the table `<table>_report`.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartledger.cleaning import checks, tables
+from cartledger.cleaning.reports import store_report
 from cartledger.sources.tables import read_table
 
 
-def clean_customers(spark: SparkSession, source: str) -> DataFrame:
+def clean_customers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Customers with the leading zeros of their zip prefixes restored."""
-    return checks.checked_customers(read_table(spark, source, "raw_customers"))
+    rows, report = checks.checked_customers(read_table(spark, source, "raw_customers"))
+    store_report(report, target, "customers_report")
+    return rows
 
 
-def clean_geolocation(spark: SparkSession, source: str) -> DataFrame:
+def clean_geolocation(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """One position, city and state per zip prefix, so that addresses can be placed on a map."""
-    return checks.checked_geolocation(read_table(spark, source, "raw_geolocation"))
+    rows, report = checks.checked_geolocation(read_table(spark, source, "raw_geolocation"))
+    store_report(report, target, "geolocation_report")
+    return rows
 
 
 def clean_order_items(spark: SparkSession, source: str) -> DataFrame:
@@ -23,9 +31,11 @@ def clean_order_items(spark: SparkSession, source: str) -> DataFrame:
     return tables.clean_order_items(read_table(spark, source, "raw_order_items"))
 
 
-def clean_order_payments(spark: SparkSession, source: str) -> DataFrame:
+def clean_order_payments(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Payments with their values in whole cents."""
-    return checks.checked_payments(read_table(spark, source, "raw_order_payment"))
+    rows, report = checks.checked_payments(read_table(spark, source, "raw_order_payment"))
+    store_report(report, target, "order_payment_report")
+    return rows
 
 
 def clean_order_reviews(spark: SparkSession, source: str) -> DataFrame:
@@ -33,9 +43,11 @@ def clean_order_reviews(spark: SparkSession, source: str) -> DataFrame:
     return tables.clean_order_reviews(read_table(spark, source, "raw_order_reviews"))
 
 
-def clean_orders(spark: SparkSession, source: str) -> DataFrame:
+def clean_orders(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Orders with real times, the days taken and promised for delivery, and a late flag."""
-    return checks.checked_orders(read_table(spark, source, "raw_orders"))
+    rows, report = checks.checked_orders(read_table(spark, source, "raw_orders"))
+    store_report(report, target, "orders_report")
+    return rows
 
 
 def clean_category_translation(spark: SparkSession, source: str) -> DataFrame:
@@ -43,12 +55,14 @@ def clean_category_translation(spark: SparkSession, source: str) -> DataFrame:
     return tables.clean_translation(read_table(spark, source, "raw_category_name_translation"))
 
 
-def clean_products(spark: SparkSession, source: str) -> DataFrame:
+def clean_products(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Products with corrected headers, a category in every row and its English name."""
-    return checks.checked_products(
+    rows, report = checks.checked_products(
         read_table(spark, source, "raw_products"),
         read_table(spark, source, "raw_category_name_translation"),
     )
+    store_report(report, target, "products_report")
+    return rows
 
 
 def clean_sellers(spark: SparkSession, source: str) -> DataFrame:

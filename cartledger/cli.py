@@ -11,6 +11,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartledger.model.dimensions import CALENDAR, Calendar
 from cartledger.model.views import publish_views
 from cartledger.plans import load
 from cartledger.registry import jobs
@@ -21,7 +22,7 @@ from cartledger.sources.jdbc import Database
 from cartledger.sources.warehouse import Warehouse
 
 # The options of `run` that are passed on to the jobs that have a parameter of the same name.
-_JOB_OPTIONS = ("target", "namespace", "url", "properties", "cutoff", "where", "by", "names")
+_JOB_OPTIONS = "target namespace url properties calendar cutoff where by names".split()
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -42,6 +43,7 @@ def _parser() -> argparse.ArgumentParser:
     storing = argparse.ArgumentParser(add_help=False, parents=[result])
     storing.add_argument("--target", help="folder of the stored tables")
     storing.add_argument("--namespace", help="catalog namespace in which SQL clients find them")
+    storing.add_argument("--calendar", type=_calendar, help="years to report on, as 2016-2020")
     storing.add_argument("--url", help="JDBC URL of a database to load")
     storing.add_argument(
         "--properties", type=_properties, help="file of NAME=VALUE lines for the JDBC connection"
@@ -70,11 +72,15 @@ def _parser() -> argparse.ArgumentParser:
         default=[],
         help="NAME=TABLE, for a zip member that is not named <table>.csv",
     )
+    loading.add_argument(
+        "--infer", action="store_true", help="store any zipped CSV files raw, under inferred types"
+    )
     loading.set_defaults(command=_load)
 
     sql = commands.add_parser("sql", parents=[result], help=_sql.__doc__)
     sql.add_argument("target", help="target folder of a load")
     sql.add_argument("query")
+    sql.add_argument("--calendar", type=_calendar, help="years to report on, as 2016-2020")
     sql.set_defaults(command=_sql)
 
     tidy = commands.add_parser("tidy", parents=[session], help=_tidy.__doc__)
@@ -103,7 +109,13 @@ def _load(options: argparse.Namespace) -> None:
     """Clean exported files into a database, or into a target folder with the SQL views."""
     if bool(options.url) == bool(options.target):
         raise SystemExit("Give either --target or --url")
+    if options.infer and (options.url or options.format != "zip"):
+        raise SystemExit("--infer loads zip files into a --target")
     spark = _session(options)
+    if options.infer:
+        warehouse = Warehouse(spark, options.target, options.namespace)
+        _deliver(load.load_without_schema(read_zip_files(spark, options.path), warehouse), options)
+        return
     if options.format == "zip":
         members = MEMBER_TABLES | dict(options.member)
         raw = load.raw_from_archives(read_zip_files(spark, options.path), members)
@@ -115,7 +127,7 @@ def _load(options: argparse.Namespace) -> None:
     else:
         warehouse = Warehouse.for_sql(spark, options.target, options.namespace)
         audit = load.load_warehouse(raw, warehouse)
-        publish_views(spark, warehouse.namespace)
+        publish_views(spark, warehouse.namespace, options.calendar or CALENDAR)
     _deliver(audit, options)
 
 
@@ -125,9 +137,9 @@ def _sql(options: argparse.Namespace) -> None:
     release = Warehouse(spark, options.target).current()
     if not release.namespace:
         raise SystemExit(f"Nothing has been loaded into {options.target}")
-    if not spark.catalog.databaseExists(release.namespace):
+    if options.calendar or not spark.catalog.databaseExists(release.namespace):
         release.expose()
-        publish_views(spark, release.namespace)
+        publish_views(spark, release.namespace, options.calendar or CALENDAR)
     before = spark.catalog.currentDatabase()
     spark.catalog.setCurrentDatabase(release.namespace)
     try:
@@ -163,5 +175,10 @@ def _pair(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _calendar(text: str) -> Calendar:
+    first_year, last_year = text.split("-")
+    return Calendar(int(first_year), int(last_year))
+
+
 def _properties(path: str) -> dict[str, str]:
     return dict(_pair(line) for line in Path(path).read_text().splitlines() if line.strip())

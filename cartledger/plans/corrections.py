@@ -63,6 +63,9 @@ def restate(
     their_payments = payments.join(versions, "order_id", "left_semi")
     corrected = facts.fact_order_items(items, versions, their_payments, extra=VERSION)
     with warehouse.release() as release:
+        if release.tables[FACT].changed_in > release.tables[QUARTERLY_VALUE].changed_in:
+            # Another job has replaced the fact since these figures were counted.
+            release.replace({QUARTERLY_VALUE: _figures(release.read(FACT), calendar)})
         before = release.read(QUARTERLY_VALUE)
         touched = _merge(release, FACT, corrected)
         if touched:

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cartledger.cleaning.tables import ROW_CLEANERS
 from cartledger.marketplace import Marketplace
 from cartledger.model import views
-from cartledger.plans import corrections, load, refresh, star
+from cartledger.model.dimensions import CALENDAR, Calendar
+from cartledger.plans import corrections, load, reconciliation, refresh, star
 from cartledger.schemas import CLEAN
 from cartledger.sources.jdbc import Database
 from cartledger.sources.tables import read_raw_as_stored, read_table
@@ -28,6 +29,14 @@ def load_export_archives(
     return load.load_warehouse(raw, Warehouse.for_sql(spark, target, namespace))
 
 
+def load_archives_without_schema(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
+    """Store one raw table for each CSV file name in the archives, under its inferred types."""
+    archives = read_table(spark, source, "export_archives")
+    return load.load_without_schema(archives, Warehouse(spark, target))
+
+
 def clean_and_store_tables(
     spark: SparkSession, source: str, target: str | None = None, namespace: str | None = None
 ) -> DataFrame:
@@ -41,50 +50,102 @@ def load_tables_to_database(
     source: str,
     url: str | None = None,
     properties: Mapping[str, str] | None = None,
+    target: str | None = None,
 ) -> DataFrame:
-    """Replace the nine clean tables in the database at a JDBC `url`, and read them back.
+    """Replace the nine clean tables in the database at a JDBC `url`, and measure them there.
 
-    Without a URL, a session on one machine tries the load on a new embedded database.
+    Without a URL, a session on one machine tries the load on a new embedded database. The
+    report on cleaning goes to `target`.
     """
-    database = Database(url, properties or {}) if url else Database.embedded(spark)
-    return load.load_database(read_raw_as_stored(spark, source), database)
+    database = Database.at(spark, url, properties)
+    return load.load_database(read_raw_as_stored(spark, source), database, target)
 
 
 def build_star_schema(
-    spark: SparkSession, source: str, target: str | None = None, namespace: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    namespace: str | None = None,
+    calendar: Calendar = CALENDAR,
 ) -> DataFrame:
     """Store the fact and its three dimensions, and report how well they connect."""
     warehouse = Warehouse(spark, target, namespace)
-    return star.star_audit(star.store_star(Marketplace.read(spark, source), warehouse))
+    return star.star_audit(star.store_star(Marketplace.read(spark, source), warehouse, calendar))
 
 
 def publish_model_views(
-    spark: SparkSession, source: str, target: str | None = None, namespace: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    namespace: str | None = None,
+    calendar: Calendar = CALENDAR,
 ) -> DataFrame:
     """Store the four clean tables behind the model, and define its seven SQL views over them."""
     raw = Marketplace.read(spark, source).raw
     names = ("customers", "orders", "order_items", "order_payment")
     with Warehouse.for_sql(spark, target, namespace).release() as release:
         release.replace({name: ROW_CLEANERS[name](raw(name)) for name in names})
-    views.publish_views(spark, release.namespace)
+    views.publish_views(spark, release.namespace, calendar)
     return views.view_audit(spark, release.namespace)
 
 
 def refresh_dashboard_tables(
-    spark: SparkSession, source: str, target: str | None = None, namespace: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    namespace: str | None = None,
+    calendar: Calendar = CALENDAR,
 ) -> DataFrame:
     """Store the table behind each visual of the dashboard, and return the points to plot."""
     sales = Marketplace.read(spark, source).sales
-    dashboard = refresh.refresh_dashboard(sales, Warehouse(spark, target, namespace))
+    dashboard = refresh.refresh_dashboard(sales, Warehouse(spark, target, namespace), calendar)
     return refresh.plotted_points(dashboard)
 
 
 def archives_to_quarterly_kpis(
-    spark: SparkSession, source: str, target: str | None = None, namespace: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    namespace: str | None = None,
+    calendar: Calendar = CALENDAR,
 ) -> DataFrame:
     """Go from zipped exports through clean tables and the star schema to the four KPI tables."""
     raw = load.raw_from_archives(read_table(spark, source, "export_archives"))
-    return star.quarterly_summary(star.rebuild_all(raw, Warehouse(spark, target, namespace)))
+    kpis = star.rebuild_all(raw, Warehouse(spark, target, namespace), calendar)
+    return star.quarterly_summary(kpis)
+
+
+def publish_model_to_database(
+    spark: SparkSession,
+    source: str,
+    url: str | None = None,
+    properties: Mapping[str, str] | None = None,
+    calendar: Calendar = CALENDAR,
+) -> DataFrame:
+    """Replace the star, KPI and dashboard tables in the database at a JDBC `url`, and measure them.
+
+    Without a URL, a session on one machine tries this on a new embedded database.
+    """
+    database = Database.at(spark, url, properties)
+    return star.publish_model(Marketplace.read(spark, source), database, calendar)
+
+
+def change_calendar_years(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    calendar: Calendar = Calendar(first_year=2015, last_year=2024),
+) -> DataFrame:
+    """Move the stored calendar and quarterly KPIs to other years, and show what stays outside."""
+    return star.store_calendar(Marketplace.read(spark, source), Warehouse(spark, target), calendar)
+
+
+def reconcile_reported_revenue(
+    spark: SparkSession, source: str, target: str | None = None, calendar: Calendar = CALENDAR
+) -> DataFrame:
+    """Follow revenue from the exported lines to the dashboard; store the lines that drop out."""
+    market, warehouse = Marketplace.read(spark, source), Warehouse(spark, target)
+    return reconciliation.reconcile_revenue(market, warehouse, calendar)
 
 
 def upsert_order_updates(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -99,11 +160,11 @@ def upsert_order_updates(spark: SparkSession, source: str, target: str | None =
 
 
 def restate_quarterly_value(
-    spark: SparkSession, source: str, target: str | None = None
+    spark: SparkSession, source: str, target: str | None = None, calendar: Calendar = CALENDAR
 ) -> DataFrame:
     """Bring the stored fact and quarterly figures up to date with the feed; show what changed."""
     market, warehouse = Marketplace.read(spark, source), Warehouse(spark, target)
     if corrections.QUARTERLY_VALUE not in warehouse.current():
-        corrections.store_quarterly_value(market.fact, warehouse)
+        corrections.store_quarterly_value(market.fact, warehouse, calendar)
     updates = read_table(spark, source, "order_updates")
-    return corrections.restate(updates, market.items, market.payments, warehouse)
+    return corrections.restate(updates, market.items, market.payments, warehouse, calendar)

@@ -123,6 +123,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return staged
 
 
+def materialize_all(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """`materialize` several tables at the same time."""
+    spark = next(iter(tables.values())).sparkSession
+    return concurrently(spark, lambda name: materialize(tables[name]), tables)
+
+
 def discard(*staged: DataFrame) -> None:
     """Free the folders that `materialize` made for these tables, which must not be read again."""
     for rows in staged:

@@ -13,6 +13,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -29,7 +30,14 @@ AS_IF_LARGE = {
 
 def sample_folder(name: str = "sf0.01") -> str:
     """One of the sample source folders."""
-    return str(Path(os.environ["TEST_DATA_DIR"], name))
+    return str(named_folder("TEST_DATA_DIR") / name)
+
+
+def named_folder(variable: str) -> Path:
+    """The folder in an environment variable. Without it, the test that asks is skipped."""
+    if variable not in os.environ:
+        pytest.skip(f"{variable} is not set")
+    return Path(os.environ[variable])
 
 
 def source_table(name: str, rows: Iterable[Mapping | tuple]) -> pa.Table:

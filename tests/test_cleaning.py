@@ -1,15 +1,15 @@
 from __future__ import annotations
 
-import logging
 import math
 
 import pytest
 
-from cartledger.cleaning import checks, tables
+from cartledger.cleaning import checks, queries, tables
 from cartledger.cleaning.checks import CheckFailed
 from cartledger.schemas import CLEAN
 from cartledger.sources.tables import read_raw_as_stored
-from tests.support import frame, rows_of
+from cartledger.sources.warehouse import Warehouse
+from tests.support import frame, rows_of, write_source
 
 
 def test_lateness_compares_day_counts_and_is_unknown_until_delivery(spark):
@@ -22,7 +22,7 @@ def test_lateness_compares_day_counts_and_is_unknown_until_delivery(spark):
     assert figures == [(8, 8, False), (9, 8, True), (None, 8, None)]
 
 
-def test_geolocation_drops_copies_before_the_mean_and_takes_the_first_known_text(spark, caplog):
+def test_geolocation_drops_copies_before_the_mean_and_takes_the_first_known_text(spark):
     raw = [
         (9, "706", 7.0, math.nan, "a", "late"),
         (1, "706", 1.0, None, None, "early"),
@@ -31,10 +31,9 @@ def test_geolocation_drops_copies_before_the_mean_and_takes_the_first_known_text
         (6, None, 3.0, 3.0, "c", "x"),
         (7, None, 3.0, 3.0, "c", "x"),
     ]
-    with caplog.at_level(logging.INFO, "cartledger"):
-        clean = checks.checked_geolocation(frame(spark, "raw_geolocation", raw))
+    clean, report = checks.checked_geolocation(frame(spark, "raw_geolocation", raw))
     assert rows_of(clean) == [("00706", 4.0, None, "b", "early")]
-    assert "geolocation: 2 rows repeat an earlier row" in caplog.text
+    assert rows_of(report) == [("geolocation", "repeated_rows", None, 2)]
 
 
 def test_only_missing_review_text_is_filled(spark):
@@ -43,29 +42,45 @@ def test_only_missing_review_text_is_filled(spark):
     assert texts == [(9, "No title", "No comment"), (None, "", " ")]
 
 
-def test_a_category_in_use_may_not_be_translated_twice(spark, caplog):
+def test_a_category_in_use_may_not_be_translated_twice(spark):
     translation = frame(spark, "raw_category_name_translation", [("pc_gamer", "gaming")])
     with pytest.raises(CheckFailed, match="turns 1 products into 2"):
         checks.checked_products(frame(spark, "raw_products", [("p", "pc_gamer")]), translation)
 
     others = frame(spark, "raw_products", [("p", None), ("q", "toys")])
-    with caplog.at_level(logging.INFO, "cartledger"):
-        products = rows_of(checks.checked_products(others, translation))
+    products, report = map(rows_of, checks.checked_products(others, translation))
     assert [(row[1], row[-1]) for row in products] == [("Unknown", "Unknown"), ("toys", None)]
-    assert "missing from the translation file: ['Unknown', 'toys']" in caplog.text
-    assert "1 rows have no English category name" in caplog.text
+    assert report == [
+        ("products", "no_english_name", None, 1),
+        ("products", "untranslated_category", "Unknown", 1),
+        ("products", "untranslated_category", "toys", 1),
+    ]
+
+
+def test_a_report_is_stored_whole_and_can_be_found(spark, tmp_path, caplog):
+    source = write_source(tmp_path, raw_products=[(f"p{n}", f"c{n:02d}") for n in range(80)])
+    queries.clean_products(spark, source, str(tmp_path / "target"))
+    report = rows_of(Warehouse(spark, str(tmp_path / "target")).read("products_report"))
+    assert [row[2] for row in report] == [None, *(f"c{n:02d}" for n in range(80))]
+    queries.clean_products(spark, source)
+    assert "the table products_report is in file:" in caplog.text
 
 
-def test_a_repeated_key_fails_the_uniqueness_check(spark):
-    with pytest.raises(CheckFailed, match="seller_id"):
-        checks.require_unique(frame(spark, "raw_sellers", [("s", "1"), ("s", "2")]), "seller_id")
+def test_a_repeated_zip_prefix_stops_the_job(spark, monkeypatch):
+    collapse = tables.collapse_geolocation
+    monkeypatch.setattr(tables, "collapse_geolocation", lambda r: collapse(r).union(collapse(r)))
+    with pytest.raises(CheckFailed, match="geolocation_zip_code_prefix"):
+        checks.checked_geolocation(frame(spark, "raw_geolocation", [(1, "706")]))
 
 
-def test_all_tables_come_out_under_their_declared_types(spark, worked_source, caplog):
-    with caplog.at_level(logging.INFO, "cartledger"):
-        clean = checks.checked_tables(read_raw_as_stored(spark, worked_source))
+def test_all_tables_come_out_under_their_declared_types(spark, worked_source):
+    clean, report = checks.store_checked(read_raw_as_stored(spark, worked_source), dict)
     found = {name: rows.schema.simpleString() for name, rows in clean.items()}
     assert found == {name: schema.simpleString() for name, schema in CLEAN.items()}
-    assert "rows per order_status: {'delivered': 7, 'canceled': 1, 'shipped': 1}" in caplog.text
-    assert "rows per payment_type: {'voucher': 10}" in caplog.text
-    assert "customers: 0 rows repeat" in caplog.text
+    assert set(rows_of(report)) >= {
+        ("orders", "order_status", "delivered", 7),
+        ("orders", "order_status", "canceled", 1),
+        ("orders", "order_status", "shipped", 1),
+        ("order_payment", "payment_type", "voucher", 10),
+        ("customers", "repeated_rows", None, 0),
+    }

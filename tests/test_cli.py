@@ -31,6 +31,19 @@ def test_run_passes_options_on_and_writes_the_result(spark, worked_source, tmp_p
     assert rows_of(spark.read.parquet(output)) == [(1, 1), (3, 3)]
 
 
+def test_other_years_can_be_reported_on(spark, worked_source, tmp_path):
+    options = ["--calendar", "2021-2024", "--output", str(tmp_path / "result")]
+    main(["run", "kpi_transaction_value_qoq", worked_source, *options])
+    assert rows_of(spark.read.parquet(options[-1]).select("year_quarter")) == [("2021-Q1",)]
+
+
+def test_any_zip_is_loaded_under_inferred_types(spark, tmp_path):
+    (tmp_path / "any.zip").write_bytes(zipped({"stock.csv": "item,units\nnail,007\n"}))
+    options = ["--infer", "--target", str(tmp_path / "target"), "--namespace", "inferred"]
+    main(["load", "zip", str(tmp_path / "any.zip"), *options])
+    assert rows_of(spark.table("inferred.raw_stock")) == [("nail", 7)]
+
+
 def test_run_refuses_an_option_that_the_job_would_ignore(worked_source):
     with pytest.raises(SystemExit, match="does not take --target"):
         main(["run", "kpi_cards", worked_source, "--target", "anywhere"])

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import date
 from decimal import Decimal
 
 import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from cartledger.cleaning.checks import CheckFailed
+from cartledger.model.dimensions import Calendar
 from cartledger.model.views import CONTROL_TOTALS
 from cartledger.plans import load, queries
 from cartledger.plans.refresh import PLOTTED
@@ -19,7 +22,15 @@ from cartledger.sources import jdbc
 from cartledger.sources.tables import read_raw_as_stored
 from cartledger.sources.warehouse import Warehouse
 from tests import samples
-from tests.support import assert_same_table, frame, read_rows, rows_of, stated, write_source
+from tests.support import (
+    assert_same_table,
+    frame,
+    read_rows,
+    rows_of,
+    stated,
+    write_source,
+    zipped,
+)
 
 CLEANING_STATEMENTS = {name: f"clean_{name}" for name in CLEAN} | {
     "order_payment": "clean_order_payments",
@@ -71,6 +82,84 @@ def test_a_load_replaces_all_tables_or_none(spark, messy_source, worked_source,
     assert_same_table(warehouse.read("orders"), stated("clean_orders", worked_source))
 
 
+# Deliberately malformed amounts, made up for the test.
+@pytest.mark.parametrize(
+    ("job", "amount"),
+    [
+        ("load_export_archives", "12f"),
+        ("archives_to_quarterly_kpis", "3d"),
+        ("stream_load_archives", "0x1p3"),
+    ],
+)
+def test_java_number_syntax_stops_a_load(spark, zipped_source, tmp_path, job, amount):
+    bad = (99, "bad.zip", zipped({"order_items.csv": f"order_id,price\no,{amount}\n"}))
+    sound = read_rows(zipped_source, "export_archives")
+    source = write_source(tmp_path, export_archives=[*sound, bad])
+    with pytest.raises(PySparkException, match=f"price is not a valid double: {amount}"):
+        jobs()[job](spark, source, str(tmp_path / "target"))
+    assert not Warehouse(spark, str(tmp_path / "target")).current().tables
+
+
+def test_a_load_reads_each_raw_order_once(spark, worked_source, tmp_path):
+    raw, read = read_raw_as_stored(spark, worked_source), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    orders = raw["orders"].mapInArrow(counting, raw["orders"].schema)
+    load.load_warehouse(raw | {"orders": orders}, Warehouse(spark, str(tmp_path))).collect()
+    assert read.value == raw["orders"].count()
+
+
+def test_any_csv_files_are_stored_under_their_inferred_types(spark, tmp_path):
+    first = {"t.csv": "zip,x.y,name\n01234,-0.0,é😀\n1234,0,NA\n", "../bare.csv": "only"}
+    second = {"t.csv": "Name,zip,x.y\n 1,+7,2.5\n", "t.txt": "zip\nno\n", "none.csv": ""}
+    archives = [(1, "1.zip", zipped(first)), (2, "2.zip", zipped(second))]
+    source, target = write_source(tmp_path, export_archives=archives), str(tmp_path / "target")
+    queries.load_archives_without_schema(spark, source, target)
+    assert rows_of(queries.load_archives_without_schema(spark, source, target)) == [
+        ("../bare.csv", "only", "string", 0, 0, 0, None, None),
+        ("t.csv", "Name", "string", 3, 2, 1, None, 2),
+        ("t.csv", "name", "string", 3, 2, 1, None, 2),
+        ("t.csv", "x.y", "double", 3, 0, 2, 2.5, None),
+        ("t.csv", "zip", "bigint", 3, 0, 2, 2475.0, None),
+    ]
+    assert set(Warehouse(spark, target).current().tables) == {"raw_t", "raw_../bare"}
+
+
+def test_moving_the_calendar_keeps_every_cent_and_no_other_year(spark, messy_source, tmp_path):
+    wide = queries.change_calendar_years(spark, messy_source, str(tmp_path)).collect()
+    usual = queries.change_calendar_years(spark, messy_source, str(tmp_path), Calendar()).collect()
+    for name in Warehouse(spark, str(tmp_path)).current().tables:
+        assert_same_table(Warehouse(spark, str(tmp_path)).read(name), stated(name, messy_source))
+    stages = stated("reconcile_reported_revenue", messy_source).to_pylist()
+    [revenue] = [stage["revenue"] for stage in stages if stage["stage"] == "counted"]
+    for rows, days in ((wide, 3653), (usual, 1827)):
+        assert sum(row.total_transaction_value or 0 for row in rows) == revenue
+        assert sum(row.days for row in rows) == days
+    assert wide[-1].total_orders < usual[-1].total_orders
+
+
+def test_the_dropped_lines_account_for_what_each_stage_loses(spark, messy_source, tmp_path):
+    stages = queries.reconcile_reported_revenue(spark, messy_source, str(tmp_path)).collect()
+    dropped = Warehouse(spark, str(tmp_path)).read("dropped_lines").groupBy("stage")
+    found = {row[0]: row[1:] for row in dropped.agg(F.sum("worth"), F.count("*")).collect()}
+    assert set(found) == {"with_order", "counted", "in_calendar", "with_customer"}
+    assert all(found[row.stage][0] == row.revenue_lost for row in stages if row.stage in found)
+    assert found["counted"][1] == stages[2].line_count - stages[3].line_count
+
+
+def test_restating_after_a_star_rebuild_equals_a_fresh_run(
+    spark, worked_source, messy_source, tmp_path
+):
+    queries.restate_quarterly_value(spark, worked_source, str(tmp_path))
+    queries.build_star_schema(spark, messy_source, str(tmp_path))
+    restated = queries.restate_quarterly_value(spark, messy_source, str(tmp_path))
+    assert_same_table(restated, stated("restate_quarterly_value", messy_source))
+
+
 def test_reports_read_a_load_as_they_read_its_source(spark, messy_source, tmp_path):
     queries.clean_and_store_tables(spark, messy_source, str(tmp_path))
     reports = ("kpi_cards", "review_score_by_delay", "freight_by_distance", "join_row_count_checks")
@@ -110,7 +199,9 @@ def test_no_earlier_row_remains(spark, messy_source, worked_source, tmp_path, jo
 def test_views_show_the_rows_of_a_later_load(spark, worked_source, messy_source, tmp_path):
     queries.publish_model_views(spark, worked_source, str(tmp_path), "viewed")
     queries.publish_model_views(spark, worked_source, str(tmp_path), "viewed")
+    queries.build_star_schema(spark, worked_source, str(tmp_path))
     queries.clean_and_store_tables(spark, messy_source, str(tmp_path))
+    assert_same_table(spark.table(f"viewed.stored_{FACT}"), stated(FACT, worked_source))
     for name in CONTROL_TOTALS:
         assert_same_table(spark.sql(f"SELECT * FROM viewed.{name}"), stated(name, messy_source))
 
@@ -133,6 +224,31 @@ def test_tables_survive_the_database_unchanged(spark, worked_source, messy_sourc
     assert rows_of(audit) == sorted(expected)
 
 
+def control_amount(cell):
+    if isinstance(cell, date):
+        return cell.year * 10_000 + cell.month * 100 + cell.day
+    return len(cell) if isinstance(cell, str) else cell
+
+
+def test_the_model_arrives_in_the_database_intact(spark, messy_source):
+    database = jdbc.Database.embedded(spark)
+    database.replace("unrelated", spark.range(3))
+    database.replace("dim_date", spark.range(3))
+    audit = rows_of(queries.publish_model_to_database(spark, messy_source, database.url))
+
+    expected = []
+    for name in {*DIMENSION_KEYS, *CONTROL_TOTALS, *PLOTTED}:
+        table = stated(name, messy_source)
+        held = spark.read.option("preferTimestampNTZ", True).jdbc(database.url, name)
+        assert_same_table(held, table)
+        for label, column in zip(table.column_names, table.columns):
+            cells = known(column, int | Decimal | str | date)
+            amount = sum(map(control_amount, cells)) if cells else None
+            expected.append((name, label, len(column), len(column) - column.null_count, amount))
+    assert audit == sorted(expected)
+    assert spark.read.jdbc(database.url, "unrelated").count() == 3
+
+
 def test_the_database_keeps_text_of_any_length(spark):
     reviews = frame(spark, "raw_order_reviews", [{"review_comment_message": "é😀" * 40_000}])
     assert_same_table(jdbc.Database.embedded(spark).replace("reviews", reviews), reviews)
