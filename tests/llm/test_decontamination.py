@@ -57,7 +57,7 @@ def test_agrees_with_brute_force_on_a_tiny_vocabulary(spark, rule, block_bytes):
         return "".join(chance.choice(["a ", "A, ", "é\n", "a-"]) for _ in range(size))
 
     items = [(n, babble(size)) for n, size in enumerate([6, 7, 9, 12, 13, 14, 20, 30], start=7)]
-    items += [(1, "É"), (2, "x é a"), (3, None), (4, "?!"), (None, babble(8)), items[1], (8, "zz")]
+    items += [(1, "É"), (2, "x é a"), (3, None), (4, "?"), (None, babble(8)), items[1], (8, "z")]
     texts = [babble(chance.randrange(90)) for _ in range(40)]
     texts += [text for _, text in items] + ["x é", "a", "b x é a"]
     given = documents(spark, enumerate(texts))

@@ -105,7 +105,7 @@ def test_leaves_under_matching_branches_are_never_compared(spark):
 
 def test_odd_rows(spark):
     odd = [(None, b"x"), (1, None), (2, b""), (3, b"tie"), (3, b"tie"), (3, b"y" * 3_000_000)]
-    rows = [(replica, None, *row) for replica in (None, "b") for row in odd[:: 1 if replica else -1]]
+    rows = [("b", None, *row) for row in odd] + [(None, None, *row) for row in reversed(odd)]
     report = audit_replicas(with_clashes(table(spark, RECORDS, rows), "digest", "node"), ["", "b"])
     found = report.select("replica", "archive", "finding").collect()
     assert sorted(found) == [("", "", "intact"), ("b", "", "intact")]
@@ -113,4 +113,5 @@ def test_odd_rows(spark):
 
 def test_empty_tables(spark, tmp_path):
     write_archives(table(spark, PAGES, []), str(tmp_path / "none"), DATE)
-    assert audit_replicas(read_replicas(spark, {"a": str(tmp_path / "none")}), ["a"]).collect() == []
+    records = read_replicas(spark, {"a": str(tmp_path / "none")})
+    assert audit_replicas(records, ["a"]).collect() == []

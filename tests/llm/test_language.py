@@ -68,7 +68,8 @@ def test_texts_without_letters_or_in_no_known_language_are_rejected(spark, model
 
 def test_empty_tables(spark, model):
     assert with_language(documents(spark, []), model).collect() == []
-    untaught, given = train_language_model(documents(spark, [])), documents(spark, [(1, "a"), (2, "")])
+    untaught = train_language_model(documents(spark, []))
+    given = documents(spark, [(1, "a"), (2, "")])
     assert {row.language for row in with_language(given, untaught).collect()} == {("und", 0.0)}
     assert [row.doc_id for row in keep_identified(given, untaught).collect()] == [1]
 

@@ -34,7 +34,8 @@ def test_extra_copies_follow_the_fraction_and_not_the_partitioning(spark):
     given = documents(spark, sized({"big": 60_000, "small": 20_000, "unwanted": 20_000}))
     weights = named_weights({"big": 1, "small": 1, "absent": 5})
     mixed = Counter(mix_sources(given, weights).select("source", "doc_id").collect())
-    assert mixed == Counter(mix_sources(given.repartition(7), weights)["source", "doc_id"].collect())
+    again = mix_sources(given.repartition(7), weights)
+    assert mixed == Counter(again.select("source", "doc_id").collect())
     for source, possible in (("big", {1}), ("small", {2, 3})):
         copies = [count for (name, _), count in mixed.items() if name == source]
         assert set(copies) == possible

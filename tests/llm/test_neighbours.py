@@ -54,7 +54,7 @@ def test_probes_come_in_order_of_distance_from_the_expected_place():
 def test_clusters_of_unequal_lengths_with_a_third_of_copies(spark, many_partitions):
     chance = np.random.default_rng(1)
     centres = chance.normal(size=(12, 16))[chance.integers(12, size=1500)]
-    vectors = (centres + 0.4 * chance.normal(size=centres.shape)) * chance.uniform(0.2, 3, (1500, 1))
+    vectors = chance.normal(centres, 0.4) * chance.uniform(0.2, 3, (1500, 1))
     vectors[::3] = 2 * vectors[1]
     rows = table(spark, COLUMNS, enumerate(vectors.tolist()))
     result = nearest_neighbours(rows, rows.where("vec_id % 5 = 0"), Search(k=10, cell_rows=40))

@@ -11,7 +11,8 @@ ITEM = prose("item", 30)
 
 
 def write_benchmark(spark, folder):
-    table(spark, "item_id long, text string", [(1, ITEM)]).write.parquet(f"{folder}/benchmark.parquet")
+    items = table(spark, "item_id long, text string", [(1, ITEM)])
+    items.write.parquet(f"{folder}/benchmark.parquet")
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):

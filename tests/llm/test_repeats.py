@@ -15,7 +15,7 @@ from cartledger.llm.repeats import remove_repeats
 from tests.llm.corpus import assert_passed_through, documents, edited, odd_rows, prose, with_clashes
 from tests.support import read_rows, rows_of, sample_folder
 
-REPETITIVE = st.lists(st.text("ab", min_size=1, max_size=60).map(str.encode), min_size=1, max_size=9)
+REPETITIVE = st.lists(st.text("ab", min_size=1, max_size=60).map(str.encode), min_size=1)
 
 
 def brute_force(texts, length):

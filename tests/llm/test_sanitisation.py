@@ -47,7 +47,7 @@ def found_in(spark, texts):
 
 
 def test_identifiers_agree_with_the_plain_patterns_on_random_fragments(spark):
-    fragments = ["a", "@", ".", "b.c", "+", "1", "25", "256", "0", " ", "-", "é", "😀", "(", "_", "\n"]
+    fragments = [*"a@.+10 -é😀(_\n", "b.c", "25", "256"]
     fragments += ["4111 1111 1111 1111", "+1 (555) 010-9999", "10.0.0.1", "x@y.z", "0000000000007"]
     chance = random.Random(3)
     texts = ["".join(chance.choices(fragments, k=chance.randrange(30))) for _ in range(1500)]
@@ -56,7 +56,8 @@ def test_identifiers_agree_with_the_plain_patterns_on_random_fragments(spark):
 
 
 def test_long_runs_and_many_identifiers_stay_cheap(spark):
-    texts = ["a" * 500_000 + " @", "1" * 500_000 + ".2", "x@y" + ".z" * 100_000, "é a@b.c" * 20_000]
+    texts = ["a" * 500_000 + " @", "1" * 500_000 + ".2", "x@y" + ".z" * 100_000]
+    texts.append("é a@b.c" * 20_000)
     letters, number, dotted, many = found_in(spark, texts)
     assert (letters, number, dotted) == ([], [], [("email", 0, 200_003)])
     assert many == [("email", 7 * n + 2, 7 * n + 7) for n in range(20_000)]

@@ -26,7 +26,8 @@ def test_only_oversized_buckets_split(spark, many_partitions):
     entries = [(f"{row.hash % 2**64:064b}", len((row.text or "").encode())) for row in rows]
     expected = split_by_hand(entries, 700)
     assert len(rows) == given.count()
-    assert [(row.shard_prefix, row.shard_bytes) for row in rows] == [expected[b] for b, _ in entries]
+    found = [(row.shard_prefix, row.shard_bytes) for row in rows]
+    assert found == [expected[bits] for bits, _ in entries]
     assert all(row.shard == int(f"1{row.shard_prefix}", 2) for row in rows)
     assert {row.doc_id for row in rows if row.shard_bytes > 700} >= {9004, 9005}
     assert_passed_through(sharded, given, ["shard", "shard_prefix", "shard_bytes"])

@@ -60,7 +60,8 @@ def test_links_connect_what_all_close_pairs_would(spark, distance, bucket_size):
     chance, prints = random.Random(2), set()
     for centre in (0, -1, chance.getrandbits(63)):
         for _ in range(250):
-            prints.add(centre ^ sum(1 << 2 * bit for bit in chance.sample(range(30), chance.randrange(7))))
+            flipped = chance.sample(range(30), chance.randrange(7))
+            prints.add(centre ^ sum(1 << 2 * bit for bit in flipped))
     given = table(spark, "fingerprint long", [(value,) for value in prints])
     links = close_links(given, distance, bucket_size).collect()
     assert groups_of(prints, links) == groups_of(prints, all_close_pairs(prints, distance))
@@ -72,7 +73,8 @@ def test_groups_and_survivors_among_copies_and_odd_rows(spark, many_partitions):
     rows = [*enumerate(texts + [edited(original, n) for n in range(30)]), *odd_rows()]
     given = with_clashes(documents(spark, rows), "fingerprint", "copy", "root")
     expected = brute_force(rows)
-    found = [(n, value % 2**64, least) for n, value, least in near_duplicate_groups(given).collect()]
+    groups = near_duplicate_groups(given).collect()
+    found = [(n, value % 2**64, least) for n, value, least in groups]
     assert sorted(found, key=str) == sorted(expected, key=str)
 
     kept = drop_near_duplicates(given)

@@ -29,10 +29,11 @@ def test_matches_know_their_code_points_and_bytes(spark):
 
 
 def test_touching_and_nested_spans_merge(spark):
-    spans = [{"start": a, "end": b} for a, b in [(9, 12), (0, 5), (1, 2), (5, 6), (8, 10), (20, 21)]]
+    spans = [(9, 12), (0, 5), (1, 2), (5, 6), (8, 10), (20, 21)]
     runs = merged(F.col("spans"))
     given = table(spark, "spans array<struct<start: int, end: int>>", [(spans,), ([],)])
-    assert given.select(runs, covered(runs)).collect() == [([(0, 6), (8, 12), (20, 21)], 11), ([], 0)]
+    found = given.select(runs, covered(runs)).collect()
+    assert found == [([(0, 6), (8, 12), (20, 21)], 11), ([], 0)]
 
 
 def test_splicing_skips_a_range_inside_another(spark):

@@ -1,9 +1,7 @@
 from __future__ import annotations
 
-import os
 import zlib
 from itertools import accumulate
-from pathlib import Path
 
 import numpy as np
 import pytest
@@ -16,14 +14,14 @@ from cartledger.llm.patched_blocks import decode, encode
 from cartledger.llm.token_files import read_token_files, write_token_files
 from cartledger.llm.tokenising import Encoder
 from tests.llm.corpus import documents, odd_rows, prose, with_clashes
-from tests.support import read_rows, rows_of, sample_folder
+from tests.support import named_folder, read_rows, rows_of, sample_folder
 
 FRAGMENTS = [" ", "  ", "\n", "\r", "\t", "\xa0", " ", "a", "The", "s", "ll", "'", "é", "😀"]
 FRAGMENTS += ["7", ".", "<|", "<|endoftext|>", "\0", "\x1c"]
 
 
 def tokenizer_file(name="byte_bpe_50k.json"):
-    return Path(os.environ["TOKENIZER_DIR"], name)
+    return named_folder("TOKENIZER_DIR") / name
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
