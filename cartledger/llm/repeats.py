@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from cartledger.llm.prefix_free import TRIGGER_BYTES, Parse, suffix_order
-from cartledger.llm.rows import identity, look_up, whole_text
+from cartledger.llm.rows import identity, look_up, one_row_each, whole_text
 from cartledger.llm.spans import let, merged, spliced
 from cartledger.llm.texts import chunks, ranges
 from cartledger.operators.joins import join_summary
@@ -128,10 +128,8 @@ def _collapse_ties(stretches: DataFrame, length: int) -> tuple[DataFrame, DataFr
 def _with_excerpts(stretches: DataFrame, texts: DataFrame, length: int) -> DataFrame:
     """Add the bytes that each stretch's strings cover, meeting every text only once."""
     fields = F.struct(*stretches.drop("document").columns)
-    wanted = stretches.groupBy("document").agg(F.collect_list(fields).alias("wanted"))
-    # A repeated row would supply its excerpts again, and all its stretches are ties anyway.
-    repeated = texts.groupBy("document").count().where("count > 1")
-    wanted = materialize(wanted.join(repeated, "document", "left_anti"))
+    wanted = materialize(stretches.groupBy("document").agg(F.collect_list(fields).alias("wanted")))
+    holders = one_row_each(texts.join(wanted, "document"), "document")
 
     def cut_from(text: Column) -> Column:
         return F.transform(
@@ -141,7 +139,7 @@ def _with_excerpts(stretches: DataFrame, texts: DataFrame, length: int) -> DataF
             ),
         )
 
-    return texts.join(wanted, "document").select("document", F.inline(let(F.col("text"), cut_from)))
+    return holders.select("document", F.inline(let(F.col("text"), cut_from)))
 
 
 def _cut(stretches: DataFrame, grain: int, length: int) -> DataFrame:

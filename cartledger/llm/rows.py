@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -29,6 +29,13 @@ def spare_name(table: DataFrame, wanted: str) -> str:
     return wanted
 
 
+def one_row_each(table: DataFrame, key: str) -> DataFrame:
+    """Any one row for each value of `key`. Every task drops its own surplus before the shuffle."""
+    name = spare_name(table, "copy")
+    copy = F.row_number().over(Window.partitionBy(key).orderBy(key))
+    return table.withColumn(name, copy).where(F.col(name) == 1).drop(name)
+
+
 def look_up(table: DataFrame, key: Column, findings: DataFrame, output: str) -> DataFrame:
     """Add the `value` that `findings` holds under each row's `key`, or null, as column `output`.
 

@@ -18,11 +18,11 @@ from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from cartledger.llm.rows import identity, look_up, spare_name
+from cartledger.llm.rows import identity, look_up, one_row_each, spare_name
 from cartledger.llm.texts import Words, bounds_of, chunks, owners, ranges, word_folding
 from cartledger.operators.components import connected_components, unite
 from cartledger.operators.joins import join_summary
@@ -84,10 +84,8 @@ def drop_near_duplicates(
     key = spare_name(documents, "document")
     grouped = _grouped(documents, shingle_words, max_distance)
     kept = materialize(grouped.where("document = first").select(F.col("document").alias(key)))
-    copy = F.row_number().over(Window.partitionBy(key).orderBy("doc_id"))
-    rank = spare_name(documents, "copy")
-    single = documents.withColumn(key, identity()).withColumn(rank, copy).where(F.col(rank) == 1)
-    return single.join(kept, key, "left_semi").drop(key, rank)
+    single = one_row_each(documents.withColumn(key, identity()), key)
+    return single.join(kept, key, "left_semi").drop(key)
 
 
 def close_links(

@@ -74,7 +74,7 @@ def test_near_copies_periods_crowded_passages_and_odd_rows(spark):
         shared = prose(size, 90, "north")[:size]
         texts += [f"<{shared}>", f"[{shared}]"]
     halves = prose("halves", 100, "north")
-    texts += [halves[:350], halves[350:], halves]
+    texts += [halves[:350], halves[350:], halves, prose("twice", 90)[7:440]]
     given = with_clashes(documents(spark, [*enumerate(texts), *odd_rows()]), "start", "spans")
     result = remove_repeats(given, bucket_size=8)
     assert_as_brute_force(result, 400)
