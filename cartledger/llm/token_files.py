@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartledger.llm import patched_blocks
+from cartledger.llm.rows import whole_text
 from cartledger.llm.texts import bounds_of, chunks, lists, pieces
 from cartledger.llm.tokenising import Encoder
 from cartledger.session import share_with_tasks
@@ -48,8 +49,8 @@ def write_token_files(
     `tokenizer_file` is a `tokenizers` JSON file that only the submitting machine needs.
 
     A null or empty text is just the end id. Null ids come first, and rows with equal ids are all
-    stored, in order of their text. An empty table gives files without documents. Other columns are
-    ignored.
+    stored, in order of their text's CRC-32. An empty table gives files without documents. Other
+    columns are ignored.
     """
     spark = documents.sparkSession
     encoder = share_with_tasks(spark, Encoder(Path(tokenizer_file).read_text("utf-8")))
@@ -75,8 +76,10 @@ def write_token_files(
                 )
                 start += len(ids)
 
-    texts = documents.select(F.col("doc_id").cast("long"), "text")
-    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    order = ["doc_id", "checksum"]
+    checksum = F.crc32(whole_text()).alias("checksum")
+    texts = documents.select(F.col("doc_id").cast("long"), checksum, "text")
+    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order, "text")
     segments = ordered.mapInArrow(pack, _SEGMENT).withColumn("part", F.spark_partition_id())
     segments.write.options(**_FILE_OPTIONS).parquet(f"{folder}/segments")
 

@@ -73,7 +73,8 @@ def test_files_round_trip_in_id_order_and_by_range(spark, tmp_path, many_partiti
     rows = [(n * 37 % 101 - 20, prose(n, n)) for n in range(101)] + odd_rows()
     folder = str(tmp_path / "tokens")
     write_token_files(with_clashes(documents(spark, rows), "part"), folder, tokenizer_file(), 2)
-    expected = plain_stream(sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1] or "")))
+    rows.sort(key=lambda r: (r[0] is not None, r[0] or 0, zlib.crc32((r[1] or "").encode())))
+    expected = plain_stream(rows)
     assert read_token_files(spark, folder).orderBy("start").collect() == expected
     in_range = [row for row in expected if row[0] is not None and -20 <= row[0] <= 30]
     assert sorted(read_token_files(spark, folder, (-20, 30)).collect()) == in_range
