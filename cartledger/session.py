@@ -17,8 +17,6 @@ from weakref import WeakKeyDictionary
 from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from cartledger.sources.folders import Folder
-
 Key = TypeVar("Key")
 Result = TypeVar("Result")
 
@@ -132,7 +130,9 @@ def materialize_all(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 def discard(*staged: DataFrame) -> None:
     """Free the folders that `materialize` made for these tables, which must not be read again."""
     for rows in staged:
-        Folder(rows.sparkSession, _staged_folders.pop(rows)).remove()
+        spark = rows.sparkSession
+        folder = spark._jvm.org.apache.hadoop.fs.Path(_staged_folders.pop(rows))
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def concurrently(

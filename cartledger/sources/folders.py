@@ -29,9 +29,6 @@ class Folder:
         entries = self._files.listStatus(self._path(self / name))
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def remove(self) -> None:
-        self._files.delete(self._path(self.uri), True)
-
     def read_text(self, name: str) -> str:
         with closing(self._files.open(self._path(self / name))) as stream:
             return bytes(stream.readAllBytes()).decode()
