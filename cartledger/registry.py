@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -25,9 +26,13 @@ AREAS = (
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job. Each takes a session and a source folder, and returns a DataFrame."""
     modules = [import_module(f"cartledger.{area}.queries") for area in AREAS]
+    return {name: job for module in modules for name, job in jobs_of(module).items()}
+
+
+def jobs_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that a module defines."""
     return {
         name: function
-        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
