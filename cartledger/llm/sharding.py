@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from cartledger.llm.rows import look_up, spare_name
 from cartledger.operators.joins import join_summary
+from cartledger.operators.ordered import SlicedWindow, running_sum
+from cartledger.operators.reshape import union_all
 from cartledger.session import discard, materialize
 
 SHARD_BYTES = 32 << 20
@@ -38,24 +40,30 @@ def assign_shards(
     The hash is that of `keys`, and `size` defaults to the bytes of `text`. A shard's number is
     its prefix after a leading one, so it does not depend on the other shards.
 
-    Null keys hash like any others and a null size is zero. No bit can divide one very long row, or
-    rows that are equal in all keys: if they exceed the limit, they get a shard to themselves, and
-    only then is `shard_bytes` above `max_bytes`. An empty table gives no rows. Other columns are
-    kept, except that those named like the three new ones are replaced.
+    Null keys hash like any others and a null size is zero. Rows that are equal in all keys stay
+    together, unless they would overfill a shard: then they are numbered and hashed apart. Only a
+    single row above the limit makes a larger shard, which it has to itself. An empty table gives no
+    rows. Other columns are kept, except that those named like the three new ones are replaced.
     """
     if max_bytes < 1:
         raise ValueError("max_bytes must be positive")
-    row_hash = F.shiftrightunsigned(F.xxhash64(*keys), 64 - _HASH_BITS)
+    row_hash = spare_name(rows, "hash")
     row_bytes = F.coalesce(F.octet_length("text") if size is None else size, F.lit(0)).cast("long")
-    entries = materialize(rows.select(row_hash.alias("hash"), row_bytes.alias("bytes")))
-    pages = _directory(entries, max_bytes)
-    discard(entries)
+    rows = rows.withColumn(row_hash, _hash(*keys))
+    pages = _directory(rows.select(row_hash, row_bytes), max_bytes)
+    buckets = union_all(pages.values()).select("value.*")
+    repeated = buckets.where((F.col("bytes") > max_bytes) & (F.col("rows") > 1))
+    if not repeated.isEmpty():
+        rows = _hashed_apart(rows, materialize(repeated.select(F.col("low").alias(row_hash))))
+        discard(*pages.values())
+        pages = _directory(rows.select(row_hash, row_bytes), max_bytes)
 
     names = [spare_name(rows, f"page_{depth}") for depth in pages]
     for name, (depth, page) in zip(names, pages.items()):
+        slots = page.withColumn("value", F.col("value").dropFields("rows", "low"))
         if page.count() <= _BROADCAST_SLOTS:
-            page = F.broadcast(page)
-        rows = look_up(rows, _prefix(row_hash, depth), page, name)
+            slots = F.broadcast(slots)
+        rows = look_up(rows, _prefix(row_hash, depth), slots, name)
     bucket = F.coalesce(*names)
     return rows.withColumns(
         {
@@ -63,7 +71,7 @@ def assign_shards(
             "shard_prefix": F.substring(F.bin(bucket.shard), 2, _HASH_BITS),
             "shard_bytes": bucket.bytes,
         }
-    ).drop(*names)
+    ).drop(row_hash, *names)
 
 
 def grouped_by_shard(sharded: DataFrame, order: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -76,8 +84,21 @@ def write_shards(sharded: DataFrame, folder: str, file_format: str = "parquet")
     grouped_by_shard(sharded).write.partitionBy("shard").format(file_format).save(folder)
 
 
-def _directory(entries: DataFrame, max_bytes: int) -> dict[int, DataFrame]:
+def _hashed_apart(rows: DataFrame, hashes: DataFrame) -> DataFrame:
+    """Mix into each of the given hashes the row's number among those that have it."""
+    [row_hash], place = hashes.columns, spare_name(rows, "place")
+    copies = rows.join(hashes, row_hash, "left_semi")
+    copies = materialize(copies.withColumn(place, F.monotonically_increasing_id()))
+    window = SlicedWindow([row_hash], [place])
+    numbered = window.apply(window.slice(copies[row_hash, place]), number=running_sum(F.lit(1)))
+    fresh = materialize(numbered.select(place, _hash(row_hash, "number")).toDF("key", "value"))
+    others = rows.join(hashes.toDF(place), F.col(row_hash) == F.col(place), "left_anti")
+    return others.unionByName(look_up(copies, F.col(place), fresh, row_hash).drop(place))
+
+
+def _directory(hashes_and_sizes: DataFrame, max_bytes: int) -> dict[int, DataFrame]:
     """The directory's pages, by the number of hash bits that index each."""
+    entries = staged = materialize(hashes_and_sizes.toDF("hash", "bytes"))
     total = entries.agg(F.sum("bytes")).first()[0] or 0
     # Slots a quarter to half full on average leave few, if any, for a second page.
     shallowest, depth = 0, (total // max_bytes).bit_length() + 1
@@ -87,28 +108,37 @@ def _directory(entries: DataFrame, max_bytes: int) -> dict[int, DataFrame]:
         pages[depth] = materialize(_page(entries, shallowest, depth, max_bytes))
         overfull = pages[depth].where(F.col("value").isNull())
         if overfull.isEmpty():
+            discard(staged)
             return pages
-        entries = entries.join(overfull, _prefix(F.col("hash"), depth) == F.col("key"), "left_semi")
+        entries = entries.join(overfull, _prefix("hash", depth) == F.col("key"), "left_semi")
         shallowest, depth = depth + 1, depth + _BITS_PER_FURTHER_PAGE
 
 
 def _page(entries: DataFrame, shallowest: int, depth: int, max_bytes: int) -> DataFrame:
     """Each used slot (`key`) with the shallowest bucket above it that need not split (`value`)."""
-    slots = entries.groupBy(_prefix(F.col("hash"), depth).alias("key")).agg(
-        F.sum("bytes").alias("bytes"), F.min("hash").alias("low"), F.max("hash").alias("high")
+    slots = entries.groupBy(_prefix("hash", depth).alias("key")).agg(
+        F.sum("bytes").alias("bytes"),
+        F.count("*").alias("rows"),
+        F.min("hash").alias("low"),
+        F.max("hash").alias("high"),
     )
     numbered = F.col("key") + (1 << depth)
     above = [F.shiftright(numbered, depth - bits) for bits in range(shallowest, depth + 1)]
     paths = slots.withColumn("shard", F.explode(F.array(*above)))
     final = (
         paths.groupBy("shard")
-        .agg(F.sum("bytes").alias("bytes"), (F.min("low") == F.max("high")).alias("indivisible"))
-        .where((F.col("bytes") <= max_bytes) | F.col("indivisible"))
-        .select("shard", F.struct("shard", "bytes").alias("value"))
+        .agg(F.sum("bytes"), F.sum("rows"), F.min("low"), F.max("high"))
+        .toDF("shard", "bytes", "rows", "low", "high")
+        .where((F.col("bytes") <= max_bytes) | (F.col("low") == F.col("high")))
+        .select("shard", F.struct("shard", "bytes", "rows", "low").alias("value"))
     )
     reached = join_summary(paths.select("key", "shard"), final, "shard", "left")
     return reached.groupBy("key").agg(F.min("value").alias("value"))
 
 
-def _prefix(row_hash: Column, bits: int) -> Column:
+def _hash(*columns: str) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(*columns), 64 - _HASH_BITS)
+
+
+def _prefix(row_hash: str, bits: int) -> Column:
     return F.shiftright(row_hash, _HASH_BITS - bits)

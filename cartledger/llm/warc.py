@@ -33,9 +33,12 @@ def write_archives(
 ) -> None:
     """Store `page_id`, `url` and `html` as response records, in files of bounded size.
 
-    `captured_at` is the WARC date, such as `2024-05-01T00:00:00Z`. Null HTML is empty, a null URL
-    is `about:blank`, and line breaks in a URL are escaped. Ids may be null and rows may repeat. A
-    page above the limit has a file to itself. No pages give no files; other columns are ignored.
+    `captured_at` is the WARC date, such as `2024-05-01T00:00:00Z`. Each file lies in a folder
+    `shard=<number>`, under the name that Spark gives a text file.
+
+    Null HTML is empty, a null URL is `about:blank`, and line breaks in a URL are escaped. Ids may
+    be null and rows may repeat. A page above the limit has a file to itself. No pages give no
+    files, and other columns are ignored.
     """
     url = F.replace(F.replace("url", F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
     pages = pages.select(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from cartledger.llm import queries
 from cartledger.llm.sharding import assign_shards, write_shards
 from tests.llm.corpus import assert_passed_through, documents, odd_rows, prose, with_clashes
-from tests.support import physical_plan, sample_folder
+from tests.support import assert_same_table, physical_plan, sample_folder
 
 ROWS = [(n, prose(n, 1 + n * n % 97)) for n in range(300)]
 
@@ -20,7 +20,7 @@ def split_by_hand(entries, limit, prefix=""):
 
 
 def test_only_oversized_buckets_split(spark, many_partitions):
-    given = with_clashes(documents(spark, ROWS + odd_rows()), "hash", "page_13")
+    given = with_clashes(documents(spark, {*ROWS, *odd_rows()}), "hash", "page_13")
     sharded = assign_shards(given, 700)
     rows = sharded.withColumn("hash", F.xxhash64("doc_id", "text")).collect()
     entries = [(f"{row.hash % 2**64:064b}", len((row.text or "").encode())) for row in rows]
@@ -29,11 +29,20 @@ def test_only_oversized_buckets_split(spark, many_partitions):
     found = [(row.shard_prefix, row.shard_bytes) for row in rows]
     assert found == [expected[bits] for bits, _ in entries]
     assert all(row.shard == int(f"1{row.shard_prefix}", 2) for row in rows)
-    assert {row.doc_id for row in rows if row.shard_bytes > 700} >= {9004, 9005}
+    assert {row.doc_id for row in rows if row.shard_bytes > 5000} == {9004}
     assert_passed_through(sharded, given, ["shard", "shard_prefix", "shard_bytes"])
     assert "Python" not in physical_plan(sharded)
 
 
+def test_a_row_repeated_too_often_for_one_shard_is_spread_alike_on_every_run(spark):
+    given = with_clashes(documents(spark, ROWS + ROWS[5:6] * 150), "hash", "place", "number")
+    sharded = assign_shards(given, 3000)
+    shards = sharded.groupBy("shard", "shard_bytes").agg(F.sum(F.octet_length("text"))).collect()
+    assert all(stated == held <= 3000 for _, stated, held in shards)
+    assert_same_table(sharded.drop("shard", "shard_prefix", "shard_bytes"), given)
+    assert_same_table(assign_shards(given.repartition(5), 3000), sharded)
+
+
 def test_new_rows_move_old_ones_only_into_parts_of_their_shard(spark):
     def prefixes(rows):
         sharded = assign_shards(documents(spark, rows), 7000)
