@@ -38,6 +38,13 @@ DEFAULT_SETTINGS = {
 # Once a step's rows are in the shared folder, nothing reads its shuffle files again.
 _STAGING_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# Parquet options for rows of megabytes, which it would buffer by hundreds and read by thousands.
+LARGE_ROWS = {
+    "parquet.block.size": str(8 * 2**20),
+    "parquet.enable.dictionary": "false",
+    "parquet.page.size.row.check.min": "1",
+}
+
 _STARTUP_SETTINGS = {
     "spark.app.name": "cartledger",
     "spark.ui.enabled": "false",
@@ -106,7 +113,7 @@ def _single_machine_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="cartledger-", ignore_cleanup_errors=True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute `rows` once into the shared folder and read them back.
 
     This cuts the lineage in a way that survives lost executors. Unlike a checkpoint, Parquet also
@@ -115,7 +122,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "stage")
     with job_settings(spark, _STAGING_SETTINGS):
-        rows.write.parquet(folder)
+        rows.write.options(**options or {}).parquet(folder)
     staged = spark.read.schema(rows.schema).parquet(folder)
     _staged_folders[staged] = folder
     return staged

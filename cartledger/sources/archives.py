@@ -9,12 +9,11 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cartledger.functions.conversions import DECIMAL_NUMBER, WHOLE_NUMBER
 from cartledger.operators.ordered import SlicedWindow, running_sum
 from cartledger.schemas import FILE_ORDER, RAW
-from cartledger.session import discard, materialize, scratch_folder
+from cartledger.session import LARGE_ROWS, discard, materialize, scratch_folder
 from cartledger.sources import blocks, unpack
 from cartledger.sources.csv_files import typed_fields, unless_missing
 
@@ -51,7 +50,7 @@ class Unpacked:
 def unpack_archives(archives: DataFrame, members: Mapping[str, str] = MEMBER_TABLES) -> Unpacked:
     """Unzip and parse every archive once. `members` maps member names to table names."""
     cut = blocks.of_archives(archives, frozenset(members).__contains__)
-    staged = materialize(cut.dropna(subset="header"))
+    staged = materialize(cut.dropna(subset="header"), LARGE_ROWS)
     headers = staged.select(_table_of(members), F.explode("header").alias("name"))
     found = dict(headers.groupBy("table_name").agg(F.collect_set("name")).collect())
     columns = {member: RAW[table].names for member, table in members.items()}
@@ -63,7 +62,7 @@ def unpack_without_schema(archives: DataFrame) -> dict[str, DataFrame]:
 
     A table has the columns of all its headers, by code point. Members without one give no table.
     """
-    staged = materialize(blocks.of_archives(archives).where(F.size("header") > 0))
+    staged = materialize(blocks.of_archives(archives).where(F.size("header") > 0), LARGE_ROWS)
     types: dict[str, dict[str, str]] = defaultdict(dict)
     for member, column, inferred, *_ in sorted(_column_types(staged).collect()):
         types[member][column] = inferred

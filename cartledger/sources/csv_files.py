@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from cartledger.functions.conversions import quoted, with_types
 from cartledger.schemas import FILE_ORDER, RAW
-from cartledger.session import materialize, shuffle_partitions
+from cartledger.session import LARGE_ROWS, materialize, shuffle_partitions
 from cartledger.sources import blocks, unpack
 
 # The texts that spreadsheets and data tools write for a missing value.
@@ -117,7 +117,7 @@ def _records(cut: DataFrame, schema: StructType) -> DataFrame:
 
 
 def _read_present_columns(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    cut = materialize(_blocks_under(spark, folder))
+    cut = materialize(_blocks_under(spark, folder), LARGE_ROWS)
     names = cut.select(F.explode("header").alias("name"))
     declared = names.where(F.col("name").isin(schema.names)).distinct()
     absent = set(schema.names) - {row.name for row in declared.collect()}
