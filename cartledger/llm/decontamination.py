@@ -96,10 +96,10 @@ def with_overlap(
     return matched.withColumn(output, overlap).drop(name)
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rule: Rule = Rule()) -> DataFrame:
-    """The documents, unchanged, that `with_overlap` does not find contaminated."""
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options: object) -> DataFrame:
+    """The documents, unchanged, that `with_overlap` with these `options` finds clean."""
     name = spare_name(documents, "overlap")
-    judged = with_overlap(documents, benchmark, rule, output=name)
+    judged = with_overlap(documents, benchmark, output=name, **options)
     return judged.where(~F.col(name).contaminated).drop(name)
 
 
