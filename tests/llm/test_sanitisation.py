@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cartledger.llm import queries
 from cartledger.llm.personal_data import KINDS, identifiers
-from cartledger.llm.sanitisation import sanitise
+from cartledger.llm.sanitisation import Policy, sanitise
 from tests.llm.corpus import assert_passed_through, documents, odd_rows, with_clashes
 from tests.support import physical_plan, read_rows, sample_folder
 
@@ -81,6 +82,41 @@ def test_revealing_terms_are_generalised_or_else_removed(spark, many_partitions)
     assert not re.search("Python|Arrow|Pandas", physical_plan(result))
 
 
+def plain_disclosures(texts, policy):
+    """For each text, the terms that reveal one of its entities, from sets of documents."""
+    entities = [set(re.findall(r"\S+@\S+", text)) for text in texts]
+    terms = [set(text.split()) - own for text, own in zip(texts, entities)]
+
+    def reveals(term, entity):
+        with_term = {n for n, own in enumerate(terms) if term in own}
+        with_entity = {n for n, own in enumerate(entities) if entity in own}
+        both = with_term & with_entity
+        mutual = math.log2(len(texts) * len(both) / len(with_term) / len(with_entity))
+        meetings = len({texts[n] for n in both})
+        too_much = mutual >= policy.disclosure * math.log2(len(texts) / len(with_entity))
+        return too_much and meetings >= 2 and meetings * mutual >= policy.min_evidence
+
+    return [{t for t in ts for e in es if reveals(t, e)} for ts, es in zip(terms, entities)]
+
+
+def test_disclosure_agrees_with_counting_by_hand_even_for_a_hot_entity(spark):
+    chance, texts = random.Random(5), []
+    for number in range(240):
+        people = chance.sample(range(1, 25), chance.randrange(3)) + [0] * (number % 3 == 0)
+        words = [f"w{chance.randrange(300)}" for _ in range(8)]
+        words += [f"name{person}" for person in people if chance.random() < 0.7]
+        texts.append(" ".join([*words, *(f"p{person}@example.org" for person in people)]))
+    texts += texts[:30]
+    policy = Policy(disclosure=0.77, min_evidence=9.1)
+    rows = sanitise(documents(spark, enumerate(texts)), policy).orderBy("doc_id").collect()
+    found = [
+        {row.text[span.start : span.end] for span in row.sanitised.spans if span.kind != "email"}
+        for row in rows
+    ]
+    assert found == plain_disclosures(texts, policy)
+    assert "name0" in set().union(*found)
+
+
 def test_odd_rows(spark):
     rows = [*odd_rows(), (None, "é +378282246310005!")]
     given = with_clashes(documents(spark, rows), "sanitised_terms", "found")
