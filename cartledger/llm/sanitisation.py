@@ -5,6 +5,9 @@ a protected entity `c` with information content `IC = -log P(c)`, and a term `t`
 `PMI = log P(c, t) / (P(c) P(t))` of it, with all probabilities counted over the whole corpus. In a
 document that mentions `c`, a term that discloses too large a share is replaced by a more general
 one. If that still discloses too much, the term is removed.
+
+Any rare word of a document would pass that test for an entity that only this document mentions. So
+the two must also be linked by more than chance: they meet in several texts, or stand side by side.
 """
 
 from __future__ import annotations
@@ -24,6 +27,10 @@ from cartledger.session import discard, materialize
 REMOVED = "[REMOVED]"
 
 _TERM = r"[\p{L}\p{M}\p{N}]++"
+# The terms beside an identifier are looked for within this many bytes of it.
+_CONTEXT_BYTES = 200
+# Up to this many candidate terms, a text's other words are dropped before they reach a join.
+_LISTED_TERMS = 256
 
 
 def stem(term: Column) -> Column:
@@ -37,8 +44,10 @@ class Policy:
 
     disclosure: float = 0.9
     """The share of an entity's information content from which a term is too revealing."""
+    neighbours: int = 3
+    """This many terms on either side of an identifier need no further evidence of a link."""
     min_texts: int = 2
-    """In how many different texts the two must meet. Copies of one text prove nothing."""
+    """In how many different texts other terms must meet the entity. Copies prove nothing."""
     min_evidence: float = 16.0
     """The bits of PMI, summed over those texts, below which the meetings pass as chance."""
     generalise: Callable[[Column], Column] = stem
@@ -89,14 +98,23 @@ def _revealing_spans(texts: DataFrame, policy: Policy) -> DataFrame:
             _digest(F.col("text")).alias("key"),
             "rest",
             F.array_distinct("found.entity").alias("entities"),
+            _with_classes(_neighbours(policy.neighbours), policy).alias("near"),
         )
         .groupBy("key")
-        .agg(F.count("*").alias("copies"), *(F.first(x).alias(x) for x in ("rest", "entities")))
+        .agg(
+            F.count("*").alias("copies"),
+            *(F.first(name).alias(name) for name in ("rest", "entities", "near")),
+        )
     )
     exposed = materialize(mentioning.join(_subjects(mentioning, policy), "key").drop("entities"))
     disclosures = materialize(_disclosures(exposed, blanked, texts.count(), policy))
 
-    uses = exposed.select("key", "subjects", F.explode(matches(F.col("rest"), _TERM)).alias("use"))
+    unlisted = F.col("recurs") | (F.size("near") > _LISTED_TERMS)
+    candidates = F.filter(
+        matches(F.col("rest"), _TERM),
+        lambda use: unlisted | F.array_contains("near", F.lower(use.value)),
+    )
+    uses = exposed.select("key", "subjects", F.explode(candidates).alias("use"))
     term = F.lower("use.value")
     forms = uses.select("key", "use", F.explode("subjects").alias("subject")).select(
         "*", F.posexplode(F.array(term, policy.generalise(term))).alias("level", "term")
@@ -116,7 +134,7 @@ def _revealing_spans(texts: DataFrame, policy: Policy) -> DataFrame:
 
 
 def _subjects(mentioning: DataFrame, policy: Policy) -> DataFrame:
-    """The `subjects` of each text: its entities that appear in enough texts to be given away.
+    """Each text's entities as `subjects`, and whether one of them `recurs` in enough texts.
 
     Entities that appear in exactly the same texts have the same statistics and form one subject.
     That keeps the versions of a long address list from pairing every address with every word.
@@ -124,22 +142,29 @@ def _subjects(mentioning: DataFrame, policy: Policy) -> DataFrame:
     mentions = mentioning.select("key", "copies", F.explode("entities").alias("entity"))
     subject = F.struct(F.bit_xor(F.xxhash64("key")).alias("id"), F.sum("copies").alias("documents"))
     entities = mentions.groupBy("entity").agg(subject.alias("subject"), F.count("*").alias("texts"))
-    recurring = join_summary(mentions, entities.where(F.col("texts") >= policy.min_texts), "entity")
-    return recurring.groupBy("key").agg(F.collect_set("subject").alias("subjects"))
+    return (
+        join_summary(mentions, entities, "entity")
+        .groupBy("key")
+        .agg(
+            F.collect_set("subject").alias("subjects"),
+            (F.max("texts") >= policy.min_texts).alias("recurs"),
+        )
+    )
 
 
 def _disclosures(exposed: DataFrame, corpus: DataFrame, total: int, policy: Policy) -> DataFrame:
     """Each `subject` with each `term`, or class of terms, that discloses too much of it."""
-    terms = let(
-        F.array_distinct(F.regexp_extract_all(F.lower("rest"), F.lit(_TERM), 0)),
-        lambda own: F.array_union(own, F.transform(own, lambda term: policy.generalise(term))),
-    )
+    terms = _with_classes(_terms(F.col("rest")), policy)
+    far = F.when(F.col("recurs"), F.array_except(terms, "near"))
+    by_nearness = F.explode(F.create_map(F.lit(True), "near", F.lit(False), far))
     together = (
-        exposed.select("copies", "subjects", F.explode(terms).alias("term"))
-        .select("copies", "term", F.explode("subjects").alias("subject"))
+        exposed.select("copies", "subjects", by_nearness.alias("is_near", "terms"))
+        .select("copies", "subjects", "is_near", F.explode("terms").alias("term"))
+        .select("copies", "is_near", "term", F.explode("subjects").alias("subject"))
         .groupBy("subject", "term")
-        .agg(F.count("*").alias("texts"), F.sum("copies").alias("together"))
-        .where(F.col("texts") >= policy.min_texts)
+        .agg(F.count("*"), F.sum("copies"), F.bool_or("is_near"))
+        .toDF("subject", "term", "texts", "together", "is_near")
+        .where(F.col("is_near") | (F.col("texts") >= policy.min_texts))
     )
     frequencies = corpus.select(F.explode(terms).alias("term")).groupBy("term").count()
     content = F.log2(total / F.col("subject.documents"))
@@ -147,11 +172,37 @@ def _disclosures(exposed: DataFrame, corpus: DataFrame, total: int, policy: Poli
     return (
         join_summary(together, frequencies, "term")
         .where((mutual > 0) & (mutual >= policy.disclosure * content))
-        .where(F.col("texts") * mutual >= policy.min_evidence)
+        .where(F.col("is_near") | (F.col("texts") * mutual >= policy.min_evidence))
         .select("subject", "term")
     )
 
 
+def _terms(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0)
+
+
+def _with_classes(terms: Column, policy: Policy) -> Column:
+    return let(
+        F.array_distinct(terms),
+        lambda own: F.array_union(own, F.transform(own, lambda term: policy.generalise(term))),
+    )
+
+
+def _neighbours(count: int) -> Column:
+    """The terms of `rest` just before and just after each identifier that was `found`."""
+
+    def around(raw: Column, one: Column) -> Column:
+        reach = F.least(one.byte_start, F.lit(_CONTEXT_BYTES))
+        before = _terms(F.substring(raw, one.byte_start - reach + 1, reach).cast("string"))
+        after = _terms(F.substring(raw, one.byte_end + 1, _CONTEXT_BYTES).cast("string"))
+        return F.concat(F.slice(F.reverse(before), 1, count), F.slice(after, 1, count))
+
+    return let(
+        F.col("rest").cast("binary"),
+        lambda raw: F.flatten(F.transform("found", lambda one: around(raw, one))),
+    )
+
+
 def _blanked(text: Column, found: Column) -> Column:
     """The text with spaces for its identifiers. These are ASCII, so no position moves."""
     extents = F.transform(

@@ -66,18 +66,18 @@ def test_long_runs_and_many_identifiers_stay_cheap(spark):
 
 def test_revealing_terms_are_generalised_or_else_removed(spark, many_partitions):
     # Many words begin like Zoltan and none like Quixby. Oslo also occurs far from the address.
-    texts = [f"write to Zoltan Quixby in Oslo at ZQ@example.org, note{n}" for n in range(3)]
-    texts += ["write to Loner at one@example.org"] * 5
+    texts = [f"write to Zoltan Quixby in Oslo at ZQ@example.org{"." * n}" for n in range(3)]
+    texts += ["Aardvarks write to Loner at one@example.org"] * 5
     texts += [f"write to the zoo in Oslo at noon, note{n}" for n in range(300)]
     result = sanitise(documents(spark, enumerate(texts)))
     by_id = dict(result.select("doc_id", "sanitised").collect())
-    assert by_id[0].text == "write to zo* [REMOVED] in Oslo at [EMAIL], note0"
+    assert by_id[0].text == "write to zo* [REMOVED] in Oslo at [EMAIL]"
     assert [(s.kind, s.start, s.end) for s in by_id[0].spans] == [
         ("generalised", 9, 15),
         ("removed", 16, 22),
         ("email", 34, 48),
     ]
-    assert by_id[3].text == "write to Loner at [EMAIL]"
+    assert by_id[3].text == "Aardvarks write to [REMOVED] at [EMAIL]"
     assert all(by_id[n] == (texts[n], []) for n in range(8, len(texts)))
     assert not re.search("Python|Arrow|Pandas", physical_plan(result))
 
@@ -107,7 +107,7 @@ def test_disclosure_agrees_with_counting_by_hand_even_for_a_hot_entity(spark):
         words += [f"name{person}" for person in people if chance.random() < 0.7]
         texts.append(" ".join([*words, *(f"p{person}@example.org" for person in people)]))
     texts += texts[:30]
-    policy = Policy(disclosure=0.77, min_evidence=9.1)
+    policy = Policy(disclosure=0.77, neighbours=0, min_evidence=9.1)
     rows = sanitise(documents(spark, enumerate(texts)), policy).orderBy("doc_id").collect()
     found = [
         {row.text[span.start : span.end] for span in row.sanitised.spans if span.kind != "email"}
@@ -118,15 +118,21 @@ def test_disclosure_agrees_with_counting_by_hand_even_for_a_hot_entity(spark):
 
 
 def test_odd_rows(spark):
-    rows = [*odd_rows(), (None, "é +378282246310005!")]
+    rows = [*odd_rows(), (None, "€ +378282246310005!")]
     given = with_clashes(documents(spark, rows), "sanitised_terms", "found")
     result = sanitise(given)
     changed = [row for row in result.collect() if row.sanitised.text != (row.text or "")]
-    assert [row.sanitised.text for row in changed] == ["é [PHONE]!"]
+    assert [row.sanitised.text for row in changed] == ["€ [PHONE]!"]
     assert result.count() == len(rows)
     assert_passed_through(result, given, ["sanitised"])
 
 
+def test_a_very_long_list_of_names_and_addresses_is_sanitised_to_its_end(spark):
+    listing = " ".join(f"éname{n} p{n}@example.org" for n in range(8000))
+    result = sanitise(documents(spark, [(1, listing), (2, "énorme")])).where("doc_id = 1")
+    assert result.first().sanitised.text == " ".join(["én* [EMAIL]"] * 8000)
+
+
 def test_empty_table(spark):
     assert sanitise(documents(spark, [])).collect() == []
 
