@@ -18,10 +18,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartledger.llm.stable_hashing import HashTables, Sample, fit_tables
-from cartledger.llm.texts import bounds_of, lists, owners, ranges
+from cartledger.llm.texts import bounds_of, lists, owners, ranges, runs
 from cartledger.session import materialize
 
 _QUERIES_PER_PROBE = 128
+_SCORES_AT_ONCE = 1_000_000
 _CELL = ["table", "cell"]
 _FOUND = "query_id long, found array<struct<cost: double, vec_id: long>>"
 
@@ -190,16 +191,12 @@ def _rank_in_cell(entries: pa.Table, visits: pa.Table, k: int, dimension: int) -
     keys, vectors = entries["bucket"].to_numpy(), _matrix(entries["vector"], dimension)
     id_counts, ids = _unpacked(entries["ids"])
     first_ids, largest = bounds_of(id_counts), np.abs(vectors).max(initial=0)
-    probe_counts, probed = _unpacked(visits["buckets"])
-    firsts = np.searchsorted(keys, probed)
-    sizes, probes = np.searchsorted(keys, probed, "right") - firsts, bounds_of(probe_counts)
+    queries = _matrix(visits["vector"], dimension)
 
     costs, neighbours = [np.empty(0)], [np.empty(0, np.int64)]
-    queries = zip(visits["vec_id"].to_numpy(), _matrix(visits["vector"], dimension))
-    for (own_id, query), start, stop in zip(queries, probes, probes[1:]):
-        rows = ranges(firsts[start:stop], sizes[start:stop])
+    candidates = _candidates(keys, vectors, queries, *_unpacked(visits["buckets"]))
+    for own_id, query, (rows, rough) in zip(visits["vec_id"].to_numpy(), queries, candidates):
         if len(rows) > k + 1:
-            rough = vectors[rows] @ query
             rounding = 1e-12 * largest * np.abs(query).sum()
             rows = rows[rough >= np.partition(rough, -k - 1)[-k - 1] - rounding]
         # Summing in component order gives a pair the same score in every table and on any machine.
@@ -214,3 +211,30 @@ def _rank_in_cell(entries: pa.Table, visits: pa.Table, k: int, dimension: int) -
     )
     counts = [len(found) for found in neighbours[1:]]
     return pa.table({"query_id": visits["vec_id"], "found": lists(counts, pairs)})
+
+
+def _candidates(
+    keys: np.ndarray,
+    vectors: np.ndarray,
+    queries: np.ndarray,
+    counts: np.ndarray,
+    probed: np.ndarray,
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each query, the rows in its `counts` `probed` buckets, and their rough inner products.
+
+    One matrix product serves all the queries that visit a bucket.
+    """
+    firsts = np.searchsorted(keys, probed)
+    sizes = np.searchsorted(keys, probed, "right") - firsts
+    visitor, probes, places = owners(counts), bounds_of(counts), bounds_of(sizes)
+    for block in runs(np.diff(places[probes]), _SCORES_AT_ONCE):
+        own = np.arange(probes[block.start], probes[block.stop])
+        rows, origin = ranges(firsts[own], sizes[own]), places[own[0]]
+        scores = np.empty(len(rows))
+        own = own[np.argsort(probed[own])]
+        for visit in np.split(own, np.flatnonzero(np.diff(probed[own])) + 1):
+            members = np.arange(sizes[visit[0]])
+            products = queries[visitor[visit]] @ vectors[firsts[visit[0]] + members].T
+            scores[(places[visit] - origin)[:, None] + members] = products
+        cuts = places[probes[block][1:]] - origin
+        yield from zip(np.split(rows, cuts), np.split(scores, cuts))
