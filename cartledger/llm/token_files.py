@@ -1,7 +1,7 @@
 """A corpus as one stream of token ids, stored in patched frame-of-reference blocks.
 
 The folder `segments` has one file for each range of document ids. Its rows are `patched_blocks`
-segments of about a megabyte of text, with the ids and lengths of their documents. Parquet is only
+segments of some megabytes of text, with the ids and lengths of their documents. Parquet is only
 the envelope: it lets Spark commit the files on any storage, and skip to the segments of a range of
 ids. The folder `parts` says where in the stream each file starts.
 """
@@ -22,19 +22,13 @@ from cartledger.llm import patched_blocks
 from cartledger.llm.rows import whole_text
 from cartledger.llm.texts import bounds_of, chunks, lists, pieces
 from cartledger.llm.tokenising import Encoder
-from cartledger.session import share_with_tasks
+from cartledger.session import LARGE_ROWS, share_with_tasks
 
+_SEGMENT_TEXT_BYTES = 2 << 20
 _SEGMENT = (
     "first_id long, last_id long, start long, n_tokens long,"
     " doc_ids array<long>, lengths array<long>, blocks binary"
 )
-# Parquet would otherwise look at its buffers only every hundred rows, which here are large.
-_FILE_OPTIONS = {
-    "compression": "none",
-    "parquet.enable.dictionary": "false",
-    "parquet.block.size": str(8 << 20),
-    "parquet.page.size.row.check.min": "1",
-}
 
 
 def write_token_files(
@@ -60,7 +54,7 @@ def write_token_files(
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         start = 0
         for batch in batches:
-            for rows, texts in chunks(batch["text"]):
+            for rows, texts in chunks(batch["text"], _SEGMENT_TEXT_BYTES):
                 ids, bounds = encoder.value.encode(texts)
                 ids, doc_ids = np.insert(ids, bounds[1:], end_id), batch["doc_id"][rows]
                 yield pa.record_batch(
@@ -81,7 +75,7 @@ def write_token_files(
     texts = documents.select(F.col("doc_id").cast("long"), checksum, "text")
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order, "text")
     segments = ordered.mapInArrow(pack, _SEGMENT).withColumn("part", F.spark_partition_id())
-    segments.write.options(**_FILE_OPTIONS).parquet(f"{folder}/segments")
+    segments.write.options(**LARGE_ROWS).parquet(f"{folder}/segments", compression="none")
 
     # One row for each partition.
     sizes = _segments(spark, folder).groupBy("part").agg(F.sum("n_tokens").alias("size"))

@@ -14,11 +14,13 @@ from tokenizers import Tokenizer
 
 from cartledger.llm.texts import bounds_of, pieces
 
-_REMEMBERED_WORDS = 800_000
+_REMEMBERED_WORDS = 1_350_000
 _REMEMBERED_BYTES = 40
 _WORDS_PER_CALL = 2000
 
-_OTHER, _LETTER, _SIGN, _SPACE, _LINE_BREAK = range(5)
+_OTHER, _LETTER, _SIGN, _WIDE, _SPACE, _LINE_BREAK = range(6)
+# The first bytes of longer UTF-8 characters, but for those that can begin white space.
+_WIDE_STARTS = [chr(byte) for byte in range(0xC3, 0xF5) if byte not in (0xE1, 0xE2, 0xE3)]
 
 
 class Encoder:
@@ -91,6 +93,7 @@ def _safe_cuts(data: bytes) -> np.ndarray:
     for kind, members in (
         (_LETTER, string.ascii_letters),
         (_SIGN, string.digits + string.punctuation),
+        (_WIDE, _WIDE_STARTS),
         (_SPACE, " "),
         (_LINE_BREAK, "\n"),
     ):
@@ -99,8 +102,10 @@ def _safe_cuts(data: bytes) -> np.ndarray:
     kinds = np.frombuffer(data.translate(table), np.uint8)
     visible = (kinds == _LETTER) | (kinds == _SIGN)
     before, here = kinds[1:-1], kinds[2:]
+    word_follows = np.append(visible | (kinds == _WIDE), False)[3:]
     return (
         visible[1:-1] & (here >= _SPACE)
+        | (here == _SPACE) & word_follows
         | (before == _LETTER) & (here == _SIGN)
         | visible[:-2] & (before == _LINE_BREAK) & (here == _LETTER)
     )
