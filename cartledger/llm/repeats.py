@@ -201,20 +201,38 @@ def _parse(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Record
             parse = Parse.of(texts, _modulus(length))
             start, width, core, grain = _stretches(parse, length)
             text = np.searchsorted(parse.bounds, start, "right") - 1
+            content = _hashes(parse.data, start, width + length - 1)
+            kept, width = _join_echoes(text, content, width)
             yield pa.record_batch(
                 {
-                    "document": batch["document"][rows].take(text),
-                    "start": np.int32(start - parse.bounds[text]),
+                    "document": batch["document"][rows].take(text[kept]),
+                    "start": np.int32(start - parse.bounds[text])[kept],
                     "width": np.int32(width),
-                    "lead": np.int32(core - start),
-                    "bucket": _hashes(parse.data, core, length - grain + 1),
-                    "content": _hashes(parse.data, start, width + length - 1),
+                    "lead": np.int32(core - start)[kept],
+                    "bucket": _hashes(parse.data, core[kept], length - grain[kept] + 1),
+                    "content": content[kept],
                 }
             )
 
 
+def _join_echoes(
+    texts: np.ndarray, contents: np.ndarray, widths: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The stretches to pass on and their widths, once each run of echoes has joined its first.
+
+    An echo is a stretch that its own text has had twice before, as nearly all in a periodic text
+    have. It is sure to be a tie, and never the one that stands for the others.
+    """
+    order = np.lexsort((contents, texts))
+    third, first = order[2:], order[:-2]
+    is_echo = np.zeros(len(order), bool)
+    is_echo[third] = (texts[third] == texts[first]) & (contents[third] == contents[first])
+    kept = np.flatnonzero(~(is_echo & np.roll(is_echo, 1)))
+    return kept, np.add.reduceat(widths, kept)
+
+
 def _stretches(parse: Parse, length: int) -> np.ndarray:
-    """Rows of start, width, core and grain that cover every suffix with `length` bytes or more.
+    """Rows of start, width, core and grain that cover, in order, all suffixes of `length` bytes.
 
     A phrase's suffixes are grouped by their distance from its closing trigger: up to one grain,
     up to two, and singly where the trigger is too far off to lie within the string.
@@ -230,7 +248,8 @@ def _stretches(parse: Parse, length: int) -> np.ndarray:
     beyond = np.minimum(stops, parse.stops - reach * parse.closed) - parse.starts
     single = ranges(parse.starts, np.maximum(beyond, 0))
     parts.append(np.stack([single, np.ones_like(single), single, np.ones_like(single)]))
-    return np.hstack(parts)
+    stretches = np.hstack(parts)
+    return stretches[:, np.argsort(stretches[0], kind="stable")]
 
 
 def _hashes(data: bytes, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
