@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+# Both fields may be null, as in a stored key. Otherwise a join would cast it and shuffle again.
+IDENTITY = "struct<id: long, checksum: long>"
+
 
 def read_corpus_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """A table of a source folder, with whatever columns its files have."""
@@ -18,7 +21,7 @@ def whole_text() -> Column:
 
 def identity() -> Column:
     """A join key for documents that also tells apart texts whose `doc_id` is null or repeated."""
-    return F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("checksum"))
+    return F.struct("doc_id", F.xxhash64("text")).cast(IDENTITY)
 
 
 def spare_name(table: DataFrame, wanted: str) -> str:
