@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 
 from cartledger.llm.stable_hashing import HashTables, Sample, fit_tables
 from cartledger.llm.texts import bounds_of, lists, owners, ranges, runs
-from cartledger.session import materialize
+from cartledger.session import discard, materialize
 
 _QUERIES_PER_PROBE = 128
 _SCORES_AT_ONCE = 1_000_000
+_PRODUCTS_AT_ONCE = 16_000
 _CELL = ["table", "cell"]
 _FOUND = "query_id long, found array<struct<cost: double, vec_id: long>>"
 
@@ -57,8 +58,8 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, search: Search = Sea
     rows, queries = materialize(_usable(rows)), materialize(_usable(queries))
     index = _Index(rows, queries, search)
     sampled = materialize(_drawn(queries, search.sample_size))
-    truth = _ranked(index.search(sampled, index.exhaustive))
-    pairs = truth.join(rows, "vec_id").join(sampled.toDF("query_id", "query"), "query_id")
+    truth = index.search(sampled, index.exhaustive)
+    pairs = _ranked(truth).join(rows, "vec_id").join(sampled.toDF("query_id", "query"), "query_id")
     # At most `k` rows for each sampled query.
     pairs = pairs.toArrow().sort_by([("query_id", "ascending"), ("rank", "ascending")])
     tables, recall = index.exhaustive, 1.0
@@ -68,11 +69,13 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, search: Search = Sea
         matrices = (_matrix(column, index.dimension) for column in columns)
         sample = Sample(*matrices, index.size, index.exhaustive.radius)
         tables, recall = fit_tables(sample, search.recall, search.tables, search.most_probes)
+    discard(rows, sampled, truth)
 
-    found = materialize(index.search(queries, tables).where(F.size("found") == search.k))
+    found = index.search(queries, tables).where(F.size("found") == search.k)
     short = materialize(queries.join(found, F.col("vec_id") == F.col("query_id"), "left_anti"))
     if not short.isEmpty():
         found = found.unionByName(index.search(short, index.exhaustive))
+    discard(queries, short, index.vectors)
     return _ranked(found).withColumn("sample_recall", F.lit(recall))
 
 
@@ -85,15 +88,15 @@ class _Index:
         place = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
         leading = rows.withColumn("place", place).where(F.col("place") <= search.k + 1)
         ids = F.sort_array(F.collect_list("vec_id")).alias("ids")
-        self._vectors = materialize(leading.groupBy("vector").agg(ids))
+        self.vectors = materialize(leading.groupBy("vector").agg(ids))
         length = F.aggregate("vector", F.lit(0.0), lambda total, value: F.hypot(total, value))
         widest = F.max(F.size("vector"))
-        self.size, radius, width = self._vectors.agg(F.count("*"), F.max(length), widest).first()
+        self.size, radius, width = self.vectors.agg(F.count("*"), F.max(length), widest).first()
         self.dimension = max(width or 1, queries.agg(widest).first()[0] or 1)
         self.exhaustive = HashTables.exhaustive(self.dimension, radius or 1.0)
 
     def search(self, queries: DataFrame, tables: HashTables) -> DataFrame:
-        """Each `query_id` with the best rows `found` in the buckets that it probes."""
+        """A stored table of each `query_id` and the best rows `found` in the buckets it probes."""
         k, dimension, cell_rows = self._search.k, self.dimension, self._search.cell_rows
         cells = math.ceil(max(self.size, 1) / cell_rows)
 
@@ -110,16 +113,16 @@ class _Index:
             return _rank_in_cell(entries, visits, k, dimension)
 
         keys = F.posexplode(F.arrow_udf(buckets, "array<long>")("vector")).alias("table", "bucket")
-        entries = self._vectors.select("*", keys).withColumn("cell", F.pmod("bucket", F.lit(cells)))
+        entries = self.vectors.select("*", keys).withColumn("cell", F.pmod("bucket", F.lit(cells)))
         schema = f"{queries.schema.toDDL()}, table int, cell long, buckets array<long>"
-        visits = materialize(queries.mapInArrow(visit, schema))
+        probing = materialize(queries.mapInArrow(visit, schema))
         pieces = entries.groupBy(_CELL).agg(F.ceil(F.count("*") / (2 * cell_rows)).alias("pieces"))
-        blocks = visits.groupBy(_CELL).agg(F.ceil(F.count("*") / cell_rows).alias("blocks"))
+        blocks = probing.groupBy(_CELL).agg(F.ceil(F.count("*") / cell_rows).alias("blocks"))
         loads = materialize(pieces.join(blocks, _CELL))
         entries = entries.join(loads, _CELL).withColumns(
             {"piece": _one_of("pieces", "ids"), "block": _each_of("blocks")}
         )
-        visits = visits.join(loads.toDF(*loads.columns), _CELL).withColumns(
+        visits = probing.join(loads.toDF(*loads.columns), _CELL).withColumns(
             {"piece": _each_of("pieces"), "block": _one_of("blocks", "vec_id")}
         )
         task = [*_CELL, "piece", "block"]
@@ -127,13 +130,17 @@ class _Index:
         every = F.sort_array(F.flatten(F.collect_list("found")))
         # Each table finds a row once at most.
         best = F.slice(F.array_distinct(F.slice(every, 1, k * len(tables.offsets))), 1, k)
-        return ranked.groupBy("query_id").agg(best.alias("found"))
+        found = materialize(ranked.groupBy("query_id").agg(best.alias("found")))
+        discard(probing, loads)
+        return found
 
 
 def _usable(table: DataFrame) -> DataFrame:
-    finite = F.forall("embedding", lambda value: (F.abs(value) < math.inf).eqNullSafe(True))
-    nonzero = F.exists("embedding", lambda value: value != 0)
-    rows = table.select(F.col("vec_id").cast("long"), "embedding").dropna().where(finite & nonzero)
+    largest = F.greatest(F.array_max("embedding"), -F.array_min("embedding"))
+    # Whether an array with a null component holds a NaN is unknown, which fails the filter too.
+    numbers = ~F.array_contains("embedding", F.lit(math.nan).cast("float"))
+    sound = numbers & (largest > 0) & (largest < math.inf)
+    rows = table.select(F.col("vec_id").cast("long"), "embedding").dropna().where(sound)
     return rows.groupBy("vec_id").agg(F.min("embedding").alias("vector"))
 
 
@@ -189,52 +196,65 @@ def _visits(
 def _rank_in_cell(entries: pa.Table, visits: pa.Table, k: int, dimension: int) -> pa.Table:
     entries = entries.sort_by("bucket")
     keys, vectors = entries["bucket"].to_numpy(), _matrix(entries["vector"], dimension)
+    own_ids, queries = visits["vec_id"].to_numpy(), _matrix(visits["vector"], dimension)
     id_counts, ids = _unpacked(entries["ids"])
-    first_ids, largest = bounds_of(id_counts), np.abs(vectors).max(initial=0)
-    queries = _matrix(visits["vector"], dimension)
-
-    costs, neighbours = [np.empty(0)], [np.empty(0, np.int64)]
-    candidates = _candidates(keys, vectors, queries, *_unpacked(visits["buckets"]))
-    for own_id, query, (rows, rough) in zip(visits["vec_id"].to_numpy(), queries, candidates):
-        if len(rows) > k + 1:
-            rounding = 1e-12 * largest * np.abs(query).sum()
-            rows = rows[rough >= np.partition(rough, -k - 1)[-k - 1] - rounding]
-        # Summing in component order gives a pair the same score in every table and on any machine.
-        cost = 0.0 - np.cumsum(vectors[rows] * query, axis=1)[owners(id_counts[rows]), -1]
-        found = ids[ranges(first_ids[rows], id_counts[rows])]
-        best = np.lexsort((found, cost))
-        best = best[found[best] != own_id][:k]
-        costs.append(cost[best])
-        neighbours.append(found[best])
-    pairs = pa.StructArray.from_arrays(
-        [np.concatenate(costs), np.concatenate(neighbours)], ["cost", "vec_id"]
-    )
-    counts = [len(found) for found in neighbours[1:]]
+    first_ids = bounds_of(id_counts)
+
+    parts = [(np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64))]
+    for query, row in _contenders(keys, vectors, queries, *_unpacked(visits["buckets"]), k + 1):
+        pair = owners(id_counts[row])
+        cost = 0.0 - _inner_products(queries, query, vectors, row)[pair]
+        query, found = query[pair], ids[ranges(first_ids[row], id_counts[row])]
+        order = np.lexsort((found, cost, query))
+        order = order[(found != own_ids[query])[order]]
+        best = order[ranges(0, np.bincount(query[order])) < k]
+        parts.append((query[best], cost[best], found[best]))
+    query, cost, found = map(np.concatenate, zip(*parts))
+    pairs = pa.StructArray.from_arrays([cost, found], ["cost", "vec_id"])
+    counts = np.bincount(query, minlength=len(queries))
     return pa.table({"query_id": visits["vec_id"], "found": lists(counts, pairs)})
 
 
-def _candidates(
+def _contenders(
     keys: np.ndarray,
     vectors: np.ndarray,
     queries: np.ndarray,
     counts: np.ndarray,
     probed: np.ndarray,
+    places: int,
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each query, the rows in its `counts` `probed` buckets, and their rough inner products.
+    """Pairs of a query and a row that may take one of its first `places`, by blocks of queries.
 
-    One matrix product serves all the queries that visit a bucket.
+    Each query has `counts` of the `probed` buckets. One matrix product serves all the queries that
+    visit a bucket, and a row stays unless it trails the leaders by more than rounding explains.
     """
     firsts = np.searchsorted(keys, probed)
     sizes = np.searchsorted(keys, probed, "right") - firsts
-    visitor, probes, places = owners(counts), bounds_of(counts), bounds_of(sizes)
-    for block in runs(np.diff(places[probes]), _SCORES_AT_ONCE):
+    visitor, probes = owners(counts), bounds_of(counts)
+    rounding = 1e-12 * np.abs(vectors).max(initial=0) * np.abs(queries).sum(axis=1)
+    # The best scores so far, with the least of them first.
+    leaders = np.full((len(queries), places), -np.inf)
+    for block in runs(np.diff(bounds_of(sizes)[probes]), _SCORES_AT_ONCE):
         own = np.arange(probes[block.start], probes[block.stop])
-        rows, origin = ranges(firsts[own], sizes[own]), places[own[0]]
-        scores = np.empty(len(rows))
-        own = own[np.argsort(probed[own])]
+        own, hopeful = own[np.argsort(probed[own])], []
         for visit in np.split(own, np.flatnonzero(np.diff(probed[own])) + 1):
-            members = np.arange(sizes[visit[0]])
-            products = queries[visitor[visit]] @ vectors[firsts[visit[0]] + members].T
-            scores[(places[visit] - origin)[:, None] + members] = products
-        cuts = places[probes[block][1:]] - origin
-        yield from zip(np.split(rows, cuts), np.split(scores, cuts))
+            asking, first = visitor[visit], firsts[visit[0]]
+            scores = queries[asking] @ vectors[first : first + sizes[visit[0]]].T
+            field = np.hstack([leaders[asking], scores])
+            field.partition(-places)
+            leaders[asking] = field[:, -places:]
+            query, row = np.nonzero(scores >= (field[:, -places] - rounding[asking])[:, None])
+            hopeful.append((asking[query], first + row, scores[query, row]))
+        query, row, score = map(np.concatenate, zip(*hopeful))
+        stays = score >= leaders[query, 0] - rounding[query]
+        yield query[stays], row[stays]
+
+
+def _inner_products(
+    queries: np.ndarray, query: np.ndarray, vectors: np.ndarray, row: np.ndarray
+) -> np.ndarray:
+    """Summing in component order gives a pair the same score in every table and on any machine."""
+    totals = np.empty(len(row))
+    for part in runs(np.full(len(row), vectors.shape[1]), _PRODUCTS_AT_ONCE):
+        totals[part] = np.cumsum(queries[query[part]] * vectors[row[part]], axis=1)[:, -1]
+    return totals

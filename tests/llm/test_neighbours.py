@@ -77,6 +77,12 @@ def test_odd_rows_and_ties(spark):
     assert sorted(result.collect()) == [(1, 1, 2, 2.0), (1, 2, 3, 2.0), (1, 3, 4, -1.0)]
 
 
+def test_different_vectors_with_equal_scores_rank_by_id(spark):
+    rows = table(spark, COLUMNS, [(n, [1.0, float(n * 7 % 90)]) for n in range(90)])
+    result = nearest_neighbours(rows, rows.where("vec_id = 0"), Search(k=5, recall=1, cell_rows=20))
+    assert [row.vec_id for row in sorted(result.collect())] == [1, 2, 3, 4, 5]
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]], ids=["no rows", "only the query"])
 def test_nothing_to_find(spark, rows):
     rows = table(spark, COLUMNS, rows)
