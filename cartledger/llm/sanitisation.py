@@ -22,7 +22,7 @@ from cartledger.llm.personal_data import KINDS, identifiers
 from cartledger.llm.rows import look_up, spare_name, whole_text
 from cartledger.llm.spans import let, matches, merged, spliced
 from cartledger.operators.joins import join_summary
-from cartledger.session import discard, materialize
+from cartledger.session import LARGE_ROWS, discard, materialize
 
 REMOVED = "[REMOVED]"
 
@@ -31,6 +31,8 @@ _TERM = r"[\p{L}\p{M}\p{N}]++"
 _CONTEXT_BYTES = 200
 # Up to this many candidate terms, a text's other words are dropped before they reach a join.
 _LISTED_TERMS = 256
+# One row pairs a text's terms with about this many entities at most. More take further rows.
+_ENTITIES_PER_PIECE = 16
 
 
 def stem(term: Column) -> Column:
@@ -106,7 +108,7 @@ def _revealing_spans(texts: DataFrame, policy: Policy) -> DataFrame:
             *(F.first(name).alias(name) for name in ("rest", "entities", "near")),
         )
     )
-    exposed = materialize(mentioning.join(_subjects(mentioning, policy), "key").drop("entities"))
+    exposed = materialize(_with_subjects(mentioning, policy), LARGE_ROWS)
     disclosures = materialize(_disclosures(exposed, blanked, texts.count(), policy))
 
     unlisted = F.col("recurs") | (F.size("near") > _LISTED_TERMS)
@@ -133,23 +135,28 @@ def _revealing_spans(texts: DataFrame, policy: Policy) -> DataFrame:
     return spans
 
 
-def _subjects(mentioning: DataFrame, policy: Policy) -> DataFrame:
-    """Each text's entities as `subjects`, and whether one of them `recurs` in enough texts.
+def _with_subjects(mentioning: DataFrame, policy: Policy) -> DataFrame:
+    """Each text with its entities as `subjects`, and whether one of them `recurs` in other texts.
 
     Entities that appear in exactly the same texts have the same statistics and form one subject.
-    That keeps the versions of a long address list from pairing every address with every word.
+    That keeps the versions of a long address list from pairing every address with every word. A
+    text with many subjects gets a row for each few of them, and these rows are spread over tasks.
     """
-    mentions = mentioning.select("key", "copies", F.explode("entities").alias("entity"))
+    texts = mentioning.withColumn("pieces", F.ceil(F.size("entities") / _ENTITIES_PER_PIECE))
+    mentions = texts.select("key", "copies", "pieces", F.explode("entities").alias("entity"))
     subject = F.struct(F.bit_xor(F.xxhash64("key")).alias("id"), F.sum("copies").alias("documents"))
     entities = mentions.groupBy("entity").agg(subject.alias("subject"), F.count("*").alias("texts"))
-    return (
+    subjects = (
         join_summary(mentions, entities, "entity")
-        .groupBy("key")
+        .groupBy("key", F.pmod("subject.id", "pieces").alias("piece"))
         .agg(
             F.collect_set("subject").alias("subjects"),
-            (F.max("texts") >= policy.min_texts).alias("recurs"),
+            (F.max("texts") >= min(policy.min_texts, 2)).alias("recurs"),
         )
     )
+    ordinary = texts.where("pieces = 1").drop("entities").join(subjects, "key")
+    crowded = texts.where("pieces > 1").drop("entities").join(subjects, "key")
+    return ordinary.union(crowded.repartition("key", "piece")).drop("pieces", "piece")
 
 
 def _disclosures(exposed: DataFrame, corpus: DataFrame, total: int, policy: Policy) -> DataFrame:

@@ -99,6 +99,14 @@ def plain_disclosures(texts, policy):
     return [{t for t in ts for e in es if reveals(t, e)} for ts, es in zip(terms, entities)]
 
 
+def sanitised_terms(spark, texts, policy):
+    rows = sanitise(documents(spark, enumerate(texts)), policy).orderBy("doc_id").collect()
+    return [
+        {row.text[span.start : span.end] for span in row.sanitised.spans if span.kind != "email"}
+        for row in rows
+    ]
+
+
 def test_disclosure_agrees_with_counting_by_hand_even_for_a_hot_entity(spark):
     chance, texts = random.Random(5), []
     for number in range(240):
@@ -108,15 +116,27 @@ def test_disclosure_agrees_with_counting_by_hand_even_for_a_hot_entity(spark):
         texts.append(" ".join([*words, *(f"p{person}@example.org" for person in people)]))
     texts += texts[:30]
     policy = Policy(disclosure=0.77, neighbours=0, min_evidence=9.1)
-    rows = sanitise(documents(spark, enumerate(texts)), policy).orderBy("doc_id").collect()
-    found = [
-        {row.text[span.start : span.end] for span in row.sanitised.spans if span.kind != "email"}
-        for row in rows
-    ]
+    found = sanitised_terms(spark, texts, policy)
     assert found == plain_disclosures(texts, policy)
     assert "name0" in set().union(*found)
 
 
+def test_a_directory_of_people_who_each_appear_elsewhere_loses_no_link(spark):
+    entries = [f"name{person} p{person}@example.org" for person in range(200)]
+    texts = [" ".join(["staff", *entries]), *(f"ask {entry}" for entry in entries)]
+    policy = Policy(neighbours=0, min_evidence=9)
+    found = sanitised_terms(spark, texts, policy)
+    assert found == plain_disclosures(texts, policy)
+    assert len(found[0]) == 200
+
+
+def test_distant_meetings_count_for_a_neighbour_however_many_texts_other_terms_need(spark):
+    texts = ["zoltan zq@example.org", "zoltan is not here zq@example.org"]
+    texts += [f"is not here {number}" for number in range(30)]
+    found = sanitised_terms(spark, texts, Policy(neighbours=1, min_texts=3))
+    assert found[0] == found[1] == {"zoltan"}
+
+
 def test_odd_rows(spark):
     rows = [*odd_rows(), (None, "€ +378282246310005!")]
     given = with_clashes(documents(spark, rows), "sanitised_terms", "found")
