@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -74,6 +76,18 @@ _KINDS = {
 
 KINDS = tuple(_KINDS)
 
+_IN_EVERY_IDENTIFIER = "[0-9@]"
+
+
+def has_identifier(text: Column) -> Column:
+    """Whether a text has any `identifiers`, without the cost of locating them."""
+
+    def has(kind: _Kind) -> Column:
+        found = F.regexp_extract_all(text, F.lit(kind.pattern), 0)
+        return kind.hint(text) & F.exists(found, lambda value: kind.valid(value))
+
+    return text.rlike(_IN_EVERY_IDENTIFIER) & reduce(or_, map(has, _KINDS.values()))
+
 
 def identifiers(text: Column) -> Column:
     """The identifiers in a text, by `start` and then in the order of `KINDS`.
@@ -88,9 +102,8 @@ def identifiers(text: Column) -> Column:
 
 def _of_kind(text: Column, name: str, order: int) -> Column:
     kind = _KINDS[name]
-    valid = F.filter(matches(text, kind.pattern), lambda match: kind.valid(match.value))
     described = F.transform(
-        valid,
+        matches(text, kind.pattern, kind.valid),
         lambda match: F.struct(
             match.start.alias("start"),
             F.lit(order).alias("order"),

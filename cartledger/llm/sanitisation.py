@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartledger.llm.personal_data import KINDS, identifiers
+from cartledger.llm.personal_data import KINDS, has_identifier, identifiers
 from cartledger.llm.rows import look_up, spare_name, whole_text
 from cartledger.llm.spans import let, matches, merged, spliced
 from cartledger.operators.joins import join_summary
@@ -71,31 +71,32 @@ def sanitise(
     """
     revealing = _revealing_spans(documents.select(whole_text().alias("text")), policy)
     name = spare_name(documents, f"{output}_terms")
-    marked = documents.withColumn(output, identifiers(whole_text()))
-    has_identifier = F.size(output) > 0
+    mentions = has_identifier(whole_text())
     # Only the documents that can have revealing terms go through the join.
-    joined = look_up(marked.where(has_identifier), _digest(whole_text()), revealing, name)
-    every = joined.unionByName(marked.where(~has_identifier), allowMissingColumns=True)
+    joined = look_up(documents.where(mentions), _digest(whole_text()), revealing, name)
 
     masks = F.transform(
-        output,
+        identifiers(whole_text()),
         lambda found: _span(
             found, found.order, found.kind, F.concat(F.lit("["), F.upper(found.kind), F.lit("]"))
         ),
     )
-    every = every.withColumn(output, F.sort_array(F.concat(masks, F.coalesce(name, F.array()))))
-    spans = F.col(output)
+    joined = joined.withColumn(name, F.sort_array(F.concat(masks, F.coalesce(name, F.array()))))
+    spans = F.col(name)
     text = spliced(whole_text(), spans.byte_start, spans.byte_end, spans.replacement)
     listed = F.transform(spans, lambda span: span.dropFields("order", "byte_start", "byte_end"))
-    return every.withColumn(output, F.struct(text.alias("text"), listed.alias("spans"))).drop(name)
+    changed = joined.withColumn(output, F.struct(text.alias("text"), listed.alias("spans")))
+    as_it_is = F.struct(whole_text().alias("text"), F.array().alias("spans"))
+    return changed.drop(name).union(documents.where(~mentions).withColumn(output, as_it_is))
 
 
 def _revealing_spans(texts: DataFrame, policy: Policy) -> DataFrame:
     """The spans of revealing terms (`value`) for the digest (`key`) of each text that has any."""
-    marked = texts.withColumn("found", identifiers(F.col("text")))
-    blanked = marked.withColumn("rest", _blanked(F.col("text"), F.col("found")))
+    mentions = has_identifier(F.col("text"))
     mentioning = materialize(
-        blanked.where(F.size("found") > 0)
+        texts.where(mentions)
+        .withColumn("found", identifiers(F.col("text")))
+        .withColumn("rest", _blanked(F.col("text"), F.col("found")))
         .select(
             _digest(F.col("text")).alias("key"),
             "rest",
@@ -109,12 +110,13 @@ def _revealing_spans(texts: DataFrame, policy: Policy) -> DataFrame:
         )
     )
     exposed = materialize(_with_subjects(mentioning, policy), LARGE_ROWS)
-    disclosures = materialize(_disclosures(exposed, blanked, texts.count(), policy))
+    others = texts.where(~mentions).select("text", F.lit(1))
+    corpus = mentioning.select("rest", "copies").union(others)
+    disclosures = materialize(_disclosures(exposed, corpus, texts.count(), policy))
 
     unlisted = F.col("recurs") | (F.size("near") > _LISTED_TERMS)
-    candidates = F.filter(
-        matches(F.col("rest"), _TERM),
-        lambda use: unlisted | F.array_contains("near", F.lower(use.value)),
+    candidates = matches(
+        F.col("rest"), _TERM, lambda word: unlisted | F.array_contains("near", F.lower(word))
     )
     uses = exposed.select("key", "subjects", F.explode(candidates).alias("use"))
     term = F.lower("use.value")
@@ -173,7 +175,8 @@ def _disclosures(exposed: DataFrame, corpus: DataFrame, total: int, policy: Poli
         .toDF("subject", "term", "texts", "together", "is_near")
         .where(F.col("is_near") | (F.col("texts") >= policy.min_texts))
     )
-    frequencies = corpus.select(F.explode(terms).alias("term")).groupBy("term").count()
+    uses = corpus.select("copies", F.explode(terms).alias("term"))
+    frequencies = uses.groupBy("term").agg(F.sum("copies").alias("count"))
     content = F.log2(total / F.col("subject.documents"))
     mutual = content + F.log2(F.col("together") / F.col("count"))
     return (
@@ -189,10 +192,11 @@ def _terms(text: Column) -> Column:
 
 
 def _with_classes(terms: Column, policy: Policy) -> Column:
-    return let(
-        F.array_distinct(terms),
-        lambda own: F.array_union(own, F.transform(own, lambda term: policy.generalise(term))),
-    )
+    def extended(own: Column) -> Column:
+        classes = F.transform(own, lambda term: policy.generalise(term))
+        return F.concat(own, F.array_distinct(classes))
+
+    return let(F.array_distinct(terms), extended)
 
 
 def _neighbours(count: int) -> Column:

@@ -48,18 +48,21 @@ def running(values: Column, combine: Callable[[Column, Column], Column] = add) -
     return F.flatten(let(let(values, scan_blocks), carry))
 
 
-def matches(text: Column, pattern: str) -> Column:
+def matches(text: Column, pattern: str, keep: Callable[[Column], Column] = F.isnotnull) -> Column:
     """The leftmost non-overlapping matches of a pattern that never matches the empty text.
 
-    Each has its `value`, `start` and `end` in code points, and `byte_start` and `byte_end`.
+    Each has its `value`, `start` and `end` in code points, and `byte_start` and `byte_end`. Only
+    those whose value passes `keep` are located, which costs far more than finding them.
     """
 
-    def located(values: Column) -> Column:
-        strides = F.zip_with(
-            F.slice(F.split(text, pattern), 1, F.size(values)), values, lambda a, b: F.concat(a, b)
-        )
+    def located(values: Column, kept: Column, gaps: Column) -> Column:
+        def stride(place: Column, i: Column) -> Column:
+            done = F.coalesce(F.get(kept, i - 1), F.lit(0))
+            passed = (F.slice(parts, done + 1, place - done) for parts in (gaps, values))
+            return F.concat_ws("", *passed)
+
         ends = let(
-            strides,
+            F.transform(kept, stride),
             lambda strides: F.zip_with(
                 running(F.transform(strides, lambda stride: F.length(stride))),
                 running(F.transform(strides, lambda stride: F.octet_length(stride))),
@@ -67,7 +70,7 @@ def matches(text: Column, pattern: str) -> Column:
             ),
         )
         return F.zip_with(
-            values,
+            F.transform(kept, lambda place: F.element_at(values, place)),
             ends,
             lambda value, end: F.struct(
                 (end[0] - F.length(value)).alias("start"),
@@ -78,7 +81,12 @@ def matches(text: Column, pattern: str) -> Column:
             ),
         )
 
-    return let(F.regexp_extract_all(text, F.lit(pattern), 0), located)
+    def among(values: Column) -> Column:
+        places = F.array_compact(F.transform(values, lambda value, i: F.when(keep(value), i + 1)))
+        gaps = F.split(text, pattern)
+        return let(places, lambda kept: let(gaps, lambda gaps: located(values, kept, gaps)))
+
+    return let(F.regexp_extract_all(text, F.lit(pattern), 0), among)
 
 
 def merged(spans: Column) -> Column:

@@ -10,7 +10,7 @@ import re
 from pyspark.sql import functions as F
 
 from cartledger.llm import queries
-from cartledger.llm.personal_data import KINDS, identifiers
+from cartledger.llm.personal_data import KINDS, has_identifier, identifiers
 from cartledger.llm.sanitisation import Policy, sanitise
 from tests.llm.corpus import assert_passed_through, documents, odd_rows, with_clashes
 from tests.support import physical_plan, read_rows, sample_folder
@@ -43,8 +43,10 @@ def plain_spans(text):
 
 
 def found_in(spark, texts):
-    rows = documents(spark, enumerate(texts)).select("doc_id", identifiers(F.col("text"))).collect()
-    return [[(s.kind, s.start, s.end) for s in spans] for _, spans in sorted(rows)]
+    found = identifiers(F.col("text")).alias("spans"), has_identifier(F.col("text")).alias("has")
+    rows = sorted(documents(spark, enumerate(texts)).select("doc_id", *found).collect())
+    assert [row.has for row in rows] == [bool(row.spans) for row in rows]
+    return [[(s.kind, s.start, s.end) for s in row.spans] for row in rows]
 
 
 def test_identifiers_agree_with_the_plain_patterns_on_random_fragments(spark):

@@ -39,3 +39,14 @@ def test_touching_and_nested_spans_merge(spark):
 def test_splicing_skips_a_range_inside_another(spark):
     text = spliced(F.lit("aébcdefg"), F.lit([1, 3, 4]), F.lit([5, 4, 7]), F.lit(["X", "Y", "Z"]))
     assert spark.range(1).select(text).first()[0] == "aXZfg"
+
+
+def test_kept_matches_are_located_past_those_that_are_left_out(spark):
+    texts = ["", "7", "77", "7é77😀7 7 777", "é1 " * 5000 + "22"]
+    long_numbers = matches(F.col("text"), "[0-9]+", lambda value: F.length(value) > 1)
+    rows = table(spark, "text string", zip(texts)).select("text", long_numbers.alias("found"))
+    for text, found in rows.collect():
+        expected = [(*match.span(), match[0]) for match in re.finditer("[0-9]{2,}", text)]
+        assert [(one.start, one.end, one.value) for one in found] == expected
+        for one in found:
+            assert text.encode()[one.byte_start : one.byte_end] == one.value.encode()
