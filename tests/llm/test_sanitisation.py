@@ -13,7 +13,7 @@ from cartledger.llm import queries
 from cartledger.llm.personal_data import KINDS, has_identifier, identifiers
 from cartledger.llm.sanitisation import Policy, sanitise
 from tests.llm.corpus import assert_passed_through, documents, odd_rows, with_clashes
-from tests.support import physical_plan, read_rows, sample_folder
+from tests.support import physical_plan, read_rows, sample_folder, table
 
 
 def digits(value):
@@ -149,6 +149,14 @@ def test_odd_rows(spark):
     assert_passed_through(result, given, ["sanitised"])
 
 
+def test_a_column_named_like_the_output_is_replaced_in_changed_and_clean_rows(spark):
+    rows = [(7, "a@example.org", "first"), (8, "nothing here", "second"), (9, None, "third")]
+    result = sanitise(table(spark, "sanitised int, text string, note string", rows))
+    assert result.columns == ["sanitised", "text", "note"]
+    texts = dict(result.select("note", "sanitised.text").collect())
+    assert texts == {"first": "[EMAIL]", "second": "nothing here", "third": ""}
+
+
 def test_a_very_long_list_of_names_and_addresses_is_sanitised_to_its_end(spark):
     listing = " ".join(f"éname{n} p{n}@example.org" for n in range(8000))
     result = sanitise(documents(spark, [(1, listing), (2, "énorme")])).where("doc_id = 1")
