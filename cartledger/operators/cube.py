@@ -1,13 +1,17 @@
-"""A cube with exact distinct counts that does not shuffle its expanded rows."""
+"""A cube with exact distinct counts that never copies its rows for the subsets."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartledger.functions.figures import total
+from cartledger.functions.figures import sum_or_zero, total
+from cartledger.session import materialize
+
+IDS_PER_TASK = 500_000
 
 
 def cube_with_distinct_counts(
@@ -18,35 +22,78 @@ def cube_with_distinct_counts(
     `slice_level` has one bit per column of `by`, the first column highest, set where it is rolled
     up. `DataFrame.cube` would copy each row once per subset and per distinct count, and shuffle
     the copies. Here each id is first reduced to one row per cell that it occurs in, which bounds
-    even the busiest id by the size of the result. Those rows are brought together by id, and the
-    copies for the subsets are made and counted in place.
+    even the busiest id by the size of the result. Within a slice, an id then counts only in the
+    first of its cells. Such counts add up like amounts, so only the cells' totals are rolled up.
+
+    The columns in use are staged and counted at once, so that a task sorts about `IDS_PER_TASK`
+    ids at most, whatever the session's number of shuffle partitions.
     """
-    ids = rows.select(
-        *by,
-        *(amount.alias(name) for name, amount in amounts.items()),
-        F.posexplode(F.array(*counted.values())).alias("kind", "id"),
-    )
+    values = (amount.alias(name) for name, amount in amounts.items())
+    staged = materialize(rows.select(*by, *values, F.array(*counted.values()).alias("ids")))
+    needed = math.ceil(staged.count() * len(counted) / IDS_PER_TASK)
+    tasks = max(needed, rows.sparkSession.sparkContext.defaultParallelism)
+
+    ids = staged.select(*by, *amounts, F.posexplode("ids").alias("kind", "id"))
     # The amounts ride on the first kind of id only, so each row adds to the totals once.
-    cells = ids.groupBy("kind", "id", *by).agg(
+    occurrences = ids.groupBy("kind", "id", *by).agg(
         *(F.sum(F.when(F.col("kind") == 0, F.col(name))).alias(name) for name in amounts)
     )
+    marked, is_first = _mark_firsts(occurrences.repartition(tasks, "id", "kind"), by)
+    cells = marked.groupBy("kind", *by).agg(
+        *(F.sum(name).alias(name) for name in amounts),
+        F.array(*(F.count(F.when(first, F.col("id"))) for first in is_first)).alias("per_level"),
+    )
 
     level = F.col("slice_level")
     shown = {
         name: F.when(F.getbit(level, F.lit(bit)) == 0, F.col(name))
         for bit, name in enumerate(reversed(by))
     }
-    per_slice = (
-        cells.repartition("kind", "id")
-        .withColumn("slice_level", F.explode(F.lit(list(range(2 ** len(by))))))
+    return (
+        cells.select("*", F.posexplode("per_level").alias("slice_level", "first_ids"))
         .withColumns(shown)
-        .groupBy("kind", "id", level, *by)
-        .agg(*(F.sum(name).alias(name) for name in amounts))
-    )
-    return per_slice.groupBy(level, *by).agg(
-        *(total(name).alias(name) for name in amounts),
-        *(
-            F.count(F.when(F.col("kind") == kind, F.col("id"))).alias(name)
-            for kind, name in enumerate(counted)
-        ),
+        .groupBy(level, *by)
+        .agg(
+            *(total(name).alias(name) for name in amounts),
+            *(
+                sum_or_zero(F.when(F.col("kind") == kind, F.col("first_ids"))).alias(name)
+                for kind, name in enumerate(counted)
+            ),
+        )
     )
+
+
+def _mark_firsts(occurrences: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[Column]]:
+    """The rows, and for each `slice_level` a condition that one row per id and slice satisfies.
+
+    Once an id's rows are sorted, those that agree in some leading columns stand together, and all
+    but the first share these columns with the row before. So one sort serves a chain of subsets.
+    """
+    is_first = {}
+    for number, chain in enumerate(_chains(by)):
+        order = list(dict.fromkeys(["id", *(name for subset in chain for name in subset)]))
+        previous = F.lag(F.struct(*order)).over(Window.partitionBy("id", "kind").orderBy(*order))
+        changes = (
+            F.when(~F.col("previous_cell")[name].eqNullSafe(F.col(name)), place)
+            for place, name in enumerate(order)
+        )
+        first_change = f"first_change_{number}"
+        occurrences = (
+            occurrences.withColumn("previous_cell", previous)
+            .withColumn(first_change, F.coalesce(*changes))
+            .drop("previous_cell")
+        )
+        for subset in chain:
+            level = sum(2**bit for bit, name in enumerate(reversed(by)) if name not in subset)
+            is_first[level] = F.col(first_change) <= len(subset)
+    return occurrences, [is_first[level] for level in sorted(is_first)]
+
+
+def _chains(names: Sequence[str]) -> list[list[list[str]]]:
+    """All subsets of `names`, in the fewest chains in which each adds a name to the one before."""
+    chains = [[[]]]
+    for name in names:
+        longer = [[*chain, [*chain[-1], name]] for chain in chains]
+        shorter = [[[*subset, name] for subset in chain[:-1]] for chain in chains if chain[:-1]]
+        chains = longer + shorter
+    return chains

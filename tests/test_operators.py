@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -98,6 +99,47 @@ def test_cube_equals_the_built_in_one(spark):
     assert_same_table(cube.select(expected.columns), expected)
 
 
+@pytest.mark.parametrize("by", ["a", "abc", "dcab"])
+def test_cube_counts_an_id_once_in_every_slice_that_it_spans(spark, by):
+    rows = spark.range(2000).selectExpr(
+        *(f"nullif(pmod(hash(id, '{name}'), 3), 0) AS {name}" for name in by),
+        "nullif(pmod(hash(id, 'x'), 400), 0) AS x",
+        "if(a = 1, NULL, if(id % 2 = 0, 0, pmod(hash(id, 'y'), 900))) AS y",
+        "nullif(id % 7, 0) AS v",
+    )
+    expected = rows.cube(*by).agg(
+        F.grouping_id().cast("int").alias("slice_level"),
+        total("v").alias("sum"),
+        F.count_distinct("x").alias("xs"),
+        F.count_distinct("y").alias("ys"),
+    )
+    cube = cube_with_distinct_counts(rows, list(by), {"sum": F.col("v")}, {"xs": "x", "ys": "y"})
+    assert_same_table(cube.select(expected.columns), expected)
+
+
+def most_rows_of_a_step(plan) -> int:
+    made, children = plan.metrics().get("numOutputRows"), plan.children()
+    below = (most_rows_of_a_step(children.apply(place)) for place in range(children.size()))
+    return max([made.get().value() if made.isDefined() else 0, *below])
+
+
+def test_cube_does_not_copy_ids_for_the_subsets(spark):
+    rows = spark.range(3000).selectExpr("id % 2 AS a", "id % 3 AS b", "id % 5 AS c", "id AS x")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        cube = cube_with_distinct_counts(rows, ["a", "b", "c"], {"sum": F.col("x")}, {"xs": "x"})
+        assert sum(row.xs for row in cube.collect()) == 8 * 3000
+    assert most_rows_of_a_step(cube._jdf.queryExecution().executedPlan()) == 3000
+
+
+def test_cube_sorts_more_ids_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr("cartledger.operators.cube.IDS_PER_TASK", 100)
+    tasks = 3 * spark.sparkContext.defaultParallelism
+    rows = spark.range(50 * tasks).selectExpr("id % 2 AS a", "id % 3 AS b", "id AS x", "-id AS y")
+    cube = cube_with_distinct_counts(rows, ["a", "b"], {"sum": F.col("x")}, {"xs": "x", "ys": "y"})
+    plan = physical_plan(cube)
+    assert re.findall(r"hashpartitioning\(id#\w+, kind#\w+, (\d+)\)", plan) == [str(tasks)]
+
+
 def test_fill_gaps_adds_zeros_and_ends_at_the_last_period(spark):
     rows = [("a", 1, 5), ("a", 3, 6), ("a", 9, 7), ("b", 4, 1)]
     counts = table(spark, "g string, t int, n int", rows)
