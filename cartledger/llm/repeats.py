@@ -15,6 +15,9 @@ could be such neighbours, so it is built in many small and independent parts:
 
 Only texts with a contested stretch give up any bytes; all else is shuffled as hashes. Ties are
 recognised by the 64-bit hashes of both the core and the whole stretch.
+
+Repeated passages of words are found by the same steps, in texts that spell each word as its 48-bit
+hash. So many words are then so many bytes, however long the words themselves are.
 """
 
 from __future__ import annotations
@@ -33,7 +36,7 @@ from xxhash import xxh3_64_intdigest
 from cartledger.llm.prefix_free import TRIGGER_BYTES, Parse, suffix_order
 from cartledger.llm.rows import identity, look_up, one_row_each, whole_text
 from cartledger.llm.spans import let, merged, spliced
-from cartledger.llm.texts import chunks, ranges
+from cartledger.llm.texts import Words, bounds_of, chunks, pieces, ranges, word_folding
 from cartledger.operators.joins import join_summary
 from cartledger.operators.reshape import union_all
 from cartledger.session import discard, materialize
@@ -42,6 +45,9 @@ REPEAT_BYTES = 400
 
 _STRETCHES_PER_SORT = 1000
 _PARTS_PER_CUT = 6
+_WORD_BYTES = 6
+_FEWEST_WORDS = math.ceil(2 * TRIGGER_BYTES / _WORD_BYTES)
+_FOLDING = word_folding(rb"[\x20\x09-\x0D]")
 # A stretch is the `width` suffixes from `start`. Its core begins `lead` bytes after that start.
 _STRETCH = (
     "document struct<id: long, checksum: long>, start int, width int, lead int,"
@@ -53,6 +59,7 @@ def remove_repeats(
     documents: DataFrame,
     length: int = REPEAT_BYTES,
     *,
+    passage_words: int | None = None,
     bucket_size: int = 1000,
     output: str = "deduplicated",
 ) -> DataFrame:
@@ -63,31 +70,55 @@ def remove_repeats(
     is binary because a cut may fall inside a character. `bucket_size` bounds what one sort holds
     and has no effect on the result.
 
+    A passage of many short words can repeat and still be too short to go. With `passage_words`, the
+    struct also has `passages`: the runs of words, numbered from zero, that lie in a sequence of so
+    many words that also starts anywhere else. White space separates words, and A-Z count as a-z.
+    This takes a second search of the input and changes nothing about what is removed.
+
     A null text is empty, and texts of any length are parsed whole. Ids may be null or repeated. A
     repeated row is a second copy of its text, and both rows are returned. An empty table gives no
     rows. Other columns are kept, except that one named `output` is replaced.
     """
     if length < 2 * TRIGGER_BYTES:
         raise ValueError(f"Repeats must be {2 * TRIGGER_BYTES} bytes or longer")
+    if passage_words is not None and passage_words < _FEWEST_WORDS:
+        raise ValueError(f"Passages must be {_FEWEST_WORDS} words or longer")
     texts = documents.select(identity().alias("document"), F.col("text").cast("binary"))
-    texts = texts.where(F.length("text") >= length)
-    found = look_up(documents, identity(), _repeated_spans(texts, length, bucket_size), output)
-    spans = F.coalesce(output, F.array())
+    findings = _findings(texts, length, passage_words, bucket_size)
+    found = look_up(documents, identity(), findings, output)
+    spans = F.coalesce(F.col(output).spans, F.array())
     kept = spliced(whole_text(), spans.start, spans.end, F.array_repeat(F.lit(""), F.size(spans)))
     result = F.struct(spans.alias("spans"), kept.cast("binary").alias("kept"))
+    if passage_words is not None:
+        result = result.withField("passages", F.coalesce(F.col(output).passages, F.array()))
     return found.withColumn(output, result)
 
 
-def _repeated_spans(texts: DataFrame, length: int, bucket_size: int) -> DataFrame:
-    """The maximal removed runs (`value`) of each document (`key`) that has any."""
-    stretches = _accompanied(texts.mapInArrow(partial(_parse, length=length), _STRETCH))
+def _findings(texts: DataFrame, length: int, words: int | None, bucket_size: int) -> DataFrame:
+    """Each document's runs of bytes and of words in one table, so that its text is joined once."""
+    spans = _repeated_spans(texts.where(F.length("text") >= length), length, bucket_size)
+    if words is None:
+        return spans.select("key", F.struct("spans").alias("value"))
+    passages = _repeated_spans(texts, words * _WORD_BYTES, bucket_size, _WORD_BYTES)
+    both = spans.join(passages.toDF("key", "passages"), "key", "full")
+    findings = materialize(both.select("key", F.struct("spans", "passages").alias("value")))
+    discard(spans, passages)
+    return findings
+
+
+def _repeated_spans(texts: DataFrame, length: int, bucket_size: int, unit: int = 1) -> DataFrame:
+    """The maximal repeated runs (`spans`) of each document (`key`) that has any.
+
+    A `unit` of `_WORD_BYTES` searches the texts as `_spell_words` gives them, and counts in words.
+    """
+    stretches = _accompanied(texts.mapInArrow(partial(_parse, length=length, unit=unit), _STRETCH))
     tied, contested = _collapse_ties(stretches, length)
-    excerpts = materialize(_with_excerpts(contested, texts, length))
+    excerpts = materialize(_with_excerpts(contested, texts, length, unit))
     discard(stretches, contested)
     found, grain = [tied], _first_grain(length)
     while True:
         fits = (F.col("rivals") <= bucket_size) | F.lit(grain == 1)
-        found.append(materialize(_sort_and_compare(excerpts.where(fits), length)))
+        found.append(materialize(_sort_and_compare(excerpts.where(fits), length, unit)))
         if excerpts.where(~fits).isEmpty():
             break
         grain = math.ceil(grain / _PARTS_PER_CUT)
@@ -96,8 +127,9 @@ def _repeated_spans(texts: DataFrame, length: int, bucket_size: int) -> DataFram
         tied, excerpts = _collapse_ties(stretches, length)
         discard(stretches)
         found.append(tied)
-    gathered = union_all(found).groupBy("document").agg(F.collect_set("span").alias("spans"))
-    runs = materialize(gathered.select("document", merged(F.col("spans"))).toDF("key", "value"))
+    span = _whole_units(F.col("span"), unit)
+    gathered = union_all(found).groupBy("document").agg(F.collect_set(span).alias("spans"))
+    runs = materialize(gathered.select("document", merged(F.col("spans"))).toDF("key", "spans"))
     discard(excerpts, *found)
     return runs
 
@@ -125,11 +157,13 @@ def _collapse_ties(stretches: DataFrame, length: int) -> tuple[DataFrame, DataFr
     return results
 
 
-def _with_excerpts(stretches: DataFrame, texts: DataFrame, length: int) -> DataFrame:
+def _with_excerpts(stretches: DataFrame, texts: DataFrame, length: int, unit: int) -> DataFrame:
     """Add the bytes that each stretch's strings cover, meeting every text only once."""
     fields = F.struct(*stretches.drop("document").columns)
     wanted = materialize(stretches.groupBy("document").agg(F.collect_list(fields).alias("wanted")))
     holders = one_row_each(texts.join(wanted, "document"), "document")
+    if unit == _WORD_BYTES:
+        holders = holders.mapInArrow(_spell_words, holders.schema)
 
     def cut_from(text: Column) -> Column:
         return F.transform(
@@ -160,12 +194,12 @@ def _cut(stretches: DataFrame, grain: int, length: int) -> DataFrame:
     )
 
 
-def _sort_and_compare(stretches: DataFrame, length: int) -> DataFrame:
+def _sort_and_compare(stretches: DataFrame, length: int, unit: int) -> DataFrame:
     """The span that each stretch's repeated strings cover, sorting many buckets at a time."""
 
     def compare(part: pa.Table) -> pa.Table:
         widths, starts = part["width"].to_numpy(), part["start"].to_numpy()
-        stretch, offset = _repeated_suffixes(part["excerpt"].to_pylist(), widths, length)
+        stretch, offset = _repeated_suffixes(part["excerpt"].to_pylist(), widths, length, unit)
         first, last = widths.copy(), np.full_like(widths, -1)
         np.minimum.at(first, stretch, offset.astype(widths.dtype))
         np.maximum.at(last, stretch, offset.astype(widths.dtype))
@@ -186,23 +220,44 @@ def _span(first: Column, last: Column, length: int) -> Column:
     return F.struct(first.alias("start"), (last + length).alias("end")).alias("span")
 
 
-def _modulus(length: int) -> int:
-    """Phrases of about this many bytes leave very few strings without a trigger."""
-    return max((length - TRIGGER_BYTES) // 6, 2)
+def _whole_units(span: Column, unit: int) -> Column:
+    """Round inwards, since the hashes of different words may begin or end alike."""
+    start, end = F.ceil(span.start / unit), F.floor(span.end / unit)
+    return F.struct(start.cast("int").alias("start"), end.cast("int").alias("end"))
+
+
+def _modulus(length: int, unit: int) -> int:
+    """Phrases of about this many bytes leave very few strings without a trigger.
+
+    Fewer strings start at words than at bytes, so phrases of words can be longer.
+    """
+    return max((length - TRIGGER_BYTES) // (4 if unit == _WORD_BYTES else 6), 2)
 
 
 def _first_grain(length: int) -> int:
     return math.ceil((length - TRIGGER_BYTES) / 2)
 
 
-def _parse(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _spell_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each text by the hashes of its words, laid end to end."""
     for batch in batches:
         for rows, texts in chunks(batch["text"]):
-            parse = Parse.of(texts, _modulus(length))
-            start, width, core, grain = _stretches(parse, length)
+            words = Words.of(texts, _FOLDING)
+            coded = words.as_array().dictionary_encode()
+            hashes = np.fromiter(map(xxh3_64_intdigest, coded.dictionary.to_numpy(False)), "<u8")
+            spelt = hashes[coded.indices.to_numpy(), None].view(np.uint8)[:, :_WORD_BYTES]
+            text = pieces(spelt.tobytes(), bounds_of(words.counts) * _WORD_BYTES).cast(pa.binary())
+            yield batch[rows].set_column(batch.schema.get_field_index("text"), "text", text)
+
+
+def _parse(batches: Iterator[pa.RecordBatch], length: int, unit: int) -> Iterator[pa.RecordBatch]:
+    for batch in _spell_words(batches) if unit == _WORD_BYTES else batches:
+        for rows, texts in chunks(batch["text"]):
+            parse = Parse.of(texts, _modulus(length, unit))
+            start, width, core, grain = _stretches(parse, length, unit)
             text = np.searchsorted(parse.bounds, start, "right") - 1
             content = _hashes(parse.data, start, width + length - 1)
-            kept, width = _join_echoes(text, content, width)
+            kept, width = _join_echoes(text, content, start, width)
             yield pa.record_batch(
                 {
                     "document": batch["document"][rows].take(text[kept]),
@@ -216,7 +271,7 @@ def _parse(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Record
 
 
 def _join_echoes(
-    texts: np.ndarray, contents: np.ndarray, widths: np.ndarray
+    texts: np.ndarray, contents: np.ndarray, starts: np.ndarray, widths: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The stretches to pass on and their widths, once each run of echoes has joined its first.
 
@@ -228,14 +283,15 @@ def _join_echoes(
     is_echo = np.zeros(len(order), bool)
     is_echo[third] = (texts[third] == texts[first]) & (contents[third] == contents[first])
     kept = np.flatnonzero(~(is_echo & np.roll(is_echo, 1)))
-    return kept, np.add.reduceat(widths, kept)
+    return kept, np.maximum.reduceat(starts + widths, kept) - starts[kept]
 
 
-def _stretches(parse: Parse, length: int) -> np.ndarray:
+def _stretches(parse: Parse, length: int, unit: int) -> np.ndarray:
     """Rows of start, width, core and grain that cover, in order, all suffixes of `length` bytes.
 
     A phrase's suffixes are grouped by their distance from its closing trigger: up to one grain,
-    up to two, and singly where the trigger is too far off to lie within the string.
+    up to two, and singly where the trigger is too far off to lie within the string. A single
+    suffix that starts inside a word begins no passage and is left out.
     """
     grain, reach = _first_grain(length), length - TRIGGER_BYTES
     stops = np.minimum(parse.stops, parse.bounds[parse.texts + 1] - length + 1)
@@ -247,6 +303,7 @@ def _stretches(parse: Parse, length: int) -> np.ndarray:
         parts.append(columns[:, parse.closed & (width > 0)])
     beyond = np.minimum(stops, parse.stops - reach * parse.closed) - parse.starts
     single = ranges(parse.starts, np.maximum(beyond, 0))
+    single = single[single % unit == 0]
     parts.append(np.stack([single, np.ones_like(single), single, np.ones_like(single)]))
     stretches = np.hstack(parts)
     return stretches[:, np.argsort(stretches[0], kind="stable")]
@@ -258,10 +315,10 @@ def _hashes(data: bytes, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def _repeated_suffixes(
-    excerpts: list[bytes], widths: np.ndarray, length: int
+    excerpts: list[bytes], widths: np.ndarray, length: int, unit: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The excerpt and offset of each suffix that shares `length` bytes with a neighbour."""
-    parse = Parse.of(excerpts, _modulus(length))
+    parse = Parse.of(excerpts, _modulus(length, unit))
     order = suffix_order(parse, widths)
     # Phrase suffixes are prefix-free and end within the string, so unequal ones rule a repeat out.
     lower = np.flatnonzero(order.ranks[:-1] == order.ranks[1:])

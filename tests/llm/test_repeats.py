@@ -31,6 +31,18 @@ def brute_force(texts, length):
         yield list(map(tuple, runs)), np.frombuffer(text, np.uint8)[~gone[:-1]].tobytes()
 
 
+def repeated_words(texts, length):
+    """The runs of words in each text that repeated passages cover, from a count of all passages."""
+    texts = [tuple((text or "").encode().lower().split()) for text in texts]
+    keys = [[hash(text[i : i + length]) for i in range(len(text) - length + 1)] for text in texts]
+    seen = Counter(key for own in keys for key in own)
+    for text, own in zip(texts, keys):
+        hit = np.zeros(len(text) + 1, bool)
+        for start in (start for start, key in enumerate(own) if seen[key] > 1):
+            hit[start : start + length] = True
+        yield list(map(tuple, np.flatnonzero(np.diff(hit, prepend=False)).reshape(-1, 2).tolist()))
+
+
 def assert_as_brute_force(result, length):
     texts, found = zip(*result.select("text", "deduplicated").collect())
     assert list(found) == list(brute_force(texts, length))
@@ -86,10 +98,43 @@ def test_empty_table(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
 
+def test_passages_of_words_are_found_and_change_no_cut(spark):
+    chance = random.Random(7)
+    words, gaps = ["a", "A", "é", "bb"], [" ", "\n", " \t"]
+    texts = [
+        "".join(chance.choice(words) + chance.choice(gaps) for _ in range(chance.randrange(40)))
+        for _ in range(90)
+    ]
+    texts += [" " * 500, "echo " * 7, "again " * 8, "to and fro " * 300, "z" * 90]
+    given = with_clashes(documents(spark, [*enumerate(texts), *odd_rows()]), "passages", "spans")
+    result = remove_repeats(given, 40, passage_words=7, bucket_size=4)
+    texts, found = zip(*result.select("text", "deduplicated").collect())
+    assert [one.passages for one in found] == list(repeated_words(texts, 7))
+    assert [(one.spans, one.kept) for one in found] == list(brute_force(texts, 40))
+    assert result.count() == given.count()
+    assert_passed_through(result, given, ["deduplicated"])
+
+
+@pytest.mark.parametrize("texts", [[], [None, "", " " * 399]])
+def test_a_table_without_words_has_no_passages(spark, texts):
+    result = remove_repeats(documents(spark, enumerate(texts)), passage_words=51)
+    assert [row.deduplicated.passages for row in result.collect()] == [[] for _ in texts]
+
+
+def test_job_reports_a_passage_of_over_fifty_words_that_is_too_short_to_cut(spark, tmp_path):
+    over, just = (" ".join(f"{size}w{n}" for n in range(size)) for size in (51, 50))
+    texts = [f"one {over} two", f"three {over} four", f"five {just} six", f"seven {just} eight"]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    report = queries.repeated_passages(spark, str(tmp_path))
+    found = rows_of(report.select("doc_id", "n_removed", "n_repeated_words"))
+    assert found == [(0, 0, 51), (1, 0, 51), (2, 0, 0), (3, 0, 0)]
+
+
 def test_job_agrees_with_brute_force(spark):
     rows = read_rows(sample_folder(), "documents")
-    expected = []
-    for row, (runs, kept) in zip(rows, brute_force([row["text"] for row in rows], 400)):
+    texts, expected = [row["text"] for row in rows], []
+    for row, (runs, kept), hits in zip(rows, brute_force(texts, 400), repeated_words(texts, 51)):
         size, digest = len(row["text"].encode()), hashlib.sha256(kept).hexdigest()
-        expected.append((row["doc_id"], size, size - len(kept), len(runs), digest))
+        words = sum(end - start for start, end in hits)
+        expected.append((row["doc_id"], size, size - len(kept), len(runs), digest, words))
     assert rows_of(queries.repeated_passages(spark, sample_folder())) == sorted(expected)
