@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartledger.functions.figures import sum_or_zero, total
+from cartledger.operators.joins import has_hot_key
 from cartledger.session import materialize
 
 IDS_PER_TASK = 500_000
@@ -21,9 +22,9 @@ def cube_with_distinct_counts(
 
     `slice_level` has one bit per column of `by`, the first column highest, set where it is rolled
     up. `DataFrame.cube` would copy each row once per subset and per distinct count, and shuffle
-    the copies. Here each id is first reduced to one row per cell that it occurs in, which bounds
-    even the busiest id by the size of the result. Within a slice, an id then counts only in the
-    first of its cells. Such counts add up like amounts, so only the cells' totals are rolled up.
+    the copies. Here the ids are shuffled once, and within a slice each counts only in the first of
+    its rows. Such counts add up like amounts, so only the cells' totals are rolled up. A hot id is
+    first reduced to one row per cell that it occurs in, which bounds it by the size of the result.
 
     The columns in use are staged and counted at once, so that a task sorts about `IDS_PER_TASK`
     ids at most, whatever the session's number of shuffle partitions.
@@ -33,16 +34,19 @@ def cube_with_distinct_counts(
     needed = math.ceil(staged.count() * len(counted) / IDS_PER_TASK)
     tasks = max(needed, rows.sparkSession.sparkContext.defaultParallelism)
 
-    ids = staged.select(*by, *amounts, F.posexplode("ids").alias("kind", "id"))
-    # The amounts ride on the first kind of id only, so each row adds to the totals once.
-    occurrences = ids.groupBy("kind", "id", *by).agg(
-        *(F.sum(F.when(F.col("kind") == 0, F.col(name))).alias(name) for name in amounts)
-    )
+    ids = staged.select(*by, F.posexplode("ids").alias("kind", "id")).where("id IS NOT NULL")
+    is_hot = has_hot_key(ids, "id")
+    occurrences = ids.where(~is_hot).unionByName(ids.where(is_hot).distinct())
     marked, is_first = _mark_firsts(occurrences.repartition(tasks, "id", "kind"), by)
-    cells = marked.groupBy("kind", *by).agg(
-        *(F.sum(name).alias(name) for name in amounts),
+    counts = marked.groupBy("kind", *by).agg(
         F.array(*(F.count(F.when(first, F.col("id"))) for first in is_first)).alias("per_level"),
     )
+    # The amounts need no ids, so they are summed per cell straight away and add to no count.
+    sums = staged.groupBy(F.lit(None).alias("kind"), *by).agg(
+        *(F.sum(name).alias(name) for name in amounts),
+        F.array_repeat(F.lit(0), len(is_first)).alias("per_level"),
+    )
+    cells = counts.unionByName(sums, allowMissingColumns=True)
 
     level = F.col("slice_level")
     shown = {
@@ -72,17 +76,13 @@ def _mark_firsts(occurrences: DataFrame, by: Sequence[str]) -> tuple[DataFrame,
     is_first = {}
     for number, chain in enumerate(_chains(by)):
         order = list(dict.fromkeys(["id", *(name for subset in chain for name in subset)]))
-        previous = F.lag(F.struct(*order)).over(Window.partitionBy("id", "kind").orderBy(*order))
+        of_id = Window.partitionBy("id", "kind").orderBy(*order)
         changes = (
-            F.when(~F.col("previous_cell")[name].eqNullSafe(F.col(name)), place)
+            F.when(~F.lag(name).over(of_id).eqNullSafe(F.col(name)), place)
             for place, name in enumerate(order)
         )
         first_change = f"first_change_{number}"
-        occurrences = (
-            occurrences.withColumn("previous_cell", previous)
-            .withColumn(first_change, F.coalesce(*changes))
-            .drop("previous_cell")
-        )
+        occurrences = occurrences.withColumn(first_change, F.coalesce(*changes))
         for subset in chain:
             level = sum(2**bit for bit, name in enumerate(reversed(by)) if name not in subset)
             is_first[level] = F.col(first_change) <= len(subset)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key with about this many rows is worth splitting. A sample that shows 100 of them finds it.
@@ -69,6 +69,17 @@ def left_join_details(rows: DataFrame, details: DataFrame, key: str) -> DataFram
     return _rekeyed(rows, [key]).join(details, key).unionByName(unmatched, allowMissingColumns=True)
 
 
+def has_hot_key(rows: DataFrame, key: str) -> Column:
+    """Whether a row's `key` is one that a sample of `rows` shows to be hot; never null.
+
+    If there are too many to list, every key counts as hot. Taking the sample runs a job.
+    """
+    hot = [row[0] for row in _hot_keys(rows, key).take(_LISTED_HOT_KEYS + 1)]
+    if len(hot) > _LISTED_HOT_KEYS:
+        return F.lit(True)
+    return F.col(key).isin(hot).eqNullSafe(True) if hot else F.lit(False)
+
+
 def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
     sample = rows.select(key).dropna().sample(_SAMPLED_ROWS / HOT_KEY_ROWS, seed=0)
     return sample.groupBy(key).count().where(F.col("count") >= _SAMPLED_ROWS)

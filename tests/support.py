@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import math
 import os
+import re
 import zipfile
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
@@ -121,6 +122,12 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffled_columns(rows: DataFrame) -> list[set[str]]:
+    """For each shuffle planned for `rows`, which must not have run yet, the columns it moves."""
+    inputs = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (.*)", physical_plan(rows))
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """All rows as tuples, sorted, with nulls first."""
     columns = (column.to_pylist() for column in _as_arrow(table).columns)

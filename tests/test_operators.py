@@ -20,7 +20,14 @@ from cartledger.operators.cube import cube_with_distinct_counts
 from cartledger.operators.geometric_median import geometric_medians
 from cartledger.operators.periods import fill_gaps
 from cartledger.operators.quantiles import describe
-from tests.support import assert_same_table, physical_plan, rows_of, settings, table
+from tests.support import (
+    assert_same_table,
+    physical_plan,
+    rows_of,
+    settings,
+    shuffled_columns,
+    table,
+)
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -140,6 +147,43 @@ def test_cube_sorts_more_ids_in_more_tasks(spark, monkeypatch):
     assert re.findall(r"hashpartitioning\(id#\w+, kind#\w+, (\d+)\)", plan) == [str(tasks)]
 
 
+def test_cube_shuffles_ordinary_ids_once_and_without_the_amounts(spark):
+    rows = spark.range(100).selectExpr("id % 2 AS a", "id % 3 AS b", "id AS x", "-id AS y")
+    cube = cube_with_distinct_counts(rows, ["a", "b"], {"sum": F.col("x")}, {"xs": "x", "ys": "y"})
+    with_ids = [columns for columns in shuffled_columns(cube) if "id" in columns]
+    assert with_ids == [{"a", "b", "kind", "id"}]
+
+
+@pytest.mark.parametrize(("hot_rows", "listed", "shuffles"), [(999, 9, 1), (50, 9, 2), (50, 0, 2)])
+def test_cube_counts_null_repeated_and_hot_ids(spark, monkeypatch, hot_rows, listed, shuffles):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", hot_rows)
+    monkeypatch.setattr(joins, "_SAMPLED_ROWS", hot_rows)
+    monkeypatch.setattr(joins, "_LISTED_HOT_KEYS", listed)
+    once = spark.range(300).selectExpr(
+        "nullif(id % 3, 0) AS a",
+        "id % 5 AS b",
+        "if(b = 0, NULL, string(id % 40)) AS x",
+        "if(b = 0, NULL, if(id % 2 = 0, 'hot', string(id % 70))) AS y",
+        "if(b = 1, NULL, id % 7) AS v",
+    )
+    rows = once.union(once)
+    expected = rows.cube("a", "b").agg(
+        F.grouping_id().cast("int").alias("slice_level"),
+        total("v").alias("sum"),
+        F.count_distinct("x").alias("xs"),
+        F.count_distinct("y").alias("ys"),
+    )
+    cube = cube_with_distinct_counts(rows, ["a", "b"], {"sum": F.col("v")}, {"xs": "x", "ys": "y"})
+    assert sum("id" in columns for columns in shuffled_columns(cube)) == shuffles
+    assert_same_table(cube.select(expected.columns), expected)
+
+
+@pytest.mark.parametrize("by", [["a"], []])
+def test_cube_of_no_rows_is_empty(spark, by):
+    rows = table(spark, "a int, x int", [])
+    assert cube_with_distinct_counts(rows, by, {"sum": F.col("x")}, {"xs": "x"}).collect() == []
+
+
 def test_fill_gaps_adds_zeros_and_ends_at_the_last_period(spark):
     rows = [("a", 1, 5), ("a", 3, 6), ("a", 9, 7), ("b", 4, 1)]
     counts = table(spark, "g string, t int, n int", rows)
