@@ -65,12 +65,16 @@ def dim_product(raw_products: DataFrame, translation: DataFrame) -> DataFrame:
     names = CLEAN["products"].names
     attributes = [name for name in names if name not in ("product_id", ENGLISH_CATEGORY)]
     missing_last = [part for name in attributes for part in (F.isnull(name), F.col(name))]
+    # The category is compared first, so the least row has the least one. Taking it on its own lets
+    # a report that needs only the category skip the other columns.
+    numbers = F.struct(*(name for name in attributes if name != CATEGORY))
+    least = F.min_by(numbers, F.struct(*missing_last))
     products = (
         typed(raw_products, "products")
         .where(F.col("product_id").isNotNull())
         .groupBy("product_id")
-        .agg(F.min_by(F.struct(*attributes), F.struct(*missing_last)).alias("least"))
-        .select("product_id", "least.*")
+        .agg(F.min(CATEGORY).alias(CATEGORY), least.alias("least"))
+        .select("product_id", CATEGORY, "least.*")
         .fillna({CATEGORY: UNKNOWN_CATEGORY})
     )
     english = translation.groupBy(CATEGORY).agg(F.min(ENGLISH_CATEGORY).alias(ENGLISH_CATEGORY))

@@ -143,13 +143,15 @@ def with_customers(rows: DataFrame, customers: DataFrame) -> DataFrame:
     return rows.join(customers, "customer_id")
 
 
-def with_calendar(rows: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame:
-    """Keep the rows purchased within the calendar, and attach that day's `dim_date` columns.
+def with_calendar(
+    rows: DataFrame, calendar: Calendar = CALENDAR, day: str = f"date({PURCHASED_AT})"
+) -> DataFrame:
+    """Keep the rows purchased within the calendar, and attach that `day`'s `dim_date` columns.
 
     The columns follow from the date alone, so this equals a join with the dimension. If the rows
     know their stored `purchase_quarter`, year and quarter come from it, so filters on them prune.
     """
-    attributes = calendar_attributes(f"date({PURCHASED_AT})")
+    attributes = calendar_attributes(day)
     if PURCHASE_QUARTER in rows.columns:
         attributes["year"] = f"try_cast(left({PURCHASE_QUARTER}, 4) AS INT)"
         attributes["quarter"] = f"try_cast(right({PURCHASE_QUARTER}, 1) AS INT)"
@@ -168,7 +170,12 @@ def sales_star(
 ) -> DataFrame:
     """The counted fact rows with all columns of the three dimensions.
 
-    A line whose product is unknown stays, with null product columns.
+    A line whose product is unknown stays, with null product columns. Each join shuffles what was
+    attached before it, so the buyer's varied texts come after the product's few categories, and the
+    calendar travels as one date.
     """
-    sales = with_calendar(with_customers(counted(fact), customers), calendar)
-    return join_summary(sales, products, "product_id", "left")
+    lines = counted(fact).withColumn("purchased_on", F.to_date(PURCHASED_AT))
+    sales = with_customers(join_summary(lines, products, "product_id", "left"), customers)
+    star = with_calendar(sales, calendar, "purchased_on").drop("purchased_on")
+    others = star.drop(*products.columns).columns
+    return star.select("product_id", *others, *products.drop("product_id").columns)

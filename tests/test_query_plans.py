@@ -13,10 +13,11 @@ from cartledger.dashboard.queries import filtered_monthly_measures
 from cartledger.kpis.queries import kpi_customer_retention_qoq, kpi_transaction_value_qoq
 from cartledger.marketplace import Marketplace
 from cartledger.model import facts, views
+from cartledger.model.queries import sales_star
 from cartledger.operators import joins
-from cartledger.schemas import SOURCES
+from cartledger.schemas import PERSON, PURCHASED_AT, SOURCES
 from cartledger.sources.warehouse import Warehouse
-from tests.support import assert_same_table, physical_plan, settings, stated
+from tests.support import assert_same_table, physical_plan, settings, shuffled_columns, stated
 
 SKEW_AT_SMALL_SIZES = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -46,6 +47,18 @@ def test_top_products_are_cut_before_the_shuffle(spark, worked_source):
     assert "row_number(), 3, Partial" in plan
 
 
+def test_the_star_shuffles_lines_without_buyers_or_calendar(spark, worked_source, many_partitions):
+    shuffles = shuffled_columns(sales_star(spark, worked_source))
+    with_lines = set().union(*(columns for columns in shuffles if "seller_id" in columns))
+    assert "purchased_on" in with_lines
+    assert not with_lines & {PERSON, "customer_location", PURCHASED_AT, "year_quarter"}
+
+
+def test_the_star_reads_only_the_category_of_products(spark, worked_source):
+    plan = physical_plan(sales_star(spark, worked_source))
+    assert "ReadSchema: struct<product_id:string,product_category_name:string>" in plan
+
+
 def stored(market, target=None):
     with Warehouse.for_sql(market.orders.sparkSession, target).release() as release:
         names = ("customers", "orders", "order_items", "order_payment")

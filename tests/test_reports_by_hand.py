@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import pytest
 
+from cartledger.marketplace import Marketplace
+from cartledger.model import facts
 from cartledger.model.dimensions import Calendar
 from cartledger.registry import jobs
-from tests.support import rows_of, write_source
+from tests.support import assert_same_table, rows_of, write_source
 
 
 @pytest.fixture(scope="module")
@@ -33,6 +35,55 @@ def flawed_source(tmp_path_factory):
     )
 
 
+@pytest.fixture(scope="module")
+def tangled_source(tmp_path_factory):
+    """Made-up sales with null, repeated and dangling keys in every table."""
+    bought, early, handed, ample = (f"2018-03-{day} 23:00:00" for day in (10, 11, 12, 13))
+    repeated = ("a", "x", "delivered", bought, None, handed)
+    return write_source(
+        tmp_path_factory.mktemp("tangled"),
+        raw_orders=[
+            repeated,
+            repeated,
+            ("b", "y", "shipped", "2018-04-02 00:00:00"),
+            ("c", None, "delivered", bought, None, handed),
+            ("d", "x", "canceled", bought),
+            ("e", "x", "delivered", None),
+            (None, "x", "delivered", bought),
+        ],
+        raw_order_items=[
+            ("a", 1, "p1", "s1", ample, 10, 1),
+            ("a", 2, "p2", "s1", early, 20, 2),
+            ("a", 3, None, "s2", None, None, 3),
+            ("b", 1, "gone", "s1", early, 5, 0),
+            ("c", 1, "p1", "s1", ample, 1, 0),
+            ("c", 2, "p1", "s1", early, 1, 0),
+            ("c", 3, "p1", None, early, 7, 0),
+            ("d", 1, "p1", "s4", early, 9, 0),
+            ("e", 1, "p1", "s3", early, 4, 0),
+            (None, 1, "p1", "s1", early, 9, 0),
+        ],
+        raw_order_payment=[("b", 1), ("b", 1), ("a", 1), ("a", 2), (None, 1), (None, 1)],
+        raw_order_reviews=[("r", "a", 5)] * 2 + [("s", "b", 1), ("t", "c", None), ("u", None, 1)],
+        raw_customers=[
+            ("x", "X", "1", "ilha", "QB"),
+            ("y", "Y", "1", None, "XV"),
+            ("y", None, "1", "porto", "XV"),
+            (None, "Z", "1", "ilha", "QB"),
+        ],
+        raw_sellers=[("s1", "1", "porto", "XV"), ("s1", "1", "ilha", "QB"), ("s2", "1", "ilha")],
+        raw_products=[
+            ("p1", None, 1.0),
+            ("p1", "toys", 2.0),
+            ("p1", "art", None),
+            ("p1", "art", 3.0),
+            ("p2", None, 4.0),
+            (None, "toys", 5.0),
+        ],
+        raw_category_name_translation=[("art", "arts"), ("art", "crafts")],
+    )
+
+
 def printed(spark, job, source, *columns, **options):
     result = jobs()[job](spark, source, **options)
     return [" | ".join(map(str, row)) for row in rows_of(result.select(*columns or ["*"]))]
@@ -55,6 +106,30 @@ def test_categories_without_english_name(spark, flawed_source):
     assert found == ["Toys | 1", "toys | 2"]
 
 
+def test_the_least_product_row_wins_whole(spark, tangled_source):
+    columns = ("product_id", "product_category_name", "product_name_length")
+    found = printed(spark, "dim_product", tangled_source, *columns)
+    assert found == ["p1 | art | 3.0", "p2 | Unknown | 4.0"]
+
+
+def test_the_star_multiplies_repeats_and_matches_no_nulls(spark, tangled_source):
+    columns = ("product_id", "product_category_name_english", "customer_location", "full_date")
+    assert printed(spark, "sales_star", tangled_source, "order_id", *columns, "is_weekend") == [
+        *["a | None | None | ilha, QB | 2018-03-10 | True"] * 2,
+        *["a | p1 | arts | ilha, QB | 2018-03-10 | True"] * 2,
+        *["a | p2 | Unknown | ilha, QB | 2018-03-10 | True"] * 2,
+        *["b | gone | None | None | 2018-04-02 | False"] * 2,
+        *["b | gone | None | porto, XV | 2018-04-02 | False"] * 2,
+    ]
+
+
+def test_the_star_has_all_columns_of_its_tables_in_order(spark, tangled_source):
+    market = Marketplace.read(spark, tangled_source)
+    sales = facts.with_calendar(facts.counted(market.fact).join(market.customers, "customer_id"))
+    expected = sales.join(market.products, "product_id", "left")
+    assert_same_table(facts.sales_star(market.fact, market.customers, market.products), expected)
+
+
 def test_order_timeline_checks(spark, flawed_source):
     found = printed(spark, "order_timeline_checks", flawed_source)
     assert [line for line in found if not line.endswith("4 | 0 | None")] == [
