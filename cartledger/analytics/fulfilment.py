seller_scorecard: count orders without moving them again

Symptom: seller_scorecard shuffled over three times the bytes of its input.
Evidence: On 0.061 GB it wrote and read 205 MB of shuffle. Sales already partitioned by order were copied into two grouping sets and shuffled (45 MB), then shuffled back by order to meet the reviews.
Fix: Reviews are joined while the sales are still partitioned by order, and one row per seller and order takes that order's figures. The rows are staged without order ids, which lets Spark split a hot order, and are then summed per seller.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 267 -> 302 s, shuffle 2.10 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.80 GB, longest task 4 -> 8 s, peak JVM execution memory of a task 310 -> 277 MB; at 6 GB of input CPU 777 -> 753 s, shuffle 13.18 -> 6.37 GB, spill 0.00 -> 0.00 GB, read 2.61 -> 4.82 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 378 -> 302 MB; with hot keys, at 1 GB of input CPU 270 -> 301 s, shuffle 2.10 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.77 GB, longest task 4 -> 8 s, peak JVM execution memory of a task 327 -> 277 MB.

@@ -19,6 +19,7 @@ from cartledger.operators.periods import (
 )
 from cartledger.operators.reshape import long_form
 from cartledger.schemas import PURCHASED_AT
+from cartledger.session import materialize
 
 # A review with this score or less comes from an unhappy customer.
 LOW_SCORE = 2
@@ -143,32 +144,34 @@ def review_score_by_delay(reviews: DataFrame, orders: DataFrame) -> DataFrame:
 def seller_scorecard(sales: DataFrame, reviews: DataFrame, sellers: DataFrame) -> DataFrame:
     """Each seller's revenue, orders, products, missed shipping deadlines and review score.
 
-    `sales` are `order_values` by seller and product. One pass reduces them to a row per seller and
-    order and a row per seller and product, so a review counts once however many lines it covers.
+    `sales` are `order_values` by seller and product. While they are still partitioned by order,
+    one row of each seller and order takes that order's figures. So a review counts once however
+    many lines it covers, and no order id is shuffled again.
     """
     handed_over_late = F.col("order_delivered_carrier_date") > F.col("shipping_limit_date")
-    per_order_or_product = (
-        sales.where(F.col("seller_id").isNotNull())
-        .groupingSets(
-            [["seller_id", "order_id"], ["seller_id", "product_id"]],
+    sold = sales.where(F.col("seller_id").isNotNull()).withColumn("late", handed_over_late)
+    late_first = Window.partitionBy("order_id", "seller_id").orderBy(F.desc("late"))
+    has_order = F.col("order_id").isNotNull()
+    per_order = ("late", "reviews", "score_total")
+    # Staging runs under the job's settings, which split a hot order although a window follows.
+    marked = materialize(
+        join_summary(sold, _scores_by_order(reviews), "order_id", "left")
+        .withColumn("is_order", has_order & (F.row_number().over(late_first) == 1))
+        .select(
             "seller_id",
-            "order_id",
             "product_id",
+            "is_order",
+            F.when(has_order, F.col("total_item_value")).alias("revenue"),
+            *(F.when(F.col("is_order"), F.col(name)).alias(name) for name in per_order),
         )
-        .agg(F.sum("total_item_value").alias("revenue"), F.bool_or(handed_over_late).alias("late"))
     )
-    is_order = F.col("order_id").isNotNull()
-    scorecard = (
-        join_summary(per_order_or_product, _scores_by_order(reviews), "order_id", "left")
-        .groupBy("seller_id")
-        .agg(
-            total(F.when(is_order, F.col("revenue"))).alias("revenue"),
-            F.count("order_id").alias("orders"),
-            F.count("product_id").alias("products"),
-            F.count_if(is_order & F.col("late")).alias("late_handover_orders"),
-            sum_or_zero("reviews").alias("reviews"),
-            ratio(F.sum("score_total"), F.sum("reviews")).alias("average_score"),
-        )
+    scorecard = marked.groupBy("seller_id").agg(
+        total("revenue").alias("revenue"),
+        F.count_if("is_order").alias("orders"),
+        F.count_distinct("product_id").alias("products"),
+        F.count_if("late").alias("late_handover_orders"),
+        sum_or_zero("reviews").alias("reviews"),
+        ratio(F.sum("score_total"), F.sum("reviews")).alias("average_score"),
     )
     states = sellers.groupBy("seller_id").agg(F.min("seller_state").alias("seller_state"))
     return scorecard.join(states, "seller_id", "left").select(

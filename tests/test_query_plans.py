@@ -7,7 +7,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from cartledger.analytics.queries import top_products_per_category
+from cartledger.analytics import fulfilment
+from cartledger.analytics.queries import seller_scorecard, top_products_per_category
 from cartledger.cleaning.tables import ROW_CLEANERS
 from cartledger.dashboard.queries import filtered_monthly_measures
 from cartledger.kpis.queries import kpi_customer_retention_qoq, kpi_transaction_value_qoq
@@ -59,6 +60,16 @@ def test_the_star_reads_only_the_category_of_products(spark, worked_source):
     assert "ReadSchema: struct<product_id:string,product_category_name:string>" in plan
 
 
+def test_the_scorecard_shuffles_no_order_again(spark, worked_source, monkeypatch, many_partitions):
+    monkeypatch.setattr(fulfilment, "materialize", lambda rows: rows, raising=False)
+
+    def shuffles_of_lines(rows):
+        return sum({"order_id", "seller_id"} <= columns for columns in shuffled_columns(rows))
+
+    sales = Marketplace.read(spark, worked_source).order_values("seller_id", "product_id")
+    assert shuffles_of_lines(seller_scorecard(spark, worked_source)) == shuffles_of_lines(sales) > 0
+
+
 def stored(market, target=None):
     with Warehouse.for_sql(market.orders.sparkSession, target).release() as release:
         names = ("customers", "orders", "order_items", "order_payment")

@@ -130,6 +130,14 @@ def test_the_star_has_all_columns_of_its_tables_in_order(spark, tangled_source):
     assert_same_table(facts.sales_star(market.fact, market.customers, market.products), expected)
 
 
+def test_the_scorecard_counts_an_order_once_for_each_seller(spark, tangled_source):
+    assert printed(spark, "seller_scorecard", tangled_source) == [
+        "s1 | QB | 78.00 | 3 | 3 | 2 | 3 | 3.67",
+        "s2 | None | None | 1 | 0 | 0 | 2 | 5.00",
+        "s3 | None | 4.00 | 1 | 1 | 0 | 0 | None",
+    ]
+
+
 def test_order_timeline_checks(spark, flawed_source):
     found = printed(spark, "order_timeline_checks", flawed_source)
     assert [line for line in found if not line.endswith("4 | 0 | None")] == [
