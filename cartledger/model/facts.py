seller_scorecard: shuffle order lines once to sum and join them

Symptom: seller_scorecard, like every report that splits order values by product or seller, shuffled the order lines twice.
Evidence: On 0.061 GB, grouping by order, seller and product wrote 42 MB, and moving the sums to their orders wrote 41 MB more, of 145 MB in all.
Fix: Lines are shuffled by order and summed over the sort that a merge join needs anyway. Bulk orders, found by a sample, are still grouped first so that they spread over tasks.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 267 -> 302 s, shuffle 2.10 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.80 GB, longest task 4 -> 8 s, peak JVM execution memory of a task 310 -> 277 MB; at 6 GB of input CPU 777 -> 753 s, shuffle 13.18 -> 6.37 GB, spill 0.00 -> 0.00 GB, read 2.61 -> 4.82 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 378 -> 302 MB; with hot keys, at 1 GB of input CPU 270 -> 301 s, shuffle 2.10 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.77 GB, longest task 4 -> 8 s, peak JVM execution memory of a task 327 -> 277 MB.

@@ -9,13 +9,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartledger.functions.dates import calendar_attributes, date_key
 from cartledger.functions.figures import FIGURE
 from cartledger.model.dimensions import CALENDAR, Calendar
-from cartledger.operators.joins import Join, apart_from_hot_keys, join_summary, left_join_details
+from cartledger.operators.joins import (
+    Join,
+    apart_from_hot_keys,
+    has_hot_key,
+    join_summary,
+    left_join_details,
+)
 from cartledger.schemas import PERSON, PURCHASE_QUARTER, PURCHASED_AT
 from cartledger.session import materialize
 
@@ -95,15 +101,52 @@ def line_totals(items: DataFrame, orders: DataFrame, by: Sequence[str] = ()) ->
     return apart_from_hot_keys(orders, "order_id", lambda part, join: join(part, sums, "order_id"))
 
 
+def _line_figures() -> dict[str, Column]:
+    return {
+        "lines": F.count("*"),
+        "total_item_value": F.sum(line_value()),
+        "freight_value": F.sum(F.when(F.col("price").isNotNull(), F.col("freight_value"))),
+        "shipping_limit_date": F.min("shipping_limit_date"),
+    }
+
+
 def _line_sums(items: DataFrame, by: Sequence[str]) -> DataFrame:
-    return items.groupBy("order_id", *by).agg(
-        F.count("*").alias("lines"),
-        F.sum(line_value()).alias("total_item_value"),
-        F.sum(F.when(F.col("price").isNotNull(), F.col("freight_value"))).alias("freight_value"),
-        F.min("shipping_limit_date").alias("shipping_limit_date"),
+    figures = (figure.alias(name) for name, figure in _line_figures().items())
+    return items.groupBy("order_id", *by).agg(*figures)
+
+
+def _line_sums_within_orders(items: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The `_line_sums`, from the one shuffle and sort by order that joining them needs anyway."""
+    alike = Window.partitionBy("order_id", *by).orderBy("order_id")
+    whole = alike.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    figures = (figure.over(whole).alias(name) for name, figure in _line_figures().items())
+    return (
+        items.repartition("order_id")
+        .select("order_id", *by, *figures, F.row_number().over(alike).alias("place"))
+        .where("place = 1")
+        .drop("place")
     )
 
 
+def _split_totals(
+    items: DataFrame, orders: DataFrame, repeated: DataFrame, by: Sequence[str]
+) -> DataFrame:
+    """Each order row with its lines' sums split by `by`, and with its row of `repeated`, if any.
+
+    Grouping by order and `by` would shuffle the sums a second time for the join. Only bulk orders
+    pay for that, since their lines must not gather in one task.
+    """
+    is_bulk = has_hot_key(items, "order_id")
+    sums = _line_sums_within_orders(items.where(~is_bulk), by)
+
+    def with_sums(part: DataFrame, join: Join) -> DataFrame:
+        return join_summary(join(part, sums, "order_id"), repeated, "order_id", "left")
+
+    ordinary = apart_from_hot_keys(orders, "order_id", with_sums, large_summaries=True)
+    bulk = orders.where(is_bulk).join(_line_sums(items.where(is_bulk), by), "order_id")
+    return ordinary.unionByName(join_summary(bulk, repeated.where(is_bulk), "order_id", "left"))
+
+
 def order_values(
     items: DataFrame, orders: DataFrame, payments: DataFrame, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -118,17 +161,17 @@ def order_values(
     def with_sums(part: DataFrame, join: Join) -> DataFrame:
         return join(join(part, _line_sums(items, by), "order_id"), repeated, "order_id", "left")
 
-    return (
-        apart_from_hot_keys(orders, "order_id", with_sums)
-        .withColumns(
-            {
-                "lines": F.col("lines") * factor,
-                "total_item_value": (F.col("total_item_value") * factor).cast(FIGURE),
-                "freight_value": (F.col("freight_value") * factor).cast(FIGURE),
-            }
-        )
-        .drop("count")
-    )
+    if by:
+        totals = _split_totals(items, orders, repeated, by)
+    else:
+        totals = apart_from_hot_keys(orders, "order_id", with_sums)
+    return totals.withColumns(
+        {
+            "lines": F.col("lines") * factor,
+            "total_item_value": (F.col("total_item_value") * factor).cast(FIGURE),
+            "freight_value": (F.col("freight_value") * factor).cast(FIGURE),
+        }
+    ).drop("count")
 
 
 def purchases(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:

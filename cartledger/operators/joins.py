@@ -32,14 +32,19 @@ def join_summary(
 
 
 def apart_from_hot_keys(
-    rows: DataFrame, key: str, joins: Callable[[DataFrame, Join], DataFrame]
+    rows: DataFrame,
+    key: str,
+    joins: Callable[[DataFrame, Join], DataFrame],
+    large_summaries: bool = False,
 ) -> DataFrame:
     """Apply `joins` with summaries on `key`, paying for `join_summary` only where a key is hot.
 
-    `joins` gets some of the rows and the function to join them with. For a large table a sample
-    finds the hot keys. That runs a job, which chooses the plan and has no effect on the result.
+    `joins` gets some of the rows and the function to join them with. For a large table, or with
+    `large_summaries` that outweigh it, a sample finds the hot keys. That runs a job, which chooses
+    the plan and has no effect on the result.
     """
-    if int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()) < SAMPLED_FROM_BYTES:
+    size = int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    if size < SAMPLED_FROM_BYTES and not large_summaries:
         return joins(rows, join_summary)
     hot = [row[0] for row in _hot_keys(rows, key).take(_LISTED_HOT_KEYS + 1)]
     if len(hot) > _LISTED_HOT_KEYS:

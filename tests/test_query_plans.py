@@ -11,6 +11,7 @@ from cartledger.analytics import fulfilment
 from cartledger.analytics.queries import seller_scorecard, top_products_per_category
 from cartledger.cleaning.tables import ROW_CLEANERS
 from cartledger.dashboard.queries import filtered_monthly_measures
+from cartledger.functions.figures import FIGURE
 from cartledger.kpis.queries import kpi_customer_retention_qoq, kpi_transaction_value_qoq
 from cartledger.marketplace import Marketplace
 from cartledger.model import facts, views
@@ -18,7 +19,14 @@ from cartledger.model.queries import sales_star
 from cartledger.operators import joins
 from cartledger.schemas import PERSON, PURCHASED_AT, SOURCES
 from cartledger.sources.warehouse import Warehouse
-from tests.support import assert_same_table, physical_plan, settings, shuffled_columns, stated
+from tests.support import (
+    AS_IF_LARGE,
+    assert_same_table,
+    physical_plan,
+    settings,
+    shuffled_columns,
+    stated,
+)
 
 SKEW_AT_SMALL_SIZES = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -100,6 +108,36 @@ def test_ordinary_line_totals_move_once(spark, worked_source, monkeypatch, many_
     assert plan.count("hashpartitioning(order_id") == 3
 
 
+def test_split_line_totals_move_and_sort_once(spark, worked_source, many_partitions):
+    values = Marketplace.read(spark, worked_source).order_values("seller_id", "product_id")
+    assert sum("product_id" in columns for columns in shuffled_columns(values)) == 1
+    assert len(re.findall(r"\) Sort\nInput .*product_id", physical_plan(values))) == 1
+
+
+@pytest.mark.parametrize(("hot_rows", "listed"), [(999, 999), (3, 999), (3, 0)])
+def test_split_totals_equal_grouped_ones(spark, messy_source, monkeypatch, hot_rows, listed):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", hot_rows)
+    monkeypatch.setattr(joins, "_SAMPLED_ROWS", hot_rows)
+    monkeypatch.setattr(joins, "_LISTED_HOT_KEYS", listed)
+    market, by = Marketplace.read(spark, messy_source), ("seller_id", "product_id")
+    paid = facts.first_payments(market.payments).groupBy("order_id").count()
+    totals = facts.line_totals(market.items, market.counted_orders, by)
+    types = {"lines": "bigint", "total_item_value": FIGURE, "freight_value": FIGURE}
+    figures = {name: (F.col(name) * F.col("count")).cast(kind) for name, kind in types.items()}
+    expected = totals.join(paid, "order_id", "left").fillna({"count": 1}).withColumns(figures)
+    with settings(spark, AS_IF_LARGE):
+        assert_same_table(market.order_values(*by), expected.drop("count"))
+
+
+def test_setting_hot_orders_apart_changes_no_scorecard(
+    spark, messy_source, monkeypatch, many_partitions
+):
+    for name in ("HOT_KEY_ROWS", "_SAMPLED_ROWS"):
+        monkeypatch.setattr(joins, name, 3)
+    found = seller_scorecard(spark, messy_source)
+    assert_same_table(found, stated("seller_scorecard", messy_source))
+
+
 def test_setting_hot_orders_apart_changes_no_result(spark, messy_source, monkeypatch):
     for name, value in (("SAMPLED_FROM_BYTES", 0), ("HOT_KEY_ROWS", 2), ("_SAMPLED_ROWS", 2)):
         monkeypatch.setattr(joins, name, value)
@@ -118,6 +156,8 @@ def test_setting_hot_orders_apart_changes_no_result(spark, messy_source, monkeyp
         ("orders", "order_id", fact_view),
         ("order_payment", "order_id", fact_view),
         ("orders", "order_id", lambda market: market.sales),
+        ("orders", "order_id", lambda market: market.order_values("product_id")),
+        ("order_items", "order_id", lambda market: market.order_values("product_id")),
         ("orders", "order_id", lambda market: market.purchases),
         ("orders", "customer_id", lambda market: market.sales),
         ("customers", "customer_id", lambda market: market.sales),
