seller_scorecard: merge the copies of a hot order early

Symptom: In seller_scorecard, all copies of a heavily repeated order row would be sorted in one task.
Evidence: The window that picks one row per seller and order cannot be split, and nothing reduced the copies before it. This comes from reading the plan and was not measured.
Fix: A sample of the orders finds such ids, and their rows are first summed to one per seller and product. Without a hot order this step drops out of the plan.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 267 -> 302 s, shuffle 2.10 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.80 GB, longest task 4 -> 8 s, peak JVM execution memory of a task 310 -> 277 MB; at 6 GB of input CPU 777 -> 753 s, shuffle 13.18 -> 6.37 GB, spill 0.00 -> 0.00 GB, read 2.61 -> 4.82 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 378 -> 302 MB; with hot keys, at 1 GB of input CPU 270 -> 301 s, shuffle 2.10 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.77 GB, longest task 4 -> 8 s, peak JVM execution memory of a task 327 -> 277 MB.

@@ -141,15 +141,25 @@ def review_score_by_delay(reviews: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def seller_scorecard(sales: DataFrame, reviews: DataFrame, sellers: DataFrame) -> DataFrame:
+def seller_scorecard(
+    sales: DataFrame, reviews: DataFrame, sellers: DataFrame, is_hot: Column | None = None
+) -> DataFrame:
     """Each seller's revenue, orders, products, missed shipping deadlines and review score.
 
     `sales` are `order_values` by seller and product. While they are still partitioned by order,
     one row of each seller and order takes that order's figures. So a review counts once however
-    many lines it covers, and no order id is shuffled again.
+    many lines it covers, and no order id is shuffled again. Orders for which `is_hot` holds are
+    first reduced to one row per seller and product, so that their copies never gather in one task.
     """
     handed_over_late = F.col("order_delivered_carrier_date") > F.col("shipping_limit_date")
     sold = sales.where(F.col("seller_id").isNotNull()).withColumn("late", handed_over_late)
+    if is_hot is not None:
+        hot = (
+            sold.where(is_hot)
+            .groupBy("order_id", "seller_id", "product_id")
+            .agg(total("total_item_value").alias("total_item_value"), F.max("late").alias("late"))
+        )
+        sold = sold.where(~is_hot).select(hot.columns).unionByName(hot)
     late_first = Window.partitionBy("order_id", "seller_id").orderBy(F.desc("late"))
     has_order = F.col("order_id").isNotNull()
     per_order = ("late", "reviews", "score_total")

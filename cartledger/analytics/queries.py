@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartledger.analytics import customers, fulfilment, geography, orders, products, revenue
 from cartledger.marketplace import Marketplace
 from cartledger.model.dimensions import CALENDAR, Calendar
+from cartledger.operators.joins import has_hot_key
 from cartledger.sources.tables import read_table
 
 
@@ -109,7 +110,8 @@ def seller_scorecard(spark: SparkSession, source: str) -> DataFrame:
     """Each seller's sales, missed shipping deadlines and reviews."""
     market = Marketplace.read(spark, source)
     sales = market.order_values("seller_id", "product_id")
-    return fulfilment.seller_scorecard(sales, market.reviews, market.sellers)
+    is_hot = has_hot_key(market.counted_orders, "order_id")
+    return fulfilment.seller_scorecard(sales, market.reviews, market.sellers, is_hot)
 
 
 def freight_by_distance(spark: SparkSession, source: str) -> DataFrame:

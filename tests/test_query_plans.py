@@ -26,6 +26,7 @@ from tests.support import (
     settings,
     shuffled_columns,
     stated,
+    write_source,
 )
 
 SKEW_AT_SMALL_SIZES = {
@@ -78,6 +79,23 @@ def test_the_scorecard_shuffles_no_order_again(spark, worked_source, monkeypatch
     assert shuffles_of_lines(seller_scorecard(spark, worked_source)) == shuffles_of_lines(sales) > 0
 
 
+def test_the_scorecard_merges_the_copies_of_a_hot_order(spark, tmp_path, monkeypatch):
+    for name in ("HOT_KEY_ROWS", "_SAMPLED_ROWS"):
+        monkeypatch.setattr(joins, name, 50)
+    ranked = []
+    monkeypatch.setattr(fulfilment, "materialize", lambda rows: ranked.append(rows) or rows)
+    days = [f"2018-01-0{day} 00:00:00" for day in (1, 2, 3)]
+    copies = [("hot", "c", "delivered", None, None, day) for day in (*days, None)] * 25
+    source = write_source(
+        tmp_path,
+        raw_orders=[*copies, ("other", "c", "delivered")],
+        raw_order_items=[(order, 1, "p", "s", days[1], 1, 0) for order in ("hot", "other")],
+        raw_order_reviews=[("r", "hot", 4)],
+    )
+    assert_same_table(seller_scorecard(spark, source), stated("seller_scorecard", source))
+    assert ranked[0].count() == 2
+
+
 def stored(market, target=None):
     with Warehouse.for_sql(market.orders.sparkSession, target).release() as release:
         names = ("customers", "orders", "order_items", "order_payment")
