@@ -175,7 +175,6 @@ def test_setting_hot_orders_apart_changes_no_result(spark, messy_source, monkeyp
         ("order_payment", "order_id", fact_view),
         ("orders", "order_id", lambda market: market.sales),
         ("orders", "order_id", lambda market: market.order_values("product_id")),
-        ("order_items", "order_id", lambda market: market.order_values("product_id")),
         ("orders", "order_id", lambda market: market.purchases),
         ("orders", "customer_id", lambda market: market.sales),
         ("customers", "customer_id", lambda market: market.sales),
@@ -187,6 +186,18 @@ def test_setting_hot_orders_apart_changes_no_result(spark, messy_source, monkeyp
     ],
 )
 def test_a_key_with_a_third_of_the_rows_is_split(spark, monkeypatch, table, hot_column, build):
+    assert_hot_key_is_split(spark, monkeypatch, table, hot_column, build)
+
+
+def test_a_bulk_order_of_many_products_is_split(spark, monkeypatch, many_partitions):
+    def build(market):
+        return market.order_values("product_id")
+
+    # A partition splits only between the tasks that wrote it, so the sums must stay spread out.
+    assert_hot_key_is_split(spark, monkeypatch, "order_items", "order_id", build)
+
+
+def assert_hot_key_is_split(spark, monkeypatch, table, hot_column, build):
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1000)
     monkeypatch.setattr(joins, "SAMPLED_FROM_BYTES", 0)
 
